@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect, which the tests hold the queries to.
 
-Each file in `sql/` is one SELECT over the input tables. A `-- uses:` line names the other files that it reads as
-tables. The statements favour being obviously right over being fast.
+Each file in `sql/` is one SELECT over the input tables, and its `-- uses:` line names the other files that it reads
+as tables. A rule that applies to several tables reads from `$input`, and is used as `<rule>__<table>`.
+The statements favour being obviously right over being fast, and no job runs them.
 """
 
 import re
@@ -11,22 +12,22 @@ _FOLDER = files("lendrank.queries") / "sql"
 
 
 def has_statement(name: str) -> bool:
-    """Whether SQL can state this query's result."""
+    """Whether there is a file of this name."""
     return (_FOLDER / f"{name}.sql").is_file()
 
 
+def steps(name: str) -> dict[str, str]:
+    """The named SELECT and all that it uses, each after the ones that it needs."""
+    rule, _, table = name.partition("__")
+    if not has_statement(rule):
+        return {}
+    text = (_FOLDER / f"{rule}.sql").read_text(encoding="utf-8").replace("$input", table)
+    used = [other for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE) for other in line.split(", ")]
+    earlier = {step: select for other in (table, *used) for step, select in steps(other).items()}
+    return earlier | {name: text}
+
+
 def statement(name: str) -> str:
-    """The named statement on its own, with everything that it uses as common table expressions."""
-    texts: dict[str, str] = {}
-
-    def include(part: str) -> None:
-        if part not in texts:
-            text = (_FOLDER / f"{part}.sql").read_text(encoding="utf-8")
-            for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
-                for used in line.split(", "):
-                    include(used)
-            texts[part] = text
-
-    include(name)
-    tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in texts.items())
+    """The named SELECT as one statement, with all that it uses as common table expressions."""
+    tables = ",\n".join(f"{step} AS MATERIALIZED (\n{select})" for step, select in steps(name).items())
     return f"WITH {tables}\nSELECT * FROM {name}"
