@@ -9,15 +9,17 @@ from lendrank.functions.text import text_array
 from lendrank.models.inputs import INCOME, INTENT
 from lendrank.models.saved import SavedModel
 from lendrank.operators.ranking import in_top_fifth
+from lendrank.sources.scratch import spread_by_rows
 
 DRIVER_LISTS = {INCOME: "affordability_drivers", INTENT: "intent_drivers"}
 DRIVERS_SHOWN = 4
 _SHOWN_DECIMALS = 4
+_CUSTOMERS_PER_TASK = 2_000
 
 
 def contribution_rows(features: DataFrame, model: SavedModel, keep: Sequence[str] = ()) -> DataFrame:
     """One row per customer and feature. A customer's contributions plus `base_value` are the model's output."""
-    shares = features.select("customer_id", *keep, model.contributions().alias("shares"))
+    shares = _shares(features, model, keep)
     return shares.select("*", F.posexplode_outer("shares").alias("place", "contribution")).select(
         "customer_id",
         F.lit(model.name).alias("model_name"),
@@ -39,7 +41,7 @@ def importance(features: DataFrame, model: SavedModel) -> DataFrame:
         for feature in model.features
     )
     per_feature = (
-        features.select(model.contributions().alias("shares"))
+        _shares(features, model)
         .agg(F.count("*").alias("sample_size"), F.array(*means).alias("means"))
         .select("sample_size", F.posexplode("means").alias("listed_at", "mean"))
     )
@@ -74,9 +76,7 @@ def top_drivers(features: DataFrame, model: SavedModel, count: int = DRIVERS_SHO
         )
 
     largest = F.slice(F.sort_array(F.transform(places, sortable)), 1, count)
-    return features.select("customer_id", model.contributions().alias("shares")).select(
-        "customer_id", F.transform(largest, shown).alias(DRIVER_LISTS[model.name])
-    )
+    return _shares(features, model).select("customer_id", F.transform(largest, shown).alias(DRIVER_LISTS[model.name]))
 
 
 def merge_explanations(income_drivers: DataFrame, intent_drivers: DataFrame) -> DataFrame:
@@ -111,3 +111,9 @@ def obstacles(leads: DataFrame, explanations: DataFrame) -> DataFrame:
         prediction = name.removesuffix("_drivers")
         columns += worst["feature"].alias(f"{prediction}_obstacle"), worst["shap"].alias(f"{prediction}_effect")
     return missed.select("customer_id", "rank", *columns)
+
+
+def _shares(features: DataFrame, model: SavedModel, keep: Sequence[str] = ()) -> DataFrame:
+    """Each customer's array of contributions, as `shares`."""
+    inputs = spread_by_rows(features.select("customer_id", *keep, *model.source_columns), _CUSTOMERS_PER_TASK)
+    return inputs.select("customer_id", *keep, model.contributions().alias("shares"))

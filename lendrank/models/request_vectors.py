@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendrank.functions.logic import first_match
-from lendrank.functions.vectors import is_usable
+from lendrank.functions.vectors import cosine, is_usable
+from lendrank.operators.requests import with_phrase_tags, with_tags
+from lendrank.operators.sampling import in_rough_holdout
 from lendrank.sources.scratch import materialize
 from lendrank.sources.small import fetch
 
@@ -74,6 +76,27 @@ def fill_embeddings(requests: DataFrame, encoder: TextEncoder) -> DataFrame:
     return supplied.unionByName(estimated.withColumn("embedding_source", source))
 
 
+def holdout_accuracy(requests: DataFrame, prototypes: DataFrame, seed: int, size: int = VECTOR_SIZE) -> DataFrame:
+    """One row on a held-out fifth of the supplied vectors: how close the estimates come, and whether they tag alike.
+
+    `phrase_only_agreement` is the share that would get the same two tags without any vector, the figure to beat.
+    """
+    is_held_out = in_rough_holdout("request_id", seed)
+    encoder = fit_encoder(requests.where(~is_held_out), size)
+    holdout = encoder.with_estimate(requests.where(is_held_out & is_usable(F.col("embedding"), size)), "estimate")
+    tags = F.struct("product", "occupation")
+    by_phrase = with_phrase_tags(materialize(holdout)).withColumn("by_phrase", tags)
+    by_supplied = with_tags(by_phrase, prototypes).withColumns(
+        {"by_supplied": tags, "similarity": cosine(F.col("embedding"), F.col("estimate"))}
+    )
+    return with_tags(by_supplied.withColumn("embedding", F.col("estimate")), prototypes).agg(
+        F.count("*").alias("n_requests"),
+        F.avg("similarity").alias("mean_similarity"),
+        F.avg((tags == F.col("by_supplied")).cast("int")).alias("tag_agreement"),
+        F.avg((F.col("by_phrase") == F.col("by_supplied")).cast("int")).alias("phrase_only_agreement"),
+    )
+
+
 def _with_terms(requests: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower(F.coalesce("request_text", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(requests.withColumn("words", words))

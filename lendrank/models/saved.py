@@ -47,6 +47,7 @@ class SavedModel:
         self.folder = own_folder if files.exists(folder.spark, own_folder.root) else folder
         self.name = name
         self.inputs = FEATURES[name]
+        self.source_columns = [feature.removesuffix(CODE_SUFFIX) for feature in self.inputs]
 
     @cached_property
     def features(self) -> list[ModelFeature]:
@@ -97,11 +98,11 @@ class SavedModel:
         return shapley_values(self._input_values())
 
     def _input_values(self) -> Column:
-        def value(name: str) -> Column:
-            source = name.removesuffix(CODE_SUFFIX)
-            return category_code(F.col(source), self.categories[source]) if name in CODED_FEATURES else F.col(name)
-
-        return F.array(*(value(name).cast("double") for name in self.inputs))
+        values = (
+            category_code(F.col(column), self.categories[column]) if name in CODED_FEATURES else F.col(column)
+            for name, column in zip(self.inputs, self.source_columns)
+        )
+        return F.array(*(value.cast("double") for value in values))
 
     def _rows_of(self, table: Table) -> DataFrame:
         return self.folder.read(table).where(F.col("model_name") == self.name)

@@ -1,6 +1,6 @@
 """The twelve features that describe what a customer can afford, from one pass over the parsed ledger.
 
-The ledger is first reduced to *cells*: additive totals per customer, category, sign and, for credits, month.
+The ledger is first reduced to *cells*: additive totals of each month's credits, and one more of everything else.
 Tasks add up cells before any shuffle, and the calendar limits how many a customer has, so an account with a third
 of all rows is no larger than any other from there on. Batch, backfill and streaming jobs share both steps.
 """
@@ -13,29 +13,38 @@ from pyspark.sql import functions as F
 
 from lendrank.functions.dates import month_of
 from lendrank.functions.logic import first_match
-from lendrank.functions.numeric import or_zero, ratio, sum_where
-from lendrank.operators.cash_flow import is_credit, stability_figures
+from lendrank.functions.numeric import or_zero, ratio
+from lendrank.operators.cash_flow import PAISE_PER_RUPEE, credit_moments, is_credit, paise, with_volatility
 from lendrank.schemas import AFFORDABILITY_FEATURES
 
-CELL_KEY = ("customer_id", "credit_month", "predicted_category", "is_negative")
+CELL_KEY = ("customer_id", "credit_month")
 _BURDENS = ("emi", "rent", "discretionary")
 _COUNTED = ("bounce", "window_dressing", "salary", "business_income")
+_TOTALS = ("n_amounts", "total", "turnover", *_BURDENS, *_COUNTED)
 
 
 def ledger_cells(parsed: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
-    """Reduce a parsed ledger, or a stream of one, to cells. Splitting by sign gives absolute totals for free."""
+    """Reduce a parsed ledger, or a stream of one, to cells, with amounts in paise."""
+    category, amount = F.col("predicted_category"), F.col("paise")
+    credit_month = F.when(is_credit(), month_of(F.col("txn_date")))
     return (
         parsed.where(F.col("customer_id").isNotNull())
-        .withColumns(
-            {"credit_month": F.when(is_credit(), month_of(F.col("txn_date"))), "is_negative": F.col("amount") < 0}
-        )
+        .withColumns({"credit_month": credit_month, "paise": paise(F.col("amount"))})
         .groupBy(*CELL_KEY, *split_by)
-        .agg(F.sum("amount").alias("total"), F.count("*").alias("n_rows"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count(amount).alias("n_amounts"),
+            F.sum(amount).alias("total"),
+            F.sum(F.abs(amount)).alias("turnover"),
+            *(F.sum(F.when(category == name, amount)).alias(name) for name in _BURDENS),
+            *(F.count(F.when(category == name, amount)).alias(name) for name in _COUNTED),
+        )
     )
 
 
 def features_from_cells(cells: DataFrame) -> DataFrame:
     """One row of features per customer in the cells."""
+    # A customer's few cells lie in different tasks, so moving them as they are beats aggregating before the shuffle.
     return _features(cells.repartition("customer_id"), ["customer_id"])
 
 
@@ -61,7 +70,7 @@ def with_affordability_history(snapshots: DataFrame, parsed: DataFrame, days: Se
         .where(F.col("as_of_date") >= F.col("first_day"))
     )
     keys = ["customer_id", "as_of_date"]
-    return on_population(snapshots, _features(cells, keys), keys)
+    return on_population(snapshots, _features(_merged(cells, keys), keys), keys)
 
 
 def features_with_and_without(parsed: DataFrame, category: str) -> DataFrame:
@@ -69,43 +78,37 @@ def features_with_and_without(parsed: DataFrame, category: str) -> DataFrame:
 
     `is_removed` tells the two apart, and `removed_rows` counts the rows in question.
     """
-    in_category = F.col("predicted_category") == category
-    removed_rows = F.sum(F.when(in_category, F.col("n_rows"))).over(Window.partitionBy("customer_id"))
+    in_category = F.col("in_category")
     stays = ~(F.col("is_removed") & in_category)
     cells = (
-        ledger_cells(parsed)
-        .withColumn("removed_rows", removed_rows)
+        ledger_cells(parsed.withColumn("in_category", F.col("predicted_category") == category), ["in_category"])
+        .withColumn("removed_rows", F.sum(F.when(in_category, F.col("n_rows"))).over(Window.partitionBy("customer_id")))
         .where(F.col("removed_rows") > 0)
         .withColumn("is_removed", F.explode(F.lit([False, True])))
         # Emptying a cell instead of dropping it keeps the customers who have no other.
-        .withColumns({name: F.when(stays, F.col(name)) for name in ("credit_month", "total")})
+        .withColumns({name: F.when(stays, F.col(name)) for name in ("credit_month", *_TOTALS)})
     )
-    return _features(cells, ["customer_id", "removed_rows", "is_removed"])
+    keys = ["customer_id", "removed_rows", "is_removed"]
+    return _features(_merged(cells, keys), keys)
+
+
+def _merged(split_cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Join up the pieces into which `split_by` cut a month."""
+    return split_cells.groupBy(*keys, "credit_month").agg(*(F.sum(name).alias(name) for name in _TOTALS))
 
 
 def _features(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Roll cells up to months and months to features. Cells partitioned by customer need no further shuffle."""
-    category = F.col("predicted_category")
-    months = (
-        cells.withColumn("n_amounts", F.when(F.col("total").isNotNull(), F.col("n_rows")))
-        .groupBy(*keys, "credit_month")
-        .agg(
-            F.when(F.col("credit_month").isNotNull(), or_zero(F.sum("total"))).alias("credit"),
-            F.sum(F.abs("total")).alias("turnover"),
-            F.sum("n_amounts").alias("n_amounts"),
-            *(F.sum(F.when(category == name, F.col("total"))).alias(name) for name in _BURDENS),
-            *(sum_where(category == name, "n_amounts").alias(name) for name in _COUNTED),
-        )
+    credit = F.when(F.col("credit_month").isNotNull(), or_zero(F.col("total")))
+    figures = cells.withColumn("credit", credit).groupBy(*keys).agg(
+        *credit_moments(F.col("credit")),
+        *(ratio(F.abs(F.sum(name)), F.sum("credit")).alias(f"{name}_to_income_ratio") for name in _BURDENS),
+        F.sum("bounce").alias("bounce_count"),
+        (F.sum("window_dressing") > 0).cast("int").alias("window_dressing_flag"),
+        F.sum("n_amounts").alias("total_txn_count"),
+        ratio(F.sum("turnover"), F.sum("n_amounts") * PAISE_PER_RUPEE).alias("avg_txn_amount"),
+        F.sum("salary").alias("count_salary"),
+        F.sum("business_income").alias("count_business_income"),
     )
-    figures = stability_figures(F.col("credit")) | {
-        **{f"{name}_to_income_ratio": ratio(F.abs(F.sum(name)), F.sum("credit")) for name in _BURDENS},
-        "bounce_count": F.sum("bounce"),
-        "window_dressing_flag": (F.sum("window_dressing") > 0).cast("int"),
-        "total_txn_count": F.sum("n_amounts"),
-        "avg_txn_amount": ratio(F.sum("turnover"), F.sum("n_amounts")),
-        "count_salary": F.sum("salary"),
-        "count_business_income": F.sum("business_income"),
-    }
-    per_key = months.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
     is_active = F.col("n_active_months") > 0
-    return per_key.select(*keys, *(or_zero(F.when(is_active, F.col(name))).alias(name) for name in AFFORDABILITY_FEATURES))
+    features = (or_zero(F.when(is_active, F.col(name))).alias(name) for name in AFFORDABILITY_FEATURES)
+    return with_volatility(figures).select(*keys, *features)

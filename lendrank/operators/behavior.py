@@ -1,8 +1,8 @@
 """The eleven features that describe a customer's interest in a loan, from one pass over the app log.
 
-The log is first reduced to *cells*: additive totals per customer, event type, researched product and period.
-Tasks add up cells before any shuffle, so an automated account with a third of all events is small from there on.
-No cutoff or start of a 'recent' span falls inside a period, so a cell's latest event can speak for all of them.
+The log is first reduced to *cells*: additive totals of a customer's research on each product, and one more of
+everything else. Tasks add up cells before any shuffle, so an automated account with a third of all events is no
+larger than any other from there on. Batch, backfill and streaming jobs share both steps.
 """
 
 from collections.abc import Sequence
@@ -16,8 +16,18 @@ from lendrank.functions.numeric import or_zero, ratio, ratio_or_zero, sum_where
 from lendrank.schemas import BEHAVIOR_FEATURES, CALCULATOR_USE, CARE_CHAT, LOGIN, NO_PRODUCT, PAGE_VIEW, SMS_CLICK
 from lendrank.settings import DEFAULTS, Observation
 
-CELL_KEY = ("customer_id", "event_type", "product", "period")
+CELL_KEY = ("customer_id", "product")
 NEVER_RESEARCHED_DAYS = 999
+# The counting features, and the event type that each counts. Those ending in 30d count only recent events.
+_COUNTED = {
+    "login_count": LOGIN,
+    "calculator_use_count_30d": CALCULATOR_USE,
+    "calculator_use_count_total": CALCULATOR_USE,
+    "product_page_view_count_30d": PAGE_VIEW,
+    "product_page_view_count_total": PAGE_VIEW,
+    "customer_care_chat_count": CARE_CHAT,
+    "sms_click_count": SMS_CLICK,
+}
 
 
 def is_intent_event() -> Column:
@@ -27,12 +37,12 @@ def is_intent_event() -> Column:
 
 def event_cells(events: DataFrame, observation: Observation = DEFAULTS.observation) -> DataFrame:
     """Reduce an app log, or a stream of one, to cells."""
-    return _cells(events, [_recent_after(observation.end, observation)])
+    return _cells(_weighted(events), ["customer_id"], time_literal(observation.end), observation)
 
 
 def features_from_cells(cells: DataFrame, observation: Observation = DEFAULTS.observation) -> DataFrame:
     """One row of features per customer in the cells. Events after the observation end have negative ages."""
-    return _features(cells, ["customer_id"], time_literal(observation.end), observation)
+    return _features(cells, ["customer_id"], time_literal(observation.end))
 
 
 def behavior_features(events: DataFrame, observation: Observation = DEFAULTS.observation) -> DataFrame:
@@ -62,66 +72,62 @@ def with_behavior_history(
 ) -> DataFrame:
     """Add to each (`customer_id`, `as_of_date`) the features as they stood at the start of that day."""
     cutoffs = [midnight(day) for day in days]
-    known = events.where(F.col("event_time") <= time_literal(max(cutoffs)))
-    cutoff = F.col("as_of_date").cast("timestamp_ntz")
-    cells = (
-        _cells(known, [*cutoffs, *(_recent_after(moment, observation) for moment in cutoffs)])
+    boundaries = [*cutoffs, *(moment - _recent_span(observation) for moment in cutoffs)]
+    time, cutoff = F.col("event_time"), F.col("as_of_date").cast("timestamp_ntz")
+    # Like events between two boundaries look alike to every snapshot, so they are bundled before being copied.
+    bundles = (
+        _weighted(events.where(time <= time_literal(max(cutoffs))))
+        .groupBy(*CELL_KEY, "event_type", sum((time > time_literal(moment)).cast("int") for moment in boundaries))
+        .agg(F.max(time).alias("event_time"), *(F.sum(name).alias(name) for name in ("n_events", "seconds", "n_sessions")))
+        .repartition(*CELL_KEY)
         .withColumn("as_of_date", F.explode(F.lit(list(days))))
-        .where(F.col("last_time") <= cutoff)
+        .where(time <= cutoff)
     )
     keys = ["customer_id", "as_of_date"]
-    return on_population(snapshots, _features(cells, keys, cutoff, observation), observation, keys)
+    return on_population(snapshots, _features(_cells(bundles, keys, cutoff, observation), keys, cutoff), observation, keys)
 
 
-def _recent_after(cutoff: datetime, observation: Observation) -> datetime:
+def _recent_span(observation: Observation) -> timedelta:
     """Ages are rounded down, so an event stays recent until one more whole day has passed."""
-    return cutoff - timedelta(days=observation.recent_days + 1)
-
-
-def _cells(events: DataFrame, boundaries: Sequence[datetime]) -> DataFrame:
-    boundaries_passed = sum((F.col("event_time") > time_literal(moment)).cast("int") for moment in boundaries)
-    return (
-        events.where(F.col("customer_id").isNotNull())
-        .withColumns({"product": F.when(is_intent_event(), F.col("product_viewed")), "period": boundaries_passed})
-        .groupBy(*CELL_KEY)
-        .agg(
-            F.count("*").alias("n_events"),
-            F.max("event_time").alias("last_time"),
-            F.sum("session_duration_seconds").alias("seconds"),
-            F.count("session_duration_seconds").alias("n_sessions"),
-        )
+    return timedelta(days=observation.recent_days + 1)
+
+
+def _weighted(events: DataFrame) -> DataFrame:
+    """Events in a form in which one row can also stand for several."""
+    seconds = F.col("session_duration_seconds")
+    return events.where(F.col("customer_id").isNotNull()).withColumns(
+        {
+            "product": F.when(is_intent_event(), F.col("product_viewed")),
+            "n_events": F.lit(1),
+            "seconds": seconds,
+            "n_sessions": seconds.isNotNull().cast("int"),
+        }
     )
 
 
-def _features(cells: DataFrame, keys: list[str], cutoff: Column, observation: Observation) -> DataFrame:
-    kind, recent = F.col("event_type"), F.col("age") <= observation.recent_days
-    counted = {
-        "login_count": kind == LOGIN,
-        "calculator_use_count_30d": (kind == CALCULATOR_USE) & recent,
-        "calculator_use_count_total": kind == CALCULATOR_USE,
-        "product_page_view_count_30d": (kind == PAGE_VIEW) & recent,
-        "product_page_view_count_total": kind == PAGE_VIEW,
-        "customer_care_chat_count": kind == CARE_CHAT,
-        "sms_click_count": kind == SMS_CLICK,
-    }
-    products = (
-        cells.withColumn("age", days_before(F.col("last_time"), cutoff))
-        .groupBy(*keys, "product")
-        .agg(
-            *(sum_where(condition, "n_events").alias(name) for name, condition in counted.items()),
-            sum_where(is_intent_event(), "n_events").alias("research"),
-            F.min(F.when(is_intent_event(), F.col("age"))).alias("recency"),
-            F.sum("seconds").alias("seconds"),
-            F.sum("n_sessions").alias("n_sessions"),
-        )
+def _cells(weighted: DataFrame, keys: list[str], cutoff: Column, observation: Observation) -> DataFrame:
+    is_recent = F.col("event_time") > cutoff - _recent_span(observation)
+    counts = []
+    for name, event_type in _COUNTED.items():
+        is_of_type = F.col("event_type") == event_type
+        counts.append(sum_where(is_of_type & is_recent if name.endswith("30d") else is_of_type, "n_events").alias(name))
+    return weighted.groupBy(*keys, "product").agg(
+        *counts,
+        F.max(F.when(is_intent_event(), F.col("event_time"))).alias("last_research"),
+        F.sum("seconds").alias("seconds"),
+        F.sum("n_sessions").alias("n_sessions"),
     )
+
+
+def _features(cells: DataFrame, keys: list[str], cutoff: Column) -> DataFrame:
+    research = F.col("calculator_use_count_total") + F.col("product_page_view_count_total")
     is_named = F.col("product").isNotNull()
-    favourite = F.min(F.when(is_named, F.struct(-F.col("research"), "product")))["product"]
-    favourite_research = or_zero(F.max(F.when(is_named, F.col("research"))))
-    return products.groupBy(*keys).agg(
-        *(F.sum(name).alias(name) for name in counted),
+    favourite = F.min(F.when(is_named, F.struct(-research, "product")))["product"]
+    recency = days_before(F.max("last_research"), cutoff)
+    return cells.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in _COUNTED),
         F.coalesce(favourite, F.lit(NO_PRODUCT)).alias("preferred_product"),
-        ratio_or_zero(favourite_research, F.sum("research")).alias("product_view_concentration"),
-        F.coalesce(F.min("recency"), F.lit(NEVER_RESEARCHED_DAYS)).alias("days_since_last_intent_event"),
+        ratio_or_zero(F.max(F.when(is_named, research)), F.sum(research)).alias("product_view_concentration"),
+        F.coalesce(recency, F.lit(NEVER_RESEARCHED_DAYS)).alias("days_since_last_intent_event"),
         ratio(F.sum("seconds"), F.sum("n_sessions")).alias("avg_session_duration"),
     )

@@ -1,6 +1,6 @@
 """Money in and out per customer: by month, by category, and how steady the inflow is.
 
-Amounts are summed as decimals and divided only at the end, so no figure depends on the order of the rows.
+Amounts are summed exactly and divided only at the end, so no figure depends on the order of the rows.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,16 @@ from lendrank.functions.dates import month_of
 from lendrank.functions.numeric import or_zero, ratio, ratio_or_zero, sum_where
 from lendrank.schemas import CATEGORIES, MONEY_TOTAL
 
+PAISE_PER_RUPEE = 100
+
+
+def paise(amount: Column) -> Column:
+    """An amount as a whole number of paise, held in a double.
+
+    Such sums are exact up to 90 trillion rupees, cannot overflow beyond, and cost far less than decimal sums.
+    """
+    return F.rint(amount.cast("double") * PAISE_PER_RUPEE)
+
 
 def is_credit() -> Column:
     """Whether a ledger row is money in. Other spellings of the direction do not count."""
@@ -44,23 +54,22 @@ def monthly_credits(ledger: DataFrame) -> DataFrame:
 
 def income_stability(monthly: DataFrame) -> DataFrame:
     """Level and volatility of each customer's `monthly_credits`. Inactive months are skipped, not taken as 0."""
-    figures = stability_figures(F.col("credit_total"))
-    return monthly.groupBy("customer_id").agg(*(figure.alias(name) for name, figure in figures.items()))
+    return with_volatility(monthly.groupBy("customer_id").agg(*credit_moments(paise(F.col("credit_total")))))
 
 
-def stability_figures(credit: Column) -> dict[str, Column]:
-    """Aggregates over monthly credit totals, in which null marks an inactive month."""
-    months = F.count(credit)
-    mean = ratio(F.sum(credit), months)
-    deviation = _sample_deviation(credit)
-    variation = ratio_or_zero(deviation, mean)
-    return {
-        "n_active_months": months,
-        "avg_monthly_credit": mean,
-        "std_monthly_credit": deviation,
-        "income_cv": variation,
-        "income_stability_index": ratio_or_zero(F.lit(1), 1 + variation),
-    }
+def credit_moments(credit: Column) -> list[Column]:
+    """Aggregates, in rupees, over monthly credit totals in `paise`, among which null marks an inactive month."""
+    return [
+        F.count(credit).alias("n_active_months"),
+        ratio(F.sum(credit), F.count(credit) * PAISE_PER_RUPEE).alias("avg_monthly_credit"),
+        (_sample_deviation(credit) / PAISE_PER_RUPEE).alias("std_monthly_credit"),
+    ]
+
+
+def with_volatility(moments: DataFrame) -> DataFrame:
+    """Add to `credit_moments` their coefficient of variation, 0 if undefined, and an index that is 1 for none."""
+    variation = ratio_or_zero(F.col("std_monthly_credit"), F.col("avg_monthly_credit"))
+    return moments.withColumns({"income_cv": variation, "income_stability_index": ratio_or_zero(F.lit(1), 1 + variation)})
 
 
 def category_totals(parsed: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
@@ -77,9 +86,13 @@ def category_totals(parsed: DataFrame, categories: Sequence[str] = CATEGORIES) -
     )
 
 
-def _sample_deviation(value: Column) -> Column:
-    """From exact decimal sums; `stddev_samp`, whose last digits vary with row order, steps in if they overflow."""
-    n, total, square = F.count(value), F.sum(value), F.try_multiply(value, value)
-    spread = F.try_subtract(F.try_multiply(F.try_sum(square), n), F.try_multiply(total, total))
-    exact = F.when(F.count(square) == n, F.sqrt(ratio(spread, n * (n - 1))))
-    return F.coalesce(exact, F.stddev_samp(value))
+def _sample_deviation(whole_numbers: Column) -> Column:
+    """From exact sums of squares; `stddev_samp`, whose last digits vary with row order, steps in if they overflow."""
+
+    def squared(number: Column) -> Column:
+        exact = number.try_cast("long").cast("decimal(19,0)")
+        return F.try_multiply(exact, exact)
+
+    n, square = F.count(whole_numbers), squared(whole_numbers)
+    spread = F.try_subtract(F.try_multiply(F.try_sum(square), n), squared(F.sum(whole_numbers)))
+    return F.coalesce(F.when(F.count(square) == n, F.sqrt(ratio(spread, n * (n - 1)))), F.stddev_samp(whole_numbers))

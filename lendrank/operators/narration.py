@@ -8,6 +8,7 @@ from lendrank.functions.numeric import or_zero, ratio, sum_where
 from lendrank.functions.text import contains_before_digit, contains_word
 from lendrank.schemas import CATEGORIES, CREDIT_CATEGORIES
 from lendrank.settings import DEFAULTS, NarrationRule, NarrationSettings
+from lendrank.sources.scratch import materialize
 
 
 def classify_narrations(ledger: DataFrame, settings: NarrationSettings = DEFAULTS.narration) -> DataFrame:
@@ -22,8 +23,8 @@ def categories_of(settings: NarrationSettings) -> list[str]:
 
 
 def label_counts(classified: DataFrame) -> DataFrame:
-    """Rows per hand label and predicted category: all that `accuracy` and `confusion_matrix` need of a ledger."""
-    return classified.groupBy("true_category", "predicted_category").agg(F.count("*").alias("n_rows"))
+    """Rows per hand label and predicted category, counted once for both `accuracy` and `confusion_matrix`."""
+    return materialize(classified.groupBy("true_category", "predicted_category").agg(F.count("*").alias("n_rows")))
 
 
 def accuracy(counts: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
-from math import inf
+from math import inf, nextafter
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -42,7 +42,7 @@ def assemble_candidates(
 
 def repayment_capacity() -> Column:
     """The estimated monthly income that running loans leave free."""
-    return F.col("estimated_monthly_income") * (1 - clip(F.col("emi_to_income_ratio"), 0.0, 1.0))
+    return finite_or_null(F.col("estimated_monthly_income")) * (1 - clip(F.col("emi_to_income_ratio"), 0.0, 1.0))
 
 
 def product_fit(rules: Sequence[FitRule]) -> Column:
@@ -138,10 +138,8 @@ def approx_percentiles(scored: DataFrame, steps: int = 500) -> DataFrame:
     """Place every lead between sketched quantiles of the score, within 200/`steps` points and without any shuffle."""
     score = "lead_priority_score"
     quantiles = scored.approxQuantile(score, [step / steps for step in range(1, steps)], 0.25 / steps)
-    # A score shared by many leads is several quantiles at once, and gets the lowest of their percentiles.
-    percentile_from = {-inf: 0.0}
-    for step, quantile in enumerate(quantiles, 1):
-        percentile_from.setdefault(quantile, 100 * step / steps)
+    # A lead's percentile is that of the highest quantile strictly below its score.
+    percentile_from = {-inf: 0.0} | {nextafter(value, inf): 100 * step / steps for step, value in enumerate(quantiles, 1)}
 
     percentile = F.lit(0.0)
     if quantiles:

@@ -66,6 +66,11 @@ def fit_rule_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.fit_scenarios(ranking.with_rank(book.leads_with_outcomes), scenarios)
 
 
+def call_decision_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many leads get each call decision and next action, and how often they applied and converted."""
+    return backtest.advice_backtest(LeadBook(spark, data_dir).leads_with_outcomes)
+
+
 def why_not_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each lead that missed the top fifth, the feature that held back each of its two predictions most."""
     return obstacles(*LeadBook(spark, data_dir).explained_leads)

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendrank.models.request_vectors import fill_embeddings, fit_encoder
+from lendrank.models.request_vectors import fill_embeddings, fit_encoder, holdout_accuracy
 from lendrank.operators import matching, requests
 from lendrank.plans import console
 from lendrank.plans.book import LeadBook
 from lendrank.plans.workspace import Workspace
 from lendrank.schemas import LEAD_REQUESTS, RANKED_LEADS, TAG_PROTOTYPES
+from lendrank.settings import DEFAULTS
 from lendrank.sources.tables import Folder
 
 
@@ -48,3 +49,9 @@ def embed_request_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with a sentence vector: its own if usable, else one estimated from its words."""
     all_requests = Folder(spark, data_dir).read(LEAD_REQUESTS)
     return fill_embeddings(all_requests, fit_encoder(all_requests))
+
+
+def request_embedding_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well estimated sentence vectors stand in for supplied ones, on requests held out from learning."""
+    inputs = Folder(spark, data_dir)
+    return holdout_accuracy(inputs.read(LEAD_REQUESTS), inputs.read(TAG_PROTOTYPES), DEFAULTS.seed)

@@ -35,6 +35,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread_by_rows(rows: DataFrame, min_rows_per_task: int) -> DataFrame:
+    """Compute the rows and share them among as many tasks as they can fill, ahead of a step that is costly per row.
+
+    Spark sizes tasks by bytes, which would leave such a step on narrow rows to a few of them.
+    """
+    spark, stored = rows.sparkSession, materialize(rows)
+    most_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(stored.count() // min_rows_per_task, most_tasks)
+    return stored.repartition(tasks) if tasks > stored.rdd.getNumPartitions() else stored
+
+
 def _temporary_folder(master: str) -> str:
     if master != "local" and not master.startswith("local["):
         raise SettingsError(f"Set {CHECKPOINT_SETTING} to a folder that every executor of {master} can reach.")

@@ -17,7 +17,8 @@ _LOGGED_REPORT_ROWS = 40
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that never occurs, an empty field stays null and a quoted empty field stays empty text.
 _CSV_READ = _CSV | {"multiLine": True, "nullValue": "\ufffe", "mode": "FAILFAST"}
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV, "json": {"ignoreNullFields": False}}
+_WHOLE_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV | _WHOLE_TIMES, "json": {"ignoreNullFields": False} | _WHOLE_TIMES}
 FORMATS = tuple(_WRITE_OPTIONS)
 
 # A stored type may be converted to a declared type of the same family.

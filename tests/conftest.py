@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lendrank.session import build_session
+from tests.awkward_tables import write_awkward_copy
+from tests.support import AS_IF_LARGE, SqlResults, configured
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +44,23 @@ def small_dir() -> str:
 def medium_dir() -> str:
     """Tables for 5,000 customers."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The tiny tables with nulls, copies, a dominant customer and edge cases added."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_copy(tiny_dir, folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def small_sql(small_dir: str) -> SqlResults:
+    return SqlResults(small_dir)
+
+
+@pytest.fixture(params=["as_small", "as_if_large"])
+def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
+    """Runs a test once with the plans that small tables get and once with those that large tables get."""
+    with configured(spark, AS_IF_LARGE if request.param == "as_if_large" else {}):
+        yield
