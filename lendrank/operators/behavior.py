@@ -6,13 +6,13 @@ larger than any other from there on. Batch, backfill and streaming jobs share bo
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendrank.functions.dates import days_before, midnight, time_literal
-from lendrank.functions.numeric import or_zero, ratio, ratio_or_zero, sum_where
+from lendrank.functions.numeric import ratio, ratio_or_zero, sum_where
 from lendrank.schemas import BEHAVIOR_FEATURES, CALCULATOR_USE, CARE_CHAT, LOGIN, NO_PRODUCT, PAGE_VIEW, SMS_CLICK
 from lendrank.settings import DEFAULTS, Observation
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendrank.functions.logic import first_match
-from lendrank.functions.numeric import clip, ratio
+from lendrank.functions.numeric import clip, finite_or_null, ratio
 from lendrank.operators.ordering import number_by_rank, with_position
 from lendrank.schemas import RANKED_LEADS
 from lendrank.settings import DEFAULTS, FitRule
