@@ -88,7 +88,8 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(described_by: Callable, action: Action, configurable: bool = True) -> argparse.ArgumentParser:
         summary = inspect.getdoc(described_by).splitlines()[0]
-        command = commands.add_parser(described_by.__name__.strip("_").replace("_", "-"), help=summary, description=summary)
+        name = described_by.__name__.strip("_").replace("_", "-")
+        command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(action=action, settings=None, observation_end=None, models=None)
         _add_locations(command)
         if configurable:
@@ -97,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for run in (runs.score, runs.retrain):
         command = add(run, lambda work, options, run=run: run(work, options.stop_after))
-        command.add_argument("--stop-after", metavar="STAGE", help="stop once this stage, such as parse_ledger, is complete")
+        command.add_argument("--stop-after", metavar="STAGE", help="last stage to run, such as parse_ledger")
     for job in _JOBS:
         add(job, lambda work, _, job=job: job(work))
 
@@ -112,7 +113,8 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--id-search", default="", help="text that the customer id must contain")
     search.add_argument("--limit", type=int, default=DEFAULTS.requests.default_limit)
 
-    add(_query, _query, configurable=False).add_argument("name", choices=all_queries(), metavar="NAME", help="%(choices)s")
+    query = add(_query, _query, configurable=False)
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="%(choices)s")
     return parser
 
 
@@ -121,7 +123,7 @@ def _add_locations(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", required=True, metavar="DIR", help="folder that the jobs write to and read back")
     command.add_argument("--format", choices=FORMATS, help="format of the written tables (default: parquet)")
     command.add_argument("--master", help="Spark master, if not left to spark-submit")
-    command.add_argument("--conf", type=_key_value, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
+    command.add_argument("--conf", type=_key_value, action="append", default=[], help="Spark setting as KEY=VALUE")
 
 
 def _add_settings(command: argparse.ArgumentParser) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendrank.functions.text import text_array
@@ -32,24 +32,18 @@ def contribution_rows(features: DataFrame, model: SavedModel, keep: Sequence[str
 
 def importance(features: DataFrame, model: SavedModel) -> DataFrame:
     """Each feature's mean absolute contribution over the given customers, largest first."""
-    means = (
-        F.struct(
-            F.lit(feature.name).alias("feature"),
-            F.lit(feature.label).alias("label"),
-            F.avg(F.abs(F.col("shares")[model.inputs.index(feature.name)])).alias("mean_abs_contribution"),
-        )
-        for feature in model.features
-    )
+    means = F.array(*(F.avg(F.abs(F.col("shares")[place])) for place in range(len(model.inputs))))
     per_feature = (
         _shares(features, model)
-        .agg(F.count("*").alias("sample_size"), F.array(*means).alias("means"))
-        .select("sample_size", F.posexplode("means").alias("listed_at", "mean"))
+        .agg(F.count("*").alias("sample_size"), means.alias("means"))
+        .select("sample_size", F.posexplode(_largest_first(F.col("means"), model)).alias("place", "entry"))
     )
-    largest_first = Window.orderBy(F.desc("mean.mean_abs_contribution"), "listed_at")
     return per_feature.select(
         F.lit(model.name).alias("model_name"),
-        "mean.*",
-        F.row_number().over(largest_first).alias("importance_rank"),
+        "entry.feature",
+        "entry.label",
+        F.col("entry.value").alias("mean_abs_contribution"),
+        (F.col("place") + 1).alias("importance_rank"),
         "sample_size",
     )
 
@@ -59,24 +53,17 @@ def top_drivers(features: DataFrame, model: SavedModel, count: int = DRIVERS_SHO
 
     Order and direction are decided before rounding, and ties go to the feature that the model lists first.
     """
-    places = F.lit([model.inputs.index(feature.name) for feature in model.features])
-    names = text_array([feature.name for feature in model.features])
-    labels = text_array([feature.label for feature in model.features])
-
-    def sortable(place: Column, listed_at: Column) -> Column:
-        share = F.get("shares", place)
-        return F.struct((-F.abs(share)).alias("order"), listed_at.alias("listed_at"), share.alias("share"))
 
     def shown(entry: Column) -> Column:
         return F.struct(
-            F.get(names, entry["listed_at"]).alias("feature"),
-            F.get(labels, entry["listed_at"]).alias("label"),
-            F.round(entry["share"], _SHOWN_DECIMALS).alias("shap"),
-            F.when(entry["share"] >= 0, "positive").otherwise("negative").alias("direction"),
+            entry["feature"].alias("feature"),
+            entry["label"].alias("label"),
+            F.round(entry["value"], _SHOWN_DECIMALS).alias("shap"),
+            F.when(entry["value"] >= 0, "positive").otherwise("negative").alias("direction"),
         )
 
-    largest = F.slice(F.sort_array(F.transform(places, sortable)), 1, count)
-    return _shares(features, model).select("customer_id", F.transform(largest, shown).alias(DRIVER_LISTS[model.name]))
+    drivers = F.transform(F.slice(_largest_first(F.col("shares"), model), 1, count), shown)
+    return _shares(features, model).select("customer_id", drivers.alias(DRIVER_LISTS[model.name]))
 
 
 def merge_explanations(income_drivers: DataFrame, intent_drivers: DataFrame) -> DataFrame:
@@ -113,6 +100,24 @@ def obstacles(leads: DataFrame, explanations: DataFrame) -> DataFrame:
     return missed.select("customer_id", "rank", *columns)
 
 
+def _largest_first(values: Column, model: SavedModel) -> Column:
+    """Name one value per model input, and sort them by absolute size and then by the model's own listing."""
+    places = F.lit([model.inputs.index(feature.name) for feature in model.features])
+    names = text_array([feature.name for feature in model.features])
+    labels = text_array([feature.label for feature in model.features])
+
+    def entry(place: Column, listed_at: Column) -> Column:
+        return F.struct(
+            (-F.abs(values[place])).alias("order"),
+            listed_at.alias("listed_at"),
+            names[listed_at].alias("feature"),
+            labels[listed_at].alias("label"),
+            values[place].alias("value"),
+        )
+
+    return F.sort_array(F.transform(places, entry))
+
+
 def _shares(features: DataFrame, model: SavedModel, keep: Sequence[str] = ()) -> DataFrame:
     """Each customer's array of contributions, as `shares`."""
     inputs = spread_by_rows(features.select("customer_id", *keep, *model.source_columns), _CUSTOMERS_PER_TASK)

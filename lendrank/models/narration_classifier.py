@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendrank.errors import ModelError
-from lendrank.functions.numeric import ratio
 from lendrank.functions.text import text_array
 from lendrank.operators.encoding import category_code
 from lendrank.operators.sampling import in_rough_holdout
@@ -37,7 +36,8 @@ def challenge_rules(classified: DataFrame, seed: int) -> DataFrame:
         ).distinct()
     )
     # Without their reference numbers narrations repeat a lot, so each wording is one example with a weight.
-    examples = materialize(transactions.where(is_labelled & ~F.col("is_holdout")).groupBy("wording", "true_category").count())
+    training = transactions.where(is_labelled & ~F.col("is_holdout"))
+    examples = materialize(training.groupBy("wording", "true_category").count())
     labels = sorted(fetch(examples.select("true_category").distinct(), _MAX_LABELS, "labels")[0].to_pylist())
     if not labels:
         raise ModelError("Cannot train the narration classifier: no labelled transaction is left to learn from.")
@@ -58,7 +58,7 @@ def challenge_rules(classified: DataFrame, seed: int) -> DataFrame:
 def holdout_accuracy(compared: DataFrame) -> DataFrame:
     """One row: the accuracy of the rules and of the classifier on the holdout of `challenge_rules`."""
     accuracies = (
-        ratio(F.count_if(F.col(f"{source}_category") == F.col("true_category")), F.count("*")).alias(f"{source}_accuracy")
+        F.avg((F.col(f"{source}_category") == F.col("true_category")).cast("int")).alias(f"{source}_accuracy")
         for source in ("rule", "learned")
     )
     return compared.where("is_holdout").agg(F.count("*").alias("n_transactions"), *accuracies)

@@ -55,13 +55,15 @@ class TextEncoder:
 
 def fit_encoder(requests: DataFrame, size: int = VECTOR_SIZE) -> TextEncoder:
     """Learn from the requests that have both a text and a usable vector of the given size."""
-    examples = materialize(_with_terms(requests.where(is_usable(F.col("embedding"), size))).select("terms", "embedding"))
+    with_vector = requests.where(is_usable(F.col("embedding"), size))
+    examples = materialize(_with_terms(with_vector).select("terms", "embedding"))
     frequencies = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
     commonest = frequencies.orderBy(F.desc("count"), "term").limit(VOCABULARY_SIZE)
     vocabulary = fetch(commonest, VOCABULARY_SIZE, "terms")["term"].to_pylist()
     if not vocabulary:
         return TextEncoder([], np.zeros((0, size)))
-    gram, moments = np.hsplit(_normal_equations(_with_term_flags(examples, vocabulary), len(vocabulary)), [len(vocabulary)])
+    equations = _normal_equations(_with_term_flags(examples, vocabulary), len(vocabulary))
+    gram, moments = np.hsplit(equations, [len(vocabulary)])
     # Solved by eigenvalues, because the threaded LU behind `solve` can deadlock in OpenBLAS once Python has forked.
     eigenvalues, basis = np.linalg.eigh(gram)
     return TextEncoder(vocabulary, (basis / (eigenvalues + _RIDGE_PENALTY)) @ (basis.T @ moments))
@@ -121,5 +123,6 @@ def _normal_equations(examples: DataFrame, terms: int) -> np.ndarray:
             yield pa.record_batch({"term_no": np.arange(terms), "sums": list(total)})
 
     shares = examples.select("term_flags", "embedding").mapInArrow(share_of_task, "term_no long, sums array<double>")
-    totals = shares.groupBy("term_no").agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums"))
+    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
+    totals = shares.groupBy("term_no").agg(summed.alias("sums"))
     return np.vstack(fetch(totals, terms, "terms").sort_by("term_no")["sums"].to_numpy())

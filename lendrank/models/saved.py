@@ -124,7 +124,7 @@ class SavedModel:
         leaves, path_length = self._forest.paths().shape
         depth = path_length - 1
         if depth > MAX_EXPLAINED_DEPTH or leaves * depth * 2**depth > MAX_TABLE_CELLS:
-            raise SizeLimitError(f"The {self.name} model, with {leaves:,} leaves at depth {depth}, is too large to explain.")
+            raise SizeLimitError(f"The {self.name} model is too large to explain: {leaves:,} leaves, depth {depth}.")
         return ShapleyTables.build(self._forest)
 
 

@@ -28,6 +28,7 @@ _COUNTED = {
     "customer_care_chat_count": CARE_CHAT,
     "sms_click_count": SMS_CLICK,
 }
+_WEIGHTS = ("n_events", "seconds", "n_sessions")
 
 
 def is_intent_event() -> Column:
@@ -78,13 +79,14 @@ def with_behavior_history(
     bundles = (
         _weighted(events.where(time <= time_literal(max(cutoffs))))
         .groupBy(*CELL_KEY, "event_type", sum((time > time_literal(moment)).cast("int") for moment in boundaries))
-        .agg(F.max(time).alias("event_time"), *(F.sum(name).alias(name) for name in ("n_events", "seconds", "n_sessions")))
+        .agg(F.max(time).alias("event_time"), *(F.sum(name).alias(name) for name in _WEIGHTS))
         .repartition(*CELL_KEY)
         .withColumn("as_of_date", F.explode(F.lit(list(days))))
         .where(time <= cutoff)
     )
     keys = ["customer_id", "as_of_date"]
-    return on_population(snapshots, _features(_cells(bundles, keys, cutoff, observation), keys, cutoff), observation, keys)
+    features = _features(_cells(bundles, keys, cutoff, observation), keys, cutoff)
+    return on_population(snapshots, features, observation, keys)
 
 
 def _recent_span(observation: Observation) -> timedelta:

@@ -69,7 +69,8 @@ def credit_moments(credit: Column) -> list[Column]:
 def with_volatility(moments: DataFrame) -> DataFrame:
     """Add to `credit_moments` their coefficient of variation, 0 if undefined, and an index that is 1 for none."""
     variation = ratio_or_zero(F.col("std_monthly_credit"), F.col("avg_monthly_credit"))
-    return moments.withColumns({"income_cv": variation, "income_stability_index": ratio_or_zero(F.lit(1), 1 + variation)})
+    index = ratio_or_zero(F.lit(1), 1 + variation)
+    return moments.withColumns({"income_cv": variation, "income_stability_index": index})
 
 
 def category_totals(parsed: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lendrank.functions.dates import month_of
 from lendrank.functions.numeric import finite_or_null, or_zero
 from lendrank.operators.behavior import is_intent_event
+from lendrank.operators.copies import without_copies
 from lendrank.schemas import CALCULATOR_USE, PAGE_VIEW
 
 # 2^14 kept hashes give a standard error of 0.8%.
@@ -14,7 +15,7 @@ _SKETCH_BITS = 14
 
 def daily_product_interest(events: DataFrame) -> DataFrame:
     """Research events and their seconds per day and product, from a log or a stream. An event id counts once."""
-    research = events.where(is_intent_event() & F.col("event_time").isNotNull()).dropDuplicates(["event_id"])
+    research = without_copies(events.where(is_intent_event() & F.col("event_time").isNotNull()), "event_id")
     return research.groupBy(
         F.col("event_time").cast("date").alias("event_date"),
         F.coalesce("product_viewed", F.lit("unknown")).alias("product"),
@@ -35,7 +36,10 @@ def product_reach(events: DataFrame) -> DataFrame:
         events.where(is_intent_event())
         .dropna(subset=["customer_id", "event_time", "product_viewed"])
         .groupBy("product_viewed", month_of(F.col("event_time").cast("date")).alias("month"))
-        .agg(F.count("*").alias("n_events"), F.theta_sketch_agg(F.xxhash64("customer_id"), _SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("n_events"),
+            F.theta_sketch_agg(F.xxhash64("customer_id"), _SKETCH_BITS).alias("sketch"),
+        )
     )
     periods = F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))
     return (

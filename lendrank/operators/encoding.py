@@ -40,4 +40,5 @@ def category_code(value: Column, categories: Sequence[str | None]) -> Column:
 
 def encode(rows: DataFrame, categories: Mapping[str, Sequence[str | None]]) -> DataFrame:
     """Add `<column>_enc` for every column that has a list of categories."""
-    return rows.withColumns({name + CODE_SUFFIX: category_code(F.col(name), known) for name, known in categories.items()})
+    codes = {name + CODE_SUFFIX: category_code(F.col(name), known) for name, known in categories.items()}
+    return rows.withColumns(codes)

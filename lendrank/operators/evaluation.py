@@ -53,7 +53,8 @@ def roc_auc_by_occupation(rows: DataFrame, label: str, score: str) -> DataFrame:
     """`roc_auc` for 'all', for each standard occupation and for 'other'; a segment without customers keeps its row."""
     occupation = F.col("occupation_type")
     own_segment = first_match([(occupation.isin(*OCCUPATIONS), occupation)], "other")
-    measured = roc_auc(rows.withColumn("segment", F.explode(F.array(F.lit("all"), own_segment))), label, score, ["segment"])
+    members = rows.withColumn("segment", F.explode(F.array(F.lit("all"), own_segment)))
+    measured = roc_auc(members, label, score, ["segment"])
     segments = _one_row(rows).select(F.explode(F.lit(["all", *OCCUPATIONS, "other"])).alias("segment"))
     return segments.join(measured, "segment", "left").fillna(0, ["n_positive", "n_negative"])
 

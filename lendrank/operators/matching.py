@@ -13,7 +13,7 @@ find its own best. The work grows with the leads plus the rows returned, times t
 """
 
 from dataclasses import dataclass
-from math import inf
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from lendrank.functions.numeric import or_zero
 from lendrank.functions.text import join_codes
 from lendrank.operators.joins import lookup_join
 from lendrank.operators.ordering import number_by_rank, with_running_total
-from lendrank.sources.scratch import materialize
+from lendrank.sources.scratch import materialize, spread_by_rows
 from lendrank.sources.small import fetch
 
 FILTERS = ("product", "occupation", "min_income", "max_income", "converted", "applied")
@@ -33,7 +33,11 @@ _EXACT = {
     "applied": "applied_flag",
     "converted": "converted_flag",
 }
+_SPAN = ("segment", "span")
+_SEARCH = ("search", "lead_limit")
 _MAX_SEGMENTS = 100_000
+# Each lead is later repeated for all of its segments and spans, about a hundred times.
+_LEADS_PER_TASK = 10_000
 _LEVEL_BITS = 2
 _FAN_OUT = 1 << _LEVEL_BITS
 # The order on the income axis of things at the same income, which makes both bounds inclusive.
@@ -59,35 +63,26 @@ class _Layout:
         return by_cell.withColumn("span", F.explode(F.array(*spans))).drop("cell")
 
 
-def answer_requests(requests: DataFrame, leads: DataFrame) -> DataFrame:
-    """One row per request and lead shown: its `lead_limit` best-ranked matches, numbered by `list_no`."""
-    layout = _lay_out(requests, leads)
-    span, search = ["segment", "span"], ["search", "lead_limit"]
-
-    wanted = layout.search_spans.groupBy(*span).agg(F.max("lead_limit").alias("longest_list"))
-    members = lookup_join(layout.in_every_span(layout.lead_cells), wanted, span, spread_by="rank")
-    best_of_span = number_by_rank(members, [*span, "longest_list"], "place", limit="longest_list")
-
-    # Lists are joined in pages of doubling length, so a short search never reads the long list of another.
-    pages_needed = layout.search_spans.withColumn("page", F.explode(F.sequence(F.lit(1), _page_of("lead_limit"))))
-    pages = best_of_span.select(*span, _page_of("place").alias("page"), "place", "rank")
-    candidates = lookup_join(pages_needed, pages, [*span, "page"], spread_by="search")
-    candidates = materialize(candidates.where(F.col("place") <= F.col("lead_limit")).select(*search, "rank"))
+def answer_requests(requests: DataFrame, leads: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+    """One row per request and lead shown: its `lead_limit` best-ranked matches, numbered by `list_no` from 1.
 
-    lists = materialize(number_by_rank(candidates, search, "list_no", limit="lead_limit").drop("lead_limit"))
+    With `keep_unmatched`, a request that matches nothing gets one row with `list_no` 0 and no lead.
+    """
+    layout = _lay_out(requests, leads)
+    lists = _best_of_each_search(layout)
     listed_leads = leads.join(lists.select("rank").distinct(), "rank", "left_semi")
     answers = lookup_join(lists, listed_leads, ["rank"], spread_by="search")
     asked = layout.requests.select("request_id", "search")
-    return lookup_join(asked, answers, ["search"], spread_by="request_id").select("request_id", "list_no", *leads.columns)
+    shown = lookup_join(asked, answers, ["search"], spread_by="request_id", how="left" if keep_unmatched else "inner")
+    return shown.select("request_id", or_zero(F.col("list_no")).alias("list_no"), *leads.columns)
 
 
 def summarize_requests(requests: DataFrame, leads: DataFrame) -> DataFrame:
     """One row per request: the filters that were understood, and exactly how many leads match and are shown."""
     layout = _lay_out(requests, leads)
-    span = ["segment", "span"]
     cell_sizes = layout.lead_cells.groupBy("segment", "cell").count()
-    span_sizes = layout.in_every_span(cell_sizes).groupBy(*span).agg(F.sum("count").alias("span_size"))
-    sized = lookup_join(layout.search_spans, span_sizes, span, spread_by="search")
+    span_sizes = layout.in_every_span(cell_sizes).groupBy(*_SPAN).agg(F.sum("count").alias("span_size"))
+    sized = lookup_join(layout.search_spans, span_sizes, _SPAN, spread_by="search")
     totals = sized.groupBy("search").agg(F.sum("span_size").alias("matches"))
 
     matches = or_zero(F.col("matches"))
@@ -99,6 +94,20 @@ def summarize_requests(requests: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
+def _best_of_each_search(layout: _Layout) -> DataFrame:
+    """Each search's ranks with their `list_no`: the best of the best leads of its spans."""
+    wanted = layout.search_spans.groupBy(*_SPAN).agg(F.max("lead_limit").alias("longest_list"))
+    members = lookup_join(layout.in_every_span(layout.lead_cells), wanted, _SPAN, spread_by="rank")
+    best_of_span = number_by_rank(members, [*_SPAN, "longest_list"], "place", limit="longest_list")
+
+    # Lists are joined in pages of doubling length, so a short search never reads the long list of another.
+    pages = best_of_span.select(*_SPAN, _page_of("place").alias("page"), "place", "rank")
+    pages_needed = layout.search_spans.withColumn("page", F.explode(F.sequence(F.lit(1), _page_of("lead_limit"))))
+    offered = lookup_join(pages_needed, pages, [*_SPAN, "page"], spread_by="search")
+    candidates = materialize(offered.where(F.col("place") <= F.col("lead_limit")).select(*_SEARCH, "rank"))
+    return materialize(number_by_rank(candidates, _SEARCH, "list_no", limit="lead_limit").drop("lead_limit"))
+
+
 def _page_of(place: str) -> Column:
     """The number of binary digits: place 1 is on page 1, places 2 and 3 on page 2, 4 to 7 on page 3."""
     return F.length(F.bin(place))
@@ -167,11 +176,11 @@ def _income_axis(searches: DataFrame, leads: DataFrame) -> tuple[DataFrame, int]
     )
     points = cuts.unionByName(bounds, allowMissingColumns=True).unionByName(incomes, allowMissingColumns=True)
     order = ["income", "kind", F.desc("is_cut"), "search", "rank"]
-    axis = materialize(with_running_total(points.fillna({"is_cut": 0}), "is_cut", order))
+    axis = spread_by_rows(with_running_total(points.fillna({"is_cut": 0}), "is_cut", order), _LEADS_PER_TASK)
 
     any_point = axis.select("grand_total").first()
     cut_count = any_point.grand_total if any_point else 0
-    return axis, -(-cut_count.bit_length() // _LEVEL_BITS)
+    return axis, ceil(cut_count.bit_length() / _LEVEL_BITS)
 
 
 def _split_into_spans(ranges: DataFrame, depth: int) -> DataFrame:
@@ -186,9 +195,10 @@ def _split_into_spans(ranges: DataFrame, depth: int) -> DataFrame:
     def fits(number: Column, cells: Column) -> Column:
         return (number * cells >= F.col("start")) & ((number + 1) * cells <= F.col("end"))
 
+    widths = F.lit([_FAN_OUT**level for level in range(depth + 1)]).cast("array<long>")
     return (
-        ranges.withColumn("width", F.explode(F.lit([_FAN_OUT**level for level in range(depth + 1)]).cast("array<long>")))
+        ranges.withColumn("width", F.explode(widths))
         .withColumn("span", F.explode(F.array_distinct(F.array(*outermost))))
         .where(fits(span, width) & ~fits(F.shiftright(span, _LEVEL_BITS), width * _FAN_OUT))
-        .select("search", "lead_limit", "segment", "span")
+        .select(*_SEARCH, *_SPAN)
     )

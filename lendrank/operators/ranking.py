@@ -64,9 +64,11 @@ def score_leads(candidates: DataFrame, rules: Sequence[FitRule] = DEFAULTS.produ
     """
     candidates = materialize(candidates.select(*CANDIDATE_COLUMNS))
     capacity = repayment_capacity()
-    lowest, highest = (F.lit(bound).cast("double") for bound in candidates.agg(F.min(capacity), F.max(capacity)).first())
+    bounds = candidates.agg(F.min(capacity), F.max(capacity)).first()
+    lowest, highest = (F.lit(bound).cast("double") for bound in bounds)
+    affordability = ratio(capacity - lowest, highest - lowest)
     return candidates.withColumns(
-        {"affordability_score": ratio(capacity - lowest, highest - lowest), "product_fit_multiplier": product_fit(rules)}
+        {"affordability_score": affordability, "product_fit_multiplier": product_fit(rules)}
     ).withColumn("lead_priority_score", priority_score(F.col("product_fit_multiplier")))
 
 
@@ -139,7 +141,8 @@ def approx_percentiles(scored: DataFrame, steps: int = 500) -> DataFrame:
     score = "lead_priority_score"
     quantiles = scored.approxQuantile(score, [step / steps for step in range(1, steps)], 0.25 / steps)
     # A lead's percentile is that of the highest quantile strictly below its score.
-    percentile_from = {-inf: 0.0} | {nextafter(value, inf): 100 * step / steps for step, value in enumerate(quantiles, 1)}
+    percentile_from = {-inf: 0.0}
+    percentile_from |= {nextafter(value, inf): 100 * step / steps for step, value in enumerate(quantiles, 1)}
 
     percentile = F.lit(0.0)
     if quantiles:

@@ -90,7 +90,9 @@ def with_constraints(requests: DataFrame, settings: RequestSettings = DEFAULTS.r
     return _with_lower_case(requests).withColumns(constraints).drop("_lower")
 
 
-def with_filters(requests: DataFrame, prototypes: DataFrame, settings: RequestSettings = DEFAULTS.requests) -> DataFrame:
+def with_filters(
+    requests: DataFrame, prototypes: DataFrame, settings: RequestSettings = DEFAULTS.requests
+) -> DataFrame:
     """Add everything that `lendrank.operators.matching` needs to answer the requests."""
     return with_constraints(with_tags(requests, prototypes, settings), settings)
 

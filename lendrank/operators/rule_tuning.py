@@ -38,22 +38,17 @@ def draft_impact(classified: DataFrame, drafts: DataFrame) -> DataFrame:
     """What draft keyword rules would move, fix and break if they went before the rules in force."""
     rules = fetch(drafts, MAX_DRAFT_RULES, "draft rules").sort_by("rule_id").to_pylist()
     current, draft, label = F.col("current_category"), F.col("draft_category"), F.col("true_category")
-    moved = draft != current
+    drafted = first_match(((_draft_matches(rule), rule["category"]) for rule in rules), current)
     per_customer = (
         classified.withColumns({"_upper": F.upper("narration_raw"), "current_category": F.col("predicted_category")})
-        .withColumn("draft_category", first_match(((_draft_matches(rule), rule["category"]) for rule in rules), current))
-        .groupBy(current, draft, "customer_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(moved & (label == draft)).alias("n_fixed"),
-            F.count_if(moved & (label == current)).alias("n_broken"),
-        )
+        .groupBy(current, drafted.alias("draft_category"), label, "customer_id")
+        .count()
     )
     return per_customer.groupBy(current, draft).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("customer_id").alias("n_customers"),
-        F.sum("n_fixed").alias("n_fixed"),
-        F.sum("n_broken").alias("n_broken"),
+        F.sum("count").alias("n_rows"),
+        F.count_distinct("customer_id").alias("n_customers"),
+        sum_where((label == draft) & (label != current), "count").alias("n_fixed"),
+        sum_where((label != draft) & (label == current), "count").alias("n_broken"),
     )
 
 
@@ -88,7 +83,8 @@ def _draft_matches(rule: dict) -> Column:
 
 def _best_keyword(word_sets: DataFrame, fallback: str) -> Row | None:
     label = F.col("true_category")
-    per_label = word_sets.withColumn("token", F.explode("tokens")).groupBy("token", label).agg(F.sum("count").alias("n"))
+    occurrences = word_sets.withColumn("token", F.explode("tokens"))
+    per_label = occurrences.groupBy("token", label).agg(F.sum("count").alias("n"))
     per_token = per_label.groupBy("token").agg(
         F.min(F.when(label != fallback, F.struct(-F.col("n"), label, "n"))).alias("commonest"),
         sum_where(label == fallback, "n").alias("broken"),

@@ -27,7 +27,9 @@ class LeadBook:
     Customer-level results keep the columns that they were built from, so later steps need not join them back.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, models_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, models_dir: str | None = None
+    ):
         self.inputs = Folder(spark, input_dir)
         self.models = Folder(spark, models_dir or input_dir)
         self.settings = settings

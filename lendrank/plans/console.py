@@ -27,7 +27,8 @@ def portfolio_overview(work: Workspace) -> DataFrame:
 
 def lead_briefs(work: Workspace) -> DataFrame:
     """One brief per lead, from the JSON exports of the ranked leads and of the explanations."""
-    return advice.briefs(work.outputs.read(schemas.RANKED_LEADS, "json"), work.outputs.read(schemas.EXPLANATIONS, "json"))
+    leads = work.outputs.read(schemas.RANKED_LEADS, "json")
+    return advice.briefs(leads, work.outputs.read(schemas.EXPLANATIONS, "json"))
 
 
 def request_answers(work: Workspace) -> DataFrame:
@@ -35,10 +36,10 @@ def request_answers(work: Workspace) -> DataFrame:
     return answer(work, work.inputs.read(schemas.LEAD_REQUESTS)).select(*ANSWER_COLUMNS)
 
 
-def answer(work: Workspace, requests: DataFrame) -> DataFrame:
+def answer(work: Workspace, requests: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     """The list of best matching published leads for each of the given free-text requests."""
     filters = with_filters(requests, work.inputs.read(schemas.TAG_PROTOTYPES), work.settings.requests)
-    return matching.answer_requests(filters, work.outputs.read(schemas.RANKED_LEADS))
+    return matching.answer_requests(filters, work.outputs.read(schemas.RANKED_LEADS), keep_unmatched)
 
 
 def publish_console(work: Workspace) -> None:

@@ -22,22 +22,23 @@ def accepted_table(feed: Feed) -> Table:
 
 def quarantine_table(feed: Feed) -> Table:
     """A feed's rejected lines as they were delivered, with the reason in `status`."""
-    return Table(f"quarantine/{feed.name}", struct(line_id=LONG, file_name=TEXT, line_no=INT, raw_line=TEXT, status=TEXT))
+    schema = struct(line_id=LONG, file_name=TEXT, line_no=INT, raw_line=TEXT, status=TEXT)
+    return Table(f"quarantine/{feed.name}", schema)
 
 
 def stored_ledger(work: Workspace) -> KeyedTable:
     """The parsed ledger with each transaction once, in its newest form."""
-    return KeyedTable(work.outputs.child("store"), extended(schemas.PARSED_LEDGER, **merge.PROVENANCE), ["transaction_id"])
+    return _stored(work, extended(schemas.PARSED_LEDGER, **merge.PROVENANCE), "transaction_id")
 
 
 def stored_customers(work: Workspace) -> KeyedTable:
     """The customer master with each customer's newest profile."""
-    return KeyedTable(work.outputs.child("store"), extended(schemas.CUSTOMERS, **merge.PROVENANCE), ["customer_id"])
+    return _stored(work, extended(schemas.CUSTOMERS, **merge.PROVENANCE), "customer_id")
 
 
 def stored_affordability(work: Workspace) -> KeyedTable:
     """The affordability features over the stored ledger."""
-    return KeyedTable(work.outputs.child("store"), extended(schemas.AFFORDABILITY, was_refreshed=BOOLEAN), ["customer_id"])
+    return _stored(work, extended(schemas.AFFORDABILITY, was_refreshed=BOOLEAN), "customer_id")
 
 
 def load_feed(work: Workspace, feed: Feed) -> DataFrame:
@@ -82,21 +83,30 @@ def merge_customers(work: Workspace) -> None:
 
 
 def refresh_affordability(work: Workspace) -> None:
-    """Merge the ledger deliveries, then recompute the stored features of just the customers that they touched."""
+    """Merge the ledger deliveries, then recompute the stored features of just the customers that they touched.
+
+    Customers who joined the master since the last refresh count as touched.
+    """
     customers = work.inputs.read(schemas.CUSTOMERS).select("customer_id")
     ledger, features = _started_ledger(work), stored_affordability(work)
     if not features.exists():
-        features.upsert(affordability.with_affordability(customers, ledger.read()).withColumn("was_refreshed", F.lit(False)))
+        starting_rows = affordability.with_affordability(customers, ledger.read())
+        features.upsert(starting_rows.withColumn("was_refreshed", F.lit(False)))
 
     accepted = merge_ledger(work)
     owners = merge.touched_customers(ledger.read(), accepted, "transaction_id")
-    touched = materialize(customers.join(owners, "customer_id", "left_semi"))
+    untouched = features.read().join(owners, "customer_id", "left_anti")
+    touched = materialize(customers.join(untouched, "customer_id", "left_anti"))
     # When the ids are few enough to broadcast, Spark applies them before the aggregation instead of after it.
     cells = restrict_to(affordability.ledger_cells(ledger.read()), touched)
     refreshed = affordability.on_population(touched, affordability.features_from_cells(cells))
     features.upsert(refreshed.withColumn("was_refreshed", F.lit(True)))
 
 
+def _stored(work: Workspace, table: Table, key: str) -> KeyedTable:
+    return KeyedTable(work.outputs.child("store"), table, [key])
+
+
 def _started_ledger(work: Workspace) -> KeyedTable:
     """The stored ledger, first filled from the input ledger without its redelivered copies if it is new."""
     ledger = stored_ledger(work)

@@ -100,7 +100,8 @@ def saved_view_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best personal-loan leads who earn at least one lakh a month and have not applied."""
-    found = search.search_leads(LeadBook(spark, data_dir).ranked_leads, product="personal", min_income=100_000, applied=0)
+    leads = LeadBook(spark, data_dir).ranked_leads
+    found = search.search_leads(leads, product="personal", min_income=100_000, applied=0)
     return found.select(
         "customer_id", "list_no", "rank", "lead_priority_score", "estimated_monthly_income", "occupation_type"
     )

@@ -26,6 +26,7 @@ class KeyedTable:
 
     def __init__(self, folder: Folder, table: Table, key: Sequence[str], max_parts: int = 16):
         self.spark = folder.spark
+        self.folder = folder
         self.root = folder.child(table.name).root
         self.table = table
         self.key = list(key)

@@ -14,6 +14,7 @@ from lendrank.sources import files
 log = logging.getLogger(__name__)
 
 _LOGGED_REPORT_ROWS = 40
+_SPARK_FILES = ("part-", "_", ".")
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that never occurs, an empty field stays null and a quoted empty field stays empty text.
 _CSV_READ = _CSV | {"multiLine": True, "nullValue": "\ufffe", "mode": "FAILFAST"}
@@ -78,7 +79,12 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str) -> None:
-    """Write a folder in the format that its extension names, or else as Parquet."""
+    """Write a folder in the format that its extension names, or else as Parquet.
+
+    An earlier Spark output at the path is replaced. Anything else there is left alone and fails the write.
+    """
+    if foreign := [name for name in files.list_names(rows.sparkSession, path) if not name.startswith(_SPARK_FILES)]:
+        raise SettingsError(f"Will not replace {path}: {foreign[0]} was not written by Spark.")
     table_format = _format_of(path)
     rows.write.format(table_format).options(**_WRITE_OPTIONS[table_format]).mode("overwrite").save(path)
 

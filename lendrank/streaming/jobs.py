@@ -3,13 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lendrank import schemas
 from lendrank.models.inputs import INTENT
 from lendrank.models.saved import SavedModel, with_intent_probability
 from lendrank.operators import affordability, behavior, demand, risk
+from lendrank.operators.copies import without_copies
 from lendrank.operators.narration import classify_narrations
 from lendrank.plans import console
 from lendrank.plans.workspace import Workspace
@@ -49,7 +49,7 @@ live_interest = _keyed(INTEREST, "event_date", "product")
 
 def append_parsed_ledger(work: Workspace, ledger: DataFrame) -> DataStreamWriter:
     """Categorise arriving transactions and append each to the parsed ledger once, however late a copy follows."""
-    parsed = classify_narrations(ledger.dropDuplicates(["transaction_id"]), work.settings.narration)
+    parsed = classify_narrations(without_copies(ledger, "transaction_id"), work.settings.narration)
     writer = parsed.select(*schemas.PARSED_LEDGER.columns).writeStream
     return writer.format("parquet").option("path", live_folder(work).path(schemas.PARSED_LEDGER))
 
@@ -63,14 +63,14 @@ def update_affordability(work: Workspace, ledger: DataFrame) -> DataStreamWriter
         return affordability.on_population(known, affordability.features_from_cells(cells))
 
     totals = affordability.ledger_cells(classify_narrations(ledger, work.settings.narration))
-    return upsert_touched_customers(work, live_affordability(work), totals, affordability.CELL_KEY, recompute, customers)
+    return upsert_touched_customers(live_affordability(work), totals, affordability.CELL_KEY, recompute, customers)
 
 
 def raise_risk_alerts(work: Workspace, ledger: DataFrame) -> DataStreamWriter:
     """Append one alert per bounce or window-dressing credit. Only those transactions' ids are kept as state."""
     customers = work.inputs.read(schemas.CUSTOMERS)
     risky = risk.risky_transactions(classify_narrations(ledger, work.settings.narration))
-    first_seen = risky.dropDuplicates(["transaction_id"])
+    first_seen = without_copies(risky, "transaction_id")
     return append_batches(work, ALERTS, first_seen, lambda alerts: risk.with_borrower_profile(alerts, customers))
 
 
@@ -82,7 +82,7 @@ def update_behavior(work: Workspace, events: DataFrame) -> DataStreamWriter:
         return behavior.features_from_cells(cells, observation)
 
     totals = behavior.event_cells(events, observation)
-    return upsert_touched_customers(work, live_behavior(work), totals, behavior.CELL_KEY, recompute)
+    return upsert_touched_customers(live_behavior(work), totals, behavior.CELL_KEY, recompute)
 
 
 def update_intent_scores(work: Workspace, events: DataFrame) -> DataStreamWriter:
@@ -96,7 +96,7 @@ def update_intent_scores(work: Workspace, events: DataFrame) -> DataStreamWriter
         return with_intent_probability(features, model)
 
     totals = behavior.event_cells(events, observation)
-    return upsert_touched_customers(work, live_intent_scores(work), totals, behavior.CELL_KEY, recompute, customers)
+    return upsert_touched_customers(live_intent_scores(work), totals, behavior.CELL_KEY, recompute, customers)
 
 
 def update_product_interest(work: Workspace, events: DataFrame) -> DataStreamWriter:
@@ -106,12 +106,7 @@ def update_product_interest(work: Workspace, events: DataFrame) -> DataStreamWri
 
 def answer_requests(work: Workspace, requests: DataFrame) -> DataStreamWriter:
     """Answer arriving requests from the published leads. One without a match is answered by a row with list_no 0."""
-
-    def answer_batch(batch: DataFrame) -> DataFrame:
-        answered = batch.select("request_id").join(console.answer(work, batch), "request_id", "left")
-        return answered.withColumn("list_no", F.coalesce("list_no", F.lit(0)))
-
-    return append_batches(work, ANSWERS, requests, answer_batch)
+    return append_batches(work, ANSWERS, requests, lambda batch: console.answer(work, batch, keep_unmatched=True))
 
 
 PARSED_LEDGER = StreamJob(

@@ -39,7 +39,6 @@ def upsert_batches(target: KeyedTable, totals: DataFrame) -> DataStreamWriter:
 
 
 def upsert_touched_customers(
-    work: Workspace,
     target: KeyedTable,
     cells: DataFrame,
     cell_key: Sequence[str],
@@ -52,10 +51,10 @@ def upsert_touched_customers(
     rows of their customers are recomputed from all of their cells. Any of `customers` whom the table lacks get their
     row first, so that it covers the inactive too.
     """
-    stored = KeyedTable(live_folder(work), Table(f"{target.table.name}_cells", cells.schema), cell_key)
+    stored = KeyedTable(target.folder, Table(f"{target.table.name}_cells", cells.schema), cell_key)
 
     def update(customer_ids: DataFrame) -> None:
-        all_cells = stored.read() if stored.exists() else local_table(work.spark, [], cells.schema)
+        all_cells = stored.read() if stored.exists() else local_table(target.spark, [], cells.schema)
         target.upsert(recompute(customer_ids, all_cells.join(customer_ids, "customer_id", "left_semi")))
 
     if customers is not None:

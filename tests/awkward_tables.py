@@ -23,8 +23,10 @@ UPDATE transaction_ledger SET customer_id = 'CUST00000003' WHERE md5(transaction
 UPDATE behavioral_log SET customer_id = 'CUST00000004' WHERE md5(event_id) < '5';
 
 INSERT INTO customer_master (customer_id, occupation_type, city_tier, declared_annual_income, relationship_tenure_years)
-VALUES ('twin-a', 'nan', '', 'NaN', 'NaN'), ('twin-b', 'nan', '', 'NaN', 'NaN'), ('all', 'all', 'unknown', 'Infinity', 1),
-    ('NEGATIVE', E' say "hi",\\nbye\\\\ ', 'metro', -12, '-Infinity'), ('EVEN', E'\\t' || chr(160), 'métro', 0, 'Infinity'),
+VALUES ('twin-a', 'nan', '', 'NaN', 'NaN'), ('twin-b', 'nan', '', 'NaN', 'NaN'),
+    ('all', 'all', 'unknown', 'Infinity', 1),
+    ('NEGATIVE', E' say "hi",\\nbye\\\\ ', 'metro', -12, '-Infinity'),
+    ('EVEN', E'\\t' || chr(160), 'métro', 0, 'Infinity'),
     ('DRESSED', 'salaried', NULL, 600000, 2), ('', 'salaried', NULL, 'NaN', 2);
 
 INSERT INTO transaction_ledger VALUES
@@ -73,7 +75,8 @@ INSERT INTO draft_rules VALUES (1000, '', 'dr', 'other');
 UPDATE model_features SET categories = NULL WHERE feature = 'city_tier_enc';
 UPDATE model_features SET categories = ['owned', NULL, 'nan', 'owned'] WHERE feature = 'residence_type_enc';
 
-INSERT INTO transaction_ledger SELECT * FROM transaction_ledger WHERE md5(transaction_id) LIKE '%0' OR transaction_id = 'X7';
+INSERT INTO transaction_ledger
+SELECT * FROM transaction_ledger WHERE md5(transaction_id) LIKE '%0' OR transaction_id = 'X7';
 INSERT INTO behavioral_log SELECT * FROM behavioral_log WHERE md5(event_id) LIKE '%0';
 """
 

@@ -26,7 +26,7 @@ def vector(values):
 
 def test_division_by_zero_is_defined(values_of):
     one, zero = F.lit(1), F.lit(0)
-    results = [ratio(one, zero), ratio_or_zero(one, zero), percent_change(one, zero), percent_change(F.lit(3), F.lit(2))]
+    results = [ratio(one, zero), ratio_or_zero(one, zero), percent_change(one, zero), percent_change(F.lit(1.5), one)]
     assert values_of(results) == [None, 0.0, None, 50.0]
 
 
@@ -72,7 +72,8 @@ def test_text_cleaning(values_of):
 
 
 def test_money_amounts(values_of):
-    written = [("1,00,000", ""), ("1.5", "lakh"), ("2", "crore"), ("80", "k"), ("1.2.5", ""), (".5", "thousand"), (",.", "")]
+    written = [("1,00,000", ""), ("1.5", "lakh"), ("2", "crore"), ("80", "k")]
+    written += [("1.2.5", ""), (".5", "thousand"), (",.", "")]
     amounts = values_of(money_amount(F.lit(digits), F.lit(unit)) for digits, unit in written)
     assert amounts == [100_000, 150_000, 20_000_000, 80_000, 1.2, 500, None]
 

@@ -10,7 +10,7 @@ from tests.support import by_key, table_of
 
 
 def filled(spark, requests):
-    records = ({"request_id": no, "request_text": text, "embedding": vector} for no, (text, vector) in enumerate(requests))
+    records = (dict(zip(schemas.LEAD_REQUESTS.columns, (no, *request))) for no, request in enumerate(requests))
     table = table_of(spark, schemas.LEAD_REQUESTS, records)
     rows = fill_embeddings(table, fit_encoder(table, size=2)).orderBy("request_id").collect()
     return [(row.embedding_source, row.embedding) for row in rows]
@@ -19,7 +19,8 @@ def filled(spark, requests):
 def test_missing_and_unusable_vectors_are_estimated_from_known_words(spark):
     # Made-up requests with vectors of two numbers.
     supplied = [("flat purchase", [2.0, 0.0]), ("two wheeler", [0.0, 1.0])]
-    lacking = [("A FLAT", None), ("wheeler", [0.0, 0.0]), ("purchase", [1.0]), ("two", [nan, 1.0]), ("new", None), (None, None)]
+    lacking = [("A FLAT", None), ("wheeler", [0.0, 0.0]), ("purchase", [1.0]), ("two", [nan, 1.0])]
+    lacking += [("new", None), (None, None)]
     across, up = ("estimated", pytest.approx([1.0, 0.0], abs=1e-6)), ("estimated", pytest.approx([0.0, 1.0], abs=1e-6))
     assert filled(spark, supplied + lacking) == [
         *(("supplied", vector) for _, vector in supplied),
@@ -36,7 +37,8 @@ def test_every_request_comes_back_once_and_supplied_vectors_are_untouched(spark,
     after = by_key(embed_request_texts(spark, awkward_dir), "request_id")
     assert after.keys() == before.keys()
     assert {len(row["embedding"]) for row in after.values() if row["embedding_source"] != "none"} == {384}
-    assert all(row["embedding"] == before[no]["embedding"] for no, row in after.items() if row["embedding_source"] == "supplied")
+    supplied = [no for no, row in after.items() if row["embedding_source"] == "supplied"]
+    assert [after[no]["embedding"] for no in supplied] == [before[no]["embedding"] for no in supplied] != []
 
 
 def test_estimates_tag_held_out_requests_like_their_real_vectors(spark, medium_dir):

@@ -37,7 +37,8 @@ def expected_value(nodes, row, known, place=0):
         return node["leaf_value"]
     left, right = node["left_node"], node["right_node"]
     if node["feature"] not in known:
-        return sum(nodes[child]["cover"] * expected_value(nodes, row, known, child) for child in (left, right)) / node["cover"]
+        weighted = (nodes[child]["cover"] * expected_value(nodes, row, known, child) for child in (left, right))
+        return sum(weighted) / node["cover"]
     value = row[node["feature"]]
     goes_left = node["null_left"] if value is None or isnan(value) else value <= node["threshold"]
     return expected_value(nodes, row, known, left if goes_left else right)
@@ -109,7 +110,8 @@ def test_a_customer_explained_by_one_model_has_an_empty_list_for_the_other(spark
         for name in explain.DRIVER_LISTS.values()
     )
     merged = explain.merge_explanations(income, intent).collect()
-    assert {row[0]: (len(row[1]), len(row[2])) for row in merged} == {"affordability_drivers": (1, 0), "intent_drivers": (0, 1)}
+    lengths = {name: (len(first), len(second)) for name, first, second in merged}
+    assert lengths == {"affordability_drivers": (1, 0), "intent_drivers": (0, 1)}
 
 
 def test_a_model_that_names_an_unknown_feature_is_refused(spark, tmp_path):

@@ -61,7 +61,8 @@ def test_worked_example(spark):
 def test_a_snapshot_sees_neither_later_nor_undated_rows(spark):
     days = [date(2025, 1, 10), date(2025, 3, 31)]
     snapshots = customers(spark, "steady", "indebted").withColumn("as_of_date", F.explode(F.lit(days)))
-    history = by_key(with_affordability_history(snapshots, parsed(spark, TRANSACTIONS), days), "customer_id", "as_of_date")
+    features = with_affordability_history(snapshots, parsed(spark, TRANSACTIONS), days)
+    history = by_key(features, "customer_id", "as_of_date")
     assert {key: (row["avg_monthly_credit"], row["total_txn_count"]) for key, row in history.items()} == {
         ("steady", days[0]): (600, 1),
         ("steady", days[1]): (1500, 6),

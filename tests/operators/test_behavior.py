@@ -30,7 +30,8 @@ def test_recency_and_the_recent_window(spark, zero_is_missing):
     log = log_of(spark, ((time, PAGE_VIEW, "home", datetime.fromisoformat(time)) for time in expected))
     customers = table_of(spark, schemas.CUSTOMERS, ({"customer_id": name} for name in [*expected, "inactive"]))
     features = by_key(with_behavior(customers, log, Observation(zero_recency_is_missing=zero_is_missing)))
-    found = {name: (row["product_page_view_count_30d"], row["days_since_last_intent_event"]) for name, row in features.items()}
+    figures = ("product_page_view_count_30d", "days_since_last_intent_event")
+    found = {name: tuple(row[figure] for figure in figures) for name, row in features.items()}
     assert found == expected | {"inactive": (0, 999)}
 
 

@@ -21,7 +21,8 @@ def test_auc_equals_a_count_over_all_pairs(spark):
     draw = random.Random(1)
     pairs = [(draw.choice([0, 0, 1, 2, None]), round(draw.random(), 2)) for _ in range(600)]
     wins = [(p > n) + (p == n) / 2 for label, p in pairs if label == 1 for other, n in pairs if other == 0]
-    assert evaluation.roc_auc(scored(spark, pairs), "label", "score").first().auc == pytest.approx(sum(wins) / len(wins))
+    measured = evaluation.roc_auc(scored(spark, pairs), "label", "score").first()
+    assert measured.auc == pytest.approx(sum(wins) / len(wins))
 
 
 def test_a_segment_without_both_labels_has_no_auc(spark):

@@ -14,7 +14,8 @@ def facts(spark):
 
 @pytest.fixture
 def lookup(spark):
-    return spark.range(60).select((F.col("id") % 50).alias("key"), F.repeat(F.col("id").cast("string"), 500).alias("text"))
+    long_text = F.repeat(F.col("id").cast("string"), 500)
+    return spark.range(60).select((F.col("id") % 50).alias("key"), long_text.alias("text"))
 
 
 @pytest.mark.usefixtures("either_plan")
@@ -30,7 +31,8 @@ def test_restricting_equals_a_semi_join(facts, lookup):
 
 def test_salting_spreads_a_dominant_key_over_tasks(spark, facts, lookup):
     with configured(spark, AS_IF_LARGE):
-        sizes = [size for _, size in salted_join(facts, lookup, ["key"], "id").groupBy(F.spark_partition_id()).count().collect()]
+        per_task = salted_join(facts, lookup, ["key"], "id").groupBy(F.spark_partition_id()).count()
+        sizes = [size for _, size in per_task.collect()]
     assert max(sizes) < sum(sizes) / 5
 
 

@@ -52,7 +52,8 @@ def test_too_many_groups_are_refused(rows):
 @pytest.mark.parametrize("limit", [None, "wanted"])
 def test_numbering_by_rank_across_blocks(rows, limit, monkeypatch):
     monkeypatch.setattr(ordering, "RANKS_PER_BLOCK", 64)
-    ranked = rows.dropna(subset="group").select("group", F.col("id").alias("rank"), (F.length("group") * 40).alias("wanted"))
+    wanted = (F.length("group") * 40).alias("wanted")
+    ranked = rows.dropna(subset="group").select("group", F.col("id").alias("rank"), wanted)
     expected = ranked.withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy("rank")).cast("long"))
     numbered = number_by_rank(ranked, ["group", "wanted"], "place", limit).select(*expected.columns)
     assert_same_rows(numbered, expected.where("place <= wanted") if limit else expected)

@@ -35,7 +35,8 @@ def leads(spark):
 
 
 def test_worked_example(leads):
-    columns = ["customer_id", "rank", "affordability_score", "product_fit_multiplier", "lead_priority_score", "percentile"]
+    factors = ["affordability_score", "product_fit_multiplier"]
+    columns = ["customer_id", "rank", *factors, "lead_priority_score", "percentile"]
     assert [tuple(row) for row in leads.select(*columns).collect()] == [
         pytest.approx(("a", 1, 1.0, 1.10, 0.55, 80)),
         pytest.approx(("b", 2, 0.5, 1.15, 0.46, 60)),
@@ -97,7 +98,7 @@ def test_doubled_bonuses_are_exact():
 @pytest.mark.parametrize("size", [2, 40, 30_000])
 def test_approximate_percentiles_are_ordered_and_within_a_point(spark, size):
     score = F.when(F.col("id") % 3 == 0, 0.25).otherwise(F.abs(F.sin("id")) ** 3)
-    scored = spark.range(size).select(F.col("id").cast("string").alias("customer_id"), score.alias("lead_priority_score"))
+    scored = spark.range(size).select(F.col("id").cast("string"), score).toDF("customer_id", "lead_priority_score")
     per_score = (
         ranking.approx_percentiles(scored)
         .join(ranking.with_rank(scored).select("customer_id", "percentile"), "customer_id")

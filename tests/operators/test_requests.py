@@ -46,7 +46,7 @@ def test_the_nearest_prototype_tags_what_no_phrase_does(spark):
     prototypes = table_of(
         spark,
         schemas.TAG_PROTOTYPES,
-        ({"prototype_id": no, "tag_group": "product", "tag_name": tag, "embedding": vector} for no, tag, vector in known),
+        (dict(zip(schemas.TAG_PROTOTYPES.columns, (no, "product", tag, vector))) for no, tag, vector in known),
     )
     untagged = ([0.44, -0.9], [0.0, 0.0], [1.0], [], [1.0, None], [nan, 1.0], [inf, 1.0], None)
     cases = [
@@ -56,7 +56,7 @@ def test_the_nearest_prototype_tags_what_no_phrase_does(spark):
         ("vague", [0.6, 0.8], ("other", "embedding")),
         *(("vague", vector, (None, "none")) for vector in untagged),
     ]
-    records = ({"request_id": no, "request_text": text, "embedding": vector} for no, (text, vector, _) in enumerate(cases))
+    records = (dict(zip(schemas.LEAD_REQUESTS.columns, (no, *case[:2]))) for no, case in enumerate(cases))
     tagged = with_tags(table_of(spark, schemas.LEAD_REQUESTS, records), prototypes).orderBy("request_id").collect()
     assert [(row.product, row.product_source) for row in tagged] == [expected for _, _, expected in cases]
     assert {row.occupation_source for row in tagged} == {"none"}

@@ -17,14 +17,15 @@ def work(spark, tmp_path):
     salary = {"txn_date": date(2025, 1, 1), "amount": Decimal(100), "direction": "credit", "narration_raw": "SAL"}
     ledger = ({"transaction_id": f"T{name}", "customer_id": name} | salary for name in "AABC")
     work.inputs.write(schemas.LEDGER, table_of(spark, schemas.LEDGER, ledger))
-    work.inputs.write(schemas.CUSTOMERS, table_of(spark, schemas.CUSTOMERS, ({"customer_id": n, "age": 30} for n in "ABC")))
+    customers = ({"customer_id": name, "age": 30} for name in "ABC")
+    work.inputs.write(schemas.CUSTOMERS, table_of(spark, schemas.CUSTOMERS, customers))
     return work
 
 
 def deliver(work, feed, *lines):
     """Replace the inbound lines with (line id, day of July, text)."""
     records = (
-        {"line_id": no, "feed": feed, "file_name": "f.csv", "line_no": no + 1, "received_at": datetime(2025, 7, day), "raw_line": text}
+        dict(zip(schemas.INBOUND_LINES.columns, (no, feed, "f.csv", no + 1, datetime(2025, 7, day), text)))
         for no, day, text in lines
     )
     work.inputs.write(schemas.INBOUND_LINES, table_of(work.spark, schemas.INBOUND_LINES, records))
@@ -35,7 +36,8 @@ def test_the_latest_delivery_wins_whenever_it_is_merged(work):
         rows = by_key(ingest.stored_customers(work).read())
         return {name: (row["age"], row["change_kind"], row["source_line_id"]) for name, row in rows.items()}
 
-    deliver(work, "customers", (1, 5, "A,41,,,,,,,,,"), (2, 5, "A,,,,,,,,,,"), (3, 4, "A,43,,,,,,,,,"), (4, 5, "N,20,,,,,,,,,"))
+    versions_of_a = [(1, 5, "A,41,,,,,,,,,"), (2, 5, "A,,,,,,,,,,"), (3, 4, "A,43,,,,,,,,,")]
+    deliver(work, "customers", *versions_of_a, (4, 5, "N,20,,,,,,,,,"))
     expected = {"A": (None, "updated", 2), "B": (30, "kept", None), "C": (30, "kept", None), "N": (20, "inserted", 4)}
     for _ in range(2):
         ingest.merge_customers(work)
@@ -47,7 +49,8 @@ def test_the_latest_delivery_wins_whenever_it_is_merged(work):
 
 
 def test_a_transaction_moved_to_another_customer_refreshes_both_even_after_a_stop(work):
-    deliver(work, "ledger", (1, 1, "TA,B,2025-02-01,300,credit,,CLIENTPAY,"), (2, 1, "TX,stranger,,,,,,"), (3, 1, "cut"))
+    moved = (1, 1, "TA,B,2025-02-01,300,credit,,CLIENTPAY,")
+    deliver(work, "ledger", moved, (2, 1, "TX,stranger,,,,,,"), (3, 1, "cut"))
     with pytest.MonkeyPatch.context() as crash:
         crash.setattr(ingest.merge, "touched_customers", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):

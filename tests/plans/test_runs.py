@@ -58,7 +58,8 @@ def test_a_run_resumes_after_a_stop_or_crash_and_redoes_only_what_changed(work,
 def test_the_csv_export_is_in_rank_order_and_figures_are_reported(work):
     runs.score(work)
     parts = sorted(Path(work.outputs.path(schemas.RANKED_LEADS, "csv")).glob("part-*"))
-    assert [int(lead["rank"]) for part in parts for lead in csv.DictReader(part.read_text().splitlines())] == [*range(1, 51)]
+    ranks = [int(lead["rank"]) for part in parts for lead in csv.DictReader(part.read_text().splitlines())]
+    assert ranks == list(range(1, 51))
 
     reports = {
         folder.stem: [json.loads(line) for part in folder.glob("part-*") for line in part.read_text().splitlines()]

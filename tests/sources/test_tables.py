@@ -10,7 +10,7 @@ from lendrank.sources.tables import FORMATS, Folder
 from tests.support import assert_same_rows, table_of
 
 # Made-up narrations with everything that tends to break a text format.
-NARRATIONS = [None, "", " padded ", 'a,"b"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "#note", "किराया 🎂", "x" * 9000]
+NARRATIONS = [None, "", " padded ", 'a,"b"', "a\\b\\", "two\nlines", "cr\r\nlf\r", "#note", "किराया 🎂", "x" * 9000]
 
 
 @pytest.mark.parametrize("table_format", FORMATS)
@@ -72,6 +72,15 @@ def test_numbers_are_converted_but_text_is_not_taken_for_a_number(spark, tmp_pat
         folder.read(schemas.LEDGER)
 
 
+@pytest.mark.parametrize("existing", ["ranked_leads.csv", "ranked_leads.csv/notes.txt"])
+def test_files_that_spark_did_not_write_are_never_replaced(spark, tmp_path, existing):
+    (tmp_path / existing).parent.mkdir(exist_ok=True)
+    (tmp_path / existing).write_text("keep me")
+    with pytest.raises(SettingsError, match="Will not replace"):
+        Folder(spark, str(tmp_path), "csv").write(schemas.RANKED_LEADS, table_of(spark, schemas.RANKED_LEADS, []))
+    assert (tmp_path / existing).read_text() == "keep me"
+
+
 def test_a_missing_table_or_unknown_format_is_named(spark, tmp_path):
     with pytest.raises(MissingDataError, match="ranked_leads.csv"):
         Folder(spark, str(tmp_path)).read(schemas.RANKED_LEADS, "csv")

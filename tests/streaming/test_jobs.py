@@ -21,7 +21,8 @@ def work(spark, tmp_path):
 
 
 def set_customers(work, *ids):
-    work.inputs.write(schemas.CUSTOMERS, table_of(work.spark, schemas.CUSTOMERS, ({"customer_id": name} for name in ids)))
+    customers = table_of(work.spark, schemas.CUSTOMERS, ({"customer_id": name} for name in ids))
+    work.inputs.write(schemas.CUSTOMERS, customers)
 
 
 def arrive(work, *transactions):
