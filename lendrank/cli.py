@@ -9,6 +9,8 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from lendrank import schemas
 from lendrank.errors import LendrankError, SettingsError
 from lendrank.operators.search import filter_leads, search_leads
@@ -45,6 +47,7 @@ _SEARCH_CRITERIA = {
     "applied": int,
     "converted": int,
 }
+_SHOWN_DECIMALS = {"lead_priority_score": 3, "intent_probability": 2, "estimated_monthly_income": 0}
 
 Action = Callable[[Workspace, argparse.Namespace], object]
 
@@ -73,7 +76,8 @@ def _search(work: Workspace, options: argparse.Namespace) -> None:
     """Print the best published leads that meet the given criteria."""
     leads = filter_leads(work.outputs.read(schemas.RANKED_LEADS), id_search=options.id_search)
     found = search_leads(leads, limit=options.limit, **{name: getattr(options, name) for name in _SEARCH_CRITERIA})
-    found.show(options.limit, truncate=False)
+    figures = (F.round(name, decimals).alias(name) for name, decimals in _SHOWN_DECIMALS.items())
+    found.select("rank", "customer_id", "preferred_product", "occupation_type", *figures).show(options.limit, False)
 
 
 def _query(work: Workspace, options: argparse.Namespace) -> None:
@@ -119,8 +123,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_locations(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--input", required=True, metavar="DIR", help="folder of input tables")
-    command.add_argument("--output", required=True, metavar="DIR", help="folder that the jobs write to and read back")
+    command.add_argument("--input", required=True, type=_folder, metavar="DIR", help="folder of input tables")
+    command.add_argument("--output", required=True, type=_folder, metavar="DIR", help="folder of the jobs' results")
     command.add_argument("--format", choices=FORMATS, help="format of the written tables (default: parquet)")
     command.add_argument("--master", help="Spark master, if not left to spark-submit")
     command.add_argument("--conf", type=_key_value, action="append", default=[], help="Spark setting as KEY=VALUE")
@@ -132,6 +136,12 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
     command.add_argument("--models", metavar="DIR", help="folder of saved models (default: the input folder)")
 
 
+def _folder(text: str) -> str:
+    if not text.strip("/"):
+        raise argparse.ArgumentTypeError(f"expected a folder, not {text!r}")
+    return text.rstrip("/")
+
+
 def _key_value(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:

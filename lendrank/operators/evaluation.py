@@ -139,9 +139,8 @@ def top_slices(placed: DataFrame, percents: Sequence[int], flags: Sequence[str])
         ).alias(flag)
         for flag in flags
     )
-    return totals.select(
-        "top_pct", F.col("size").alias("slice_size"), F.col("all_size").alias("population_size"), *described
-    )
+    sizes = F.col("size").alias("slice_size"), F.col("all_size").alias("population_size")
+    return totals.select("top_pct", *sizes, *described).orderBy("top_pct")
 
 
 def _labelled(rows: DataFrame, label: str) -> DataFrame:

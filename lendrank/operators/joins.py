@@ -18,7 +18,7 @@ _BYTES_PER_FIELD = 16
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join that spreads each key's facts over many tasks by a hash of the column `spread_by`.
+    """An inner, left or semi join that spreads each key's facts over many tasks by a hash of the column `spread_by`.
 
     A lookup row is copied only for the salts that its key's facts have, so rare keys cost no extra copies.
     The facts are read twice.
@@ -29,20 +29,21 @@ def salted_join(
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str | None = None, how: str = "inner"
 ) -> DataFrame:
-    """Compute and measure the lookup table; broadcast it if it is small, and use `salted_join` if it is not."""
+    """Compute and measure the lookup table, and broadcast it if it is small, which spares the facts a shuffle.
+
+    Otherwise this is a `salted_join`, or a plain join if `spread_by` is left out because no key has many facts.
+    """
     lookup = materialize(lookup)
     if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, spread_by, how)
+    return salted_join(facts, lookup, keys, spread_by, how) if spread_by else facts.join(lookup, list(keys), how)
 
 
-def restrict_to(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
-    """The rows whose key is wanted, for keys with few rows each. Keys measured to be few spare the rows a shuffle."""
-    wanted_keys = materialize(wanted_keys.distinct())
-    side = F.broadcast(wanted_keys) if _fits_broadcast(wanted_keys) else wanted_keys
-    return rows.join(side, wanted_keys.columns, "left_semi")
+def restrict_to(rows: DataFrame, wanted_keys: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """The rows whose key is among the wanted ones, by `lookup_join`."""
+    return lookup_join(rows, wanted_keys.distinct(), wanted_keys.columns, spread_by, "left_semi")
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

@@ -55,7 +55,7 @@ def number_by_rank(rows: DataFrame, groups: Sequence[str], name: str, limit: str
     if limit:
         blocks = blocks.where(F.col("_before") < F.col(limit))
     number = F.col("_before") + F.row_number().over(Window.partitionBy(*keys).orderBy("rank"))
-    numbered = lookup_join(blocked, blocks, keys, spread_by="_block").withColumn(name, number)
+    numbered = lookup_join(blocked, blocks, keys).withColumn(name, number)
     return (numbered.where(F.col(name) <= F.col(limit)) if limit else numbered).drop("_block", "_before")
 
 

@@ -4,10 +4,12 @@ from collections.abc import Sequence
 from datetime import date
 from math import inf, nextafter
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendrank.errors import SettingsError
 from lendrank.functions.logic import first_match
 from lendrank.functions.numeric import clip, finite_or_null, ratio
 from lendrank.operators.ordering import number_by_rank, with_position
@@ -62,14 +64,12 @@ def score_leads(candidates: DataFrame, rules: Sequence[FitRule] = DEFAULTS.produ
     Affordability is the repayment capacity scaled to 0..1 over all candidates, so filter after scoring, never
     before. It is null if everyone has the same capacity.
     """
-    candidates = materialize(candidates.select(*CANDIDATE_COLUMNS))
+    candidates = materialize(_with_product_fit(candidates.select(*CANDIDATE_COLUMNS), rules))
     capacity = repayment_capacity()
     bounds = candidates.agg(F.min(capacity), F.max(capacity)).first()
     lowest, highest = (F.lit(bound).cast("double") for bound in bounds)
-    affordability = ratio(capacity - lowest, highest - lowest)
-    return candidates.withColumns(
-        {"affordability_score": affordability, "product_fit_multiplier": product_fit(rules)}
-    ).withColumn("lead_priority_score", priority_score(F.col("product_fit_multiplier")))
+    scaled = candidates.withColumn("affordability_score", ratio(capacity - lowest, highest - lowest))
+    return scaled.withColumn("lead_priority_score", priority_score(F.col("product_fit_multiplier")))
 
 
 def best_first(score: str = "lead_priority_score") -> list[Column]:
@@ -151,3 +151,11 @@ def approx_percentiles(scored: DataFrame, steps: int = 500) -> DataFrame:
         percentile = F.get(F.lit(list(percentile_from.values())), F.col("_band").cast("int"))
     placed = scored.select("customer_id", score, percentile.alias("approx_percentile"))
     return placed.withColumn("in_top_fifth", F.col("approx_percentile") >= 80)
+
+
+def _with_product_fit(candidates: DataFrame, rules: Sequence[FitRule]) -> DataFrame:
+    try:
+        return candidates.withColumn("product_fit_multiplier", product_fit(rules))
+    except AnalysisException as error:
+        reason = str(error).strip().splitlines()[0]
+        raise SettingsError(f"A product-fit condition is unusable: {reason}") from error

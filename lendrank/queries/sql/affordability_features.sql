@@ -1,2 +1,2 @@
--- uses: affordability_of__classified_ledger
-SELECT * EXCLUDE (scope) FROM affordability_of__classified_ledger
+-- uses: latest__affordability_of__classified_ledger
+SELECT * EXCLUDE (scope) FROM latest__affordability_of__classified_ledger

@@ -1,4 +1,5 @@
 -- Every customer's twelve features within each `scope` of the given parsed ledger rows.
+-- uses: customer_months
 WITH stability AS (
     SELECT customer_id, scope, avg(credit) AS avg_monthly_credit, nullif(sum(credit), 0)::DOUBLE AS total_credit,
         coalesce(stddev_samp(credit) / nullif(avg(credit), 0), 0) AS income_cv
@@ -21,5 +22,5 @@ WITH stability AS (
     GROUP BY customer_id, scope, avg_monthly_credit, income_cv, total_credit
 )
 SELECT customer_id, scope, coalesce(COLUMNS(* EXCLUDE (customer_id, scope)), 0)
-FROM (SELECT customer_id, unnest((SELECT list(DISTINCT scope) FROM $input)) AS scope FROM customer_master)
+FROM (SELECT customer_id, scope FROM customer_months)
 LEFT JOIN features USING (customer_id, scope)

@@ -6,7 +6,8 @@ FROM (
     SELECT customer_id, true_category, predicted_category AS current_category,
         coalesce((
             SELECT arg_min(category, rule_id) FROM draft_rules d
-            WHERE contains(lower(l.narration_raw), lower(keyword)) AND (d.direction IS NULL OR d.direction = l.direction)
+            WHERE contains(lower(l.narration_raw), lower(keyword))
+                AND (d.direction IS NULL OR d.direction = l.direction)
         ), predicted_category) AS draft_category
     FROM classified_ledger l)
 GROUP BY ALL

@@ -1,2 +1,2 @@
--- uses: values_of__affordability_of__classified_ledger
-SELECT * FROM values_of__affordability_of__classified_ledger
+-- uses: values_of__latest__affordability_of__classified_ledger
+SELECT * FROM values_of__latest__affordability_of__classified_ledger

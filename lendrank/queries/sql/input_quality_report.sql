@@ -25,7 +25,8 @@ WITH counts AS (
         count(*) FILTER (customer_id NOT IN (SELECT customer_id FROM customer_master)) AS unknown_customer,
         count(*) FILTER (event_time::DATE NOT BETWEEN '2025-01-01' AND '2025-06-30') AS date_range,
         count(*) FILTER (event_type NOT IN (
-            'app_login', 'loan_calculator_used', 'product_page_view', 'customer_care_chat', 'sms_click')) AS event_value,
+            'app_login', 'loan_calculator_used', 'product_page_view', 'customer_care_chat', 'sms_click'))
+            AS event_value,
         count(*) FILTER (product_viewed NOT IN ('personal', 'home', 'auto', 'mortgage', 'none')) AS product_value,
         count(*) FILTER (session_duration_seconds < 0) AS negative_duration
     FROM behavioral_log

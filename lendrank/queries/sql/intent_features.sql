@@ -1,2 +1,2 @@
--- uses: with_defaults__behavior_of__whole_log
-SELECT * EXCLUDE (scope) FROM with_defaults__behavior_of__whole_log
+-- uses: latest__with_defaults__behavior_of__whole_log
+SELECT * EXCLUDE (scope) FROM latest__with_defaults__behavior_of__whole_log

@@ -4,7 +4,8 @@ WITH members AS (
         if(occupation_type IN ('salaried', 'self_employed', 'business_owner'), occupation_type, 'other')]) AS segment
     FROM labelled_intent
 ), midranks AS (
-    SELECT *, rank() OVER (PARTITION BY segment ORDER BY p) + (count(*) OVER (PARTITION BY segment, p) - 1) / 2 AS midrank
+    SELECT *,
+        rank() OVER (PARTITION BY segment ORDER BY p) + (count(*) OVER (PARTITION BY segment, p) - 1) / 2 AS midrank
     FROM members
 )
 SELECT segment, count(*) FILTER (y = 1) AS n_positive, count(*) FILTER (y = 0) AS n_negative,

@@ -4,7 +4,7 @@ WITH winners AS (
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at DESC, line_id DESC) = 1
 )
 SELECT *, if(transaction_id IN (SELECT transaction_id FROM transaction_ledger), 'updated', 'inserted') AS change_kind,
-    'now' AS scope
+    DATE '2025-06-30' AS scope
 FROM winners
 UNION
-SELECT *, 'kept', 'now' FROM transaction_ledger ANTI JOIN winners USING (transaction_id)
+SELECT *, 'kept', DATE '2025-06-30' FROM transaction_ledger ANTI JOIN winners USING (transaction_id)

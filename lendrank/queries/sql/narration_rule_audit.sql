@@ -7,8 +7,8 @@ SELECT rule_no, category,
     count(*) FILTER (won AND direction = wrong_direction) AS wrong_direction_rows
 FROM (
     SELECT *, predicted_category = category AS won, if(rule_no = 7, won, rule_matches[rule_no]) AS matched
-    FROM classified_ledger, (VALUES
+    FROM classified_ledger RIGHT JOIN (VALUES
         (1, 'bounce', 'credit'), (2, 'emi', 'credit'), (3, 'rent', 'credit'), (4, 'salary', 'debit'),
         (5, 'window_dressing', 'debit'), (6, 'business_income', 'debit'), (7, 'discretionary', 'credit')
-    ) rules(rule_no, category, wrong_direction))
+    ) rules(rule_no, category, wrong_direction) ON true)
 GROUP BY rule_no, category

@@ -69,11 +69,13 @@ class Folder:
         write_table(figures, path)
         if log.isEnabledFor(logging.INFO):
             lines = self.spark.read.text(path).take(_LOGGED_REPORT_ROWS)
-            log.info("%s\n%s", path, "\n".join(line.value for line in lines))
+            log.info("%s:\n%s", name, "\n".join(line.value for line in lines))
 
 
 def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a file or folder in the format that its extension names, or else as Parquet."""
+    if files.exists(spark, f"{path}/_temporary") and files.completed_at(spark, path) is None:
+        raise MissingDataError(f"Table {table.name} is unfinished: the job that writes {path} has not completed.")
     reader = {"parquet": _read_parquet, "csv": _read_csv, "json": _read_json}[_format_of(path)]
     return reader(spark, path, table)
 
@@ -87,6 +89,7 @@ def write_table(rows: DataFrame, path: str) -> None:
         raise SettingsError(f"Will not replace {path}: {foreign[0]} was not written by Spark.")
     table_format = _format_of(path)
     rows.write.format(table_format).options(**_WRITE_OPTIONS[table_format]).mode("overwrite").save(path)
+    log.info("Wrote %s", path)
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
@@ -133,9 +136,11 @@ def _read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 def _read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The header decides the order of the columns and the declared schema their types."""
-    header = _with_declared_names(spark.read.options(**_CSV_READ).csv(path), table).schema
-    stored = T.StructType([table.schema[column.name] if column.name in table.columns else column for column in header])
-    return spark.read.options(**_CSV_READ).schema(stored).csv(path).select(*table.columns)
+    as_text = spark.read.options(**_CSV_READ).csv(path)
+    names = _with_declared_names(as_text, table).columns
+    types = (table.schema[name].dataType if name in table.columns else T.StringType() for name in names)
+    stored = T.StructType(list(map(T.StructField, as_text.columns, types)))
+    return spark.read.options(**_CSV_READ).schema(stored).csv(path).toDF(*names).select(*table.columns)
 
 
 def _read_json(spark: SparkSession, path: str, table: Table) -> DataFrame:

@@ -57,12 +57,16 @@ def replay(job: StreamJob, work: Workspace, deliveries: int = 3) -> DataFrame:
     rehearses a job on history before it is pointed at a live folder.
     """
     spark, scratch = work.spark, new_scratch_path(work.spark, "replay")
-    rows = work.inputs.read(job.source).withColumn("delivery", F.floor(F.rand(work.settings.seed) * deliveries))
-    rows.write.partitionBy("delivery").parquet(f"{scratch}/waiting")
-    waiting = [name for name in files.list_names(spark, f"{scratch}/waiting") if name.startswith("delivery=")]
+    waiting_dir, landing_dir = f"{scratch}/waiting", f"{scratch}/landed"
+    rows, delivery = work.inputs.read(job.source), F.floor(F.rand(work.settings.seed) * deliveries)
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting_dir)
+    waiting = [name for name in files.list_names(spark, waiting_dir) if name.startswith("delivery=")]
+    if not waiting:
+        waiting = ["empty"]
+        rows.write.parquet(f"{waiting_dir}/empty")
     for number, name in enumerate(waiting):
-        files.move(spark, f"{scratch}/waiting/{name}", f"{scratch}/landed/{number}")
-        start(job, work, f"{scratch}/landed").awaitTermination()
+        files.move(spark, f"{waiting_dir}/{name}", f"{landing_dir}/{number}")
+        start(job, work, landing_dir).awaitTermination()
     return job.result(work)
 
 

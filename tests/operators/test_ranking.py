@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendrank import schemas
-from lendrank.errors import MissingDataError
+from lendrank.errors import MissingDataError, SettingsError
 from lendrank.operators import ranking
 from lendrank.operators.backtest import backtest, holdout_backtest, scale_bonuses
 from lendrank.operators.portfolio import overview
 from lendrank.schemas import DOUBLE, INT, TEXT, struct
-from lendrank.settings import DEFAULTS
+from lendrank.settings import DEFAULTS, FitRule
 from lendrank.sources.small import local_table
 from tests.support import table_of
 
@@ -91,6 +91,12 @@ def test_a_score_that_is_not_a_number_ranks_last_and_spoils_no_other(spark):
     assert [row.customer_id for row in rank(spark, broken + CANDIDATES).collect()] == list("abcde01")
 
 
+@pytest.mark.parametrize("condition", ["agee > 30", "existing_loan_count >"])
+def test_a_mistake_in_a_fit_condition_is_a_settings_error(spark, condition):
+    with pytest.raises(SettingsError, match="product-fit condition"):
+        ranking.score_leads(local_table(spark, CANDIDATES, CANDIDATE), [FitRule("home", condition, 2.0)])
+
+
 def test_doubled_bonuses_are_exact():
     assert [rule.multiplier for rule in scale_bonuses(DEFAULTS.product_fit, 2)] == [1.30, 1.10, 1.20]
 

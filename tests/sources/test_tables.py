@@ -81,6 +81,15 @@ def test_files_that_spark_did_not_write_are_never_replaced(spark, tmp_path, exis
     assert (tmp_path / existing).read_text() == "keep me"
 
 
+def test_a_table_whose_write_was_cut_short_is_not_read(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.write(schemas.RANKED_LEADS, table_of(spark, schemas.RANKED_LEADS, [{"rank": 1}]))
+    (tmp_path / "ranked_leads.parquet/_SUCCESS").unlink()
+    (tmp_path / "ranked_leads.parquet/_temporary").mkdir()
+    with pytest.raises(MissingDataError, match="unfinished"):
+        folder.read(schemas.RANKED_LEADS)
+
+
 def test_a_missing_table_or_unknown_format_is_named(spark, tmp_path):
     with pytest.raises(MissingDataError, match="ranked_leads.csv"):
         Folder(spark, str(tmp_path)).read(schemas.RANKED_LEADS, "csv")
