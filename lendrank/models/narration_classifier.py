@@ -35,7 +35,7 @@ def challenge_rules(classified: DataFrame, seed: int) -> DataFrame:
             F.trim(letters_only).alias("wording"),
         ).distinct()
     )
-    # Without their reference numbers narrations repeat a lot, so each wording is one example with a weight.
+    # Without their serial numbers narrations repeat a lot, so each wording is one example with a weight.
     training = transactions.where(is_labelled & ~F.col("is_holdout"))
     examples = materialize(training.groupBy("wording", "true_category").count())
     labels = sorted(fetch(examples.select("true_category").distinct(), _MAX_LABELS, "labels")[0].to_pylist())

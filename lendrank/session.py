@@ -14,7 +14,9 @@ _SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression doubles the time it takes to build a plan.
+    # The JVM does not compile longer methods, which a long list of narration rules would otherwise produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
