@@ -64,9 +64,14 @@ def replay(job: StreamJob, work: Workspace, deliveries: int = 3) -> DataFrame:
     if not waiting:
         waiting = ["empty"]
         rows.write.parquet(f"{waiting_dir}/empty")
+
+    # State is not resized adaptively, so the size of the table is a better guess than Spark's default of 200 parts.
+    state_parts = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     for number, name in enumerate(waiting):
         files.move(spark, f"{waiting_dir}/{name}", f"{landing_dir}/{number}")
-        start(job, work, landing_dir).awaitTermination()
+        with _unless_configured(spark, {"spark.sql.shuffle.partitions": str(state_parts)}):
+            query = start(job, work, landing_dir)
+        query.awaitTermination()
     return job.result(work)
 
 

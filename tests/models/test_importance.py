@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 from lendrank.queries.scores import feature_contributions, sampled_feature_importance
 from tests.support import by_key
 
+pytestmark = pytest.mark.slow
+
 
 def test_a_sample_of_everyone_gives_the_exact_importance(spark, small_dir, small_sql):
     sampled = by_key(sampled_feature_importance(spark, small_dir), "feature")

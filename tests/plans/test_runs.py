@@ -15,6 +15,8 @@ from lendrank.settings import Settings
 from lendrank.sources.tables import FORMATS
 from tests.support import SqlResults, assert_same_rows
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture
 def work(spark, tiny_dir, tmp_path):

@@ -12,6 +12,8 @@ from lendrank.streaming import jobs
 from lendrank.streaming.runner import start
 from tests.support import by_key, table_of
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture
 def work(spark, tmp_path):
