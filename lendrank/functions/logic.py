@@ -1,5 +1,6 @@
-"""Conditions assembled from lists of rules."""
+"""Conditions and lookups assembled from Python lists."""
 
+import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -32,6 +33,11 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def constant_array(values: Iterable[str | float | None], element_type: str = "string") -> Column:
+    """An array constant that reaches the JVM in one call, where `lit` takes several per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def evaluated_once(expression: Column) -> Column:
     """The same value, for a costly column that is filtered on later.
 

@@ -1,8 +1,7 @@
 """Matching, cleaning and labelling of text."""
 
-import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,11 +55,6 @@ def join_codes(*codes: Column) -> Column:
     return F.concat_ws("|", *codes)
 
 
-def text_array(values: Sequence[str | None]) -> Column:
-    """A constant array of texts, sent to the JVM in one call however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
-
-
 def normalized_name(name: Column) -> Column:
     """A column name trimmed and in lower case, with underscores for spaces and without dots."""
     return F.translate(F.lower(strip(name)), " .", "_")

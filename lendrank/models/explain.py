@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendrank.functions.text import text_array
+from lendrank.functions.logic import constant_array
 from lendrank.models.inputs import INCOME, INTENT
 from lendrank.models.saved import SavedModel
 from lendrank.operators.ranking import in_top_fifth
@@ -23,7 +23,7 @@ def contribution_rows(features: DataFrame, model: SavedModel, keep: Sequence[str
     return shares.select("*", F.posexplode_outer("shares").alias("place", "contribution")).select(
         "customer_id",
         F.lit(model.name).alias("model_name"),
-        F.get(text_array(model.inputs), "place").alias("feature"),
+        F.get(constant_array(model.inputs), "place").alias("feature"),
         "contribution",
         F.lit(model.base_value).alias("base_value"),
         *keep,
@@ -102,9 +102,9 @@ def obstacles(leads: DataFrame, explanations: DataFrame) -> DataFrame:
 
 def _largest_first(values: Column, model: SavedModel) -> Column:
     """Name one value per model input, and sort them by absolute size and then by the model's own listing."""
-    places = F.lit([model.inputs.index(feature.name) for feature in model.features])
-    names = text_array([feature.name for feature in model.features])
-    labels = text_array([feature.label for feature in model.features])
+    places = constant_array([model.inputs.index(feature.name) for feature in model.features], "int")
+    names = constant_array([feature.name for feature in model.features])
+    labels = constant_array([feature.label for feature in model.features])
 
     def entry(place: Column, listed_at: Column) -> Column:
         return F.struct(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendrank.errors import ModelError
-from lendrank.functions.text import text_array
+from lendrank.functions.logic import constant_array
 from lendrank.operators.encoding import category_code
 from lendrank.operators.sampling import in_rough_holdout
 from lendrank.sources.scratch import materialize
@@ -49,7 +49,7 @@ def challenge_rules(classified: DataFrame, seed: int) -> DataFrame:
             NaiveBayes(weightCol="count", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""),
         ]
     ).fit(examples.withColumns({"words": words, "label": category_code(F.col("true_category"), labels)}))
-    learned = F.get(text_array(labels), F.col("prediction").cast("int"))
+    learned = F.get(constant_array(labels), F.col("prediction").cast("int"))
     return classifier.transform(transactions.withColumn("words", words)).select(
         "transaction_id", "true_category", "rule_category", "is_holdout", learned.alias("learned_category")
     )

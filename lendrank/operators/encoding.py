@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendrank.functions.text import text_array
+from lendrank.functions.logic import constant_array
 from lendrank.operators.ordering import with_position
 from lendrank.sources.small import fetch
 
@@ -35,7 +35,7 @@ def category_lists(codes: DataFrame, columns: Sequence[str]) -> dict[str, list[s
 
 def category_code(value: Column, categories: Sequence[str | None]) -> Column:
     """The value's first position in the list, from 0, or -1 for a value that the model has never seen."""
-    return (F.array_position(text_array(categories), F.coalesce(value, F.lit(NULL_CATEGORY))) - 1).cast("int")
+    return (F.array_position(constant_array(categories), F.coalesce(value, F.lit(NULL_CATEGORY))) - 1).cast("int")
 
 
 def encode(rows: DataFrame, categories: Mapping[str, Sequence[str | None]]) -> DataFrame:

@@ -18,7 +18,8 @@ from math import ceil, inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendrank.functions.numeric import or_zero
+from lendrank.functions.logic import constant_array
+from lendrank.functions.numeric import ceil_div, floor_div, or_zero
 from lendrank.functions.text import join_codes
 from lendrank.operators.joins import lookup_join
 from lendrank.operators.ordering import number_by_rank, with_running_total
@@ -33,11 +34,10 @@ _EXACT = {
     "applied": "applied_flag",
     "converted": "converted_flag",
 }
-_SPAN = ("segment", "span")
 _SEARCH = ("search", "lead_limit")
 _MAX_SEGMENTS = 100_000
-# Each lead is later repeated for all of its segments and spans, about a hundred times.
-_LEADS_PER_TASK = 10_000
+# A lead is repeated for all of its spans, and a search's span for all of its best leads: tens of times each.
+_ROWS_PER_TASK = 10_000
 _LEVEL_BITS = 2
 _FAN_OUT = 1 << _LEVEL_BITS
 # The order on the income axis of things at the same income, which makes both bounds inclusive.
@@ -45,22 +45,57 @@ _MINIMUM, _LEAD, _MAXIMUM = range(3)
 
 
 @dataclass(frozen=True)
-class _Layout:
-    """Requests and leads in terms of segments and spans.
+class _Tree:
+    """The spans over the income axis, of which every segment has its own copy.
 
-    Spans are numbered as in a heap: the whole axis is 1, and dropping the last `_LEVEL_BITS` bits of a span's
-    number gives the next wider one. Cells are the narrowest spans, `depth` levels below the top.
+    Nodes are numbered as in a heap: the whole axis is 1, and dropping the last `_LEVEL_BITS` bits of a node's
+    number gives the next wider one. Cells are the narrowest nodes, `depth` levels below the top.
     """
 
+    depth: int
+
+    @property
+    def first_cell(self) -> int:
+        return _FAN_OUT**self.depth
+
+    def spans_holding(self, by_cell: DataFrame) -> DataFrame:
+        """Replace each row's `segment` and `cell` by every `span` that holds them."""
+        nodes = (F.shiftright("cell", _LEVEL_BITS * level) for level in range(self.depth + 1))
+        return by_cell.withColumn("span", F.explode(F.array(*map(self._span, nodes)))).drop("segment", "cell")
+
+    def spans_covering(self, ranges: DataFrame) -> DataFrame:
+        """Cover each search's cells, from `start` up to `end`, with the widest spans that fit.
+
+        At each level these are the nodes inside the range whose parent is not, which can only be the outermost few.
+        """
+        width, node = F.col("width"), F.col("node")
+        first, stop = ceil_div(F.col("start"), width), floor_div(F.col("end"), width)
+        outermost = [edge for step in range(_FAN_OUT - 1) for edge in (first + step, stop - 1 - step)]
+
+        def fits(number: Column, cells: Column) -> Column:
+            return (number * cells >= F.col("start")) & ((number + 1) * cells <= F.col("end"))
+
+        widths = constant_array([_FAN_OUT**level for level in range(self.depth + 1)], "long")
+        return (
+            ranges.withColumn("width", F.explode(widths))
+            .withColumn("node", F.explode(F.array_distinct(F.array(*outermost))))
+            .where(fits(node, width) & ~fits(F.shiftright(node, _LEVEL_BITS), width * _FAN_OUT))
+            .select(*_SEARCH, self._span(node).alias("span"))
+        )
+
+    def _span(self, node: Column) -> Column:
+        """One number for a segment and a node: Spark joins on a single integer much faster than on two."""
+        return F.col("segment") * (2 * self.first_cell) + node
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """Each request's search, each search's spans, and each lead's rank and cell in every segment it belongs to."""
+
     requests: DataFrame
     search_spans: DataFrame
     lead_cells: DataFrame
-    depth: int
-
-    def in_every_span(self, by_cell: DataFrame) -> DataFrame:
-        """Repeat each row for every span that holds its cell."""
-        spans = (F.shiftright("cell", _LEVEL_BITS * level) for level in range(self.depth + 1))
-        return by_cell.withColumn("span", F.explode(F.array(*spans))).drop("cell")
+    tree: _Tree
 
 
 def answer_requests(requests: DataFrame, leads: DataFrame, keep_unmatched: bool = False) -> DataFrame:
@@ -81,8 +116,8 @@ def summarize_requests(requests: DataFrame, leads: DataFrame) -> DataFrame:
     """One row per request: the filters that were understood, and exactly how many leads match and are shown."""
     layout = _lay_out(requests, leads)
     cell_sizes = layout.lead_cells.groupBy("segment", "cell").count()
-    span_sizes = layout.in_every_span(cell_sizes).groupBy(*_SPAN).agg(F.sum("count").alias("span_size"))
-    sized = lookup_join(layout.search_spans, span_sizes, _SPAN, spread_by="search")
+    span_sizes = layout.tree.spans_holding(cell_sizes).groupBy("span").agg(F.sum("count").alias("span_size"))
+    sized = lookup_join(layout.search_spans, span_sizes, ["span"], spread_by="search")
     totals = sized.groupBy("search").agg(F.sum("span_size").alias("matches"))
 
     matches = or_zero(F.col("matches"))
@@ -96,14 +131,14 @@ def summarize_requests(requests: DataFrame, leads: DataFrame) -> DataFrame:
 
 def _best_of_each_search(layout: _Layout) -> DataFrame:
     """Each search's ranks with their `list_no`: the best of the best leads of its spans."""
-    wanted = layout.search_spans.groupBy(*_SPAN).agg(F.max("lead_limit").alias("longest_list"))
-    members = lookup_join(layout.in_every_span(layout.lead_cells), wanted, _SPAN, spread_by="rank")
-    best_of_span = number_by_rank(members, [*_SPAN, "longest_list"], "place", limit="longest_list")
+    wanted = layout.search_spans.groupBy("span").agg(F.max("lead_limit").alias("longest_list"))
+    members = lookup_join(layout.tree.spans_holding(layout.lead_cells), wanted, ["span"], spread_by="rank")
+    best_of_span = number_by_rank(members, ["span", "longest_list"], "place", limit="longest_list")
 
     # Lists are joined in pages of doubling length, so a short search never reads the long list of another.
-    pages = best_of_span.select(*_SPAN, _page_of("place").alias("page"), "place", "rank")
+    pages = best_of_span.select("span", _page_of("place").alias("page"), "place", "rank")
     pages_needed = layout.search_spans.withColumn("page", F.explode(F.sequence(F.lit(1), _page_of("lead_limit"))))
-    offered = lookup_join(pages_needed, pages, [*_SPAN, "page"], spread_by="search")
+    offered = lookup_join(pages_needed, pages, ["span", "page"], spread_by="search")
     candidates = materialize(offered.where(F.col("place") <= F.col("lead_limit")).select(*_SEARCH, "rank"))
     return materialize(number_by_rank(candidates, _SEARCH, "list_no", limit="lead_limit").drop("lead_limit"))
 
@@ -120,9 +155,8 @@ def _lay_out(requests: DataFrame, leads: DataFrame) -> _Layout:
     searches = requests.drop("request_id").distinct()
 
     search_segment, lead_codes = _segment_codes(requests)
-    axis, depth = _income_axis(searches.withColumn("segment", search_segment), leads.withColumns(lead_codes))
-    first_cell = _FAN_OUT**depth
-    cell = first_cell + F.col("running_total")
+    axis, tree = _income_axis(searches.withColumn("segment", search_segment), leads.withColumns(lead_codes))
+    cell = tree.first_cell + F.col("running_total")
 
     lead_cells = axis.where(F.col("kind") == _LEAD).select("rank", cell.alias("cell"), *_EXACT)
     for name in _EXACT:
@@ -135,10 +169,10 @@ def _lay_out(requests: DataFrame, leads: DataFrame) -> _Layout:
         .groupBy("search", "segment", "lead_limit")
         .agg(
             F.max(F.when(F.col("kind") == _MINIMUM, cell)).alias("start"),
-            F.coalesce(F.max(F.when(F.col("kind") == _MAXIMUM, cell)), F.lit(2 * first_cell)).alias("end"),
+            F.coalesce(F.max(F.when(F.col("kind") == _MAXIMUM, cell)), F.lit(2 * tree.first_cell)).alias("end"),
         )
     )
-    return _Layout(requests, materialize(_split_into_spans(ranges, depth)), lead_cells, depth)
+    return _Layout(requests, spread_by_rows(tree.spans_covering(ranges), _ROWS_PER_TASK), lead_cells, tree)
 
 
 def _segment_codes(requests: DataFrame) -> tuple[Column, dict[str, Column]]:
@@ -150,18 +184,18 @@ def _segment_codes(requests: DataFrame) -> tuple[Column, dict[str, Column]]:
     segment, lead_codes, place_value = F.lit(0), {}, 1
     for name, lead_column in _EXACT.items():
         values = asked[name].drop_null().unique().to_pylist()
-        known = F.lit(values).cast(f"array<{requests.schema[name].dataType.simpleString()}>")
+        known = constant_array(values, requests.schema[name].dataType.simpleString())
         segment += or_zero(F.array_position(known, F.col(name))) * place_value
         lead_codes[name] = or_zero(F.array_position(known, F.col(lead_column))) * place_value
         place_value *= len(values) + 1
     return segment, lead_codes
 
 
-def _income_axis(searches: DataFrame, leads: DataFrame) -> tuple[DataFrame, int]:
+def _income_axis(searches: DataFrame, leads: DataFrame) -> tuple[DataFrame, _Tree]:
     """Sort leads and search bounds by income, and count as `running_total` the distinct bounds up to each.
 
     Unknown incomes sort first, below minus infinity, where only a search without any bound starts.
-    Also returns the depth of a tree that is wide enough for that many cells.
+    Also returns a tree that is wide enough for that many cells.
     """
     minimum = F.coalesce("min_income", F.when(F.col("max_income").isNotNull(), -inf))
     ends = F.array(
@@ -176,29 +210,8 @@ def _income_axis(searches: DataFrame, leads: DataFrame) -> tuple[DataFrame, int]
     )
     points = cuts.unionByName(bounds, allowMissingColumns=True).unionByName(incomes, allowMissingColumns=True)
     order = ["income", "kind", F.desc("is_cut"), "search", "rank"]
-    axis = spread_by_rows(with_running_total(points.fillna({"is_cut": 0}), "is_cut", order), _LEADS_PER_TASK)
+    axis = spread_by_rows(with_running_total(points.fillna({"is_cut": 0}), "is_cut", order), _ROWS_PER_TASK)
 
     any_point = axis.select("grand_total").first()
     cut_count = any_point.grand_total if any_point else 0
-    return axis, ceil(cut_count.bit_length() / _LEVEL_BITS)
-
-
-def _split_into_spans(ranges: DataFrame, depth: int) -> DataFrame:
-    """Cover the cells from `start` up to `end` with the widest spans that fit.
-
-    At each level these are the spans inside the range whose parent is not, which can only be the outermost few.
-    """
-    width, span = F.col("width"), F.col("span")
-    first, stop = F.expr("(start + width - 1) div width"), F.expr("end div width")
-    outermost = [edge for step in range(_FAN_OUT - 1) for edge in (first + step, stop - 1 - step)]
-
-    def fits(number: Column, cells: Column) -> Column:
-        return (number * cells >= F.col("start")) & ((number + 1) * cells <= F.col("end"))
-
-    widths = F.lit([_FAN_OUT**level for level in range(depth + 1)]).cast("array<long>")
-    return (
-        ranges.withColumn("width", F.explode(widths))
-        .withColumn("span", F.explode(F.array_distinct(F.array(*outermost))))
-        .where(fits(span, width) & ~fits(F.shiftright(span, _LEVEL_BITS), width * _FAN_OUT))
-        .select(*_SEARCH, *_SPAN)
-    )
+    return axis, _Tree(depth=ceil(cut_count.bit_length() / _LEVEL_BITS))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendrank.errors import SizeLimitError
-from lendrank.functions.logic import first_match
+from lendrank.functions.logic import constant_array, first_match
 from lendrank.functions.numeric import floor_div
 from lendrank.operators.joins import lookup_join
 from lendrank.sources.scratch import materialize
@@ -30,16 +30,21 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], groups: Sequen
     The order must leave no ties. Groups may be of any size but must be few; see `number_by_rank` for many.
     The result is stored in that order, partition after partition.
     """
+    ranges = _SortedRanges(rows, order, groups, weight=F.lit(1))
     row_in_range = F.col("_slot").bitwiseAND((1 << _ROW_BITS) - 1) + 1
-    return _accumulate(rows, order, groups, F.lit(1), row_in_range, ("position", "population"))
+    added = {"position": ranges.offset() + row_in_range, "population": ranges.group_weight()}
+    return ranges.rows.withColumns(added).drop("_slot", "_range")
 
 
 def with_running_total(
     rows: DataFrame, weight: str, order: Sequence[Column | str], groups: Sequence[str] = ()
 ) -> DataFrame:
     """As `with_position`, but add up the integer column `weight`, as `running_total` and `grand_total`."""
-    so_far = Window.partitionBy(_range()).orderBy("_slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _accumulate(rows, order, groups, F.col(weight), F.sum(weight).over(so_far), ("running_total", "grand_total"))
+    ranges = _SortedRanges(rows, order, groups, F.col(weight))
+    so_far = Window.partitionBy("_range").orderBy("_slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = {"running_total": ranges.offset() + F.sum(weight).over(so_far), "grand_total": ranges.group_weight()}
+    # Left to hash the range numbers, the window would put several ranges in some tasks and none in others.
+    return ranges.rows.repartitionById(ranges.count, "_range").withColumns(added).drop("_slot", "_range")
 
 
 def number_by_rank(rows: DataFrame, groups: Sequence[str], name: str, limit: str | None = None) -> DataFrame:
@@ -72,46 +77,41 @@ def exact_medians(rows: DataFrame, columns: Sequence[str], key: str) -> dict[str
     return middle.agg(*medians).first().asDict()
 
 
-def _range() -> Column:
-    return F.shiftright("_slot", _ROW_BITS)
+class _SortedRanges:
+    """Rows sorted into ranges, each row with its `_range` and an ever-growing `_slot`, and the weights they add up to.
 
+    Python sees only one *run* per range and group: where it starts, and its total weight.
+    """
 
-def _accumulate(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    groups: Sequence[str],
-    weight: Column,
-    total_in_range: Column,
-    names: tuple[str, str],
-) -> DataFrame:
-    # Spark samples the bounds of the ranges, so the sorted rows are stored to keep them the same for both passes.
-    stored = materialize(rows.orderBy(*groups, *order).withColumn("_slot", F.monotonically_increasing_id()))
-    per_run = stored.groupBy(_range(), *groups).agg(F.min("_slot").alias("_start"), F.sum(weight).alias("_weight"))
-    runs = fetch(per_run.select("_start", "_weight", *groups), _MAX_RANGES, "sort ranges").sort_by("_start").to_pylist()
-
-    before_group, group_total = _group_totals(runs, groups)
-    running = _before_range(runs) + total_in_range - before_group
-    return stored.withColumns(dict(zip(names, (running, group_total.cast("long"))))).drop("_slot")
-
-
-def _before_range(runs: list[dict]) -> Column:
-    """The weight of all ranges before the row's own."""
-    weights = [0] * (runs[-1]["_start"] >> _ROW_BITS if runs else 0) + [0]
-    for run in runs:
-        weights[run["_start"] >> _ROW_BITS] += run["_weight"]
-    offsets = F.expr(f"array({', '.join(f'{offset}L' for offset in accumulate(weights, initial=0))})")
-    return F.get(offsets, _range().cast("int"))
-
-
-def _group_totals(runs: list[dict], groups: Sequence[str]) -> tuple[Column, Column]:
-    """The weight of all groups before the row's own, and of its own. A group is one stretch of slots."""
-    stretches = [list(same) for _, same in groupby(runs, lambda run: [run[name] for name in groups])]
-    if len(stretches) > _MAX_GROUPS:
-        raise SizeLimitError(f"Cannot order within more than {_MAX_GROUPS} groups of {', '.join(groups)}.")
-    reached = [F.col("_slot") >= stretch[0]["_start"] for stretch in stretches]
-    totals = [sum(run["_weight"] for run in stretch) for stretch in stretches]
-
-    def of_own_group(values: list[int]) -> Column:
-        return first_match(reversed(list(zip(reached, values))[1:]), values[0] if values else 0)
-
-    return of_own_group(list(accumulate(totals, initial=0))), of_own_group(totals)
+    def __init__(self, rows: DataFrame, order: Sequence[Column | str], groups: Sequence[str], weight: Column):
+        # Spark samples the bounds of the ranges, so the sorted rows are stored to keep them the same for every use.
+        stored = materialize(rows.orderBy(*groups, *order).withColumn("_slot", F.monotonically_increasing_id()))
+        self.rows = stored.withColumn("_range", F.shiftright("_slot", _ROW_BITS).cast("int"))
+
+        totals = F.min("_slot").alias("_start"), F.sum(weight).alias("_weight")
+        runs = fetch(self.rows.groupBy("_range", *groups).agg(*totals), _MAX_RANGES, "sort ranges")
+        self._runs = runs.sort_by("_start").to_pylist()
+        self._groups = [list(same) for _, same in groupby(self._runs, lambda run: [run[name] for name in groups])]
+        if len(self._groups) > _MAX_GROUPS:
+            raise SizeLimitError(f"Cannot order within more than {_MAX_GROUPS} groups of {', '.join(groups)}.")
+        self.count = max((run["_range"] for run in self._runs), default=0) + 1
+
+    def offset(self) -> Column:
+        """What turns a total since the start of the row's range into a total since the start of its group."""
+        range_weights = [0] * self.count
+        for run in self._runs:
+            range_weights[run["_range"]] += run["_weight"]
+        before_range = constant_array(list(accumulate(range_weights, initial=0)), "long")[F.col("_range")]
+        return before_range - self._of_own_group(list(accumulate(self._group_weights(), initial=0)))
+
+    def group_weight(self) -> Column:
+        """The total weight of the row's group."""
+        return self._of_own_group(self._group_weights())
+
+    def _group_weights(self) -> list[int]:
+        return [sum(run["_weight"] for run in runs) for runs in self._groups] or [0]
+
+    def _of_own_group(self, values: list[int]) -> Column:
+        """Pick one of a value per group. A group is one stretch of slots, so its key need not be compared."""
+        later_groups = [(F.col("_slot") >= runs[0]["_start"], value) for runs, value in zip(self._groups, values)][1:]
+        return first_match(reversed(later_groups), values[0]).cast("long")

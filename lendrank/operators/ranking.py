@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendrank.errors import SettingsError
-from lendrank.functions.logic import first_match
+from lendrank.functions.logic import constant_array, first_match
 from lendrank.functions.numeric import clip, finite_or_null, ratio
 from lendrank.operators.ordering import number_by_rank, with_position
 from lendrank.schemas import RANKED_LEADS
@@ -148,7 +148,7 @@ def approx_percentiles(scored: DataFrame, steps: int = 500) -> DataFrame:
     if quantiles:
         bands = Bucketizer(splits=[*percentile_from, inf], inputCol="_score", outputCol="_band")
         scored = bands.transform(scored.withColumn("_score", F.coalesce(score, F.lit(-inf))))
-        percentile = F.get(F.lit(list(percentile_from.values())), F.col("_band").cast("int"))
+        percentile = F.get(constant_array(percentile_from.values(), "double"), F.col("_band").cast("int"))
     placed = scored.select("customer_id", score, percentile.alias("approx_percentile"))
     return placed.withColumn("in_top_fifth", F.col("approx_percentile") >= 80)
 

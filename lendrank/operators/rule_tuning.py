@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from lendrank.functions.logic import first_match
+from lendrank.functions.logic import constant_array, first_match
 from lendrank.functions.numeric import sum_where
-from lendrank.functions.text import text_array
 from lendrank.schemas import INT, LONG, TEXT, struct
 from lendrank.sources.scratch import materialize
 from lendrank.sources.small import fetch, local_table
@@ -68,7 +67,7 @@ def grow_rules(classified: DataFrame, fallback: str, max_rules: int = 10) -> Dat
     )
     picks: list[Row] = []
     while len(picks) < max_rules:
-        covered = F.arrays_overlap("tokens", text_array([pick.token for pick in picks]))
+        covered = F.arrays_overlap("tokens", constant_array([pick.token for pick in picks]))
         best = _best_keyword(word_sets.where(~covered), fallback)
         if best is None:
             break

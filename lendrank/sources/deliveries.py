@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from lendrank import schemas
-from lendrank.functions.logic import any_of, evaluated_once, first_match
-from lendrank.functions.text import normalized_name, text_array
+from lendrank.functions.logic import any_of, constant_array, evaluated_once, first_match
+from lendrank.functions.text import normalized_name
 from lendrank.schemas import Table
 
 ACCEPTED = "ok"
@@ -93,7 +93,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
         {
             "names": F.when(line != "", F.transform(F.split(line, ","), normalized_name)).otherwise(F.array()),
             "expected": first_match(
-                (F.col("feed") == name, text_array(feed.table.columns)) for name, feed in FEEDS.items()
+                (F.col("feed") == name, constant_array(feed.table.columns)) for name, feed in FEEDS.items()
             ),
         }
     )
