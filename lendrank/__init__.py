@@ -2,6 +2,13 @@
 
 A bank's ledger tells how much a customer can repay, and its app log how much they want a loan.
 This package turns both into features, models, a ranked and explained lead list, and reports on it.
+
+Use a `LeadBook` for analysis, or a `Workspace` with the jobs in `lendrank.plans` to publish results.
 """
 
+from lendrank.plans.book import LeadBook
+from lendrank.plans.workspace import Workspace
+from lendrank.settings import Settings
+
+__all__ = ["LeadBook", "Settings", "Workspace"]
 __version__ = "0.1.0"

@@ -118,7 +118,9 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--limit", type=int, default=DEFAULTS.requests.default_limit)
 
     query = add(_query, _query, configurable=False)
-    query.add_argument("name", choices=all_queries(), metavar="NAME", help="%(choices)s")
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {inspect.getdoc(function)}" for name, function in all_queries().items())
     return parser
 
 

@@ -1,5 +1,7 @@
 """Expressions over sentence vectors held as arrays."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,5 +26,7 @@ def cosine(left: Column, right: Column) -> Column:
 
 def is_usable(vector: Column, size: int) -> Column:
     """Whether the vector has `size` finite elements and points somewhere."""
-    magnitude = F.aggregate(vector, F.lit(0.0), lambda total, element: total + F.abs(element))
-    return is_true((F.size(vector) == size) & (finite_or_null(magnitude) > 0))
+    # Searching an array that holds a null gives null, so this one test rules out both nulls and NaN.
+    has_only_numbers = ~F.array_contains(vector, F.lit(math.nan).cast("float"))
+    magnitude = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return is_true((F.size(vector) == size) & has_only_numbers & (finite_or_null(magnitude) > 0))

@@ -5,12 +5,13 @@ the caller. So it is imitated: a ridge regression from words and word pairs to t
 bring. Tasks reduce their requests to the regression's normal equations, whose size is fixed by the vocabulary.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, NGram
+import pyarrow.compute as pc
+from pyspark.ml.feature import NGram
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -39,18 +40,17 @@ class TextEncoder:
         """Add the vector of each `request_text`; null for a text without any known term."""
         if not self.vocabulary:
             return requests.withColumn(column, F.lit(None).cast("array<float>"))
-        term_vectors = self.term_vectors
+        term_flags, term_vectors = _flagger(self.vocabulary), self.term_vectors.astype(np.float32)
 
         @F.arrow_udf("array<float>")
-        def unit_sum(present: pa.Array) -> pa.Array:
-            sums = present.flatten().to_numpy().reshape(-1, len(term_vectors)) @ term_vectors
+        def unit_sum(terms: pa.Array) -> pa.Array:
+            sums = term_flags(terms) @ term_vectors
             lengths = np.linalg.norm(sums, axis=1)
-            units = (sums / np.maximum(lengths, 1e-30)[:, None]).astype(np.float32)
+            units = sums / np.maximum(lengths, 1e-30)[:, None]
             offsets = np.arange(len(units) + 1, dtype=np.int32) * units.shape[1]
             return pa.ListArray.from_arrays(offsets, units.ravel(), mask=pa.array(lengths == 0))
 
-        counted = _with_term_flags(_with_terms(requests), self.vocabulary)
-        return counted.select(*requests.columns, unit_sum("term_flags").alias(column))
+        return _with_terms(requests).select(*requests.columns, unit_sum("terms").alias(column))
 
 
 def fit_encoder(requests: DataFrame, size: int = VECTOR_SIZE) -> TextEncoder:
@@ -62,8 +62,7 @@ def fit_encoder(requests: DataFrame, size: int = VECTOR_SIZE) -> TextEncoder:
     vocabulary = fetch(commonest, VOCABULARY_SIZE, "terms")["term"].to_pylist()
     if not vocabulary:
         return TextEncoder([], np.zeros((0, size)))
-    equations = _normal_equations(_with_term_flags(examples, vocabulary), len(vocabulary))
-    gram, moments = np.hsplit(equations, [len(vocabulary)])
+    gram, moments = np.hsplit(_normal_equations(examples, vocabulary), [len(vocabulary)])
     # Solved by eigenvalues, because the threaded LU behind `solve` can deadlock in OpenBLAS once Python has forked.
     eigenvalues, basis = np.linalg.eigh(gram)
     return TextEncoder(vocabulary, (basis / (eigenvalues + _RIDGE_PENALTY)) @ (basis.T @ moments))
@@ -105,24 +104,33 @@ def _with_terms(requests: DataFrame) -> DataFrame:
     return paired.withColumn("terms", F.array_union("words", "pairs"))
 
 
-def _with_term_flags(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="term_flags", binary=True)
-    return counter.transform(rows).withColumn("term_flags", vector_to_array(F.col("term_flags"), "float32"))
+def _flagger(vocabulary: list[str]) -> Callable[[pa.Array], np.ndarray]:
+    """A function, for use in tasks, from lists of terms to a 0/1 matrix with one column per known term."""
 
+    def term_flags(terms: pa.Array) -> np.ndarray:
+        columns = pc.index_in(terms.flatten(), pa.array(vocabulary))
+        rows = pc.list_parent_indices(terms).filter(columns.is_valid())
+        flags = np.zeros((len(terms), len(vocabulary)), dtype=np.float32)
+        flags[rows.to_numpy(), columns.drop_null().to_numpy()] = 1
+        return flags
 
-def _normal_equations(examples: DataFrame, terms: int) -> np.ndarray:
+    return term_flags
+
+
+def _normal_equations(examples: DataFrame, vocabulary: list[str]) -> np.ndarray:
     """X'[X Y] over all examples, for term flags X and vectors Y: one row per term."""
+    term_flags = _flagger(vocabulary)
 
     def share_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            flags, vectors = (column.flatten().to_numpy().reshape(batch.num_rows, -1) for column in batch.columns)
-            share = (flags.T @ np.hstack([flags, vectors])).astype(np.float64)
+            flags, vectors = term_flags(batch["terms"]), batch["embedding"].flatten().to_numpy()
+            share = (flags.T @ np.hstack([flags, vectors.reshape(batch.num_rows, -1)])).astype(np.float64)
             total = share if total is None else total + share
         if total is not None:
-            yield pa.record_batch({"term_no": np.arange(terms), "sums": list(total)})
+            yield pa.record_batch({"term_no": np.arange(len(total)), "sums": list(total)})
 
-    shares = examples.select("term_flags", "embedding").mapInArrow(share_of_task, "term_no long, sums array<double>")
+    shares = examples.mapInArrow(share_of_task, "term_no long, sums array<double>")
     summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
     totals = shares.groupBy("term_no").agg(summed.alias("sums"))
-    return np.vstack(fetch(totals, terms, "terms").sort_by("term_no")["sums"].to_numpy())
+    return np.vstack(fetch(totals, len(vocabulary), "terms").sort_by("term_no")["sums"].to_numpy())

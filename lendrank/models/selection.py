@@ -1,4 +1,4 @@
-"""Judging models on customers they never saw: cross-validation of income, and a choice of depth for intent.
+"""Measuring models on customers they never saw: cross-validation of income, and a choice of depth for intent.
 
 Both fit several models, so they default to fewer, larger boosting steps than the production models take.
 """

@@ -46,7 +46,7 @@ def credit_spikes(
 ) -> DataFrame:
     """Credits in the given days before `as_of` that reach `min_percent` of the customer's usual monthly credit.
 
-    What is usual is judged on the months before those days, so a spike cannot raise its own yardstick.
+    What is usual comes from the months before those days, so a spike cannot raise its own yardstick.
     """
     latest, earliest = (as_of - timedelta(days=days) for days in days_before)
     history = (

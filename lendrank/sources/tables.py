@@ -135,12 +135,13 @@ def _read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The header decides the order of the columns and the declared schema their types."""
+    """The header, which all files must share, gives the order of the columns, and the declared schema their types."""
     as_text = spark.read.options(**_CSV_READ).csv(path)
     names = _with_declared_names(as_text, table).columns
     types = (table.schema[name].dataType if name in table.columns else T.StringType() for name in names)
     stored = T.StructType(list(map(T.StructField, as_text.columns, types)))
-    return spark.read.options(**_CSV_READ).schema(stored).csv(path).toDF(*names).select(*table.columns)
+    rows = spark.read.options(**_CSV_READ).schema(stored).csv(path, enforceSchema=False)
+    return rows.toDF(*names).select(*table.columns)
 
 
 def _read_json(spark: SparkSession, path: str, table: Table) -> DataFrame:

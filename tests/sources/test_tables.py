@@ -44,6 +44,14 @@ def test_a_csv_header_may_use_other_spellings_and_another_order(spark, tmp_path)
     )
 
 
+def test_csv_files_with_different_headers_fail_instead_of_swapping_columns(spark, tmp_path):
+    (table := tmp_path / "loan_outcomes.csv").mkdir()
+    (table / "a.csv").write_text("customer_id,applied_flag,converted_flag,loan_type,application_amount\na,1,0,,\n")
+    (table / "b.csv").write_text("customer_id,converted_flag,applied_flag,loan_type,application_amount\nb,0,1,,\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        Folder(spark, str(tmp_path)).read(schemas.OUTCOMES).select("applied_flag").collect()
+
+
 @pytest.mark.parametrize(
     "layout",
     [json.dumps, lambda rows: "\n" + json.dumps(rows, indent=4), lambda rows: "\n".join(map(json.dumps, rows))],
