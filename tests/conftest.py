@@ -1,11 +1,20 @@
-"""Fixtures: one Spark session, and the folders of test tables under TEST_DATA_DIR."""
+"""Fixtures: one Spark session, the folders of test tables under TEST_DATA_DIR, and the results of long jobs.
+
+On tables this small a job keeps few cores busy. The long ones therefore start at once in the background, each kind
+in a session with settings of its own, and their tests wait for the results. No test may patch the package in a way
+that changes a result.
+"""
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from lendrank.plans import runs
+from lendrank.plans.workspace import Workspace
+from lendrank.queries.catalog import all_queries
 from lendrank.session import build_session
 from tests.awkward_tables import write_awkward_copy
 from tests.support import AS_IF_LARGE, SqlResults, configured
@@ -16,10 +25,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
             # On tables this small the optimising compiler costs more time than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with daylight saving exposes any step that lets the session's zone touch zone-less times.
             "spark.sql.session.timeZone": "America/New_York",
@@ -66,3 +76,47 @@ def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator
     """Runs a test once with the plans that small tables get and once with those that large tables get."""
     with configured(spark, AS_IF_LARGE if request.param == "as_if_large" else {}):
         yield
+
+
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request: pytest.FixtureRequest) -> None:
+    """Start the background jobs that the selected tests will ask for."""
+    for fixture in ("retraining", "ordinary_results", "awkward_results"):
+        if any(fixture in item.fixturenames for item in request.session.items):
+            request.getfixturevalue(fixture)
+
+
+@pytest.fixture(scope="session")
+def background(spark: SparkSession) -> Iterator[ThreadPoolExecutor]:
+    """Threads that have all ended by the time Spark stops."""
+    pool = ThreadPoolExecutor(4)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
+def retraining(spark, background, small_dir, tmp_path_factory) -> Future:
+    """A full retraining run, stopped after training and resumed: its workspace and the stages of both attempts."""
+    work = Workspace(spark.newSession(), small_dir, str(tmp_path_factory.mktemp("retrained")))
+    return background.submit(lambda: (work, runs.retrain(work, stop_after="train_intent_model"), runs.retrain(work)))
+
+
+@pytest.fixture(scope="session")
+def ordinary_results(request, spark, background, small_dir) -> dict[str, Future]:
+    """The rows of each query that a test names, on the small tables."""
+    return _submit_queries(request, background, spark.newSession(), small_dir)
+
+
+@pytest.fixture(scope="session")
+def awkward_results(request, spark, background, awkward_dir) -> dict[str, Future]:
+    """The rows of each query that a test names, on the awkward tables and under the plans of large ones."""
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, value)
+    return _submit_queries(request, background, session, awkward_dir)
+
+
+def _submit_queries(request, pool: ThreadPoolExecutor, spark: SparkSession, data_dir: str) -> dict[str, Future]:
+    waiting = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["query_name"] for item in waiting]
+    return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), all_queries()[name]) for name in names}

@@ -6,7 +6,7 @@ import pytest
 
 from lendrank import schemas
 from lendrank.errors import ModelError, SizeLimitError
-from lendrank.models import explain, saved
+from lendrank.models import explain
 from lendrank.models.inputs import FEATURES, INCOME
 from lendrank.models.saved import SavedModel
 from lendrank.sources.tables import Folder
@@ -124,7 +124,13 @@ def test_an_absent_model_is_refused(spark, tmp_path):
         saved_model(spark, tmp_path, []).output()
 
 
-def test_a_model_too_large_to_send_to_executors_is_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(saved, "MAX_NODES", 5)
-    with pytest.raises(SizeLimitError, match="tree nodes"):
-        saved_model(spark, tmp_path, [stump(USED[0], 0.0, 1.0)] * 2).output()
+def test_a_model_whose_tables_would_be_too_large_is_applied_but_not_explained(spark, tmp_path):
+    depth, chain = 20, []
+    for level in range(depth):
+        split, leaf, _ = stump(USED[0], 7.0, 0.0)
+        chain += split | {"left_node": 2 * level + 1, "right_node": 2 * level + 2, "cover": depth - level + 1}, leaf
+    model = saved_model(spark, tmp_path, [[*chain, {"cover": 1, "leaf_value": 9.0}]])
+    customers = table_of(spark, schemas.AFFORDABILITY, [{USED[0]: 0.0}, {USED[0]: 1.0}])
+    assert [row[0] for row in customers.select(model.output()).collect()] == [7.0, 9.0]
+    with pytest.raises(SizeLimitError, match="too large to explain"):
+        model.contributions()

@@ -49,12 +49,12 @@ def test_the_latest_delivery_wins_whenever_it_is_merged(work):
 
 
 def test_a_transaction_moved_to_another_customer_refreshes_both_even_after_a_stop(work):
+    deliver(work, "ledger")
+    ingest.refresh_affordability(work)
     moved = (1, 1, "TA,B,2025-02-01,300,credit,,CLIENTPAY,")
     deliver(work, "ledger", moved, (2, 1, "TX,stranger,,,,,,"), (3, 1, "cut"))
-    with pytest.MonkeyPatch.context() as crash:
-        crash.setattr(ingest.merge, "touched_customers", lambda *_: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            ingest.refresh_affordability(work)
+    # The merge alone leaves things as a refresh would that stopped before it wrote any features.
+    ingest.merge_ledger(work)
 
     ingest.refresh_affordability(work)
     features = by_key(ingest.stored_affordability(work).read())

@@ -9,7 +9,7 @@ import pytest
 
 from lendrank import schemas
 from lendrank.errors import MissingDataError, SchemaError, SettingsError
-from lendrank.plans import console, runs, stages
+from lendrank.plans import console, runs
 from lendrank.plans.workspace import Workspace
 from lendrank.settings import Settings
 from lendrank.sources.tables import FORMATS
@@ -28,14 +28,16 @@ def written_files(work):
     return {path: path.stat().st_mtime_ns for path in Path(work.output_dir).rglob("*") if path.is_file()}
 
 
-def test_a_run_resumes_after_a_stop_or_crash_and_redoes_only_what_changed(work, tiny_dir, monkeypatch):
+def test_a_run_resumes_after_a_stop_or_crash_and_redoes_only_what_changed(work, tiny_dir):
     assert runs.score(work, stop_after="build_feature_tables") == ["parse_ledger", "build_feature_tables"]
     after_features = written_files(work)
 
-    with monkeypatch.context() as crash:
-        crash.setattr(stages, "backtest", lambda leads: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            runs.score(work)
+    # A stranger's file in the way makes the last stage fail after it has published the leads.
+    obstacle = Path(work.output_dir, "reports/ranking_backtest.json")
+    obstacle.touch()
+    with pytest.raises(SettingsError, match="Will not replace"):
+        runs.score(work)
+    obstacle.unlink()
     assert runs.score(work) == ["rank_leads"]
     finished = written_files(work)
     assert after_features.items() <= finished.items()
