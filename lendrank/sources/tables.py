@@ -47,9 +47,15 @@ class Folder:
         return f"{self.root}/{table.name}.{table_format or self.table_format}"
 
     def find(self, table: Table, table_format: str | None = None) -> str:
-        """Where the table is stored: in the given format, or else in any, this folder's own first."""
-        formats = [table_format] if table_format else dict.fromkeys([self.table_format, *FORMATS])
-        candidates = [self.path(table, candidate) for candidate in formats]
+        """Where the table is stored: in the given format, or else in any, this folder's own first.
+
+        Last comes the bare name, as a Parquet dataset in a data lake usually has.
+        """
+        if table_format:
+            candidates = [self.path(table, table_format)]
+        else:
+            formats = dict.fromkeys([self.table_format, *FORMATS])
+            candidates = [*(self.path(table, candidate) for candidate in formats), f"{self.root}/{table.name}"]
         for path in candidates:
             if files.exists(self.spark, path):
                 return path

@@ -7,7 +7,7 @@ import pytest
 from lendrank import schemas
 from lendrank.errors import MissingDataError, SchemaError, SettingsError
 from lendrank.sources.tables import FORMATS, Folder
-from tests.support import assert_same_rows, table_of
+from tests.support import assert_same_rows, plan_of, table_of
 
 # Made-up narrations with everything that tends to break a text format.
 NARRATIONS = [None, "", " padded ", 'a,"b"', "a\\b\\", "two\nlines", "cr\r\nlf\r", "#note", "किराया 🎂", "x" * 9000]
@@ -64,6 +64,14 @@ def test_json_leads_may_be_an_array_or_lines(spark, tmp_path, layout):
     assert_same_rows(read, table_of(spark, schemas.RANKED_LEADS, leads))
 
 
+def test_a_partitioned_dataset_is_found_under_its_bare_name_and_pruned(spark, tmp_path):
+    ledger = table_of(spark, schemas.LEDGER, ({"txn_date": date(2025, 6, day)} for day in (1, 2)))
+    ledger.write.partitionBy("txn_date").parquet(str(tmp_path / "transaction_ledger"))
+    read = Folder(spark, str(tmp_path)).read(schemas.LEDGER)
+    assert_same_rows(read, ledger)
+    assert "PartitionFilters: [isnotnull(txn_date" in plan_of(read.where("txn_date = '2025-06-01'"))
+
+
 def test_a_missing_column_fails_instead_of_reading_as_null(spark, tmp_path):
     table_of(spark, schemas.LEDGER, []).drop("amount").write.parquet(str(tmp_path / "transaction_ledger.parquet"))
     with pytest.raises(SchemaError, match="lacks the column.*amount"):

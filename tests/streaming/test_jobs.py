@@ -9,7 +9,7 @@ import pytest
 from lendrank import schemas
 from lendrank.plans.workspace import Workspace
 from lendrank.streaming import jobs
-from lendrank.streaming.runner import start
+from lendrank.streaming.runner import replay, start
 from tests.support import by_key, table_of
 
 pytestmark = pytest.mark.slow
@@ -85,6 +85,12 @@ def test_early_debits_late_credits_and_new_customers_all_come_to_count(work):
     assert features() == {"A": (250, 0.1), "idle": (0, 0), "joins later": (70, 0)}
 
 
+def test_replaying_an_empty_ledger_still_covers_every_customer(work):
+    work.inputs.write(schemas.LEDGER, table_of(work.spark, schemas.LEDGER, []))
+    assert by_key(replay(jobs.AFFORDABILITY, work)).keys() == {"A", "idle"}
+    assert replay(jobs.RISK_ALERTS, work).isEmpty()
+
+
 def test_starting_a_job_leaves_the_session_settings_alone(work):
     arrive(work, ("T1", "A", 6, -5, "BOUNCE"))
     before = work.spark.conf.getAll
