@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendrank.functions.logic import constant_array
+from lendrank.operators.joins import lookup_join
 from lendrank.operators.ordering import with_position
 from lendrank.sources.small import fetch
 
@@ -42,3 +43,13 @@ def encode(rows: DataFrame, categories: Mapping[str, Sequence[str | None]]) -> D
     """Add `<column>_enc` for every column that has a list of categories."""
     codes = {name + CODE_SUFFIX: category_code(F.col(name), known) for name, known in categories.items()}
     return rows.withColumns(codes)
+
+
+def encode_by_join(rows: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """As `encode`, straight from a table of `fit_codes`, which may hold any number of categories."""
+    for name in columns:
+        own_codes = codes.where(F.col("column_name") == name).select(F.col("category").alias("_category"), "code")
+        keyed = rows.withColumn("_category", F.coalesce(name, F.lit(NULL_CATEGORY)))
+        coded = lookup_join(keyed, own_codes, ["_category"], spread_by="customer_id", how="left")
+        rows = coded.select(*rows.columns, F.coalesce("code", F.lit(-1)).alias(name + CODE_SUFFIX))
+    return rows
