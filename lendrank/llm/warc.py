@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from lendrank.llm.batches import map_rows
 from lendrank.llm.corpus import text_of
+from lendrank.llm.skew import with_summary
 from lendrank.llm.warc_records import (
     END_OF_HEADER,
     DamagedArchiveError,
@@ -88,9 +89,9 @@ def plan_revisits(manifest: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
     """
     eligible = manifest.where(F.col("payload_bytes") >= min_payload_bytes)
     keeper = F.max(F.struct("page_id", "record_id"))["record_id"].alias("original_id")
-    repeated = eligible.groupBy("payload_digest").agg(keeper, F.count("*").alias("records")).where("records > 1")
-    revisits = eligible.join(repeated, "payload_digest").where("record_id != original_id")
-    return revisits.select("archive", "record_id", "original_id")
+    aggregates = [keeper, F.count("*").alias("records")]
+    repeated = with_summary(eligible, "payload_digest", aggregates, spread_by=["record_id"], where="records > 1")
+    return repeated.where("record_id != original_id").select("archive", "record_id", "original_id")
 
 
 def normalize_archives(archives: DataFrame, folder: str, revisits: DataFrame | None = None) -> DataFrame:
