@@ -7,8 +7,8 @@ Use a `LeadBook` for analysis, or a `Workspace` with the jobs in `lendrank.plans
 """
 
 from lendrank.plans.book import LeadBook
-from lendrank.plans.workspace import Workspace
+from lendrank.plans.workspace import Scenario, Workspace
 from lendrank.settings import Settings
 
-__all__ = ["LeadBook", "Settings", "Workspace"]
+__all__ = ["LeadBook", "Scenario", "Settings", "Workspace"]
 __version__ = "0.1.0"

@@ -81,8 +81,8 @@ def _search(work: Workspace, options: argparse.Namespace) -> None:
 
 
 def _query(work: Workspace, options: argparse.Namespace) -> None:
-    """Run a ready-made query under the default settings and write its result."""
-    result = all_queries()[options.name](work.spark, work.input_dir)
+    """Run a ready-made query and write its result."""
+    result = all_queries()[options.name](work.spark, work.scenario)
     write_table(result, f"{work.output_dir}/{options.name}.{work.settings.table_format}")
 
 
@@ -117,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--id-search", default="", help="text that the customer id must contain")
     search.add_argument("--limit", type=int, default=DEFAULTS.requests.default_limit)
 
-    query = add(_query, _query, configurable=False)
+    query = add(_query, _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the queries below")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {inspect.getdoc(function)}" for name, function in all_queries().items())

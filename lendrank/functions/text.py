@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from lendrank.functions.logic import any_of, first_match
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
-_WORD_CHARACTER = r"[\p{L}\p{N}_]"
+# Java looks behind by whole code points only if a pattern holds one beyond 16 bits, so the class names such a letter.
+_WORD_CHARACTER = "[\\p{L}\\p{N}_\N{MATHEMATICAL BOLD CAPITAL A}]"
 
 # Rupees in each unit of an amount as it is commonly written in India.
 MONEY_UNITS = {"lakh": 100_000, "crore": 10_000_000, "k": 1_000, "thousand": 1_000}
@@ -25,19 +26,23 @@ def contains_any(text: Column, terms: Iterable[str]) -> Column:
     return any_of(text.contains(term) for term in terms)
 
 
+def contains_term(text: Column, term: str) -> Column:
+    """Whether the term occurs, in any letter case."""
+    return text.rlike(f"(?iu){re.escape(term)}")
+
+
 def contains_word(text: Column, word: str) -> Column:
-    """Whether the word occurs with no letter, digit or underscore of any script beside it.
+    """Whether the word occurs, in any letter case, with no letter, digit or underscore of any script beside it.
 
-    The plain substring test spares most rows the regular expression. That starts with the word and looks behind
-    afterwards, so that the engine can skip ahead to where the word is.
+    The pattern starts with the word and looks behind afterwards, so that the engine can skip ahead to where it is.
     """
     literal = re.escape(word)
-    return text.contains(word) & text.rlike(f"{literal}(?!{_WORD_CHARACTER})(?<!{_WORD_CHARACTER}{literal})")
+    return text.rlike(f"(?iu:{literal})(?!{_WORD_CHARACTER})(?<!{_WORD_CHARACTER}(?iu:{literal}))")
 
 
 def contains_before_digit(text: Column, term: str) -> Column:
-    """Whether the term occurs directly before a decimal digit of any script."""
-    return text.contains(term) & text.rlike(re.escape(term) + r"\p{Nd}")
+    """Whether the term occurs, in any letter case, directly before a decimal digit of any script."""
+    return text.rlike(rf"(?iu){re.escape(term)}\p{{Nd}}")
 
 
 def or_unknown(text: Column) -> Column:

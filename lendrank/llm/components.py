@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendrank.llm.skew import with_summary
 from lendrank.sources.scratch import materialize
 
 
@@ -22,15 +23,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that node's smallest neighbour."""
-    lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    both_ways = edges.union(edges.select("root", "node"))
+    upward = _with_lowest(both_ways).where("root > node")
+    return upward.select("root", F.least("node", "lowest")).toDF("node", "root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and its smaller neighbours, to the smallest of them."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    return _with_lowest(edges).select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+
+
+def _with_lowest(edges: DataFrame) -> DataFrame:
+    return with_summary(edges, "node", [F.min("root").alias("lowest")], spread_by=["root"])
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

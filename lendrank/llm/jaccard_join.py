@@ -23,6 +23,7 @@ from lendrank.llm.batches import Columns, add_columns, map_groups
 from lendrank.llm.components import connected_components
 from lendrank.llm.corpus import identified_texts, one_row_per_id, text_of
 from lendrank.llm.minhash import choose_banding, shingle_hashes
+from lendrank.llm.skew import with_summary
 from lendrank.llm.words import running_total
 from lendrank.sources.scratch import materialize
 
@@ -166,18 +167,18 @@ def _into_cells(originals: DataFrame, similarity: Similarity) -> DataFrame:
     Originals with the same smallest candidate, their *home*, go together, in as many cells as they fill.
     """
     entries = originals.select(F.col("original_id").alias("doc_id"), F.explode("bands").alias("band"))
-    buckets = entries.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("members"))
+    bucket = [F.min("doc_id").alias("first"), F.count("*").alias("members")]
     candidates = (
-        entries.join(buckets.where("members > 1"), "band")
+        with_summary(entries, "band", bucket, spread_by=["doc_id"], where="members > 1")
         .groupBy("doc_id")
         .agg(F.min("first").alias("home"), F.collect_list("band").alias("bands"))
     )
     room = F.greatest(F.col("n_shingles") / similarity.cell_shingles, F.lit(1 / similarity.cell_texts))
     sizes = originals.select(F.col("original_id").alias("doc_id"), "copies", F.ceil(room * 1e6).alias("millionths"))
     candidates = materialize(candidates.join(sizes, "doc_id"))
-    homes = candidates.groupBy("home").agg(F.ceil(F.sum("millionths") / 1e6).alias("cells"))
+    housed = with_summary(candidates, "home", [F.ceil(F.sum("millionths") / 1e6).alias("cells")], spread_by=["doc_id"])
     cell = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("cells")))
-    return candidates.join(homes, "home").select("doc_id", "copies", cell.alias("cell"), "bands")
+    return housed.select("doc_id", "copies", cell.alias("cell"), "bands")
 
 
 def _cells_to_visit(placed: DataFrame) -> DataFrame:

@@ -18,13 +18,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendrank.errors import SettingsError
 from lendrank.llm.batches import Columns, add_columns, map_batches, map_groups, unused_name
 from lendrank.llm.chaining import align_chain, chain_anchors, winnow
 from lendrank.llm.corpus import identified_texts, text_of
+from lendrank.llm.skew import with_summary
 from lendrank.llm.words import ngram_hashes, ranges, running_total, split_words, text_numbers, window_hashes
 from lendrank.sources.scratch import materialize
 
@@ -105,16 +106,14 @@ def _seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
 
 def _anchors(seeds: DataFrame) -> DataFrame:
     """Every occurrence of a seed that several documents hold, with the first occurrence and whether it is crowded."""
-    by_seed = seeds.groupBy("seed").agg(
-        F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last_id"), F.count("*").alias("n")
-    )
-    shared = by_seed.where("first.doc_id < last_id").select(
-        "seed",
-        F.col("first.doc_id").alias("source"),
-        F.col("first.position").alias("source_position"),
-        (F.col("n") > 2).alias("crowded"),
-    )
-    return seeds.join(shared, "seed").drop("seed")
+    aggregates = [_first_occurrence(), F.max("doc_id").alias("last_id"), (F.count("*") > 2).alias("crowded")]
+    shared = with_summary(seeds, "seed", aggregates, spread_by=["doc_id"], where="first.doc_id < last_id")
+    first = (F.col("first.doc_id").alias("source"), F.col("first.position").alias("source_position"))
+    return shared.select("doc_id", "position", *first, "crowded")
+
+
+def _first_occurrence() -> Column:
+    return F.min(F.struct("doc_id", "position")).alias("first")
 
 
 def _chain(anchors: DataFrame, rules: PassageRules) -> DataFrame:
@@ -166,9 +165,9 @@ def _crowded_stretches(positions: list[int], rules: PassageRules) -> Iterator[tu
 
 def _fetch(texts: DataFrame, requests: DataFrame) -> DataFrame:
     """Add the hashed `words` to each request. Those for a much-quoted document are salted into bounded bundles."""
-    demand = requests.groupBy("holder").agg(F.ceil(F.sum(F.col("end") - F.col("start")) / _WORDS_PER_FETCH).alias("salts"))
+    salts = F.ceil(F.sum(F.col("end") - F.col("start")) / _WORDS_PER_FETCH).alias("salts")
     bundles = (
-        requests.join(demand, "holder")
+        with_summary(requests, "holder", [salts], spread_by=["doc_id"])
         .groupBy("holder", F.pmod(F.xxhash64("doc_id", "part"), F.col("salts")).alias("salt"))
         .agg(F.collect_list(F.struct("doc_id", "part", "start", "end", "anchors")).alias("requests"))
     )
@@ -255,12 +254,9 @@ def _open_windows(
 
 def _repeated_windows(windows: DataFrame, width: int) -> DataFrame:
     """Passages made of consecutive uncovered windows that first occur in one and the same other document."""
-    by_hash = windows.groupBy("hash").agg(
-        F.min(F.struct("doc_id", "position")).alias("first"),
-        F.max(F.when(~F.col("covered"), F.col("doc_id"))).alias("last_open_id"),
-    )
-    shared = by_hash.where("first.doc_id < last_open_id")
-    repeats = windows.where("NOT covered").join(shared, "hash").where("first.doc_id < doc_id")
+    aggregates = [_first_occurrence(), F.max(F.when(~F.col("covered"), F.col("doc_id"))).alias("last_open_id")]
+    shared = with_summary(windows, "hash", aggregates, spread_by=["doc_id"], where="first.doc_id < last_open_id")
+    repeats = shared.where("NOT covered AND first.doc_id < doc_id")
     along = Window.partitionBy("doc_id", "first.doc_id").orderBy("position")
     runs = repeats.withColumn("run", F.col("position") - F.row_number().over(along))
     return (

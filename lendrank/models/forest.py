@@ -4,8 +4,9 @@ Written as SQL, three hundred trees would be thousands of nested CASE expression
 """
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark import cloudpickle
@@ -57,6 +58,27 @@ class Forest:
             steps.append(above)
         return np.stack(steps, axis=1)
 
+    def expected_value(self) -> float:
+        """The mean prediction over the training rows, to which all Shapley values are added."""
+        roots = np.maximum.accumulate(np.where(self.parent == NONE, np.arange(len(self.parent)), 0))
+        return float(self.leaf_value @ (self.cover / self.cover[roots]))
+
+    def table_cells(self) -> int:
+        """How many numbers it takes to build the `ShapleyTables` of these trees."""
+        leaves, path_length = self.paths().shape
+        return leaves * (path_length - 1) * 2 ** (path_length - 1)
+
+    def groups(self, max_cells: int) -> Iterator["Forest"]:
+        """Runs of whole trees, halved until each has at most so many `table_cells` or is a single tree."""
+        roots = np.flatnonzero(self.parent == NONE)
+        if len(roots) == 1 or self.table_cells() <= max_cells:
+            yield self
+            return
+        for start, end in pairwise([0, roots[len(roots) // 2], len(self.parent)]):
+            part = {name: values[start:end] for name, values in vars(self).items()}
+            links = {name: np.where(part[name] == NONE, NONE, part[name] - start) for name in ("left", "right", "parent")}
+            yield from Forest(**part | links).groups(max_cells)
+
 
 @dataclass(frozen=True)
 class ShapleyTables:
@@ -68,7 +90,6 @@ class ShapleyTables:
     """
 
     forest: Forest
-    base_value: float
     table_of: dict[int, int]
     features: np.ndarray
     credits: np.ndarray
@@ -102,12 +123,11 @@ class ShapleyTables:
         nodes, first_leaf, table = np.unique(splits[:, 0], return_index=True, return_inverse=True)
         credits = np.zeros((len(nodes), depth, 1 << depth))
         np.add.at(credits, table, values[:, None, None] * gain * others)
-        base_value = float(values @ absent.prod(axis=1)[:, 0])
         table_of = {node: number for number, node in enumerate(nodes.tolist())}
-        return cls(forest, base_value, table_of, np.where(is_seated, feature, NONE)[first_leaf], credits)
+        return cls(forest, table_of, np.where(is_seated, feature, NONE)[first_leaf], credits)
 
     def contributions(self, rows: np.ndarray) -> np.ndarray:
-        """One value per row and feature. With `base_value`, a row's values add up to its prediction."""
+        """One value per row and feature. With the forest's expected value, a row's values add up to its prediction."""
         forest, goes_left = self.forest, self.forest.splitter(rows)
         totals = np.zeros(rows.shape[::-1])
         pending = [(root, np.uint16(0)) for root in np.flatnonzero(forest.parent == NONE)]
@@ -123,3 +143,25 @@ class ShapleyTables:
                     if feature != NONE:
                         totals[feature] += credit.take(places)
         return totals.T
+
+
+class Explainer:
+    """Adds up the Shapley values of groups of trees, so that a model of any size is explained in bounded memory.
+
+    A task keeps the tables of the first `kept_groups` for its later batches, and builds the others again each time.
+    """
+
+    def __init__(self, groups: list[Forest], kept_groups: int):
+        self.groups = groups
+        self.kept_groups = kept_groups
+        self._kept: dict[int, ShapleyTables] = {}
+
+    def contributions(self, rows: np.ndarray) -> np.ndarray:
+        """One value per row and feature."""
+        return sum(self._tables(number).contributions(rows) for number in range(len(self.groups)))
+
+    def _tables(self, number: int) -> ShapleyTables:
+        tables = self._kept.get(number) or ShapleyTables.build(self.groups[number])
+        if number < self.kept_groups:
+            self._kept[number] = tables
+        return tables

@@ -13,16 +13,16 @@ from lendrank.errors import ModelError
 from lendrank.functions.logic import constant_array
 from lendrank.operators.encoding import category_code
 from lendrank.operators.sampling import in_rough_holdout
+from lendrank.settings import DEFAULTS, ModelLimits
 from lendrank.sources.scratch import materialize
 from lendrank.sources.small import fetch
 
-_MAX_LABELS = 100
 _HASHED_WORDS = 1 << 16
 # Most hash slots are never used. Light smoothing keeps them from drowning the few words of a rare category.
 _SMOOTHING = 0.001
 
 
-def challenge_rules(classified: DataFrame, seed: int) -> DataFrame:
+def challenge_rules(classified: DataFrame, seed: int, limits: ModelLimits = DEFAULTS.limits) -> DataFrame:
     """One row per transaction with the rules' category and a learned one. Holdout labels never reach the model."""
     is_labelled = F.col("true_category").isNotNull()
     letters_only = F.lower(F.regexp_replace(F.coalesce("narration_raw", F.lit("")), r"[^\p{L}\p{M}]+", " "))
@@ -38,7 +38,9 @@ def challenge_rules(classified: DataFrame, seed: int) -> DataFrame:
     # Without their serial numbers narrations repeat a lot, so each wording is one example with a weight.
     training = transactions.where(is_labelled & ~F.col("is_holdout"))
     examples = materialize(training.groupBy("wording", "true_category").count())
-    labels = sorted(fetch(examples.select("true_category").distinct(), _MAX_LABELS, "labels")[0].to_pylist())
+    distinct_labels = examples.select("true_category").distinct()
+    labels = fetch(distinct_labels, limits.narration_labels, "labels (see limits.narration_labels)")
+    labels = sorted(labels[0].to_pylist())
     if not labels:
         raise ModelError("Cannot train the narration classifier: no labelled transaction is left to learn from.")
 

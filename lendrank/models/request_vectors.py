@@ -1,96 +1,95 @@
 """Sentence vectors for lead requests that arrive without one.
 
 A new vector is only useful in the same space as the tag prototypes, and the encoder behind that space belongs to
-the caller. So it is imitated: a ridge regression from words and word pairs to the vectors that other requests did
-bring. Tasks reduce their requests to the regression's normal equations, whose size is fixed by the vocabulary.
+the caller. So it is imitated: a least-squares fit from words and word pairs to the vectors that other requests did
+bring. Every term gets a vector, and those stay in a table, so the vocabulary may be of any size.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.feature import NGram
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendrank.errors import SettingsError
 from lendrank.functions.logic import first_match
-from lendrank.functions.vectors import cosine, is_usable
+from lendrank.functions.vectors import cosine, dot, is_usable
+from lendrank.operators.joins import lookup_join
 from lendrank.operators.requests import with_phrase_tags, with_tags
 from lendrank.operators.sampling import in_rough_holdout
+from lendrank.settings import DEFAULTS, RequestSettings
 from lendrank.sources.scratch import materialize
-from lendrank.sources.small import fetch
 
-VECTOR_SIZE = 384
-VOCABULARY_SIZE = 1_024
-_RIDGE_PENALTY = 0.3
+# Each pass moves a term's vector by this multiple of its mean share of what its requests still miss. They are the
+# Chebyshev steps for curvatures from 0.06 to 1. Stopping after three keeps rare terms from learning noise.
+_STEPS = (1.07, 1.89, 8.13)
+# Added to the number of requests with a term, which holds back the vectors of rare ones.
+_DAMPING = 0.3
 
 
 @dataclass(frozen=True)
 class TextEncoder:
-    """A vector for each known term. A text's vector is the sum over its terms, scaled to length 1."""
+    """A table with the `vector` of each known `term`. A text's vector is the sum over its terms, scaled to length 1."""
 
-    vocabulary: list[str]
-    term_vectors: np.ndarray
+    term_vectors: DataFrame
+    size: int
 
     def with_estimate(self, requests: DataFrame, column: str) -> DataFrame:
         """Add the vector of each `request_text`; null for a text without any known term."""
-        if not self.vocabulary:
-            return requests.withColumn(column, F.lit(None).cast("array<float>"))
-        term_flags, term_vectors = _flagger(self.vocabulary), self.term_vectors.astype(np.float32)
-
-        @F.arrow_udf("array<float>")
-        def unit_sum(terms: pa.Array) -> pa.Array:
-            sums = term_flags(terms) @ term_vectors
-            lengths = np.linalg.norm(sums, axis=1)
-            units = sums / np.maximum(lengths, 1e-30)[:, None]
-            offsets = np.arange(len(units) + 1, dtype=np.int32) * units.shape[1]
-            return pa.ListArray.from_arrays(offsets, units.ravel(), mask=pa.array(lengths == 0))
-
-        return _with_terms(requests).select(*requests.columns, unit_sum("terms").alias(column))
-
-
-def fit_encoder(requests: DataFrame, size: int = VECTOR_SIZE) -> TextEncoder:
-    """Learn from the requests that have both a text and a usable vector of the given size."""
-    with_vector = requests.where(is_usable(F.col("embedding"), size))
-    examples = materialize(_with_terms(with_vector).select("terms", "embedding"))
-    frequencies = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
-    commonest = frequencies.orderBy(F.desc("count"), "term").limit(VOCABULARY_SIZE)
-    vocabulary = fetch(commonest, VOCABULARY_SIZE, "terms")["term"].to_pylist()
-    if not vocabulary:
-        return TextEncoder([], np.zeros((0, size)))
-    gram, moments = np.hsplit(_normal_equations(examples, vocabulary), [len(vocabulary)])
-    # Solved by eigenvalues, because the threaded LU behind `solve` can deadlock in OpenBLAS once Python has forked.
-    eigenvalues, basis = np.linalg.eigh(gram)
-    return TextEncoder(vocabulary, (basis / (eigenvalues + _RIDGE_PENALTY)) @ (basis.T @ moments))
+        sums = _sum_over_terms(_with_terms(requests), self.term_vectors)
+        measured = sums.withColumn("length", F.sqrt(dot(F.col("total"), F.col("total")))).where(F.col("length") > 0)
+        unit = _scaled(F.col("total"), 1 / F.col("length")).cast("array<float>")
+        estimates = measured.select("request_id", unit.alias(column))
+        return requests.join(estimates, "request_id", "left").select(*requests.columns, column)
+
+
+def fit_encoder(requests: DataFrame, size: int = DEFAULTS.requests.vector_size) -> TextEncoder:
+    """Learn from the requests that have both a text and a usable vector of the given size.
+
+    Fails if requests do bring vectors, but none of that size.
+    """
+    _check_size(requests, size)
+    with_vector = _with_terms(requests.where(is_usable(F.col("embedding"), size))).where(F.size("terms") > 0)
+    examples = materialize(with_vector.select("request_id", "terms", "embedding"))
+
+    term_vectors = materialize(_moves(examples.withColumn("miss", F.col("embedding")), _STEPS[0]))
+    for step in _STEPS[1:]:
+        fitted = examples.join(_sum_over_terms(examples, term_vectors), "request_id")
+        missed = fitted.withColumn("miss", F.zip_with("embedding", "total", lambda wanted, got: wanted - got))
+        moved = term_vectors.unionByName(_moves(missed, step))
+        term_vectors = materialize(moved.groupBy("term").agg(_vector_sum("vector").alias("vector")))
+    return TextEncoder(term_vectors, size)
 
 
 def fill_embeddings(requests: DataFrame, encoder: TextEncoder) -> DataFrame:
     """Replace every missing or unusable `embedding`; `embedding_source` is 'supplied', 'estimated' or 'none'."""
-    is_supplied = is_usable(F.col("embedding"), encoder.term_vectors.shape[1])
+    is_supplied = is_usable(F.col("embedding"), encoder.size)
     supplied = requests.where(is_supplied).withColumn("embedding_source", F.lit("supplied"))
     estimated = encoder.with_estimate(requests.where(~is_supplied).drop("embedding"), "embedding")
     source = first_match([(F.col("embedding").isNotNull(), "estimated")], "none")
     return supplied.unionByName(estimated.withColumn("embedding_source", source))
 
 
-def holdout_accuracy(requests: DataFrame, prototypes: DataFrame, seed: int, size: int = VECTOR_SIZE) -> DataFrame:
+def holdout_accuracy(
+    requests: DataFrame, prototypes: DataFrame, seed: int, settings: RequestSettings = DEFAULTS.requests
+) -> DataFrame:
     """One row on a held-out fifth of the supplied vectors: how close the estimates come, and whether they tag alike.
 
     `phrase_only_agreement` is the share that would get the same two tags without any vector, the figure to beat.
     """
+    _check_size(requests, settings.vector_size)
+    supplied = requests.where(is_usable(F.col("embedding"), settings.vector_size))
     is_held_out = in_rough_holdout("request_id", seed)
-    encoder = fit_encoder(requests.where(~is_held_out), size)
-    holdout = encoder.with_estimate(requests.where(is_held_out & is_usable(F.col("embedding"), size)), "estimate")
+    encoder = fit_encoder(supplied.where(~is_held_out), settings.vector_size)
+    holdout = materialize(encoder.with_estimate(supplied.where(is_held_out), "estimate"))
     tags = F.struct("product", "occupation")
-    by_phrase = with_phrase_tags(materialize(holdout)).withColumn("by_phrase", tags)
-    by_supplied = with_tags(by_phrase, prototypes).withColumns(
+    by_phrase = with_phrase_tags(holdout, settings).withColumn("by_phrase", tags)
+    by_supplied = with_tags(by_phrase, prototypes, settings).withColumns(
         {"by_supplied": tags, "similarity": cosine(F.col("embedding"), F.col("estimate"))}
     )
-    return with_tags(by_supplied.withColumn("embedding", F.col("estimate")), prototypes).agg(
+    return with_tags(by_supplied.withColumn("embedding", F.col("estimate")), prototypes, settings).agg(
         F.count("*").alias("n_requests"),
         F.avg("similarity").alias("mean_similarity"),
         F.avg((tags == F.col("by_supplied")).cast("int")).alias("tag_agreement"),
@@ -98,39 +97,36 @@ def holdout_accuracy(requests: DataFrame, prototypes: DataFrame, seed: int, size
     )
 
 
+def _check_size(requests: DataFrame, size: int) -> None:
+    sizes = requests.select(F.size("embedding").alias("size")).where(F.col("size") > 0)
+    if sizes.where(F.col("size") == size).isEmpty() and (other := sizes.first()):
+        raise SettingsError(f"No request has a vector of {size} numbers, one has {other[0]}: set requests.vector_size.")
+
+
 def _with_terms(requests: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower(F.coalesce("request_text", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(requests.withColumn("words", words))
     return paired.withColumn("terms", F.array_union("words", "pairs"))
 
 
-def _flagger(vocabulary: list[str]) -> Callable[[pa.Array], np.ndarray]:
-    """A function, for use in tasks, from lists of terms to a 0/1 matrix with one column per known term."""
+def _moves(missed: DataFrame, step: float) -> DataFrame:
+    """The change to each term's vector. A request shares what it misses evenly among its terms."""
+    shares = missed.select("terms", _scaled(F.col("miss"), step / F.size("terms")).alias("share"))
+    by_term = shares.select(F.explode("terms").alias("term"), "share").groupBy("term")
+    totals = by_term.agg(_vector_sum("share").alias("total"), F.count("*").alias("n_requests"))
+    return totals.select("term", _scaled(F.col("total"), 1 / (F.col("n_requests") + _DAMPING)).alias("vector"))
 
-    def term_flags(terms: pa.Array) -> np.ndarray:
-        columns = pc.index_in(terms.flatten(), pa.array(vocabulary))
-        rows = pc.list_parent_indices(terms).filter(columns.is_valid())
-        flags = np.zeros((len(terms), len(vocabulary)), dtype=np.float32)
-        flags[rows.to_numpy(), columns.drop_null().to_numpy()] = 1
-        return flags
 
-    return term_flags
+def _sum_over_terms(requests: DataFrame, term_vectors: DataFrame) -> DataFrame:
+    """The `total` of the vectors of each request's known terms, for the requests that have any."""
+    occurrences = requests.select("request_id", F.explode("terms").alias("term"))
+    known = lookup_join(occurrences, term_vectors, ["term"], spread_by="request_id")
+    return known.groupBy("request_id").agg(_vector_sum("vector").alias("total"))
 
 
-def _normal_equations(examples: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """X'[X Y] over all examples, for term flags X and vectors Y: one row per term."""
-    term_flags = _flagger(vocabulary)
+def _vector_sum(column: str) -> Column:
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(column))))
 
-    def share_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            flags, vectors = term_flags(batch["terms"]), batch["embedding"].flatten().to_numpy()
-            share = (flags.T @ np.hstack([flags, vectors.reshape(batch.num_rows, -1)])).astype(np.float64)
-            total = share if total is None else total + share
-        if total is not None:
-            yield pa.record_batch({"term_no": np.arange(len(total)), "sums": list(total)})
 
-    shares = examples.mapInArrow(share_of_task, "term_no long, sums array<double>")
-    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
-    totals = shares.groupBy("term_no").agg(summed.alias("sums"))
-    return np.vstack(fetch(totals, len(vocabulary), "terms").sort_by("term_no")["sums"].to_numpy())
+def _scaled(vector: Column, factor: Column) -> Column:
+    return F.transform(vector, lambda value: value * factor)

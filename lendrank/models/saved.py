@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendrank.errors import ModelError, SizeLimitError
-from lendrank.models.forest import NONE, Forest, ShapleyTables
+from lendrank.models.forest import NONE, Explainer, Forest
 from lendrank.models.inputs import CODED_FEATURES, FEATURES
 from lendrank.operators.encoding import CODE_SUFFIX, category_code
 from lendrank.schemas import MODEL_FEATURES, MODEL_TREES, Table
@@ -25,7 +25,10 @@ from lendrank.sources.tables import Folder
 # Limits that keep what is sent to every executor below about 256 MB.
 MAX_NODES = 2_000_000
 MAX_TREE_NODES = 2**15
-MAX_TABLE_CELLS = 32_000_000
+# Limits on what a task holds while it explains: the tables of one group of trees, of the groups it keeps, of one tree.
+GROUP_TABLE_CELLS = 2_000_000
+KEPT_GROUPS = 32
+MAX_TREE_TABLE_CELLS = 32_000_000
 MAX_EXPLAINED_DEPTH = 16
 _MAX_FEATURES = 1_000
 
@@ -74,7 +77,7 @@ class SavedModel:
     @property
     def base_value(self) -> float:
         """The model's expected output when nothing is known about a customer."""
-        return self._shapley_tables.base_value
+        return self._forest.expected_value()
 
     def output(self) -> Column:
         """The sum of the trees over the feature columns: rupees per month for income, log-odds for intent."""
@@ -88,11 +91,11 @@ class SavedModel:
 
     def contributions(self) -> Column:
         """An array with each input's Shapley value, in the order of `inputs` and the unit of `output`."""
-        tables, width = self._shapley_tables, len(self.inputs)
+        explainer, width = Explainer(self._tree_groups, KEPT_GROUPS), len(self.inputs)
 
         @F.arrow_udf("array<double>")
         def shapley_values(values: pa.Array) -> pa.Array:
-            shares = tables.contributions(values.flatten().to_numpy(zero_copy_only=False).reshape(-1, width))
+            shares = explainer.contributions(values.flatten().to_numpy(zero_copy_only=False).reshape(-1, width))
             return pa.FixedSizeListArray.from_arrays(shares.ravel(), width).cast(pa.list_(pa.float64()))
 
         return shapley_values(self._input_values())
@@ -120,12 +123,13 @@ class SavedModel:
         return _to_forest(nodes.sort_by([("tree_id", "ascending"), ("place", "ascending")]), self.inputs)
 
     @cached_property
-    def _shapley_tables(self) -> ShapleyTables:
-        leaves, path_length = self._forest.paths().shape
-        depth = path_length - 1
-        if depth > MAX_EXPLAINED_DEPTH or leaves * depth * 2**depth > MAX_TABLE_CELLS:
-            raise SizeLimitError(f"The {self.name} model is too large to explain: {leaves:,} leaves, depth {depth}.")
-        return ShapleyTables.build(self._forest)
+    def _tree_groups(self) -> list[Forest]:
+        groups = list(self._forest.groups(GROUP_TABLE_CELLS))
+        for group in groups:
+            depth = group.paths().shape[1] - 1
+            if depth > MAX_EXPLAINED_DEPTH or group.table_cells() > MAX_TREE_TABLE_CELLS:
+                raise SizeLimitError(f"The {self.name} model has a tree of depth {depth}, too large to explain.")
+        return groups
 
 
 def with_income_estimate(features: DataFrame, model: SavedModel) -> DataFrame:

@@ -10,8 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendrank.models.boosting import FittedModel, fit_income_model, fit_intent_model
-from lendrank.models.training_sets import intent_categories
+from lendrank.models.boosting import Categories, FittedModel, fit_income_model, fit_intent_model
 from lendrank.operators.evaluation import roc_auc
 from lendrank.operators.joins import lookup_join
 from lendrank.operators.sampling import fold_number, in_holdout, shuffled
@@ -45,13 +44,13 @@ def cross_validate_income(
 
 
 def tune_intent(
-    rows: DataFrame, seed: int, settings: Boosting = TUNING, depths: Sequence[int] = (3, 5, 7)
+    rows: DataFrame, categories: Categories, seed: int, settings: Boosting = TUNING, depths: Sequence[int] = (3, 5, 7)
 ) -> tuple[DataFrame, FittedModel]:
     """Compare tree depths on a validation fifth of the `intent_rows` outside the holdout; return table and winner.
 
     Ties go to the shallower model. Only the winner meets the holdout, after the choice is made.
     """
-    spark, categories = rows.sparkSession, intent_categories(rows)
+    spark = rows.sparkSession
     available = rows.where(F.col("applied_flag").isNotNull() & ~F.col("is_holdout"))
     split = shuffled(available, f"{seed}:validation", ["applied_flag"])
 

@@ -8,38 +8,53 @@ of all rows is no larger than any other from there on. Batch, backfill and strea
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendrank.functions.dates import month_of
 from lendrank.functions.logic import first_match
 from lendrank.functions.numeric import or_zero, ratio
 from lendrank.operators.cash_flow import PAISE_PER_RUPEE, credit_moments, is_credit, paise, with_volatility
-from lendrank.schemas import AFFORDABILITY_FEATURES
+from lendrank.schemas import AFFORDABILITY_FEATURES, DATE, LONG, MONEY_TOTAL, TEXT, Table, struct
 
 CELL_KEY = ("customer_id", "credit_month")
+CELL_INPUTS = ("customer_id", "txn_date", "amount", "direction", "predicted_category")
 _BURDENS = ("emi", "rent", "discretionary")
 _COUNTED = ("bounce", "window_dressing", "salary", "business_income")
-_TOTALS = ("n_amounts", "total", "turnover", *_BURDENS, *_COUNTED)
+_SUMS = ("total", "turnover", *_BURDENS)
+_TOTALS = ("n_amounts", *_SUMS, *_COUNTED)
+
+# Cells from which rows can be taken out again. Their sums are decimals, so a corrected amount leaves no trace.
+EXACT_CELLS = Table(
+    "features/affordability_cells",
+    struct(
+        customer_id=TEXT,
+        credit_month=DATE,
+        **{name: MONEY_TOTAL if name in _SUMS else LONG for name in ("n_rows", *_TOTALS)},
+    ),
+)
 
 
 def ledger_cells(parsed: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     """Reduce a parsed ledger, or a stream of one, to cells, with amounts in paise."""
-    category, amount = F.col("predicted_category"), F.col("paise")
-    credit_month = F.when(is_credit(), month_of(F.col("txn_date")))
-    return (
-        parsed.where(F.col("customer_id").isNotNull())
-        .withColumns({"credit_month": credit_month, "paise": paise(F.col("amount"))})
-        .groupBy(*CELL_KEY, *split_by)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count(amount).alias("n_amounts"),
-            F.sum(amount).alias("total"),
-            F.sum(F.abs(amount)).alias("turnover"),
-            *(F.sum(F.when(category == name, amount)).alias(name) for name in _BURDENS),
-            *(F.count(F.when(category == name, amount)).alias(name) for name in _COUNTED),
-        )
-    )
+    return _cells(parsed.withColumn("amount", paise(F.col("amount"))), F.lit(1), split_by)
+
+
+def exact_cells(parsed: DataFrame, sign: Column) -> DataFrame:
+    """`EXACT_CELLS` of rows that are added, with a sign of 1, or taken out, with -1."""
+    return _cells(parsed, sign)
+
+
+def add_exact_cells(cells: DataFrame, more: DataFrame) -> DataFrame:
+    """The sum of two tables of `EXACT_CELLS`."""
+    totals = (column for column in EXACT_CELLS.schema if column.name not in CELL_KEY)
+    sums = (F.sum(column.name).cast(column.dataType).alias(column.name) for column in totals)
+    return cells.unionByName(more).groupBy(*CELL_KEY).agg(*sums)
+
+
+def features_from_exact_cells(cells: DataFrame) -> DataFrame:
+    """As `features_from_cells`. A month whose rows were all taken out is not an active one."""
+    return features_from_cells(cells.where("n_rows > 0").withColumns({name: paise(F.col(name)) for name in _SUMS}))
 
 
 def features_from_cells(cells: DataFrame) -> DataFrame:
@@ -92,6 +107,28 @@ def features_with_and_without(parsed: DataFrame, category: str) -> DataFrame:
     return _features(_merged(cells, keys), keys)
 
 
+def _cells(parsed: DataFrame, sign: Column, split_by: Sequence[str] = ()) -> DataFrame:
+    category, amount = F.col("predicted_category"), F.col("amount")
+    counted = F.when(amount.isNotNull(), sign).otherwise(0)
+
+    def signed(value: Column) -> Column:
+        return F.when(sign > 0, value).otherwise(-value)
+
+    return (
+        parsed.where(F.col("customer_id").isNotNull())
+        .withColumn("credit_month", F.when(is_credit(), month_of(F.col("txn_date"))))
+        .groupBy(*CELL_KEY, *split_by)
+        .agg(
+            F.sum(sign).alias("n_rows"),
+            F.sum(counted).alias("n_amounts"),
+            F.sum(signed(amount)).alias("total"),
+            F.sum(signed(F.abs(amount))).alias("turnover"),
+            *(F.sum(F.when(category == name, signed(amount))).alias(name) for name in _BURDENS),
+            *(F.sum(F.when(category == name, counted).otherwise(0)).alias(name) for name in _COUNTED),
+        )
+    )
+
+
 def _merged(split_cells: DataFrame, keys: list[str]) -> DataFrame:
     """Join up the pieces into which `split_by` cut a month."""
     return split_cells.groupBy(*keys, "credit_month").agg(*(F.sum(name).alias(name) for name in _TOTALS))

@@ -1,21 +1,15 @@
 """Dropping redelivered copies of a row."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def without_copies(rows: DataFrame, key: str) -> DataFrame:
     """One row per key of a table or stream in which rows with equal keys are exact copies.
 
     For a table, Spark drops copies inside each task before the shuffle. For a stream it does not, so a row that is
-    resent endlessly would flood one task; thinning every Arrow batch first prevents that.
+    resent endlessly would flood one task. A first pass, salted by the task that read the row, thins such copies out.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
-
-    return (rows.mapInArrow(thin, rows.schema) if rows.isStreaming else rows).dropDuplicates([key])
+    if rows.isStreaming:
+        rows = rows.withColumn("_reader", F.spark_partition_id()).dropDuplicates([key, "_reader"]).drop("_reader")
+    return rows.dropDuplicates([key])

@@ -12,7 +12,6 @@ from lendrank.sources.small import fetch
 
 CODE_SUFFIX = "_enc"
 NULL_CATEGORY = "nan"
-MAX_CATEGORIES = 100_000
 
 
 def fit_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -28,9 +27,9 @@ def fit_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def category_lists(codes: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+def category_lists(codes: DataFrame, columns: Sequence[str], max_categories: int) -> dict[str, list[str]]:
     """Each column's categories in code order, the form in which they are saved with a model."""
-    ordered = fetch(codes, MAX_CATEGORIES, "categories").sort_by("code").to_pylist()
+    ordered = fetch(codes, max_categories, "categories (see limits.categories)").sort_by("code").to_pylist()
     return {name: [row["category"] for row in ordered if row["column_name"] == name] for name in columns}
 
 

@@ -9,21 +9,25 @@ Both tables grow, so each kind of filter is turned into an equi-join key:
   ever wider *spans*. A lead lies in one span per level, and an income range is a few whole spans.
 
 A search therefore needs only the sizes of its spans to count its matches, and only the best leads of each span to
-find its own best. The work grows with the leads plus the rows returned, times the depth of the tree.
+find its own best. Leads are therefore cut down, in each cell of each requested segment, to the longest list that
+any search over that cell shows, and each of those is offered only to the spans that could still show it.
 """
 
 from dataclasses import dataclass
 from math import ceil, inf
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendrank.functions.logic import constant_array
+from lendrank.functions.logic import constant_array, evaluated_once
 from lendrank.functions.numeric import ceil_div, floor_div, or_zero
 from lendrank.functions.text import join_codes
-from lendrank.operators.joins import lookup_join
-from lendrank.operators.ordering import number_by_rank, with_running_total
-from lendrank.sources.scratch import materialize, spread_by_rows
+from lendrank.operators.joins import lookup_join, salted_join
+from lendrank.operators.ordering import number_by_rank, rank_block, with_running_total
+from lendrank.sources.scratch import materialize
 from lendrank.sources.small import fetch
 
 FILTERS = ("product", "occupation", "min_income", "max_income", "converted", "applied")
@@ -36,8 +40,8 @@ _EXACT = {
 }
 _SEARCH = ("search", "lead_limit")
 _MAX_SEGMENTS = 100_000
-# A lead is repeated for all of its spans, and a search's span for all of its best leads: tens of times each.
-_ROWS_PER_TASK = 10_000
+# Up to this many distinct bounds travel to the leads as a constant. With more, leads and bounds are sorted together.
+MAX_CONSTANT_BOUNDS = 200_000
 _LEVEL_BITS = 2
 _FAN_OUT = 1 << _LEVEL_BITS
 # The order on the income axis of things at the same income, which makes both bounds inclusive.
@@ -59,9 +63,9 @@ class _Tree:
         return _FAN_OUT**self.depth
 
     def spans_holding(self, by_cell: DataFrame) -> DataFrame:
-        """Replace each row's `segment` and `cell` by every `span` that holds them."""
+        """Repeat each row for every `span` that holds its `segment` and `cell`."""
         nodes = (F.shiftright("cell", _LEVEL_BITS * level) for level in range(self.depth + 1))
-        return by_cell.withColumn("span", F.explode(F.array(*map(self._span, nodes)))).drop("segment", "cell")
+        return by_cell.withColumn("span", F.explode(F.array(*map(self._span, nodes))))
 
     def spans_covering(self, ranges: DataFrame) -> DataFrame:
         """Cover each search's cells, from `start` up to `end`, with the widest spans that fit.
@@ -90,7 +94,7 @@ class _Tree:
 
 @dataclass(frozen=True)
 class _Layout:
-    """Each request's search, each search's spans, and each lead's rank and cell in every segment it belongs to."""
+    """Each request's search, each search's spans, and each lead's rank and cell in its requested segments."""
 
     requests: DataFrame
     search_spans: DataFrame
@@ -104,11 +108,10 @@ def answer_requests(requests: DataFrame, leads: DataFrame, keep_unmatched: bool
     With `keep_unmatched`, a request that matches nothing gets one row with `list_no` 0 and no lead.
     """
     layout = _lay_out(requests, leads)
-    lists = _best_of_each_search(layout)
-    listed_leads = leads.join(lists.select("rank").distinct(), "rank", "left_semi")
-    answers = lookup_join(lists, listed_leads, ["rank"], spread_by="search")
+    lists = _best_of_each_search(layout, last_rank=leads.agg(or_zero(F.max("rank"))).first()[0])
+    answers = salted_join(lists, leads, ["rank"], spread_by="search")
     asked = layout.requests.select("request_id", "search")
-    shown = lookup_join(asked, answers, ["search"], spread_by="request_id", how="left" if keep_unmatched else "inner")
+    shown = salted_join(asked, answers, ["search"], spread_by="request_id", how="left" if keep_unmatched else "inner")
     return shown.select("request_id", or_zero(F.col("list_no")).alias("list_no"), *leads.columns)
 
 
@@ -129,18 +132,34 @@ def summarize_requests(requests: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
-def _best_of_each_search(layout: _Layout) -> DataFrame:
+def _best_of_each_search(layout: _Layout, last_rank: int) -> DataFrame:
     """Each search's ranks with their `list_no`: the best of the best leads of its spans."""
-    wanted = layout.search_spans.groupBy("span").agg(F.max("lead_limit").alias("longest_list"))
-    members = lookup_join(layout.tree.spans_holding(layout.lead_cells), wanted, ["span"], spread_by="rank")
-    best_of_span = number_by_rank(members, ["span", "longest_list"], "place", limit="longest_list")
+    members = _contenders(layout)
+    best_of_span = number_by_rank(members, ["span", "longest_list"], "place", "longest_list", last_rank)
 
     # Lists are joined in pages of doubling length, so a short search never reads the long list of another.
     pages = best_of_span.select("span", _page_of("place").alias("page"), "place", "rank")
     pages_needed = layout.search_spans.withColumn("page", F.explode(F.sequence(F.lit(1), _page_of("lead_limit"))))
-    offered = lookup_join(pages_needed, pages, ["span", "page"], spread_by="search")
-    candidates = materialize(offered.where(F.col("place") <= F.col("lead_limit")).select(*_SEARCH, "rank"))
-    return materialize(number_by_rank(candidates, _SEARCH, "list_no", limit="lead_limit").drop("lead_limit"))
+    offered = salted_join(pages_needed, pages, ["span", "page"], spread_by="search")
+    candidates = offered.where(F.col("place") <= F.col("lead_limit")).select(*_SEARCH, "rank")
+    return materialize(number_by_rank(candidates, _SEARCH, "list_no", "lead_limit", last_rank).drop("lead_limit"))
+
+
+def _contenders(layout: _Layout) -> DataFrame:
+    """Each wanted `span` with its `longest_list`, and the `rank`s that stand that high in their own cell.
+
+    A cell is handled in blocks of ranks, so it may hold any share of the leads.
+    """
+    cell, leads = ["segment", "cell"], layout.lead_cells.withColumn("block", rank_block())
+    wanted = layout.search_spans.groupBy("span").agg(F.max("lead_limit").alias("longest_list"))
+    needs = (
+        layout.tree.spans_holding(leads.groupBy(*cell).agg(F.collect_set("block").alias("blocks")))
+        .join(wanted, "span")
+        .select(*cell, F.explode("blocks").alias("block"), "span", "longest_list")
+    )
+    blocks = leads.groupBy(*cell, "block").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
+    best = F.slice("ranks", 1, F.least("longest_list", F.size("ranks")))
+    return blocks.join(needs, [*cell, "block"]).select("span", "longest_list", F.explode(best).alias("rank"))
 
 
 def _page_of(place: str) -> Column:
@@ -152,66 +171,86 @@ def _lay_out(requests: DataFrame, leads: DataFrame) -> _Layout:
     criteria = [*FILTERS, "lead_limit"]
     search = F.unhex(F.md5(F.to_json(F.struct(*criteria))))
     requests = materialize(requests.select("request_id", search.alias("search"), *criteria))
-    searches = requests.drop("request_id").distinct()
-
-    search_segment, lead_codes = _segment_codes(requests)
-    axis, tree = _income_axis(searches.withColumn("segment", search_segment), leads.withColumns(lead_codes))
-    cell = tree.first_cell + F.col("running_total")
 
-    lead_cells = axis.where(F.col("kind") == _LEAD).select("rank", cell.alias("cell"), *_EXACT)
+    search_segment, lead_codes, requested = _segment_codes(requests)
+    # Unknown incomes lie below minus infinity, where only a search without any bound starts.
+    minimum = F.coalesce("min_income", F.when(F.col("max_income").isNotNull(), -inf))
+    searches = requests.select(*_SEARCH, search_segment.alias("segment"), minimum.alias("min_income"), "max_income")
+    income = F.nanvl("estimated_monthly_income", F.lit(None)).alias("income")
+    incomes = leads.withColumns(lead_codes).select(income, "rank", *_EXACT)
+
+    cuts = _bounds(searches).select("income", "kind").dropna().distinct()
+    fetched = cuts.limit(MAX_CONSTANT_BOUNDS + 1).toArrow()
+    if fetched.num_rows <= MAX_CONSTANT_BOUNDS:
+        cut_count, (ranges, lead_cells) = fetched.num_rows, _cells_by_search(searches, incomes, fetched)
+    else:
+        cut_count, (ranges, lead_cells) = cuts.count(), _cells_by_sorting(searches, incomes, cuts)
+
+    tree = _Tree(depth=ceil(cut_count.bit_length() / _LEVEL_BITS))
+    ranges = ranges.fillna({"end": tree.first_cell})
+    ranges = ranges.withColumns({edge: tree.first_cell + F.col(edge) for edge in ("start", "end")})
     for name in _EXACT:
         open_or_own = F.when(F.col(name) > 0, F.array(F.lit(0), name)).otherwise(F.array(F.lit(0)))
         lead_cells = lead_cells.withColumn(name, F.explode(open_or_own))
-    lead_cells = lead_cells.select(sum(map(F.col, _EXACT)).alias("segment"), "cell", "rank")
-
-    ranges = (
-        axis.where(F.col("search").isNotNull())
-        .groupBy("search", "segment", "lead_limit")
-        .agg(
-            F.max(F.when(F.col("kind") == _MINIMUM, cell)).alias("start"),
-            F.coalesce(F.max(F.when(F.col("kind") == _MAXIMUM, cell)), F.lit(2 * tree.first_cell)).alias("end"),
-        )
-    )
-    return _Layout(requests, spread_by_rows(tree.spans_covering(ranges), _ROWS_PER_TASK), lead_cells, tree)
+    segment, cell = sum(map(F.col, _EXACT)), tree.first_cell + F.col("cell")
+    lead_cells = lead_cells.where(segment.isin(requested)).select(segment.alias("segment"), cell.alias("cell"), "rank")
+    return _Layout(requests, tree.spans_covering(ranges), lead_cells, tree)
 
 
-def _segment_codes(requests: DataFrame) -> tuple[Column, dict[str, Column]]:
-    """A search's segment number, and what each of a lead's four values adds to the number of a segment naming it.
+def _segment_codes(requests: DataFrame) -> tuple[Column, dict[str, Column], list[int]]:
+    """A search's segment number, what each of a lead's four values adds to one, and the numbers that are requested.
 
     The number has one digit per filter: 0 if it is open, else the value's place among the values asked for.
     """
     asked = fetch(requests.select(*_EXACT).distinct(), _MAX_SEGMENTS, "combinations of request tags")
-    segment, lead_codes, place_value = F.lit(0), {}, 1
+    segment, lead_codes, requested, place_value = F.lit(0), {}, np.zeros(asked.num_rows, int), 1
     for name, lead_column in _EXACT.items():
-        values = asked[name].drop_null().unique().to_pylist()
-        known = constant_array(values, requests.schema[name].dataType.simpleString())
+        values = asked[name].drop_null().unique()
+        known = constant_array(values.to_pylist(), requests.schema[name].dataType.simpleString())
         segment += or_zero(F.array_position(known, F.col(name))) * place_value
         lead_codes[name] = or_zero(F.array_position(known, F.col(lead_column))) * place_value
+        requested += (pc.index_in(asked[name], values).fill_null(-1).to_numpy().astype(int) + 1) * place_value
         place_value *= len(values) + 1
-    return segment, lead_codes
-
+    return segment, lead_codes, requested.tolist()
 
-def _income_axis(searches: DataFrame, leads: DataFrame) -> tuple[DataFrame, _Tree]:
-    """Sort leads and search bounds by income, and count as `running_total` the distinct bounds up to each.
 
-    Unknown incomes sort first, below minus infinity, where only a search without any bound starts.
-    Also returns a tree that is wide enough for that many cells.
-    """
-    minimum = F.coalesce("min_income", F.when(F.col("max_income").isNotNull(), -inf))
+def _bounds(searches: DataFrame) -> DataFrame:
+    """Each search's minimum, and its maximum if it has one, as an `income` and its `kind`."""
     ends = F.array(
-        F.struct(minimum.alias("income"), F.lit(_MINIMUM).alias("kind")),
+        F.struct(F.col("min_income").alias("income"), F.lit(_MINIMUM).alias("kind")),
         F.struct(F.col("max_income").alias("income"), F.lit(_MAXIMUM).alias("kind")),
     )
-    bounds = searches.select("search", "segment", "lead_limit", F.inline(ends))
-    bounds = bounds.where((F.col("kind") == _MINIMUM) | F.col("income").isNotNull())
-    cuts = bounds.select("income", "kind").dropna().distinct().withColumn("is_cut", F.lit(1))
-    incomes = leads.select(
-        F.nanvl("estimated_monthly_income", F.lit(None)).alias("income"), F.lit(_LEAD).alias("kind"), "rank", *_EXACT
-    )
-    points = cuts.unionByName(bounds, allowMissingColumns=True).unionByName(incomes, allowMissingColumns=True)
-    order = ["income", "kind", F.desc("is_cut"), "search", "rank"]
-    axis = spread_by_rows(with_running_total(points.fillna({"is_cut": 0}), "is_cut", order), _ROWS_PER_TASK)
+    bounds = searches.select(*_SEARCH, "segment", F.inline(ends))
+    return bounds.where((F.col("kind") == _MINIMUM) | F.col("income").isNotNull())
+
+
+def _cells_by_search(searches: DataFrame, incomes: DataFrame, cuts: pa.Table) -> tuple[DataFrame, DataFrame]:
+    """Each distinct search's `start` and `end`, and each lead's `cell`: the number of cuts up to it. Leads stay put."""
+    cuts = cuts.sort_by([("income", "ascending"), ("kind", "ascending")])
+    cut_incomes, cut_kinds = (constant_array(column.to_pylist(), "double") for column in cuts.columns)
+    steps = constant_array([1 << bit for bit in reversed(range(cuts.num_rows.bit_length()))], "int")
 
-    any_point = axis.select("grand_total").first()
-    cut_count = any_point.grand_total if any_point else 0
-    return axis, _Tree(depth=ceil(cut_count.bit_length() / _LEVEL_BITS))
+    def cuts_up_to(income: str, kind: int) -> Column:
+        def halve(count: Column, step: Column) -> Column:
+            cut, cut_kind = F.get(cut_incomes, count + step - 1), F.get(cut_kinds, count + step - 1)
+            is_passed = (cut < F.col(income)) | ((cut == F.col(income)) & (cut_kind <= kind))
+            return F.when(is_passed, count + step).otherwise(count)
+
+        return F.aggregate(steps, F.lit(0), halve).cast("long")
+
+    start = cuts_up_to("min_income", _MINIMUM).alias("start")
+    end = F.when(F.col("max_income").isNotNull(), cuts_up_to("max_income", _MAXIMUM)).alias("end")
+    ranges = searches.distinct().select(*_SEARCH, "segment", start, end)
+    return ranges, incomes.withColumn("cell", evaluated_once(cuts_up_to("income", _LEAD)))
+
+
+def _cells_by_sorting(searches: DataFrame, incomes: DataFrame, cuts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same for any number of cuts: sort cuts, bounds and leads together and count the cuts along the way."""
+    points = cuts.withColumn("is_cut", F.lit(1))
+    for more in (_bounds(searches.distinct()), incomes.withColumn("kind", F.lit(_LEAD))):
+        points = points.unionByName(more.withColumn("is_cut", F.lit(0)), allowMissingColumns=True)
+    order = ["income", "kind", F.desc("is_cut"), "search", "rank"]
+    axis = materialize(with_running_total(points, "is_cut", order).withColumnRenamed("running_total", "cell"))
+    start, end = (F.max(F.when(F.col("kind") == kind, F.col("cell"))) for kind in (_MINIMUM, _MAXIMUM))
+    ranges = axis.dropna(subset="search").groupBy(*_SEARCH, "segment").agg(start.alias("start"), end.alias("end"))
+    return ranges, axis.where(F.col("kind") == _LEAD).select("cell", "rank", *_EXACT)

@@ -4,19 +4,27 @@ A stored row remembers the delivery line it came from. A record replaces it only
 deliveries can be merged repeatedly, in batches and in any order, with the same outcome.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from lendrank.operators.joins import restrict_to
 from lendrank.schemas import LONG, TEXT, TIME
 
-# Where a stored row came from, and who owned the version it replaced.
-PROVENANCE = dict(change_kind=TEXT, source_line_id=LONG, received_at=TIME, previous_customer_id=TEXT)
+# Where a stored row came from.
+PROVENANCE = dict(change_kind=TEXT, source_line_id=LONG, received_at=TIME)
+
+
+def provenance(schema: StructType, remembered: Sequence[str] = ()) -> dict[str, DataType]:
+    """The columns that merging adds to a table."""
+    return PROVENANCE | {f"previous_{name}": schema[name].dataType for name in remembered}
 
 
-def as_starting_rows(rows: DataFrame) -> DataFrame:
+def as_starting_rows(rows: DataFrame, remembered: Sequence[str] = ()) -> DataFrame:
     """Mark rows as present from the start: 'kept', and older than any delivery."""
-    unknown = {name: F.lit(None).cast(kind) for name, kind in PROVENANCE.items()}
+    unknown = {name: F.lit(None).cast(kind) for name, kind in provenance(rows.schema, remembered).items()}
     return rows.withColumns(unknown | {"change_kind": F.lit("kept")})
 
 
@@ -26,31 +34,33 @@ def latest_records(accepted: DataFrame, key: str) -> DataFrame:
     return accepted.withColumn("_age", F.row_number().over(latest_first)).where(F.col("_age") == 1).drop("_age")
 
 
-def pending_changes(stored: DataFrame, accepted: DataFrame, key: str) -> DataFrame:
+def pending_changes(stored: DataFrame, accepted: DataFrame, key: str, remembered: Sequence[str] = ()) -> DataFrame:
     """The accepted records that are new or newer than the stored row, with their provenance.
 
-    `change_kind` is 'updated' for a key that the table started with and 'inserted' for any other.
+    `change_kind` is 'updated' for a key that the table started with and 'inserted' for any other. For each of the
+    `remembered` columns, `previous_<column>` holds the value in the row that is replaced.
     """
     affected = restrict_to(stored, accepted.select(key))
-    versions = affected.select(key, F.struct("customer_id", *PROVENANCE).alias("stored"))
+    versions = affected.select(key, F.struct(*remembered, *PROVENANCE).alias("stored"))
     delivered = latest_records(accepted, key).withColumnRenamed("line_id", "source_line_id")
     is_newer = F.struct("received_at", "source_line_id") > F.struct("stored.received_at", "stored.source_line_id")
     started_with = F.col("stored.change_kind") != "inserted"
     return (
         delivered.join(versions, key, "left")
         .where(F.col("stored.received_at").isNull() | is_newer)
-        .withColumns(
-            {
-                "change_kind": F.when(started_with, "updated").otherwise("inserted"),
-                "previous_customer_id": F.col("stored.customer_id"),
-            }
-        )
+        .withColumn("change_kind", F.when(started_with, "updated").otherwise("inserted"))
+        .withColumns({f"previous_{name}": F.col(f"stored.{name}") for name in remembered})
         .drop("stored")
     )
 
 
-def touched_customers(stored: DataFrame, accepted: DataFrame, key: str) -> DataFrame:
-    """After a merge: the customers who own a delivered key's row now, or owned the version it replaced."""
-    changed = restrict_to(stored.where(F.col("change_kind") != "kept"), accepted.select(key))
-    owners = F.explode(F.array("customer_id", "previous_customer_id")).alias("customer_id")
-    return changed.select(owners).dropna().distinct()
+def signed_versions(changes: DataFrame, remembered: Sequence[str]) -> DataFrame:
+    """The remembered columns of each change with a `sign` of 1, and those of the row that it replaced with -1.
+
+    An insert replaced a row of nulls.
+    """
+    versions = (
+        F.struct(F.lit(sign).alias("sign"), *(F.col(prefix + name).alias(name) for name in remembered))
+        for sign, prefix in ((1, ""), (-1, "previous_"))
+    )
+    return changes.select(F.inline(F.array(*versions)))

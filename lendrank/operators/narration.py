@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendrank.functions.logic import any_of, evaluated_once, first_match, is_true
 from lendrank.functions.numeric import or_zero, ratio, sum_where
-from lendrank.functions.text import contains_before_digit, contains_word
+from lendrank.functions.text import contains_before_digit, contains_term, contains_word
 from lendrank.schemas import CATEGORIES, CREDIT_CATEGORIES
 from lendrank.settings import DEFAULTS, NarrationRule, NarrationSettings
 from lendrank.sources.scratch import materialize
@@ -79,12 +79,12 @@ def _with_upper_case(ledger: DataFrame) -> DataFrame:
 
 
 def _matches(rule: NarrationRule) -> Column:
-    text = F.col("_upper")
+    """The substring test rules out most rows. The original text decides, since upper-casing can split a letter."""
+    upper, text = F.col("_upper"), F.col("narration_raw")
+    tests = ((rule.anywhere, contains_term), (rule.words, contains_word), (rule.before_digit, contains_before_digit))
     return any_of(
         [
-            *(text.contains(term.upper()) for term in rule.anywhere),
-            *(contains_word(text, word.upper()) for word in rule.words),
-            *(contains_before_digit(text, term.upper()) for term in rule.before_digit),
-            *(F.col("narration_raw").rlike(f"(?iU){pattern}") for pattern in rule.patterns),
+            *(upper.contains(term.upper()) & confirm(text, term) for terms, confirm in tests for term in terms),
+            *(text.rlike(f"(?iU){pattern}") for pattern in rule.patterns),
         ]
     )

@@ -21,7 +21,7 @@ from lendrank.sources.small import fetch
 _ROW_BITS = 33
 _MAX_RANGES = 1_000_000
 _MAX_GROUPS = 100
-RANKS_PER_BLOCK = 1 << 14
+RANKS_PER_BLOCK = 1 << 18
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], groups: Sequence[str] = ()) -> DataFrame:
@@ -47,20 +47,29 @@ def with_running_total(
     return ranges.rows.repartitionById(ranges.count, "_range").withColumns(added).drop("_slot", "_range")
 
 
-def number_by_rank(rows: DataFrame, groups: Sequence[str], name: str, limit: str | None = None) -> DataFrame:
+def rank_block() -> Column:
+    """The number of a row's block of consecutive ranks: a salt for anything in which a rank occurs only once."""
+    return floor_div(F.col("rank"), RANKS_PER_BLOCK)
+
+
+def number_by_rank(
+    rows: DataFrame, groups: Sequence[str], name: str, limit: str | None = None, last_rank: int | None = None
+) -> DataFrame:
     """Number the rows of each group from 1 by `rank`, for any number of groups of any size.
 
     A rank occurs at most once in a group, so a block of consecutive ranks is a bounded piece of it. Group columns
     must not be null. `limit` may name one of them that says how many rows to keep; blocks beyond it are never sorted.
+    If `last_rank` shows that there is only one block, blocks need no counting.
     """
-    keys = [*groups, "_block"]
-    blocked = rows.withColumn("_block", floor_div(F.col("rank"), RANKS_PER_BLOCK))
-    so_far = F.sum("count").over(Window.partitionBy(*groups).orderBy("_block"))
-    blocks = blocked.groupBy(*keys).count().select(*keys, (so_far - F.col("count")).alias("_before"))
-    if limit:
-        blocks = blocks.where(F.col("_before") < F.col(limit))
+    if last_rank is not None and last_rank < RANKS_PER_BLOCK:
+        keys, placed = groups, rows.withColumn("_before", F.lit(0).cast("long"))
+    else:
+        keys, blocked = [*groups, "_block"], rows.withColumn("_block", rank_block())
+        so_far = F.sum("count").over(Window.partitionBy(*groups).orderBy("_block"))
+        blocks = blocked.groupBy(*keys).count().select(*keys, (so_far - F.col("count")).alias("_before"))
+        placed = lookup_join(blocked, blocks.where(F.col("_before") < F.col(limit)) if limit else blocks, keys)
     number = F.col("_before") + F.row_number().over(Window.partitionBy(*keys).orderBy("rank"))
-    numbered = lookup_join(blocked, blocks, keys).withColumn(name, number)
+    numbered = placed.withColumn(name, number)
     return (numbered.where(F.col(name) <= F.col(limit)) if limit else numbered).drop("_block", "_before")
 
 

@@ -106,8 +106,9 @@ def in_top_fifth(rank: Column, lead_count: Column | int) -> Column:
 
 def call_list(leads: DataFrame) -> DataFrame:
     """The top fifth of the ranked leads, with `product_rank` numbering them for each product's sales team."""
-    listed = leads.where(in_top_fifth(F.col("rank"), leads.count())).withColumn("_team", F.struct("preferred_product"))
-    return number_by_rank(listed, ["_team"], "product_rank").select(
+    lead_count = leads.count()
+    listed = leads.where(in_top_fifth(F.col("rank"), lead_count)).withColumn("_team", F.struct("preferred_product"))
+    return number_by_rank(listed, ["_team"], "product_rank", last_rank=lead_count).select(
         "customer_id", "rank", "percentile", "lead_priority_score", "preferred_product", "product_rank"
     )
 

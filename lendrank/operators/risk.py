@@ -58,18 +58,14 @@ def credit_spikes(
     late_credits = ledger.where(is_credit() & F.col("txn_date").between(earliest, latest) & (F.col("amount") > 0))
     shown = ["transaction_id", "customer_id", "txn_date", "amount"]
     usual = ratio(F.col("past_credit"), F.col("past_months"))
-    spikes = salted_join(
-        materialize(late_credits.select(*shown, "narration_raw")), history, ["customer_id"], spread_by="transaction_id"
-    ).where(F.col("amount") * F.col("past_months") * 100 >= F.col("past_credit") * min_percent)
-    return (
-        classify_narrations(spikes, rules)
-        .select(
-            *shown,
-            usual.alias("usual_monthly_credit"),
-            ratio(F.col("amount"), usual).alias("credit_multiple"),
-            (F.col("predicted_category") == "window_dressing").alias("caught_by_rules"),
-        )
-        .distinct()
+    candidates = materialize(late_credits.select(*shown, "narration_raw").distinct())
+    compared = salted_join(candidates, history, ["customer_id"], spread_by="transaction_id")
+    spikes = compared.where(F.col("amount") * F.col("past_months") * 100 >= F.col("past_credit") * min_percent)
+    return classify_narrations(spikes, rules).select(
+        *shown,
+        usual.alias("usual_monthly_credit"),
+        ratio(F.col("amount"), usual).alias("credit_multiple"),
+        (F.col("predicted_category") == "window_dressing").alias("caught_by_rules"),
     )
 
 

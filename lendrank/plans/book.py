@@ -16,7 +16,7 @@ from lendrank.operators.affordability import with_affordability, with_affordabil
 from lendrank.operators.behavior import with_behavior, with_behavior_history
 from lendrank.operators.income import with_declared_income
 from lendrank.operators.narration import classify_narrations
-from lendrank.settings import DEFAULTS, Settings
+from lendrank.plans.workspace import Source, as_scenario
 from lendrank.sources.scratch import materialize
 from lendrank.sources.tables import Folder
 
@@ -27,13 +27,12 @@ class LeadBook:
     Customer-level results keep the columns that they were built from, so later steps need not join them back.
     """
 
-    def __init__(
-        self, spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, models_dir: str | None = None
-    ):
-        self.inputs = Folder(spark, input_dir)
-        self.models = Folder(spark, models_dir or input_dir)
-        self.settings = settings
-        self.as_of = settings.observation.end.date()
+    def __init__(self, spark: SparkSession, source: Source):
+        scenario = as_scenario(source)
+        self.settings = scenario.settings
+        self.inputs = Folder(spark, scenario.input_dir, sources=self.settings.sources)
+        self.models = Folder(spark, scenario.models_dir or scenario.input_dir)
+        self.as_of = self.settings.observation.end.date()
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -51,6 +50,14 @@ class LeadBook:
     def outcomes(self) -> DataFrame:
         return self.inputs.read(schemas.OUTCOMES)
 
+    @cached_property
+    def requests(self) -> DataFrame:
+        return self.inputs.read(schemas.LEAD_REQUESTS)
+
+    @cached_property
+    def prototypes(self) -> DataFrame:
+        return self.inputs.read(schemas.TAG_PROTOTYPES)
+
     @cached_property
     def income_model(self) -> SavedModel:
         return SavedModel(self.models, INCOME)

@@ -1,5 +1,7 @@
 """Loading delivered CSV lines, and merging them into the stored ledger, customer master and feature table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,12 +30,17 @@ def quarantine_table(feed: Feed) -> Table:
 
 def stored_ledger(work: Workspace) -> KeyedTable:
     """The parsed ledger with each transaction once, in its newest form."""
-    return _stored(work, extended(schemas.PARSED_LEDGER, **merge.PROVENANCE), "transaction_id")
+    return _merged(work, schemas.PARSED_LEDGER, "transaction_id", affordability.CELL_INPUTS)
 
 
 def stored_customers(work: Workspace) -> KeyedTable:
     """The customer master with each customer's newest profile."""
-    return _stored(work, extended(schemas.CUSTOMERS, **merge.PROVENANCE), "customer_id")
+    return _merged(work, schemas.CUSTOMERS, "customer_id")
+
+
+def stored_cells(work: Workspace) -> KeyedTable:
+    """The stored ledger's totals per customer and month, from which the affordability features follow."""
+    return _stored(work, affordability.EXACT_CELLS, *affordability.CELL_KEY)
 
 
 def stored_affordability(work: Workspace) -> KeyedTable:
@@ -66,20 +73,16 @@ def line_statuses(work: Workspace, feed: Feed) -> DataFrame:
     return lines.select("line_id", "status", *feed.table.columns)
 
 
-def merge_ledger(work: Workspace) -> DataFrame:
-    """Merge delivered postings and corrections into the stored ledger; return the accepted records."""
+def merge_ledger(work: Workspace) -> None:
+    """Merge delivered postings and corrections into the stored ledger."""
     ledger, accepted = _started_ledger(work), load_feed(work, LEDGER_FEED)
-    changes = merge.pending_changes(ledger.read(), accepted, "transaction_id")
+    changes = merge.pending_changes(ledger.read(near=accepted), accepted, "transaction_id", affordability.CELL_INPUTS)
     ledger.upsert(classify_narrations(changes, work.settings.narration))
-    return accepted
 
 
 def merge_customers(work: Workspace) -> None:
     """Merge delivered profile changes and new customers into the stored customer master."""
-    master = stored_customers(work)
-    if not master.exists():
-        master.upsert(merge.as_starting_rows(work.inputs.read(schemas.CUSTOMERS)))
-    master.upsert(merge.pending_changes(master.read(), load_feed(work, CUSTOMER_FEED), "customer_id"))
+    _merge_feed(work, CUSTOMER_FEED, stored_customers(work))
 
 
 def refresh_affordability(work: Workspace) -> None:
@@ -87,24 +90,53 @@ def refresh_affordability(work: Workspace) -> None:
 
     Customers who joined the master since the last refresh count as touched.
     """
-    customers = work.inputs.read(schemas.CUSTOMERS).select("customer_id")
-    ledger, features = _started_ledger(work), stored_affordability(work)
-    if not features.exists():
-        starting_rows = affordability.with_affordability(customers, ledger.read())
-        features.upsert(starting_rows.withColumn("was_refreshed", F.lit(False)))
+    customers = work.inputs.read(schemas.CUSTOMERS)
+    if not stored_affordability(work).exists():
+        update_affordability(work, customers)
+    merge_ledger(work)
+    update_affordability(work, customers)
+
+
+def update_affordability(work: Workspace, customers: DataFrame) -> None:
+    """Bring the stored features of these customers up to the stored ledger, reading only what changed in it.
+
+    Cells follow the ledger and features follow the cells. Each records how far it has followed in the same write as
+    its rows, so any number of merges and stops may come in between without a change being lost or counted twice.
+    """
+    ledger, cells, features = _started_ledger(work), stored_cells(work), stored_affordability(work)
+    cells.upsert(_changed_cells(ledger, cells), ledger.version())
+
+    is_refresh, touched = features.exists(), customers.select("customer_id")
+    if is_refresh:
+        untouched = features.read().join(cells.changes_since(features.source_version()), "customer_id", "left_anti")
+        touched = materialize(touched.join(untouched, "customer_id", "left_anti"))
+    their_cells = restrict_to(cells.read(near=touched), touched) if is_refresh else cells.read()
+    rows = affordability.on_population(touched, affordability.features_from_exact_cells(their_cells))
+    features.upsert(rows.withColumn("was_refreshed", F.lit(is_refresh)), cells.version())
+
+
+def _changed_cells(ledger: KeyedTable, cells: KeyedTable) -> DataFrame:
+    """The cells of the customers whose rows changed: less the replaced versions, plus the new ones."""
+    if not cells.exists():
+        return affordability.exact_cells(ledger.read(), F.lit(1))
+    versions = merge.signed_versions(ledger.changes_since(cells.source_version()), affordability.CELL_INPUTS)
+    moves = materialize(affordability.exact_cells(versions, F.col("sign")))
+    return affordability.add_exact_cells(restrict_to(cells.read(near=moves), moves.select("customer_id")), moves)
+
+
+def _merge_feed(work: Workspace, feed: Feed, stored: KeyedTable) -> None:
+    if not stored.exists():
+        stored.upsert(merge.as_starting_rows(work.inputs.read(feed.table).distinct()))
+    accepted = load_feed(work, feed)
+    stored.upsert(merge.pending_changes(stored.read(near=accepted), accepted, *stored.key))
+
 
-    accepted = merge_ledger(work)
-    owners = merge.touched_customers(ledger.read(), accepted, "transaction_id")
-    untouched = features.read().join(owners, "customer_id", "left_anti")
-    touched = materialize(customers.join(untouched, "customer_id", "left_anti"))
-    # When the ids are few enough to broadcast, Spark applies them before the aggregation instead of after it.
-    cells = restrict_to(affordability.ledger_cells(ledger.read()), touched)
-    refreshed = affordability.on_population(touched, affordability.features_from_cells(cells))
-    features.upsert(refreshed.withColumn("was_refreshed", F.lit(True)))
+def _stored(work: Workspace, table: Table, *key: str) -> KeyedTable:
+    return KeyedTable(work.outputs.child("store"), table, key)
 
 
-def _stored(work: Workspace, table: Table, key: str) -> KeyedTable:
-    return KeyedTable(work.outputs.child("store"), table, [key])
+def _merged(work: Workspace, table: Table, key: str, remembered: Sequence[str] = ()) -> KeyedTable:
+    return _stored(work, extended(table, **merge.provenance(table.schema, remembered)), key)
 
 
 def _started_ledger(work: Workspace) -> KeyedTable:
@@ -112,5 +144,6 @@ def _started_ledger(work: Workspace) -> KeyedTable:
     ledger = stored_ledger(work)
     if not ledger.exists():
         transactions = work.inputs.read(schemas.LEDGER).drop("true_category").distinct()
-        ledger.upsert(merge.as_starting_rows(classify_narrations(transactions, work.settings.narration)))
+        parsed = classify_narrations(transactions, work.settings.narration)
+        ledger.upsert(merge.as_starting_rows(parsed, affordability.CELL_INPUTS))
     return ledger

@@ -9,6 +9,24 @@ from lendrank.sources.scratch import new_scratch_path
 from lendrank.sources.tables import Folder
 
 
+@dataclass(frozen=True)
+class Scenario:
+    """An input folder together with the settings and the saved models under which to analyse it."""
+
+    input_dir: str
+    settings: Settings = DEFAULTS
+    models_dir: str | None = None
+
+
+Source = str | Scenario
+"""What a query reads: a scenario, or just an input folder, which stands for its own models and the default settings."""
+
+
+def as_scenario(source: Source) -> Scenario:
+    """The scenario that a source stands for."""
+    return source if isinstance(source, Scenario) else Scenario(str(source))
+
+
 @dataclass(frozen=True)
 class Workspace:
     """The locations and settings of a job. Saved models are looked for among the inputs unless `models_dir` is set."""
@@ -20,13 +38,19 @@ class Workspace:
     models_dir: str | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> "Workspace":
+    def scratch(cls, spark: SparkSession, source: Source) -> "Workspace":
         """A workspace whose output goes to a new folder under the session's checkpoint folder."""
-        return cls(spark, input_dir, new_scratch_path(spark, "output"), settings)
+        scenario = as_scenario(source)
+        return cls(spark, scenario.input_dir, new_scratch_path(spark, "output"), scenario.settings, scenario.models_dir)
+
+    @property
+    def scenario(self) -> Scenario:
+        """Everything but the output folder."""
+        return Scenario(self.input_dir, self.settings, self.models_dir)
 
     @property
     def inputs(self) -> Folder:
-        return Folder(self.spark, self.input_dir)
+        return Folder(self.spark, self.input_dir, sources=self.settings.sources)
 
     @property
     def outputs(self) -> Folder:

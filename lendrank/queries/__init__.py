@@ -1,5 +1,6 @@
 """Ready-made queries: each takes a session and a folder of input tables, and returns a DataFrame.
 
-They use the default settings. Those that rehearse a job write to a new folder under `spark.checkpoint.dir` and
-return what they read back from it. Where SQL can state a query's result, `sql/` holds that statement.
+A `Scenario` in place of the folder runs a query under other settings or models. Those that rehearse a job write to a
+new folder under `spark.checkpoint.dir` and return what they read back from it. Where SQL can state a query's result
+under the default settings, `sql/` holds that statement.
 """

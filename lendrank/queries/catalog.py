@@ -5,18 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendrank.plans.workspace import Source
 from lendrank.queries import features, ingest, leads, narrations, requests, scores, stages, streams, training
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Source], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of the query modules that takes just a session and a data folder."""
+    """Every public function of the query modules that takes just a session and a source."""
     return {
         name: function
         for module in (stages, ingest, narrations, features, training, scores, leads, requests, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters) == ["spark", "source"]
     }

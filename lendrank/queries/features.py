@@ -6,73 +6,76 @@ from lendrank import schemas
 from lendrank.functions.dates import month_ends
 from lendrank.operators import affordability, behavior, cash_flow, demand, risk
 from lendrank.plans.book import LeadBook
+from lendrank.plans.workspace import Source
 
 BACKFILL_MONTHS = 6
 
 
-def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_cash_flow(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's money in and out per calendar month."""
-    return cash_flow.monthly_cash_flow(LeadBook(spark, data_dir).ledger)
+    return cash_flow.monthly_cash_flow(LeadBook(spark, source).ledger)
 
 
-def income_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_stability(spark: SparkSession, source: Source) -> DataFrame:
     """The level and month-to-month volatility of each customer's credits."""
-    return cash_flow.income_stability(cash_flow.monthly_credits(LeadBook(spark, data_dir).ledger))
+    return cash_flow.income_stability(cash_flow.monthly_credits(LeadBook(spark, source).ledger))
 
 
-def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's total and number of transactions in every narration category."""
-    return cash_flow.category_totals(LeadBook(spark, data_dir).classified_ledger)
+    return cash_flow.category_totals(LeadBook(spark, source).classified_ledger)
 
 
-def affordability_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def affordability_features(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's twelve features on income, stability, burdens, risk and activity."""
-    return LeadBook(spark, data_dir).affordability.select(*schemas.AFFORDABILITY.columns)
+    return LeadBook(spark, source).affordability.select(*schemas.AFFORDABILITY.columns)
 
 
-def recent_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_risk_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's bounces, overall and in the last 90 days, window dressing and debit-to-credit ratio."""
-    book = LeadBook(spark, data_dir)
+    book = LeadBook(spark, source)
     return risk.risk_flags(book.customers, book.classified_ledger, book.as_of)
 
 
-def window_dressing_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_dressing_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """Unusually large credits just before the assessment, and whether their narration gave them away."""
-    book = LeadBook(spark, data_dir)
-    return risk.credit_spikes(book.ledger, book.as_of)
+    book = LeadBook(spark, source)
+    return risk.credit_spikes(book.ledger, book.as_of, book.settings.narration)
 
 
-def behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def behavior_features(spark: SparkSession, source: Source) -> DataFrame:
     """The eleven features on engagement, loan research, product preference and recency for every id in the log."""
-    return behavior.behavior_features(LeadBook(spark, data_dir).events)
+    book = LeadBook(spark, source)
+    return behavior.behavior_features(book.events, book.settings.observation)
 
 
-def intent_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def intent_features(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's behaviour features, with defaults for the inactive, and their profile."""
-    return LeadBook(spark, data_dir).behavior.select(*schemas.INTENT.columns)
+    return LeadBook(spark, source).behavior.select(*schemas.INTENT.columns)
 
 
-def affordability_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def affordability_backfill(spark: SparkSession, source: Source) -> DataFrame:
     """The affordability features as they stood at each of the last six month ends."""
-    book = LeadBook(spark, data_dir)
+    book = LeadBook(spark, source)
     days = month_ends(book.as_of, BACKFILL_MONTHS)
     snapshots = book.snapshots(days).select("customer_id", "as_of_date")
     return affordability.with_affordability_history(snapshots, book.classified_ledger, days)
 
 
-def behavior_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def behavior_backfill(spark: SparkSession, source: Source) -> DataFrame:
     """The behaviour features as they stood at each of the last six month ends."""
-    book = LeadBook(spark, data_dir)
+    book = LeadBook(spark, source)
     days = month_ends(book.as_of, BACKFILL_MONTHS)
-    return behavior.with_behavior_history(book.snapshots(days).select("customer_id", "as_of_date"), book.events, days)
+    snapshots = book.snapshots(days).select("customer_id", "as_of_date")
+    return behavior.with_behavior_history(snapshots, book.events, days, book.settings.observation)
 
 
-def preference_vs_application(spark: SparkSession, data_dir: str) -> DataFrame:
+def preference_vs_application(spark: SparkSession, source: Source) -> DataFrame:
     """Whether applicants applied for the product that they researched, and what was paid out."""
-    book = LeadBook(spark, data_dir)
+    book = LeadBook(spark, source)
     return demand.preference_vs_application(book.behavior, book.outcomes)
 
 
-def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_product_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Roughly how many different customers researched each product, per month and overall."""
-    return demand.product_reach(LeadBook(spark, data_dir).events)
+    return demand.product_reach(LeadBook(spark, source).events)

@@ -6,64 +6,63 @@ from lendrank import schemas
 from lendrank.operators.quality import quality_report
 from lendrank.plans import ingest
 from lendrank.plans.book import LeadBook
-from lendrank.plans.workspace import Workspace
+from lendrank.plans.workspace import Source, Workspace
 from lendrank.sources import deliveries
-from lendrank.sources.tables import Folder
 
 
-def load_ledger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_ledger_csv(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivered ledger line: its typed values, or the reason why it went to quarantine."""
-    return _load(spark, data_dir, deliveries.LEDGER_FEED)
+    return _load(spark, source, deliveries.LEDGER_FEED)
 
 
-def load_behavior_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_behavior_csv(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivered app-event line: its typed values, or the reason why it went to quarantine."""
-    return _load(spark, data_dir, deliveries.BEHAVIOR_FEED)
+    return _load(spark, source, deliveries.BEHAVIOR_FEED)
 
 
-def load_customer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_customer_csv(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivered customer line: its typed values, or the reason why it went to quarantine."""
-    return _load(spark, data_dir, deliveries.CUSTOMER_FEED)
+    return _load(spark, source, deliveries.CUSTOMER_FEED)
 
 
-def load_outcome_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_outcome_csv(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivered loan-outcome line: its typed values, or the reason why it went to quarantine."""
-    return _load(spark, data_dir, deliveries.OUTCOME_FEED)
+    return _load(spark, source, deliveries.OUTCOME_FEED)
 
 
-def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_header_check(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivered file's normalised column names, and whether they are those of its feed."""
-    return deliveries.check_headers(Folder(spark, data_dir).read(schemas.INBOUND_LINES))
+    return deliveries.check_headers(LeadBook(spark, source).inputs.read(schemas.INBOUND_LINES))
 
 
-def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def input_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows of the four input tables break each rule of the data dictionary."""
-    book = LeadBook(spark, data_dir)
+    book = LeadBook(spark, source)
     return quality_report(book.customers, book.ledger, book.events, book.outcomes, book.as_of)
 
 
-def upsert_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """The stored parsed ledger after merging the deliveries, with what the merge did to each transaction."""
-    work = Workspace.scratch(spark, data_dir)
+    work = Workspace.scratch(spark, source)
     ingest.merge_ledger(work)
     return ingest.stored_ledger(work).read().select(*schemas.PARSED_LEDGER.columns, "change_kind")
 
 
-def upsert_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_customer_master(spark: SparkSession, source: Source) -> DataFrame:
     """The stored customer master after merging the deliveries, with the line that last changed each customer."""
-    work = Workspace.scratch(spark, data_dir)
+    work = Workspace.scratch(spark, source)
     ingest.merge_customers(work)
     return ingest.stored_customers(work).read().select(*schemas.CUSTOMERS.columns, "change_kind", "source_line_id")
 
 
-def refresh_affordability_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_affordability_features(spark: SparkSession, source: Source) -> DataFrame:
     """The stored affordability table after the ledger deliveries, marking the customers who were recomputed."""
-    work = Workspace.scratch(spark, data_dir)
+    work = Workspace.scratch(spark, source)
     ingest.refresh_affordability(work)
     return ingest.stored_affordability(work).read()
 
 
-def _load(spark: SparkSession, data_dir: str, feed: deliveries.Feed) -> DataFrame:
-    work = Workspace.scratch(spark, data_dir)
+def _load(spark: SparkSession, source: Source, feed: deliveries.Feed) -> DataFrame:
+    work = Workspace.scratch(spark, source)
     ingest.load_feed(work, feed)
     return ingest.line_statuses(work, feed)

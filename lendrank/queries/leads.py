@@ -8,12 +8,12 @@ from lendrank.models.explain import obstacles
 from lendrank.operators import advice, backtest, ranking, search
 from lendrank.plans import console
 from lendrank.plans.book import LeadBook
-from lendrank.plans.workspace import Workspace
+from lendrank.plans.workspace import Source, Workspace
 
 
-def top_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_leads(spark: SparkSession, source: Source) -> DataFrame:
     """The ten best leads of the whole customer base."""
-    return ranking.top_leads(LeadBook(spark, data_dir).scored_leads).select(
+    return ranking.top_leads(LeadBook(spark, source).scored_leads).select(
         "customer_id",
         "rank",
         "lead_priority_score",
@@ -24,100 +24,101 @@ def top_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_fifth_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_fifth_call_list(spark: SparkSession, source: Source) -> DataFrame:
     """The best fifth of the leads, numbered within each product."""
-    return ranking.call_list(LeadBook(spark, data_dir).ranked_leads)
+    return ranking.call_list(LeadBook(spark, source).ranked_leads)
 
 
-def approx_lead_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_lead_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Every lead's approximate percentile and top-fifth mark, without the sort that an exact rank takes."""
-    return ranking.approx_percentiles(LeadBook(spark, data_dir).scored_leads)
+    return ranking.approx_percentiles(LeadBook(spark, source).scored_leads)
 
 
-def monthly_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_rank_movement(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's rank at the last two month ends, and whether they entered or left the top fifth."""
-    book = LeadBook(spark, data_dir)
+    book = LeadBook(spark, source)
     previous, current = month_ends(book.as_of, 2)
-    return ranking.rank_movement(book.past_candidates([previous, current]), previous, current)
+    candidates = book.past_candidates([previous, current])
+    return ranking.rank_movement(candidates, previous, current, book.settings.product_fit)
 
 
-def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """Conversions, applications and lift in the best 5, 10, 20 and 30 percent of the leads."""
-    return backtest.backtest(LeadBook(spark, data_dir).ranked_leads)
+    return backtest.backtest(LeadBook(spark, source).ranked_leads)
 
 
-def segment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """Who reaches the top fifth, and with what lift, by occupation, city tier and product."""
-    book = LeadBook(spark, data_dir)
+    book = LeadBook(spark, source)
     leads = book.ranked_leads.join(book.customers.select("customer_id", "city_tier"), "customer_id")
     return backtest.segment_backtest(leads, ["occupation_type", "city_tier", "preferred_product"])
 
 
-def single_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def single_signal_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """Gain curves of the combined score, of intent alone and of affordability alone."""
-    return backtest.gain_curves(LeadBook(spark, data_dir).leads_with_outcomes)
+    return backtest.gain_curves(LeadBook(spark, source).leads_with_outcomes)
 
 
-def fit_rule_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_rule_what_if(spark: SparkSession, source: Source) -> DataFrame:
     """How the ranking would change with the product-fit bonuses removed or doubled."""
-    book = LeadBook(spark, data_dir)
+    book = LeadBook(spark, source)
     factors = {"current": 1, "flat": 0, "doubled": 2}
     scenarios = {name: backtest.scale_bonuses(book.settings.product_fit, factor) for name, factor in factors.items()}
     return backtest.fit_scenarios(ranking.with_rank(book.leads_with_outcomes), scenarios)
 
 
-def call_decision_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_decision_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """How many leads get each call decision and next action, and how often they applied and converted."""
-    return backtest.advice_backtest(LeadBook(spark, data_dir).leads_with_outcomes)
+    return backtest.advice_backtest(LeadBook(spark, source).leads_with_outcomes)
 
 
-def why_not_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def why_not_drivers(spark: SparkSession, source: Source) -> DataFrame:
     """For each lead that missed the top fifth, the feature that held back each of its two predictions most."""
-    return obstacles(*LeadBook(spark, data_dir).explained_leads)
+    return obstacles(*LeadBook(spark, source).explained_leads)
 
 
-def lead_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_bands(spark: SparkSession, source: Source) -> DataFrame:
     """Every lead's score bands, outcome and readable occupation."""
-    return advice.describe(LeadBook(spark, data_dir).leads_with_outcomes, advice.bands())
+    return advice.describe(LeadBook(spark, source).leads_with_outcomes, advice.bands())
 
 
-def lead_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_advice(spark: SparkSession, source: Source) -> DataFrame:
     """Every lead's strengths, risks, next best action and call decision."""
-    return advice.describe(LeadBook(spark, data_dir).scored_leads, advice.advice())
+    return advice.describe(LeadBook(spark, source).scored_leads, advice.advice())
 
 
-def lead_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_sentences(spark: SparkSession, source: Source) -> DataFrame:
     """For every lead, a note on its rank, a short summary and an opening line for the call."""
-    leads = LeadBook(spark, data_dir).ranked_leads
+    leads = LeadBook(spark, source).ranked_leads
     return advice.describe(leads, advice.sentences(leads.count()))
 
 
-def saved_view_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_view_leads(spark: SparkSession, source: Source) -> DataFrame:
     """The leads under every filter saved in the console, with the shown and total counts."""
-    book = LeadBook(spark, data_dir)
+    book = LeadBook(spark, source)
     return search.apply_saved_views(book.ranked_leads, book.inputs.read(schemas.SAVED_VIEWS))
 
 
-def search_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_leads(spark: SparkSession, source: Source) -> DataFrame:
     """The ten best personal-loan leads who earn at least one lakh a month and have not applied."""
-    leads = LeadBook(spark, data_dir).ranked_leads
+    leads = LeadBook(spark, source).ranked_leads
     found = search.search_leads(leads, product="personal", min_income=100_000, applied=0)
     return found.select(
         "customer_id", "list_no", "rank", "lead_priority_score", "estimated_monthly_income", "occupation_type"
     )
 
 
-def portfolio_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_dashboard(spark: SparkSession, source: Source) -> DataFrame:
     """The portfolio overview, computed from a fresh CSV export of the ranked leads."""
-    work = Workspace.scratch(spark, data_dir)
-    work.outputs.write(schemas.RANKED_LEADS, LeadBook(spark, data_dir).ranked_leads, "csv")
+    work = Workspace.scratch(spark, source)
+    work.outputs.write(schemas.RANKED_LEADS, LeadBook(spark, source).ranked_leads, "csv")
     return console.portfolio_overview(work)
 
 
-def lead_console_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_console_briefs(spark: SparkSession, source: Source) -> DataFrame:
     """One ready brief per lead, computed from fresh JSON exports of the ranked leads and their explanations."""
-    work = Workspace.scratch(spark, data_dir)
-    leads, explanations = LeadBook(spark, data_dir).explained_leads
+    work = Workspace.scratch(spark, source)
+    leads, explanations = LeadBook(spark, source).explained_leads
     work.outputs.write(schemas.RANKED_LEADS, leads, "json")
     work.outputs.write(schemas.EXPLANATIONS, explanations, "json")
     return console.lead_briefs(work)

@@ -6,43 +6,45 @@ from lendrank import schemas
 from lendrank.operators import narration, rule_tuning
 from lendrank.plans import training
 from lendrank.plans.book import LeadBook
-from lendrank.plans.workspace import Workspace
+from lendrank.plans.workspace import Source, Workspace
 
 
-def narration_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def narration_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """The rules' overall accuracy against the hand labels, and their recall for each label."""
-    return narration.accuracy(narration.label_counts(LeadBook(spark, data_dir).classified_ledger))
+    return narration.accuracy(narration.label_counts(LeadBook(spark, source).classified_ledger))
 
 
-def narration_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def narration_confusion_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """For each hand label, how many of its rows the rules put in each category."""
-    return narration.confusion_matrix(narration.label_counts(LeadBook(spark, data_dir).classified_ledger))
+    book = LeadBook(spark, source)
+    return narration.confusion_matrix(narration.label_counts(book.classified_ledger), book.settings.narration)
 
 
-def narration_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def narration_rule_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How often each rule matches, is overruled by an earlier one, or contradicts the label or the direction."""
-    return narration.audit_rules(LeadBook(spark, data_dir).ledger)
+    book = LeadBook(spark, source)
+    return narration.audit_rules(book.ledger, book.settings.narration)
 
 
-def misread_narration_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+def misread_narration_templates(spark: SparkSession, source: Source) -> DataFrame:
     """The twenty most common narration shapes per label that the rules get wrong."""
-    return rule_tuning.misread_templates(LeadBook(spark, data_dir).classified_ledger)
+    return rule_tuning.misread_templates(LeadBook(spark, source).classified_ledger)
 
 
-def draft_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def draft_rule_impact(spark: SparkSession, source: Source) -> DataFrame:
     """What the analysts' draft rules would move between categories, fix and break."""
-    book = LeadBook(spark, data_dir)
+    book = LeadBook(spark, source)
     return rule_tuning.draft_impact(book.classified_ledger, book.inputs.read(schemas.DRAFT_RULES))
 
 
-def grow_narration_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def grow_narration_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Up to ten new keywords, each the one that corrects the most rows still falling to the default category."""
-    book = LeadBook(spark, data_dir)
+    book = LeadBook(spark, source)
     return rule_tuning.grow_rules(book.classified_ledger, book.settings.narration.fallback)
 
 
-def train_narration_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_narration_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """Every transaction's category under the rules and under a classifier learned from the hand labels."""
-    work = Workspace.scratch(spark, data_dir)
+    work = Workspace.scratch(spark, source)
     training.train_narration_classifier(work)
     return work.outputs.read(training.LEARNED_CATEGORIES)

@@ -6,52 +6,52 @@ from lendrank.models.request_vectors import fill_embeddings, fit_encoder, holdou
 from lendrank.operators import matching, requests
 from lendrank.plans import console
 from lendrank.plans.book import LeadBook
-from lendrank.plans.workspace import Workspace
-from lendrank.schemas import LEAD_REQUESTS, RANKED_LEADS, TAG_PROTOTYPES
-from lendrank.settings import DEFAULTS
-from lendrank.sources.tables import Folder
+from lendrank.plans.workspace import Source, Workspace
+from lendrank.schemas import RANKED_LEADS
 
 
-def request_phrase_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_phrase_tags(spark: SparkSession, source: Source) -> DataFrame:
     """Each request's product and occupation by fixed phrases alone."""
-    tagged = requests.with_phrase_tags(Folder(spark, data_dir).read(LEAD_REQUESTS))
+    book = LeadBook(spark, source)
+    tagged = requests.with_phrase_tags(book.requests, book.settings.requests)
     return tagged.select("request_id", "product", "occupation")
 
 
-def request_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_tags(spark: SparkSession, source: Source) -> DataFrame:
     """Each request's product and occupation by phrase or else by meaning, and which of the two decided."""
-    inputs = Folder(spark, data_dir)
-    tagged = requests.with_tags(inputs.read(LEAD_REQUESTS), inputs.read(TAG_PROTOTYPES))
+    book = LeadBook(spark, source)
+    tagged = requests.with_tags(book.requests, book.prototypes, book.settings.requests)
     return tagged.select("request_id", "product", "product_source", "occupation", "occupation_source")
 
 
-def request_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_constraints(spark: SparkSession, source: Source) -> DataFrame:
     """The list length, income bounds and outcome filters in each request's text."""
-    constrained = requests.with_constraints(Folder(spark, data_dir).read(LEAD_REQUESTS))
+    book = LeadBook(spark, source)
+    constrained = requests.with_constraints(book.requests, book.settings.requests)
     return constrained.select("request_id", "lead_limit", "min_income", "max_income", "applied", "converted")
 
 
-def request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_summary(spark: SparkSession, source: Source) -> DataFrame:
     """For each request, the filters that were understood and how many leads match and are shown."""
-    book = LeadBook(spark, data_dir)
-    filters = requests.with_filters(book.inputs.read(LEAD_REQUESTS), book.inputs.read(TAG_PROTOTYPES))
+    book = LeadBook(spark, source)
+    filters = requests.with_filters(book.requests, book.prototypes, book.settings.requests)
     return matching.summarize_requests(filters, book.ranked_leads)
 
 
-def answer_lead_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_lead_requests(spark: SparkSession, source: Source) -> DataFrame:
     """Each request's list of best matching leads, from a freshly published ranking."""
-    work = Workspace.scratch(spark, data_dir)
-    work.outputs.write(RANKED_LEADS, LeadBook(spark, data_dir).ranked_leads)
+    work = Workspace.scratch(spark, source)
+    work.outputs.write(RANKED_LEADS, LeadBook(spark, source).ranked_leads)
     return console.request_answers(work)
 
 
-def embed_request_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def embed_request_texts(spark: SparkSession, source: Source) -> DataFrame:
     """Every request with a sentence vector: its own if usable, else one estimated from its words."""
-    all_requests = Folder(spark, data_dir).read(LEAD_REQUESTS)
-    return fill_embeddings(all_requests, fit_encoder(all_requests))
+    book = LeadBook(spark, source)
+    return fill_embeddings(book.requests, fit_encoder(book.requests, book.settings.requests.vector_size))
 
 
-def request_embedding_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_embedding_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """How well estimated sentence vectors stand in for supplied ones, on requests held out from learning."""
-    inputs = Folder(spark, data_dir)
-    return holdout_accuracy(inputs.read(LEAD_REQUESTS), inputs.read(TAG_PROTOTYPES), DEFAULTS.seed)
+    book = LeadBook(spark, source)
+    return holdout_accuracy(book.requests, book.prototypes, book.settings.seed, book.settings.requests)

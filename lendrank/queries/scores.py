@@ -18,99 +18,100 @@ from lendrank.operators.ranking import with_outcomes
 from lendrank.operators.sampling import sample_rows
 from lendrank.plans.book import LeadBook
 from lendrank.plans.training import write_importance
-from lendrank.plans.workspace import Workspace
+from lendrank.plans.workspace import Source, Workspace
 from lendrank.sources.scratch import materialize
 
 _LABEL_AND_SCORE = ("applied_flag", "intent_probability")
 
 
-def encode_saved_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_saved_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's text features under the saved intent model's codes; -1 marks a value it has never seen."""
-    book = LeadBook(spark, data_dir)
+    book = LeadBook(spark, source)
     return encoding.encode(book.behavior, book.intent_model.categories).select("customer_id", *CODED_FEATURES)
 
 
-def income_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_estimates(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's monthly income as declared and as estimated from their cash flow."""
-    return LeadBook(spark, data_dir).income_estimates.select(*schemas.INCOME_ESTIMATES.columns)
+    return LeadBook(spark, source).income_estimates.select(*schemas.INCOME_ESTIMATES.columns)
 
 
-def intent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def intent_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's probability of applying for a loan, and the product that they prefer."""
-    return LeadBook(spark, data_dir).intent_scores.select(*schemas.INTENT_SCORES.columns)
+    return LeadBook(spark, source).intent_scores.select(*schemas.INTENT_SCORES.columns)
 
 
-def income_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated against declared income for every customer who is not salaried."""
-    return income.income_gaps(income_estimates(spark, data_dir))
+    return income.income_gaps(income_estimates(spark, source))
 
 
-def income_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_gap_summary(spark: SparkSession, source: Source) -> DataFrame:
     """By how much the customers who are not salaried understate their income, in exact medians."""
-    return income.gap_summary(income_gaps(spark, data_dir))
+    return income.gap_summary(income_gaps(spark, source))
 
 
-def approx_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_income_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Sketched quantiles of declared income, estimated income and their gap for the customers who are not salaried."""
-    return income.gap_quantiles(income_gaps(spark, data_dir))
+    return income.gap_quantiles(income_gaps(spark, source))
 
 
-def income_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_error_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """The saved income model's errors on today's salaried customers, none of whom it was trained on."""
-    salaried = income_estimates(spark, data_dir).where(income.is_salaried())
+    salaried = income_estimates(spark, source).where(income.is_salaried())
     return evaluation.regression_metrics(salaried, "declared_monthly_income", "estimated_monthly_income")
 
 
-def window_dressing_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_dressing_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
     """By how much window-dressing credits inflate the income estimate of each customer who has one."""
-    book = LeadBook(spark, data_dir)
+    book = LeadBook(spark, source)
     return window_dressing_effect(book.customers, book.classified_ledger, book.income_model)
 
 
-def intent_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def intent_roc_auc(spark: SparkSession, source: Source) -> DataFrame:
     """The exact area under the saved intent model's ROC curve, overall and by occupation."""
-    return evaluation.roc_auc_by_occupation(_intent_with_outcomes(spark, data_dir), *_LABEL_AND_SCORE)
+    return evaluation.roc_auc_by_occupation(_intent_with_outcomes(spark, source), *_LABEL_AND_SCORE)
 
 
-def intent_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+def intent_precision_recall(spark: SparkSession, source: Source) -> DataFrame:
     """The saved intent model's precision and recall at cutoffs of 10 to 90 percent."""
-    return evaluation.precision_recall(_intent_with_outcomes(spark, data_dir), *_LABEL_AND_SCORE, range(10, 100, 10))
+    return evaluation.precision_recall(_intent_with_outcomes(spark, source), *_LABEL_AND_SCORE, range(10, 100, 10))
 
 
-def intent_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def intent_precision_at_k(spark: SparkSession, source: Source) -> DataFrame:
     """How many of the 10, 20 and 30 percent with the highest intent really applied, beside the base rate."""
-    return evaluation.precision_at_k(_intent_with_outcomes(spark, data_dir), *_LABEL_AND_SCORE)
+    return evaluation.precision_at_k(_intent_with_outcomes(spark, source), *_LABEL_AND_SCORE)
 
 
-def intent_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def intent_calibration(spark: SparkSession, source: Source) -> DataFrame:
     """Predicted against observed application rates in ten bands of the intent probability."""
-    return evaluation.calibration(_intent_with_outcomes(spark, data_dir), *_LABEL_AND_SCORE)
+    return evaluation.calibration(_intent_with_outcomes(spark, source), *_LABEL_AND_SCORE)
 
 
-def feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_contributions(spark: SparkSession, source: Source) -> DataFrame:
     """Both predictions of every customer, split into exact additive contributions per feature."""
-    per_model = (explain.contribution_rows(rows, model) for rows, model in LeadBook(spark, data_dir).model_inputs)
+    per_model = (explain.contribution_rows(rows, model) for rows, model in LeadBook(spark, source).model_inputs)
     return reduce(DataFrame.unionByName, per_model)
 
 
-def global_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_feature_importance(spark: SparkSession, source: Source) -> DataFrame:
     """Each model's features ranked by their mean absolute contribution over all customers."""
-    per_model = (explain.importance(rows, model) for rows, model in LeadBook(spark, data_dir).model_inputs)
+    per_model = (explain.importance(rows, model) for rows, model in LeadBook(spark, source).model_inputs)
     return reduce(DataFrame.unionByName, per_model).drop("sample_size")
 
 
-def sampled_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_feature_importance(spark: SparkSession, source: Source) -> DataFrame:
     """The written importance tables over 500 random customers. Only their transactions and events are processed."""
-    work, book = Workspace.scratch(spark, data_dir), LeadBook(spark, data_dir)
+    work, book = Workspace.scratch(spark, source), LeadBook(spark, source)
     sample = materialize(sample_rows(book.customers, IMPORTANCE_SAMPLE_SIZE, book.settings.seed))
     ledger, events = (restrict_to(rows, sample.select("customer_id")) for rows in (book.ledger, book.events))
+    parsed = classify_narrations(ledger, book.settings.narration)
     tables = [
-        write_importance(work, with_affordability(sample, classify_narrations(ledger)), book.income_model),
-        write_importance(work, with_behavior(sample, events), book.intent_model),
+        write_importance(work, with_affordability(sample, parsed), book.income_model),
+        write_importance(work, with_behavior(sample, events, book.settings.observation), book.intent_model),
     ]
     return reduce(DataFrame.unionByName, map(work.outputs.read, tables))
 
 
-def _intent_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    book = LeadBook(spark, data_dir)
+def _intent_with_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+    book = LeadBook(spark, source)
     return with_outcomes(book.intent_scores, book.outcomes)

@@ -3,44 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendrank.plans.book import LeadBook
-from lendrank.plans.workspace import Workspace
+from lendrank.plans.workspace import Source, Workspace
 from lendrank.schemas import RANKED_LEADS
 from lendrank.streaming import jobs
 from lendrank.streaming.runner import replay
 
 
-def stream_parse_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_parse_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """The parsed ledger, with each transaction once."""
-    return replay(jobs.PARSED_LEDGER, Workspace.scratch(spark, data_dir))
+    return replay(jobs.PARSED_LEDGER, Workspace.scratch(spark, source))
 
 
-def stream_affordability_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_affordability_features(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's affordability features."""
-    return replay(jobs.AFFORDABILITY, Workspace.scratch(spark, data_dir))
+    return replay(jobs.AFFORDABILITY, Workspace.scratch(spark, source))
 
 
-def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_risk_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """One alert, with the customer's profile, for each bounce and each window-dressing credit."""
-    return replay(jobs.RISK_ALERTS, Workspace.scratch(spark, data_dir))
+    return replay(jobs.RISK_ALERTS, Workspace.scratch(spark, source))
 
 
-def stream_behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_behavior_features(spark: SparkSession, source: Source) -> DataFrame:
     """The behaviour features of every id in the log."""
-    return replay(jobs.BEHAVIOR, Workspace.scratch(spark, data_dir))
+    return replay(jobs.BEHAVIOR, Workspace.scratch(spark, source))
 
 
-def stream_intent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_intent_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's probability of applying under the saved intent model."""
-    return replay(jobs.INTENT_SCORES, Workspace.scratch(spark, data_dir))
+    return replay(jobs.INTENT_SCORES, Workspace.scratch(spark, source))
 
 
-def stream_daily_product_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_product_interest(spark: SparkSession, source: Source) -> DataFrame:
     """Loan research per day and product."""
-    return replay(jobs.PRODUCT_INTEREST, Workspace.scratch(spark, data_dir))
+    return replay(jobs.PRODUCT_INTEREST, Workspace.scratch(spark, source))
 
 
-def stream_lead_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lead_requests(spark: SparkSession, source: Source) -> DataFrame:
     """The answer to every lead request, from a ranking published beforehand."""
-    work = Workspace.scratch(spark, data_dir)
-    work.outputs.write(RANKED_LEADS, LeadBook(spark, data_dir).ranked_leads)
+    work = Workspace.scratch(spark, source)
+    work.outputs.write(RANKED_LEADS, LeadBook(spark, source).ranked_leads)
     return replay(jobs.REQUEST_ANSWERS, work)

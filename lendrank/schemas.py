@@ -25,16 +25,26 @@ def struct(**columns: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place within a folder, its schema, and the other names under which its columns may arrive."""
+    """A table's place within a folder, its schema, and the other names under which its columns may arrive.
+
+    An alias stands in for a column that is absent. A column in `stored_as` is read from that name and no other.
+    """
 
     name: str
     schema: T.StructType
     aliases: dict[str, str] = field(default_factory=dict)
+    stored_as: dict[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def spellings(self, column: str) -> list[str]:
+        """The names that a column may be stored under, the preferred one first."""
+        if column in self.stored_as:
+            return [self.stored_as[column]]
+        return [column, *(alias for alias, meant in self.aliases.items() if meant == column)]
+
 
 CUSTOMERS = Table(
     "customer_master",

@@ -1,7 +1,7 @@
 """Business rules and model settings that a lender edits without touching the jobs."""
 
 import json
-from dataclasses import dataclass, is_dataclass, replace
+from dataclasses import dataclass, field, is_dataclass, replace
 from datetime import datetime
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -67,7 +67,10 @@ class FitRule:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of one gradient-boosted tree model."""
+    """Settings of one gradient-boosted tree model.
+
+    Every level of every tree is a Spark job in which each task sends histograms, so tasks should be few and full.
+    """
 
     depth: int
     trees: int = 300
@@ -76,6 +79,7 @@ class Boosting:
     feature_sample: float = 0.8
     min_leaf_rows: int = 1
     bins: int = 256
+    rows_per_task: int = 25_000
 
 
 @dataclass(frozen=True)
@@ -88,7 +92,10 @@ class TagPhrases:
 
 @dataclass(frozen=True)
 class RequestSettings:
-    """How free-text lead requests are read. An earlier tag wins over a later one."""
+    """How free-text lead requests are read. An earlier tag wins over a later one.
+
+    `vector_size` is the width of the caller's sentence encoder.
+    """
 
     # Standard phrases for each loan product and occupation.
     products: tuple[TagPhrases, ...] = (
@@ -104,6 +111,30 @@ class RequestSettings:
     )
     min_similarity: float = 0.45
     default_limit: int = 10
+    vector_size: int = 384
+
+
+@dataclass(frozen=True)
+class TableSource:
+    """Where an input table lies, if not in the input folder under its own name, and what it calls its columns.
+
+    A relative `path` starts at the input folder. `columns` maps declared names to the stored ones.
+    """
+
+    table: str
+    path: str = ""
+    columns: dict[str, str] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class ModelLimits:
+    """The most that a model, which every executor holds whole, may know. Training fails beyond rather than drop any.
+
+    A narration label takes half a megabyte, and a category the length of its name.
+    """
+
+    narration_labels: int = 500
+    categories: int = 100_000
 
 
 @dataclass(frozen=True)
@@ -118,9 +149,11 @@ class Settings:
         FitRule("personal", "existing_loan_count = 0", 1.05),
         FitRule("mortgage", "estimated_monthly_income > 100000", 1.10),
     )
-    income_model: Boosting = Boosting(depth=4, row_sample=0.8)
+    income_model: Boosting = Boosting(depth=4, row_sample=0.8, min_leaf_rows=5)
     intent_model: Boosting = Boosting(depth=5, min_leaf_rows=20)
     requests: RequestSettings = RequestSettings()
+    sources: tuple[TableSource, ...] = ()
+    limits: ModelLimits = ModelLimits()
     seed: int = 42
     table_format: str = "parquet"
 
@@ -148,6 +181,8 @@ def _convert(value: Any, kind: Any, default: Any, where: str) -> Any:
         return kind(**given) if default is None else replace(default, **given)
     if get_origin(kind) is tuple:
         return tuple(_convert(item, get_args(kind)[0], None, where) for item in _expect(value, list, where))
+    if get_origin(kind) is dict:
+        return {name: _expect(item, get_args(kind)[1], where) for name, item in _expect(value, dict, where).items()}
     if kind is datetime:
         return datetime.fromisoformat(_expect(value, str, where))
     if kind is float and type(value) is int:

@@ -64,7 +64,8 @@ def check_records(lines: DataFrame, feed: Feed) -> DataFrame:
     line = F.col("raw_line")
     well_shaped = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}\z")
     as_text = ", ".join(f"{column.name} string" for column in columns)
-    split = F.when(well_shaped, F.from_csv(line, as_text, {"escape": '"'}))
+    # The parser would take a leading U+FEFF for a byte order mark and drop it, so a spare field goes first.
+    split = F.when(well_shaped, F.from_csv(F.concat(F.lit(","), line), f"_spare string, {as_text}", {"escape": '"'}))
 
     unreadable = (
         _field(column.name).isNotNull() & F.col(column.name).isNull()

@@ -5,6 +5,8 @@ import json
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+_PEEKED_BYTES = 4096
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -59,6 +61,21 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def first_character(spark: SparkSession, uri: str) -> str:
+    """The first ASCII character of a file that is not white space, if any. Only the start of the file is read."""
+    file_system, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+    codec, stored = codecs.getCodec(location), file_system.open(location)
+    stream = codec.createInputStream(stored) if codec else stored
+    try:
+        while block := bytes(stream.readNBytes(_PEEKED_BYTES)):
+            if text := block.decode("ascii", errors="ignore").lstrip():
+                return text[0]
+        return ""
+    finally:
+        stream.close()
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write a small JSON file."""
     file_system, location = _locate(spark, path)

@@ -1,28 +1,45 @@
-"""A Parquet table that takes upserts: one snapshot folder plus a folder of changed rows for each upsert.
+"""A Parquet table that takes upserts at the cost of what they touch.
 
-An upsert writes only the changed rows, to a new folder, so its cost does not grow with the table and a stop at
-any moment leaves every stored row in place. Readers ignore a folder until Spark has marked it complete. One job
-at a time may write to a table.
+Rows are dealt into buckets by a hash of the first key column. An upsert writes only the changed rows, to a new numbered
+folder with one subfolder per touched bucket. A read for some keys opens only their buckets, and a bucket is compacted
+on its own once it has too many parts. A folder counts when its manifest, the list of every bucket's parts, is in place,
+so a stop at any moment leaves every stored row as it was. One job at a time may write to a table.
 """
 
+import json
 import re
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendrank.errors import MissingDataError
 from lendrank.functions.logic import all_of
 from lendrank.schemas import Table
 from lendrank.sources import files
-from lendrank.sources.tables import Folder, write_table
+from lendrank.sources.small import local_table
+from lendrank.sources.tables import Folder
 
-_PART_NAME = re.compile(r"\d{9}-(snapshot|changes)")
+BUCKETS_SETTING = "spark.lendrank.storeBuckets"
+MANIFEST = "_manifest.json"
+_PART_NAME = re.compile(r"\d{9}-(changes|compacted)")
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """A state of the table: its folder's name, and for each bucket the folders that hold its rows, oldest first."""
+
+    version: str
+    parts: list[list[str]]
+    source_version: str
 
 
 class KeyedTable:
-    """A table with one row per key. Key columns may hold nulls, which count as equal."""
+    """A table with one row per key. Key columns may hold nulls, which count as equal.
+
+    The number of buckets is fixed by the first upsert: `BUCKETS_SETTING`, or else one for each core of the cluster.
+    """
 
     def __init__(self, folder: Folder, table: Table, key: Sequence[str], max_parts: int = 16):
         self.spark = folder.spark
@@ -34,64 +51,109 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any write to the table has finished."""
-        return bool(self._live_parts())
+        return bool(self.version())
+
+    def version(self) -> str:
+        """A name for the table's present state, which sorts after those of all earlier states."""
+        return self._manifest().version
 
-    def read(self) -> DataFrame:
-        """The newest version of every row."""
-        parts = [self._read_part(name) for name in self._live_parts()]
-        if not parts:
+    def source_version(self) -> str:
+        """For a table derived from another, the version of that one which the last upsert brought it up to."""
+        return self._manifest().source_version
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The newest version of every row, or of those in the buckets that the keys of `near` fall into."""
+        manifest = self._manifest()
+        if not manifest.version:
             raise MissingDataError(f"Nothing has been written to {self.root} yet.")
-        snapshot, *change_sets = parts
-        if not change_sets:
-            return snapshot
-        changes = self._newest(change_sets)
-        changed_keys = changes.select(*(F.col(name).alias(f"changed_{name}") for name in self.key))
-        same_key = all_of(F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in self.key)
-        return snapshot.join(changed_keys, same_key, "left_anti").unionByName(changes)
+        if near is None:
+            return self._read_buckets(manifest, range(len(manifest.parts)))
+        return self._read_buckets(manifest, [row[0] for row in near.select(self._bucket(manifest)).distinct().collect()])
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Replace or insert rows, at most one per key, and return them read back. The first call creates the table."""
-        parts = self._live_parts()
-        written = self._add_part("changes" if parts else "snapshot", rows, parts)
-        if len(parts) >= self.max_parts:
-            self.compact()
-        return self._read_part(written)
+    def changes_since(self, version: str) -> DataFrame:
+        """The rows of every upsert after that version. A key that changed several times has a row for each."""
+        later = (name for name in self._part_names() if name > version and name.endswith("changes"))
+        return self._read_parts((name, bucket) for name in later if self._counts(name) for bucket in self._held(name))
 
-    def compact(self) -> None:
-        """Fold all changes into a new snapshot, so that reading needs no join."""
-        self._add_part("snapshot", self.read(), self._live_parts())
+    def upsert(self, rows: DataFrame, source_version: str = "") -> DataFrame:
+        """Replace or insert rows, at most one per key, and return them read back. The first call creates the table."""
+        manifest = self._add_part("changes", rows, source_version)
+        if crowded := [bucket for bucket, names in enumerate(manifest.parts) if len(names) > self.max_parts]:
+            self.compact(crowded)
+        return self._read_parts((manifest.version, bucket) for bucket in self._held(manifest.version))
+
+    def compact(self, buckets: Collection[int] | None = None) -> None:
+        """Fold the parts of some buckets, by default all that have several, into one, which reads without a join."""
+        manifest = self._manifest()
+        if buckets is None:
+            buckets = [bucket for bucket, names in enumerate(manifest.parts) if len(names) > 1]
+        self._add_part("compacted", self._read_buckets(manifest, buckets), manifest.source_version)
 
     def superseded_paths(self) -> list[str]:
-        """Folders from before the latest snapshot. Running readers may need them, so removal is left to the owner."""
-        live = self._live_parts()
-        return [f"{self.root}/{name}" for name in self._part_names() if live and name < live[0]]
-
-    def _add_part(self, kind: str, rows: DataFrame, live: list[str]) -> str:
-        number = int(live[-1].partition("-")[0]) + 1 if live else 0
+        """Folders that compaction has replaced.
+
+        Running readers and tables derived from this one may still need them, so removal is left to the owner.
+        """
+        manifest = self._manifest()
+        earlier = (name for name in self._part_names() if name < manifest.version)
+        parts = ((name, bucket) for name in earlier for bucket in self._held(name))
+        live = {(name, bucket) for bucket, names in enumerate(manifest.parts) for name in names}
+        return [self._path(*part) for part in parts if part not in live]
+
+    def _add_part(self, kind: str, rows: DataFrame, source_version: str) -> _Manifest:
+        before = self._manifest()
+        number = max((int(name.partition("-")[0]) + 1 for name in self._part_names()), default=0)
         name = f"{number:09}-{kind}"
-        write_table(rows.select(*self.table.columns), f"{self.root}/{name}")
-        return name
+        dealt = rows.select(*self.table.columns, self._bucket(before).alias("bucket")).hint("rebalance", "bucket")
+        dealt.write.partitionBy("bucket").parquet(f"{self.root}/{name}")
+
+        parts = list(before.parts)
+        for bucket in self._held(name):
+            parts[bucket] = [*parts[bucket], name] if kind == "changes" else [name]
+        after = _Manifest(name, parts, source_version)
+        files.write_json(self.spark, f"{self.root}/{name}/{MANIFEST}.new", asdict(after))
+        files.move(self.spark, f"{self.root}/{name}/{MANIFEST}.new", f"{self.root}/{name}/{MANIFEST}")
+        return after
+
+    def _read_buckets(self, manifest: _Manifest, buckets: Collection[int]) -> DataFrame:
+        """The oldest and largest part of each bucket is only filtered; the later ones are sorted out by age."""
+        oldest = self._read_parts((name, bucket) for bucket in buckets for name in manifest.parts[bucket][:1])
+        later = [(name, bucket) for bucket in buckets for name in manifest.parts[bucket][1:]]
+        if not later:
+            return oldest
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_file"))
+        versions = self._read_parts(later).withColumn("_file", F.col("_metadata.file_path"))
+        changes = versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_file", "_age")
+        changed_keys = versions.select(*(F.col(name).alias(f"changed_{name}") for name in self.key))
+        same_key = all_of(F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in self.key)
+        return oldest.join(changed_keys, same_key, "left_anti").unionByName(changes)
+
+    def _read_parts(self, parts: Iterable[tuple[str, int]]) -> DataFrame:
+        if paths := [self._path(*part) for part in parts]:
+            return self.spark.read.schema(self.table.schema).parquet(*paths, recursiveFileLookup=True)
+        return local_table(self.spark, [], self.table.schema)
+
+    def _manifest(self) -> _Manifest:
+        for name in reversed(self._part_names()):
+            if text := files.read_text(self.spark, f"{self.root}/{name}/{MANIFEST}"):
+                return _Manifest(**json.loads(text))
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(self.spark.sparkContext.defaultParallelism)))
+        return _Manifest(version="", parts=[[] for _ in range(buckets)], source_version="")
 
-    def _read_part(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.table.schema).parquet(f"{self.root}/{name}")
+    def _bucket(self, manifest: _Manifest) -> Column:
+        first_key = F.col(self.key[0]).cast(self.table.schema[self.key[0]].dataType)
+        return F.pmod(F.xxhash64(first_key), F.lit(len(manifest.parts)))
 
     def _part_names(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.root) if _PART_NAME.fullmatch(name)]
 
-    def _live_parts(self) -> list[str]:
-        """The latest complete snapshot and the complete change sets after it."""
-        live = []
-        for name in reversed(self._part_names()):
-            if files.completed_at(self.spark, f"{self.root}/{name}") is not None:
-                live.append(name)
-                if name.endswith("snapshot"):
-                    break
-        return live[::-1]
-
-    def _newest(self, change_sets: list[DataFrame]) -> DataFrame:
-        if len(change_sets) == 1:
-            return change_sets[0]
-        numbered = (rows.withColumn("_part", F.lit(number)) for number, rows in enumerate(change_sets))
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_part"))
-        versions = reduce(DataFrame.unionByName, numbered).withColumn("_age", F.row_number().over(newest_first))
-        return versions.where(F.col("_age") == 1).drop("_part", "_age")
+    def _counts(self, name: str) -> bool:
+        return files.exists(self.spark, f"{self.root}/{name}/{MANIFEST}")
+
+    def _held(self, name: str) -> list[int]:
+        """The buckets that a folder has rows of."""
+        entries = files.list_names(self.spark, f"{self.root}/{name}")
+        return [int(entry.removeprefix("bucket=")) for entry in entries if entry.startswith("bucket=")]
+
+    def _path(self, name: str, bucket: int) -> str:
+        return f"{self.root}/{name}/bucket={bucket}"

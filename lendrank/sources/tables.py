@@ -1,6 +1,7 @@
 """Folders of Parquet, CSV or JSON tables, always read against a declared schema."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,22 @@ from pyspark.sql import types as T
 
 from lendrank.errors import MissingDataError, SchemaError, SettingsError
 from lendrank.schemas import Table
+from lendrank.settings import TableSource
 from lendrank.sources import files
+from lendrank.sources.small import fetch
 
 log = logging.getLogger(__name__)
 
+CSV_LINE_BREAKS_SETTING = "spark.lendrank.csvLineBreaks"
+"""Set to false if no CSV field holds a line break. Many tasks can then read one file."""
+
 _LOGGED_REPORT_ROWS = 40
+_MAX_JSON_LAYOUTS = 10_000
+_BYTES_PER_TASK = 4 << 20
 _SPARK_FILES = ("part-", "_", ".")
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that never occurs, an empty field stays null and a quoted empty field stays empty text.
-_CSV_READ = _CSV | {"multiLine": True, "nullValue": "\ufffe", "mode": "FAILFAST"}
+_CSV_READ = _CSV | {"nullValue": "\ufffe", "mode": "FAILFAST"}
 _WHOLE_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV | _WHOLE_TIMES, "json": {"ignoreNullFields": False} | _WHOLE_TIMES}
 FORMATS = tuple(_WRITE_OPTIONS)
@@ -33,6 +41,7 @@ class Folder:
     spark: SparkSession
     root: str
     table_format: str = "parquet"
+    sources: Sequence[TableSource] = ()
 
     def __post_init__(self) -> None:
         if self.table_format not in FORMATS:
@@ -49,9 +58,11 @@ class Folder:
     def find(self, table: Table, table_format: str | None = None) -> str:
         """Where the table is stored: in the given format, or else in any, this folder's own first.
 
-        Last comes the bare name, as a Parquet dataset in a data lake usually has.
+        Last comes the bare name, as a Parquet dataset in a data lake usually has. A path in `sources` overrules all.
         """
-        if table_format:
+        if path := self._source(table).path:
+            candidates = [path if path.startswith("/") or ":/" in path else f"{self.root}/{path}"]
+        elif table_format:
             candidates = [self.path(table, table_format)]
         else:
             formats = dict.fromkeys([self.table_format, *FORMATS])
@@ -63,7 +74,14 @@ class Folder:
 
     def read(self, table: Table, table_format: str | None = None) -> DataFrame:
         """The table's declared columns, with their declared types."""
-        return read_table(self.spark, self.find(table, table_format), table)
+        return read_table(self.spark, self.find(table, table_format), self.as_stored(table))
+
+    def as_stored(self, table: Table) -> Table:
+        """The table with the column names that `sources` gives it."""
+        stored_as = self._source(table).columns
+        if unknown := sorted(stored_as.keys() - set(table.columns)):
+            raise SettingsError(f"Table {table.name} has no declared column {', '.join(unknown)}.")
+        return replace(table, stored_as=stored_as)
 
     def write(self, table: Table, rows: DataFrame, table_format: str | None = None) -> None:
         """Write the table's declared columns in place of an earlier run's."""
@@ -77,6 +95,9 @@ class Folder:
             lines = self.spark.read.text(path).take(_LOGGED_REPORT_ROWS)
             log.info("%s:\n%s", name, "\n".join(line.value for line in lines))
 
+    def _source(self, table: Table) -> TableSource:
+        return next((source for source in self.sources if source.table == table.name), TableSource(table.name))
+
 
 def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a file or folder in the format that its extension names, or else as Parquet."""
@@ -100,14 +121,15 @@ def write_table(rows: DataFrame, path: str) -> None:
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
     """Rename columns such as ' Customer I.D.' to their plain form, `customer_id`."""
-    return rows.toDF(*(name.strip().lower().replace(" ", "_").replace(".", "") for name in rows.columns))
+    return rows.toDF(*map(_plain_name, rows.columns))
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Select the declared columns in order and type. Fail if one is missing, where Spark would fill in nulls."""
-    if rows.schema == table.schema:
+    if rows.schema == table.schema and not table.stored_as:
         return rows
-    rows = _with_declared_names(rows, table)
+    rows = normalize_columns(rows)
+    rows = rows.select(*_stored_names(rows.columns, table).values()).toDF(*table.columns)
     for declared in table.schema:
         stored = rows.schema[declared.name].dataType
         if not _convertible(stored, declared.dataType):
@@ -118,12 +140,20 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(*(F.col(column.name).cast(column.dataType) for column in table.schema))
 
 
-def _with_declared_names(rows: DataFrame, table: Table) -> DataFrame:
-    rows = normalize_columns(rows)
-    rows = rows.withColumnsRenamed({old: new for old, new in table.aliases.items() if new not in rows.columns})
-    if missing := [name for name in table.columns if name not in rows.columns]:
+def _plain_name(name: str) -> str:
+    return name.strip().lower().replace(" ", "_").replace(".", "")
+
+
+def _stored_names(names: Sequence[str], table: Table) -> dict[str, str]:
+    """Which of a file's column names stands for each declared column."""
+    by_plain_name = {_plain_name(name): name for name in names}
+    found = {
+        column: [by_plain_name[name] for name in map(_plain_name, table.spellings(column)) if name in by_plain_name]
+        for column in table.columns
+    }
+    if missing := [table.spellings(column)[0] for column, stored in found.items() if not stored]:
         raise SchemaError(f"Table {table.name} lacks the column(s) {', '.join(missing)}.")
-    return rows
+    return {column: stored[0] for column, stored in found.items()}
 
 
 def _convertible(stored: T.DataType, declared: T.DataType) -> bool:
@@ -142,16 +172,43 @@ def _read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 def _read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The header, which all files must share, gives the order of the columns, and the declared schema their types."""
-    as_text = spark.read.options(**_CSV_READ).csv(path)
-    names = _with_declared_names(as_text, table).columns
-    types = (table.schema[name].dataType if name in table.columns else T.StringType() for name in names)
-    stored = T.StructType(list(map(T.StructField, as_text.columns, types)))
-    rows = spark.read.options(**_CSV_READ).schema(stored).csv(path, enforceSchema=False)
-    return rows.toDF(*names).select(*table.columns)
+    has_line_breaks = spark.conf.get(CSV_LINE_BREAKS_SETTING, "true").lower() != "false"
+    options = _CSV_READ | {"multiLine": has_line_breaks}
+    header = spark.read.options(**options).csv(path).columns
+    types = {stored: table.schema[column].dataType for column, stored in _stored_names(header, table).items()}
+    schema = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in header])
+    rows = conform(spark.read.options(**options).schema(schema).csv(path, enforceSchema=False), table)
+    return _spread(rows, path) if has_line_breaks else rows
 
 
 def _read_json(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Files hold one record per line, or one array of records, which shows in the first line."""
-    first_line = spark.read.text(path).where(F.col("value").rlike(r"\S")).first()
-    is_array = first_line is not None and first_line.value.lstrip().startswith("[")
-    return spark.read.schema(table.schema).json(path, multiLine=is_array, mode="FAILFAST")
+    """Files hold one record per line, or one array of records, which shows in the first character.
+
+    A record may leave out a null, but each file with records must name each column somewhere. That takes a first pass.
+    """
+    openings = (files.first_character(spark, uri) for uri in spark.read.text(path).inputFiles())
+    is_array = next(filter(None, openings), "") == "["
+    options = {"multiLine": is_array, "mode": "FAILFAST"}
+
+    records = spark.read.options(**options, singleVariantColumn="record").json(path)
+    as_list = F.coalesce(F.col("record").try_cast("array<variant>"), F.array("record"))
+    names = F.flatten(F.transform(as_list, lambda record: F.map_keys(record.cast("map<string, variant>"))))
+    named = records.select(F.col("_metadata.file_path").alias("file"), F.explode_outer(names).alias("name"))
+    layouts = named.groupBy("file").agg(F.sort_array(F.collect_set("name"))).drop("file").distinct()
+    layouts = fetch(layouts, _MAX_JSON_LAYOUTS, "sets of JSON field names")[0].to_pylist()
+    found = [_stored_names(layout, table) for layout in layouts] or [{column: column for column in table.columns}]
+
+    meanings = {stored: column for layout in found for column, stored in layout.items()}
+    schema = T.StructType([T.StructField(stored, table.schema[column].dataType) for stored, column in meanings.items()])
+    rows = spark.read.options(**options).schema(schema).json(path)
+    spellings = ([f"`{stored}`" for stored, meant in meanings.items() if meant == column] for column in table.columns)
+    rows = rows.select(*(F.coalesce(*stored) for stored in spellings)).toDF(*table.columns)
+    return _spread(rows, path) if is_array else rows
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows of a few large files that one task each has to read, so that all later work is shared."""
+    spark = rows.sparkSession
+    most_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(files.size_of(spark, path) // _BYTES_PER_TASK, most_tasks)
+    return rows.repartition(tasks) if tasks >= 2 * len(rows.inputFiles()) > 0 else rows

@@ -16,7 +16,13 @@ from lendrank.plans.workspace import Workspace
 from lendrank.schemas import DATE, INT, LONG, MONEY, TEXT, Table, struct
 from lendrank.sources.keyed_table import KeyedTable
 from lendrank.streaming.runner import StreamJob
-from lendrank.streaming.sinks import append_batches, live_folder, upsert_batches, upsert_touched_customers
+from lendrank.streaming.sinks import (
+    append_batches,
+    bucketed_master,
+    live_folder,
+    upsert_batches,
+    upsert_touched_customers,
+)
 
 ALERTS = Table(
     "risk_alerts",
@@ -56,29 +62,31 @@ def append_parsed_ledger(work: Workspace, ledger: DataFrame) -> DataStreamWriter
 
 def update_affordability(work: Workspace, ledger: DataFrame) -> DataStreamWriter:
     """Keep every customer's affordability features current. A late row corrects the month that it is dated in."""
-    customers = work.inputs.read(schemas.CUSTOMERS)
+    master = bucketed_master(work)
 
-    def recompute(customer_ids: DataFrame, cells: DataFrame) -> DataFrame:
-        known = customers.join(customer_ids, "customer_id", "left_semi")
-        return affordability.on_population(known, affordability.features_from_cells(cells))
+    def recompute(customers: DataFrame, cells: DataFrame) -> DataFrame:
+        return affordability.on_population(customers, affordability.features_from_cells(cells))
 
     totals = affordability.ledger_cells(classify_narrations(ledger, work.settings.narration))
-    return upsert_touched_customers(live_affordability(work), totals, affordability.CELL_KEY, recompute, customers)
+    return upsert_touched_customers(live_affordability(work), totals, affordability.CELL_KEY, recompute, master)
 
 
 def raise_risk_alerts(work: Workspace, ledger: DataFrame) -> DataStreamWriter:
     """Append one alert per bounce or window-dressing credit. Only those transactions' ids are kept as state."""
-    customers = work.inputs.read(schemas.CUSTOMERS)
+    master = bucketed_master(work)
+
+    def with_profile(alerts: DataFrame) -> DataFrame:
+        return risk.with_borrower_profile(alerts, master.read(near=alerts))
+
     risky = risk.risky_transactions(classify_narrations(ledger, work.settings.narration))
-    first_seen = without_copies(risky, "transaction_id")
-    return append_batches(work, ALERTS, first_seen, lambda alerts: risk.with_borrower_profile(alerts, customers))
+    return append_batches(work, ALERTS, without_copies(risky, "transaction_id"), with_profile)
 
 
 def update_behavior(work: Workspace, events: DataFrame) -> DataStreamWriter:
     """Keep the behaviour features current for every id in the log. Ages run to the observation end, not the clock."""
     observation = work.settings.observation
 
-    def recompute(_customer_ids: DataFrame, cells: DataFrame) -> DataFrame:
+    def recompute(_customers: DataFrame, cells: DataFrame) -> DataFrame:
         return behavior.features_from_cells(cells, observation)
 
     totals = behavior.event_cells(events, observation)
@@ -87,16 +95,15 @@ def update_behavior(work: Workspace, events: DataFrame) -> DataStreamWriter:
 
 def update_intent_scores(work: Workspace, events: DataFrame) -> DataStreamWriter:
     """Rescore customers with the saved intent model, on all their events so far, whenever they do something."""
-    customers, observation = work.inputs.read(schemas.CUSTOMERS), work.settings.observation
+    master, observation = bucketed_master(work), work.settings.observation
     model = SavedModel(work.saved_models, INTENT)
 
-    def recompute(customer_ids: DataFrame, cells: DataFrame) -> DataFrame:
-        known = customers.join(customer_ids, "customer_id", "left_semi")
-        features = behavior.on_population(known, behavior.features_from_cells(cells, observation), observation)
+    def recompute(customers: DataFrame, cells: DataFrame) -> DataFrame:
+        features = behavior.on_population(customers, behavior.features_from_cells(cells, observation), observation)
         return with_intent_probability(features, model)
 
     totals = behavior.event_cells(events, observation)
-    return upsert_touched_customers(live_intent_scores(work), totals, behavior.CELL_KEY, recompute, customers)
+    return upsert_touched_customers(live_intent_scores(work), totals, behavior.CELL_KEY, recompute, master)
 
 
 def update_product_interest(work: Workspace, events: DataFrame) -> DataStreamWriter:

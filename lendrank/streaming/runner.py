@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from lendrank.plans.workspace import Workspace
 from lendrank.schemas import Table
 from lendrank.sources import files
+from lendrank.sources.landing import read_arrivals
 from lendrank.sources.scratch import new_scratch_path
 
 # State grows with the customers or transactions seen, so it is kept on disk rather than on the executors' heap.
@@ -40,11 +41,7 @@ def start(
 
     It looks for new files at the interval `every`, such as '1 minute'; without one it catches up and stops.
     """
-    arrivals = (
-        work.spark.readStream.schema(job.source.schema)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
-        .parquet(landing_dir)
-    )
+    arrivals = read_arrivals(work.spark, landing_dir, job.source, max_files_per_batch)
     writer = job.writer(work, arrivals).option("checkpointLocation", f"{work.output_dir}/progress/{job.name}")
     with _unless_configured(work.spark, _STATE_SETTINGS):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

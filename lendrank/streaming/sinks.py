@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from lendrank.plans.workspace import Workspace
-from lendrank.schemas import Table
+from lendrank.schemas import CUSTOMERS, Table
 from lendrank.sources.keyed_table import KeyedTable
-from lendrank.sources.scratch import materialize
+from lendrank.sources.scratch import materialize, new_scratch_path
 from lendrank.sources.small import local_table
 from lendrank.sources.tables import Folder, write_table
 
-# Takes some customer ids and all the cells of those customers, and returns their rows.
+# Takes some customers and all of their cells, and returns their rows.
 Recompute = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -21,6 +21,13 @@ def live_folder(work: Workspace) -> Folder:
     return Folder(work.spark, f"{work.output_dir}/live")
 
 
+def bucketed_master(work: Workspace) -> KeyedTable:
+    """A copy of the customer master as it is when a job starts, of which a batch reads only the buckets it needs."""
+    master = KeyedTable(Folder(work.spark, new_scratch_path(work.spark, "master")), CUSTOMERS, ["customer_id"])
+    master.upsert(work.inputs.read(CUSTOMERS))
+    return master
+
+
 def append_batches(
     work: Workspace, table: Table, stream: DataFrame, transform: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
@@ -43,26 +50,27 @@ def upsert_touched_customers(
     cells: DataFrame,
     cell_key: Sequence[str],
     recompute: Recompute,
-    customers: DataFrame | None = None,
+    master: KeyedTable | None = None,
 ) -> DataStreamWriter:
     """Keep a table of customers current from a streaming aggregation into cells.
 
     Spark's state holds each cell's running totals and emits those that a batch changed. They are stored, and the
-    rows of their customers are recomputed from all of their cells. Any of `customers` whom the table lacks get their
-    row first, so that it covers the inactive too.
+    rows of their customers are recomputed from all of their cells, which takes only those customers' buckets.
+    With a `master`, the table holds exactly its customers: those whom it lacks get their row first.
     """
     stored = KeyedTable(target.folder, Table(f"{target.table.name}_cells", cells.schema), cell_key)
 
-    def update(customer_ids: DataFrame) -> None:
-        all_cells = stored.read() if stored.exists() else local_table(target.spark, [], cells.schema)
-        target.upsert(recompute(customer_ids, all_cells.join(customer_ids, "customer_id", "left_semi")))
+    def update(customers: DataFrame, near: DataFrame | None) -> None:
+        nearby = stored.read(near) if stored.exists() else local_table(target.spark, [], cells.schema)
+        target.upsert(recompute(customers, nearby.join(customers, "customer_id", "left_semi")))
 
-    if customers is not None:
-        newcomers = customers.join(target.read(), "customer_id", "left_anti") if target.exists() else customers
+    if master:
+        newcomers = master.read().join(target.read(), "customer_id", "left_anti") if target.exists() else master.read()
         if not newcomers.isEmpty():
-            update(newcomers.select("customer_id"))
+            update(newcomers, near=None)
 
     def apply_batch(changed_cells: DataFrame, _batch_no: int) -> None:
-        update(stored.upsert(changed_cells).select("customer_id").distinct())
+        touched = stored.upsert(changed_cells).select("customer_id")
+        update(master.read(touched).join(touched, "customer_id", "left_semi") if master else touched.distinct(), touched)
 
     return cells.writeStream.outputMode("update").foreachBatch(apply_batch)

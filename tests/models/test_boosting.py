@@ -1,5 +1,8 @@
+import random
 from dataclasses import replace
+from functools import partial
 from math import inf, nan
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from lendrank.models.boosting import fit_income_model, fit_intent_model
 from lendrank.models.inputs import FEATURES, INTENT
 from lendrank.models.training_sets import intent_categories
 from lendrank.schemas import DOUBLE, INT, extended
+from lendrank.session import side_by_side
 from lendrank.settings import DEFAULTS
 from lendrank.sources.tables import Folder
 from tests.support import by_key, table_of
@@ -18,16 +22,52 @@ INCOME_ROWS = extended(schemas.AFFORDABILITY, declared_monthly_income=DOUBLE)
 INTENT_ROWS = extended(schemas.INTENT, applied_flag=INT)
 
 
-def test_the_income_model_does_not_depend_on_the_layout_of_its_rows(spark):
+def earner(draw, number, is_salaried):
+    """A made-up customer. The others declare four fifths of what they earn.
+
+    A few salaried accounts show no salary line and are swollen by transfers, which makes them look like the others'.
+    """
+    income = draw.lognormvariate(11, 0.5)
+    is_swollen = is_salaried and draw.random() < 0.06
+    is_steady = is_salaried and not is_swollen
+    variation = draw.uniform(0.01, 0.1) if is_steady else draw.uniform(0.2, 0.5)
+    return {
+        "customer_id": f"{is_salaried}-{number}",
+        "avg_monthly_credit": income * draw.gauss(2 if is_swollen else 1, 0.04),
+        "income_cv": variation,
+        "income_stability_index": 1 / (1 + variation),
+        "count_salary": draw.randint(10, 18) if is_steady else 0,
+        "count_business_income": 0 if is_salaried else draw.randint(20, 70),
+        "declared_monthly_income": income if is_salaried else 0.8 * income,
+    }
+
+
+@pytest.mark.slow
+def test_a_planted_understatement_is_recovered_under_every_seed(spark):
+    def median_gap(seed):
+        draw, settings = random.Random(seed), replace(DEFAULTS.income_model, trees=25, learning_rate=0.3)
+        salaried, others = (
+            table_of(spark, INCOME_ROWS, (earner(draw, number, kind) for number in range(800))) for kind in (True, False)
+        )
+        estimates = fit_income_model(salaried, settings, seed).with_output(others, "estimate").collect()
+        return median(row.estimate / row.declared_monthly_income - 1 for row in estimates)
+
+    assert side_by_side(spark, [partial(median_gap, seed) for seed in (1, 2, 3)]) == pytest.approx([0.25] * 3, abs=0.05)
+
+
+@pytest.mark.parametrize("rows_per_task", [25_000, 80], ids=["one task", "five tasks"])
+def test_the_income_model_does_not_depend_on_the_layout_of_its_rows(spark, rows_per_task):
     records = (
         {"customer_id": str(no), "avg_monthly_credit": float(no), "declared_monthly_income": float(no * no % 97)}
         for no in range(200)
     )
-    rows, settings = table_of(spark, INCOME_ROWS, records), replace(DEFAULTS.income_model, trees=3)
+    rows = table_of(spark, INCOME_ROWS, records)
+    settings = replace(DEFAULTS.income_model, trees=3, rows_per_task=rows_per_task)
     first, second = (
         by_key(fit_income_model(layout, settings, seed=42).with_output(rows, "estimate"))
         for layout in (rows, rows.repartition(5).sortWithinPartitions(F.desc("avg_monthly_credit")))
     )
+    assert len({row["estimate"] for row in first.values()}) > 5
     assert first == second
 
 

@@ -2,12 +2,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendrank import schemas
-from lendrank.errors import ModelError
+from lendrank.errors import ModelError, SizeLimitError
 from lendrank.models.narration_classifier import challenge_rules, holdout_accuracy
 from lendrank.operators.narration import classify_narrations
 from lendrank.operators.sampling import in_rough_holdout
 from lendrank.plans.book import LeadBook
 from lendrank.queries.narrations import train_narration_classifier
+from lendrank.settings import ModelLimits
 from tests.support import by_key, table_of
 
 
@@ -34,3 +35,15 @@ def test_holdout_labels_never_reach_the_model(spark, awkward_dir):
 def test_an_unlabelled_ledger_fails_clearly(spark):
     with pytest.raises(ModelError, match="no labelled transaction"):
         challenge_rules(classify_narrations(table_of(spark, schemas.LEDGER, [{"transaction_id": "t"}])), 42)
+
+
+def test_a_hundred_and_fifty_labels_are_learned_unless_the_settings_allow_fewer(spark):
+    labels = [first + second for first in "abcdefghij" for second in "klmnopqrstuvwxy"]
+    records = (
+        {"transaction_id": str(number), "narration_raw": f"{label} {label * 2}", "true_category": label}
+        for number, label in enumerate(labels * 10)
+    )
+    ledger = classify_narrations(table_of(spark, schemas.LEDGER, records))
+    assert holdout_accuracy(challenge_rules(ledger, 42)).first().learned_accuracy == 1
+    with pytest.raises(SizeLimitError, match="limits.narration_labels"):
+        challenge_rules(ledger, 42, ModelLimits(narration_labels=149))

@@ -1,8 +1,11 @@
+from itertools import islice, product
 from math import nan
+from string import ascii_lowercase
 
 import pytest
 
 from lendrank import schemas
+from lendrank.errors import SettingsError
 from lendrank.models.request_vectors import fill_embeddings, fit_encoder
 from lendrank.queries.requests import embed_request_texts, request_embedding_accuracy
 from lendrank.sources.tables import Folder
@@ -28,6 +31,18 @@ def test_missing_and_unusable_vectors_are_estimated_from_known_words(spark):
     ]
 
 
+def test_every_word_of_a_large_vocabulary_is_used(spark, either_plan):
+    words = list(map("".join, islice(product(ascii_lowercase, repeat=3), 5_000)))
+    vectors = [[0.6, 0.8] if number % 2 else [1.0, 0.0] for number in range(len(words))]
+    estimated = filled(spark, [*zip(words, vectors), *((word, None) for word in words)])[len(words) :]
+    assert estimated == [("estimated", pytest.approx(vector)) for vector in vectors]
+
+
+def test_vectors_that_all_have_another_size_are_refused_instead_of_replaced(spark):
+    with pytest.raises(SettingsError, match="one has 3"):
+        filled(spark, [("flat", [1.0, 2.0, 3.0]), ("car", None)])
+
+
 def test_nothing_is_estimated_without_examples(spark):
     assert filled(spark, [("flat", None)]) == [("none", None)]
 

@@ -15,17 +15,17 @@ from tests.support import by_key, table_of
 USED = FEATURES[INCOME][:5]
 
 
-def random_tree(draw, depth, nodes=None):
+def random_tree(draw, depth, nodes=None, early_leaves=0.25):
     """A lopsided tree in which a feature may recur along a path."""
     nodes = [] if nodes is None else nodes
     node = {}
     nodes.append(node)
-    if depth == 0 or (len(nodes) > 1 and draw.random() < 0.25):
+    if depth == 0 or (len(nodes) > 1 and draw.random() < early_leaves):
         node |= {"cover": draw.randint(1, 50), "leaf_value": draw.uniform(-10, 10)}
         return nodes
     for side in draw.sample(["left_node", "right_node"], 2):
         node[side] = len(nodes)
-        random_tree(draw, depth - 1, nodes)
+        random_tree(draw, depth - 1, nodes, early_leaves)
     node |= {"feature": draw.choice(USED), "threshold": float(draw.randint(0, 3)), "null_left": draw.random() < 0.5}
     node["cover"] = nodes[node["left_node"]]["cover"] + nodes[node["right_node"]]["cover"]
     return nodes
@@ -91,6 +91,15 @@ def test_outputs_and_contributions_equal_brute_force_shapley_values(spark, tmp_p
             )
 
 
+@pytest.mark.slow
+def test_three_hundred_full_trees_of_depth_seven_are_explained_and_add_up(spark, tmp_path):
+    draw = random.Random(7)
+    model = saved_model(spark, tmp_path, [random_tree(draw, 7, early_leaves=0) for _ in range(300)])
+    rows = table_of(spark, schemas.AFFORDABILITY, ({name: draw.uniform(0, 4) for name in USED} for _ in range(20)))
+    for output, contributions in rows.coalesce(1).select(model.output(), model.contributions()).collect():
+        assert model.base_value + sum(contributions) == pytest.approx(output, abs=1e-8)
+
+
 def test_drivers_are_ordered_and_signed_before_rounding_and_tie_in_listed_order(spark, tmp_path):
     trees = [stump(USED[0], 2.0, -2.0), stump(USED[1], -2.0, 2.0), stump(USED[2], -1e-6, 1e-6)]
     model = saved_model(spark, tmp_path, trees, features=FEATURES[INCOME][::-1])

@@ -22,6 +22,6 @@ def test_saved_codes_encode_alike_as_lists_and_as_a_table(spark, tmp_path):
 
     expected = {"": 0, "Metro": 1, "metro": 2, None: 3, "nan": 3, "é": 4, "metro ": -1}
     today = living_in(spark, expected)
-    for encoded in (encode(today, category_lists(codes, COLUMNS)), encode_by_join(today, codes, COLUMNS)):
+    for encoded in (encode(today, category_lists(codes, COLUMNS, 100)), encode_by_join(today, codes, COLUMNS)):
         assert dict(encoded.select("city_tier", "city_tier_enc").collect()) == expected
         assert encoded.columns == [*today.columns, "city_tier_enc", "residence_type_enc"]

@@ -4,10 +4,10 @@ from math import inf
 import pytest
 
 from lendrank import schemas
-from lendrank.operators import ordering
+from lendrank.operators import matching, ordering
 from lendrank.operators.matching import answer_requests, summarize_requests
 from lendrank.schemas import DOUBLE, INT, LONG, TEXT, Table, struct
-from tests.support import table_of
+from tests.support import plan_of, table_of
 
 REQUESTS = Table(
     "requests",
@@ -87,6 +87,19 @@ def test_lists_and_counts_equal_a_test_of_every_lead_against_every_request(spark
     assert_answered_like_brute_force(spark, *random_case(600, 400))
 
 
+def test_too_many_bounds_for_a_constant_give_the_same_answers(spark, monkeypatch):
+    monkeypatch.setattr(matching, "MAX_CONSTANT_BOUNDS", 10)
+    assert_answered_like_brute_force(spark, *random_case(300, 200))
+
+
+def test_only_the_leads_that_a_list_can_show_reach_the_tree(spark):
+    leads = table_of(spark, schemas.RANKED_LEADS, random_case(2_000, 0)[0])
+    requests = table_of(spark, REQUESTS, [{"request_id": 1, "product": "home", "min_income": 50.0, "lead_limit": 3}])
+    layout = matching._lay_out(requests, leads)
+    assert "Exchange" not in plan_of(layout.lead_cells)
+    assert matching._contenders(layout).count() == 3
+
+
 @pytest.mark.parametrize(("lead_count", "request_count"), [(0, 5), (5, 0)])
 def test_either_table_may_be_empty(spark, lead_count, request_count):
     assert_answered_like_brute_force(spark, *random_case(lead_count, request_count))

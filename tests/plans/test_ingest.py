@@ -4,10 +4,12 @@ from decimal import Decimal
 import pytest
 
 from lendrank import schemas
+from lendrank.operators.affordability import with_affordability
 from lendrank.plans import ingest
 from lendrank.plans.workspace import Workspace
 from lendrank.sources.deliveries import LEDGER_FEED
-from tests.support import by_key, table_of
+from lendrank.sources.keyed_table import BUCKETS_SETTING, KeyedTable
+from tests.support import AS_IF_LARGE, assert_same_rows, by_key, configured, table_of
 
 
 @pytest.fixture
@@ -72,3 +74,53 @@ def test_a_transaction_moved_to_another_customer_refreshes_both_even_after_a_sto
     }
     quarantined = work.outputs.read(ingest.quarantine_table(LEDGER_FEED)).collect()
     assert [tuple(row) for row in quarantined] == [(3, "f.csv", 4, "cut", "bad_shape")]
+
+
+def assert_equal_to_a_rebuild(work):
+    customers = work.inputs.read(schemas.CUSTOMERS).select("customer_id")
+    rebuilt = with_affordability(customers, ingest.stored_ledger(work).read())
+    assert_same_rows(ingest.stored_affordability(work).read().drop("was_refreshed"), rebuilt)
+
+
+@pytest.mark.parametrize("unwritten", [ingest.stored_cells, ingest.stored_affordability])
+def test_a_transaction_that_moves_again_after_a_stop_leaves_nothing_behind(work, unwritten, monkeypatch):
+    deliver(work, "ledger")
+    ingest.refresh_affordability(work)
+    upsert = KeyedTable.upsert
+
+    def stop_before_writing(table, *arguments):
+        if table.root == unwritten(work).root:
+            raise InterruptedError
+        return upsert(table, *arguments)
+
+    mistyped = (2, 1, "TC,C,2025-01-01,9999999999999999.99,credit,,SAL,")
+    deliver(work, "ledger", (1, 1, "TA,B,2025-02-01,100,credit,,SAL,"), mistyped)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(KeyedTable, "upsert", stop_before_writing)
+        ingest.refresh_affordability(work)
+    deliver(work, "ledger", (3, 2, "TA,C,2025-02-01,100,credit,,SAL,"), (4, 2, "TC,C,2025-01-01,0.01,credit,,SAL,"))
+    for _ in range(2):
+        ingest.refresh_affordability(work)
+        assert_equal_to_a_rebuild(work)
+    assert all(row.was_refreshed for row in ingest.stored_affordability(work).read().collect())
+
+
+def test_a_delivery_for_one_customer_reads_only_their_buckets(work, monkeypatch):
+    with configured(work.spark, {BUCKETS_SETTING: "64"}):
+        deliver(work, "ledger")
+        ingest.refresh_affordability(work)
+    read, files_read = KeyedTable.read, set()
+
+    def read_and_note(table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        files_read.update(rows.inputFiles())
+        return rows
+
+    deliver(work, "ledger", (1, 1, "TB,B,2025-01-01,150,credit,,SAL,"))
+    with monkeypatch.context() as patched, configured(work.spark, AS_IF_LARGE):
+        patched.setattr(KeyedTable, "read", read_and_note)
+        ingest.refresh_affordability(work)
+    for table in (ingest.stored_ledger(work), ingest.stored_cells(work)):
+        assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 3
+        assert len({path.split("/")[-2] for path in files_read if f"{table.root}/" in path}) == 1
+    assert_equal_to_a_rebuild(work)

@@ -56,6 +56,13 @@ def test_every_line_gets_the_first_status_that_applies(spark, feed):
     assert dict(checked.select("raw_line", "status").collect()) == STATUSES[feed]
 
 
+@pytest.mark.parametrize("feed", STATUSES)
+def test_a_leading_byte_order_mark_stays_in_the_first_field(spark, feed):
+    line = "\ufeff" + next(iter(STATUSES[feed]))
+    checked = check_records(delivered(spark, feed, [line]), FEEDS[feed])
+    assert checked.select("status", FEEDS[feed].table.columns[0]).first() == ("ok", line[:2])
+
+
 def test_splitting_agrees_with_a_strict_csv_reader_on_every_short_line(spark):
     def fields_of(line):
         try:

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from lendrank.errors import MissingDataError
 from lendrank.schemas import INT, TEXT, Table, struct
-from lendrank.sources.keyed_table import KeyedTable
+from lendrank.sources.keyed_table import BUCKETS_SETTING, MANIFEST, KeyedTable
 from lendrank.sources.small import local_table
 from lendrank.sources.tables import Folder
+from tests.support import configured
 
 PAIRS = Table("pairs", struct(key=TEXT, value=INT))
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(Folder(spark, str(tmp_path)), PAIRS, ["key"], max_parts=3)
+    with configured(spark, {BUCKETS_SETTING: "1"}):
+        yield KeyedTable(Folder(spark, str(tmp_path)), PAIRS, ["key"], max_parts=3)
 
 
 def pairs(spark, values):
@@ -35,10 +37,27 @@ def test_the_newest_row_wins_before_and_after_compaction(spark, table):
 def test_an_unfinished_upsert_is_never_read_and_is_replaced(spark, table):
     table.upsert(pairs(spark, {"a": 1}))
     table.upsert(pairs(spark, {"a": 2, "half": 2}))
-    (Path(table.root) / "000000001-changes" / "_SUCCESS").unlink()
+    (Path(table.root) / "000000001-changes" / MANIFEST).unlink()
     assert dict(table.read().collect()) == {"a": 1}
     table.upsert(pairs(spark, {"b": 3}))
-    assert dict(table.read().collect()) == {"a": 1, "b": 3}
+    assert dict(table.read().collect()) == dict(table.changes_since("").collect()) == {"a": 1, "b": 3}
+
+
+def test_reads_and_compaction_for_one_key_leave_the_other_buckets_alone(spark, table):
+    expected = {str(number): 0 for number in range(100)}
+    with configured(spark, {BUCKETS_SETTING: "8"}):
+        table.upsert(pairs(spark, expected))
+    first_version, first_files = table.version(), set(table.read().inputFiles())
+    for value in (1, 2, 3):
+        table.upsert(pairs(spark, {"7": value}), source_version=f"v{value}")
+
+    nearby = table.read(near=pairs(spark, {"7": None}))
+    (own_file,) = nearby.inputFiles()
+    assert "compacted" in own_file and dict(nearby.collect())["7"] == 3
+    assert len(first_files & set(table.read().inputFiles())) == 7
+    assert dict(table.read().collect()) == expected | {"7": 3}
+    assert sorted(table.changes_since(first_version).collect()) == [("7", 1), ("7", 2), ("7", 3)]
+    assert table.source_version() == "v3"
 
 
 def test_a_failing_upsert_loses_nothing(spark, table):

@@ -1,3 +1,4 @@
+import gzip
 import json
 from datetime import date, datetime
 from decimal import Decimal
@@ -6,8 +7,10 @@ import pytest
 
 from lendrank import schemas
 from lendrank.errors import MissingDataError, SchemaError, SettingsError
-from lendrank.sources.tables import FORMATS, Folder
-from tests.support import assert_same_rows, plan_of, table_of
+from lendrank.settings import TableSource
+from lendrank.sources import files
+from lendrank.sources.tables import CSV_LINE_BREAKS_SETTING, FORMATS, Folder
+from tests.support import assert_same_rows, configured, plan_of, table_of
 
 # Made-up narrations with everything that tends to break a text format.
 NARRATIONS = [None, "", " padded ", 'a,"b"', "a\\b\\", "two\nlines", "cr\r\nlf\r", "#note", "किराया 🎂", "x" * 9000]
@@ -59,6 +62,7 @@ def test_csv_files_with_different_headers_fail_instead_of_swapping_columns(spark
 )
 def test_json_leads_may_be_an_array_or_lines(spark, tmp_path, layout):
     leads = [{"customer_id": "a", "rank": 1, "percentile": 50.0}, {"customer_id": "b", "rank": 2, "applied_flag": 1}]
+    leads[0] = dict.fromkeys(schemas.RANKED_LEADS.columns) | leads[0]
     (tmp_path / "ranked_leads.json").write_text(layout(leads))
     read = Folder(spark, str(tmp_path)).read(schemas.RANKED_LEADS)
     assert_same_rows(read, table_of(spark, schemas.RANKED_LEADS, leads))
@@ -111,3 +115,40 @@ def test_a_missing_table_or_unknown_format_is_named(spark, tmp_path):
         Folder(spark, str(tmp_path)).read(schemas.RANKED_LEADS, "csv")
     with pytest.raises(SettingsError, match="xlsx"):
         Folder(spark, str(tmp_path), "xlsx")
+
+
+@pytest.mark.parametrize("layout", [json.dumps, lambda rows: json.dumps([rows])], ids=["lines", "array"])
+def test_each_json_file_may_use_an_alias_but_must_have_every_column(spark, tmp_path, layout):
+    (table := tmp_path / "transaction_ledger.json").mkdir()
+    others = dict.fromkeys(set(schemas.LEDGER.columns) - {"txn_date"})
+    (table / "a.json").write_text(layout(others | {"txn_date": "2025-01-01"}))
+    (table / "b.json").write_text(layout(others | {" Date": "2025-01-02", "extra": [1]}))
+    assert sorted(row.txn_date.day for row in Folder(spark, str(tmp_path)).read(schemas.LEDGER).collect()) == [1, 2]
+    (table / "c.json").write_text(layout(others))
+    with pytest.raises(SchemaError, match="lacks the column.*txn_date"):
+        Folder(spark, str(tmp_path)).read(schemas.LEDGER)
+
+
+def test_only_the_start_of_a_file_is_read_to_tell_its_layout(spark, tmp_path):
+    # The end of this file is cut off for the test, so reading its one line to the end would fail.
+    (path := tmp_path / "a b.json.gz").write_bytes(gzip.compress(f"\ufeff \t{list(range(200_000))}".encode())[:-1000])
+    assert files.first_character(spark, path.as_uri()) == "["
+
+
+def test_the_work_on_one_large_csv_file_is_shared(spark, tmp_path):
+    lines = (f"C{number},1,0,{'home' * 50},5" for number in range(60_000))
+    (tmp_path / "loan_outcomes.csv").write_text("\n".join([",".join(schemas.OUTCOMES.columns), *lines]))
+    for line_breaks in ("true", "false"):
+        with configured(spark, {CSV_LINE_BREAKS_SETTING: line_breaks, "spark.sql.files.maxPartitionBytes": "5m"}):
+            rows = Folder(spark, str(tmp_path)).read(schemas.OUTCOMES)
+            assert ("Exchange" in plan_of(rows)) == (line_breaks == "true")
+            shares = [row["count"] for row in rows.selectExpr("spark_partition_id() AS n").groupBy("n").count().collect()]
+        assert sum(shares) == 60_000 and max(shares) < 30_000
+
+
+@pytest.mark.parametrize("table_format", FORMATS)
+def test_a_table_may_have_a_path_and_column_names_of_its_own(spark, tmp_path, table_format):
+    stored = schemas.Table("labels", schemas.extended(schemas.OUTCOMES, product=schemas.TEXT).schema)
+    Folder(spark, str(tmp_path), table_format).write(stored, table_of(spark, stored, [{"loan_type": "a", "product": "b"}]))
+    source = TableSource("loan_outcomes", f"labels.{table_format}", {"loan_type": "Product"})
+    assert Folder(spark, str(tmp_path), sources=[source]).read(schemas.OUTCOMES).first().loan_type == "b"

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from lendrank import schemas
 from lendrank.plans.workspace import Workspace
@@ -27,8 +28,8 @@ def set_customers(work, *ids):
     work.inputs.write(schemas.CUSTOMERS, customers)
 
 
-def arrive(work, *transactions):
-    """Land one file of made-up (id, customer, month, amount, narration) transactions."""
+def arrive(work, *transactions, **renamed):
+    """Land one file of made-up (id, customer, month, amount, narration) transactions, with columns renamed."""
     records = (
         {
             "transaction_id": key,
@@ -40,7 +41,8 @@ def arrive(work, *transactions):
         }
         for key, customer, month, amount, narration in transactions
     )
-    table_of(work.spark, schemas.LEDGER, records).coalesce(1).write.parquet(f"{work.input_dir}/landing", mode="append")
+    rows = table_of(work.spark, schemas.LEDGER, records).withColumnsRenamed(renamed)
+    rows.coalesce(1).write.parquet(f"{work.input_dir}/landing", mode="append")
 
 
 def catch_up(job, work):
@@ -96,3 +98,22 @@ def test_starting_a_job_leaves_the_session_settings_alone(work):
     before = work.spark.conf.getAll
     catch_up(jobs.PARSED_LEDGER, work)
     assert work.spark.conf.getAll == before
+
+
+def test_a_landed_file_may_use_an_alias_but_not_lack_a_column(work):
+    arrive(work, ("T1", "A", 6, 300, None), txn_date="date")
+    arrive(work, ("T2", "A", 5, 100, "SAL"), amount="AMOUNT")
+    catch_up(jobs.AFFORDABILITY, work)
+    arrive(work, ("T3", "A", 4, 900, "SAL"), narration_raw="remark")
+    with pytest.raises(StreamingQueryException, match="parquet lacks the column narration_raw"):
+        catch_up(jobs.AFFORDABILITY, work)
+    assert by_key(jobs.AFFORDABILITY.result(work))["A"]["avg_monthly_credit"] == 200
+
+
+def test_the_parsed_ledger_never_passes_through_python(work, capsys):
+    arrive(work, ("T1", "A", 6, -5, "BOUNCE"))
+    query = start(jobs.PARSED_LEDGER, work, f"{work.input_dir}/landing")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "Arrow" not in plan and "EvalPython" not in plan
