@@ -41,21 +41,29 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
+def tables_dir() -> str:
+    """The folder that holds the test tables of every size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def tiny_dir(tables_dir: str) -> str:
     """Tables for 50 customers."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{tables_dir}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
+def small_dir(tables_dir: str) -> str:
     """Tables for 500 customers."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{tables_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
+def medium_dir(tables_dir: str) -> str:
     """Tables for 5,000 customers."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return f"{tables_dir}/sf0.1"
 
 
 @pytest.fixture(scope="session")
