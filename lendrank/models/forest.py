@@ -76,8 +76,9 @@ class Forest:
             return
         for start, end in pairwise([0, roots[len(roots) // 2], len(self.parent)]):
             part = {name: values[start:end] for name, values in vars(self).items()}
-            links = {name: np.where(part[name] == NONE, NONE, part[name] - start) for name in ("left", "right", "parent")}
-            yield from Forest(**part | links).groups(max_cells)
+            for link in ("left", "right", "parent"):
+                part[link] = np.where(part[link] == NONE, NONE, part[link] - start)
+            yield from Forest(**part).groups(max_cells)
 
 
 @dataclass(frozen=True)

@@ -68,7 +68,8 @@ class KeyedTable:
             raise MissingDataError(f"Nothing has been written to {self.root} yet.")
         if near is None:
             return self._read_buckets(manifest, range(len(manifest.parts)))
-        return self._read_buckets(manifest, [row[0] for row in near.select(self._bucket(manifest)).distinct().collect()])
+        buckets = near.select(self._bucket(manifest)).distinct().collect()
+        return self._read_buckets(manifest, [bucket for (bucket,) in buckets])
 
     def changes_since(self, version: str) -> DataFrame:
         """The rows of every upsert after that version. A key that changed several times has a row for each."""

@@ -71,6 +71,7 @@ def upsert_touched_customers(
 
     def apply_batch(changed_cells: DataFrame, _batch_no: int) -> None:
         touched = stored.upsert(changed_cells).select("customer_id")
-        update(master.read(touched).join(touched, "customer_id", "left_semi") if master else touched.distinct(), touched)
+        customers = master.read(touched).join(touched, "customer_id", "left_semi") if master else touched.distinct()
+        update(customers, near=touched)
 
     return cells.writeStream.outputMode("update").foreachBatch(apply_batch)

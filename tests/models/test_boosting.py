@@ -47,7 +47,7 @@ def test_a_planted_understatement_is_recovered_under_every_seed(spark):
     def median_gap(seed):
         draw, settings = random.Random(seed), replace(DEFAULTS.income_model, trees=25, learning_rate=0.3)
         salaried, others = (
-            table_of(spark, INCOME_ROWS, (earner(draw, number, kind) for number in range(800))) for kind in (True, False)
+            table_of(spark, INCOME_ROWS, (earner(draw, n, kind) for n in range(800))) for kind in (True, False)
         )
         estimates = fit_income_model(salaried, settings, seed).with_output(others, "estimate").collect()
         return median(row.estimate / row.declared_monthly_income - 1 for row in estimates)

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendrank import schemas
 from lendrank.errors import MissingDataError, SchemaError, SettingsError
@@ -142,13 +143,14 @@ def test_the_work_on_one_large_csv_file_is_shared(spark, tmp_path):
         with configured(spark, {CSV_LINE_BREAKS_SETTING: line_breaks, "spark.sql.files.maxPartitionBytes": "5m"}):
             rows = Folder(spark, str(tmp_path)).read(schemas.OUTCOMES)
             assert ("Exchange" in plan_of(rows)) == (line_breaks == "true")
-            shares = [row["count"] for row in rows.selectExpr("spark_partition_id() AS n").groupBy("n").count().collect()]
+            shares = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(shares) == 60_000 and max(shares) < 30_000
 
 
 @pytest.mark.parametrize("table_format", FORMATS)
 def test_a_table_may_have_a_path_and_column_names_of_its_own(spark, tmp_path, table_format):
     stored = schemas.Table("labels", schemas.extended(schemas.OUTCOMES, product=schemas.TEXT).schema)
-    Folder(spark, str(tmp_path), table_format).write(stored, table_of(spark, stored, [{"loan_type": "a", "product": "b"}]))
+    rows = table_of(spark, stored, [{"loan_type": "a", "product": "b"}])
+    Folder(spark, str(tmp_path), table_format).write(stored, rows)
     source = TableSource("loan_outcomes", f"labels.{table_format}", {"loan_type": "Product"})
     assert Folder(spark, str(tmp_path), sources=[source]).read(schemas.OUTCOMES).first().loan_type == "b"
