@@ -37,7 +37,7 @@ class Banding:
 
 
 def choose_banding(threshold: float, recall: float, max_hashes: int) -> Banding:
-    """Of the bandings that reach the recall at the threshold, the one that lets the fewest less similar pairs through."""
+    """Of the bandings that reach the recall at the threshold, the one that admits the fewest less similar pairs."""
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise SettingsError("The threshold must lie in (0, 1] and the recall in (0, 1).")
     affordable = []

@@ -159,7 +159,10 @@ FURTHER_RECOGNIZERS = (
     Recognizer(
         name="iban",
         kind="iban",
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{1,4}){1,6})\b",
+        pattern=(
+            r"\b[A-Z]{2}[0-9]{2}"
+            r"(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{1,4}){1,6})\b"
+        ),
         clue="[A-Z]{2}[0-9]{2}",
         score=0.75,
         confirm=checksums.is_iban,

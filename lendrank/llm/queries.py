@@ -116,7 +116,7 @@ def graded_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def language_mix(docs: DataFrame, labels: DataFrame, target: MixTarget = MixTarget()) -> Mix:
-    """A mix by language. Only the labelled documents' `lang` is trusted; a classifier judges everyone's from the text."""
+    """A mix by language. Only the labelled documents' `lang` is trusted; a classifier judges each one's text."""
     classifier = fit_domain_classifier(restrict_to(docs, labels.select("doc_id")), "lang")
     return fit_mix(classifier.memberships(docs), classifier.domains, target)
 

@@ -21,7 +21,6 @@ from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,7 +171,7 @@ def _response(page: dict, place: str, date: str) -> tuple[Record, dict]:
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
     }
-    entry = {"record_id": record_id, "page_id": page["page_id"], "payload_digest": digest, "payload_bytes": len(payload)}
+    entry = dict(record_id=record_id, page_id=page["page_id"], payload_digest=digest, payload_bytes=len(payload))
     return Record.of(fields, _HTTP_HEADER.format(len(payload)).encode() + payload), entry
 
 

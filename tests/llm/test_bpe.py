@@ -25,7 +25,7 @@ def test_the_split_gives_the_matches_of_the_pattern(texts):
     assert found.to_pylist() == [regex.findall(SPLIT_PATTERN, text) for text in texts]
 
 
-def test_odd_and_long_texts_get_the_ids_of_tiktoken_and_decode_to_themselves(spark, vocabulary, tokenizer, tiny_batches):
+def test_odd_and_long_texts_get_the_ids_of_tiktoken_and_decode_back(spark, vocabulary, tokenizer, tiny_batches):
     any_characters = "".join(map(chr, random.Random(0).sample(range(0xE000, 0x40000), 3_000)))
     around_the_limit = ["a" * (bpe.LONG_WORD_BYTES + extra) for extra in (-1, 0, 1)]
     long = [prose(100_000, 1), "a" * 50_000, " " * 5_000 + "x", prose(5_000, 2).replace(" ", "")]

@@ -27,9 +27,11 @@ def assert_complete_and_sound(texts, passages, min_words=50):
             assert covered.issuperset((doc_id, start + step) for step in range(min_words))
         seen.update(windows)
     for row in passages:
-        own, source = split[row.doc_id][row.start : row.end], split[row.source_doc_id][row.source_start : row.source_end]
+        own = split[row.doc_id][row.start : row.end]
+        source = split[row.source_doc_id][row.source_start : row.source_end]
         assert row.source_doc_id < row.doc_id and len(own) == row.end - row.start >= min_words
-        is_pieced = all(" ".join(own[at : at + min_words]) in " ".join(source) for at in range(len(own) - min_words + 1))
+        pieces = (" ".join(own[at : at + min_words]) for at in range(len(own) - min_words + 1))
+        is_pieced = all(piece in " ".join(source) for piece in pieces)
         assert is_pieced or edit_distance(own, source) <= row.n_edits <= 0.2 * len(own) + 1e-9
 
 
@@ -87,8 +89,8 @@ def test_exact_and_edited_passages_are_found_to_the_word(spark):
 
 def test_a_passage_whose_every_seed_first_occurs_elsewhere_is_found(spark):
     quote = words(70, 1)
-    fragments = [quote[start : start + 40] for start in range(0, 31, 5)]
-    texts = [" ".join(words(30, 10 + n) + part + words(30, 50 + n)) for n, part in enumerate([*fragments, quote, quote])]
+    parts = [*(quote[start : start + 40] for start in range(0, 31, 5)), quote, quote]
+    texts = [" ".join(words(30, 10 + n) + part + words(30, 50 + n)) for n, part in enumerate(parts)]
     assert find_passages(documents(spark, texts)).collect() == [(8, 30, 100, 7, 30, 100, 0)]
 
 

@@ -13,8 +13,8 @@ from tests.llm.samples import prose, table, with_clutter
 PAGES = "page_id long, url string, html string"
 # Records of a made-up crawler, with a repeated field and a block larger than one chunk.
 CRAWLED = [
-    b"WARC/1.0\r\nWARC-Type: %b\r\nWARC-Record-ID: <urn:test:%b>\r\nX-Note: a\r\nX-Note: b\r\ncontent-length: %d\r\n\r\n"
-    b"%b\r\n\r\n" % (kind, kind, len(block), block)
+    b"WARC/1.0\r\nWARC-Type: %b\r\nWARC-Record-ID: <urn:test:%b>\r\nX-Note: a\r\nX-Note: b\r\n"
+    b"content-length: %d\r\n\r\n%b\r\n\r\n" % (kind, kind, len(block), block)
     for kind, block in [(b"warcinfo", b""), (b"resource", bytes(range(256)) * 10_000), (b"metadata", b"\r\n\r\nWARC/")]
 ]
 
