@@ -16,6 +16,10 @@ from lendrank.llm.words import ranges, running_total
 MAX_BITS = 64
 _MAX_SUBSTRING_BITS = 16
 _ROTATION_STEPS = 30
+_PIECE_SIZE = 1 << 14
+
+Matches = tuple[np.ndarray, np.ndarray]
+"""The numbers of some queries and, beside each, of a row that it found."""
 
 
 @dataclass(frozen=True)
@@ -30,6 +34,11 @@ class Quantizer:
         """The length of a code."""
         return self.projection.shape[1]
 
+    @property
+    def dimension(self) -> int:
+        """The length of a vector."""
+        return self.projection.shape[0]
+
     def encode(self, vectors: np.ndarray) -> np.ndarray:
         """One code for each row."""
         sides = (vectors - self.centre) @ self.projection > 0
@@ -52,8 +61,10 @@ def learn_quantizer(sample: np.ndarray, seed: int = 0) -> Quantizer:
 def widest_angles(bits: int, confidence: float) -> np.ndarray:
     """For each Hamming radius, the widest angle at which two vectors' codes lie within it with the given confidence.
 
-    Each hyperplane separates two vectors with the probability angle / pi.
+    Each hyperplane separates two vectors with the probability angle / pi. No angle is narrow enough for certainty.
     """
+    if confidence >= 1:
+        return np.full(bits + 1, -1.0)
     chance, differing = np.linspace(0, 1, 1001), np.arange(bits + 1)[:, None]
     ways = np.array([[float(math.comb(bits, count))] for count in range(bits + 1)])
     within = np.cumsum(ways * chance**differing * (1 - chance) ** (bits - differing), axis=0)
@@ -61,47 +72,63 @@ def widest_angles(bits: int, confidence: float) -> np.ndarray:
 
 
 class MultiIndex:
-    """Codes cut into substrings of about log2(n) bits, with one lookup table for each substring."""
+    """Codes cut into substrings of about log2(n) bits, with one lookup table for each substring.
+
+    A search goes in *steps*. The tables take turns, and each time round they are probed with one more flipped bit.
+    A code that has not turned up by step r differs in more bits than were flipped in every substring, and those add
+    up to more than r. Steps 0 to r therefore find every code within a Hamming radius of r.
+    """
 
     def __init__(self, codes: np.ndarray, bits: int):
         self.codes = codes
-        self.bits = bits
         count = math.ceil(bits / min(_MAX_SUBSTRING_BITS, max(1, len(codes).bit_length())))
         cuts = [bits * number // count for number in range(count + 1)]
         self.tables = [_SubstringTable(codes, start, end - start) for start, end in pairwise(cuts)]
 
-    def rings(self, code: np.uint64) -> Iterator[np.ndarray]:
-        """The rows at a Hamming distance of exactly 0, 1, 2 and so on from the code. None is ever missed.
+    def steps(self, flips: range) -> range:
+        """The steps that flip these numbers of bits."""
+        return range(flips.start * len(self.tables), flips.stop * len(self.tables))
+
+    def probe(self, queries: np.ndarray, radii: np.ndarray, step: int) -> Iterator[Matches]:
+        """The rows within each query's radius that this step is the first to find, in pieces of bounded size."""
+        flips, turn = divmod(step, len(self.tables))
+        searching = np.flatnonzero(radii >= step)
+        for places, rows in self.tables[turn].probe(queries[searching], flips):
+            askers = searching[places]
+            differences = self.codes[rows] ^ queries[askers]
+            near = np.flatnonzero(np.bitwise_count(differences) <= radii[askers])
+            new = near[self._first_steps(differences[near]) == step]
+            yield askers[new], rows[new]
 
-        Each radius probes one table with one more flipped bit. A code that has not turned up by radius r differs in
-        more bits than were flipped in every substring, and those add up to more than r.
-        """
-        is_seen = np.zeros(len(self.codes), bool)
-        waiting, distances = np.zeros(0, np.int64), np.zeros(0, np.uint8)
-        for radius in range(self.bits + 1):
-            flips, turn = divmod(radius, len(self.tables))
-            found = self.tables[turn].probe(code, flips)
-            found = found[~is_seen[found]]
-            is_seen[found] = True
-            waiting = np.concatenate([waiting, found])
-            distances = np.concatenate([distances, np.bitwise_count(self.codes[found] ^ code)])
-            yield waiting[distances == radius]
+    def _first_steps(self, differences: np.ndarray) -> np.ndarray:
+        flips = np.array([np.bitwise_count(table.substrings(differences)) for table in self.tables], np.int64)
+        return (flips * len(self.tables) + np.arange(len(self.tables))[:, None]).min(axis=0)
 
 
 class _SubstringTable:
     def __init__(self, codes: np.ndarray, shift: int, width: int):
         self.shift, self.mask = np.uint64(shift), np.uint64((1 << width) - 1)
-        keys = self._key(codes)
+        keys = self.substrings(codes)
         self.rows = np.argsort(keys)
         self.sizes = np.bincount(keys, minlength=1 << width)
         self.starts = running_total(self.sizes)
-        set_bits = np.bitwise_count(np.arange(1 << width))
-        self.flip_patterns = [np.flatnonzero(set_bits == flips) for flips in range(width + 2)]
+        self.set_bits = np.bitwise_count(np.arange(1 << width))
 
-    def probe(self, code: np.uint64, flips: int) -> np.ndarray:
-        """The rows whose substring differs from the code's in exactly `flips` bits."""
-        keys = self._key(code) ^ self.flip_patterns[flips]
-        return self.rows[ranges(self.starts[keys], self.sizes[keys])]
-
-    def _key(self, codes: np.ndarray | np.uint64) -> np.ndarray:
+    def substrings(self, codes: np.ndarray) -> np.ndarray:
         return ((codes >> self.shift) & self.mask).astype(np.int64)
+
+    def probe(self, queries: np.ndarray, flips: int) -> Iterator[Matches]:
+        """The rows whose substring differs from a query's in exactly `flips` bits."""
+        patterns = np.flatnonzero(self.set_bits == flips)
+        for block in _pieces(np.full(len(queries), len(patterns))):
+            keys = (self.substrings(queries[block])[:, None] ^ patterns).ravel()
+            filled = np.flatnonzero(self.sizes[keys])
+            askers, starts, sizes = block[filled // len(patterns)], self.starts[keys[filled]], self.sizes[keys[filled]]
+            for piece in _pieces(sizes):
+                yield np.repeat(askers[piece], sizes[piece]), self.rows[ranges(starts[piece], sizes[piece])]
+
+
+def _pieces(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Runs of places whose sizes, leaving aside the last, add up to less than `_PIECE_SIZE`."""
+    firsts = np.flatnonzero(np.diff(running_total(sizes)[:-1] // _PIECE_SIZE, prepend=-1))
+    return (np.arange(*bounds) for bounds in pairwise([*firsts, len(sizes)]))

@@ -1,9 +1,11 @@
 """Approximate nearest neighbours by cosine, through multi-index hashing of learned binary codes.
 
-Rows are dealt to shards by id, so equal vectors never crowd one task. Each block of queries visits each shard. There a
-query takes in every code within a growing Hamming radius and ranks those rows by their exact cosine. It stops when a
-row nearer than its k-th best would have been within the radius with the wanted confidence, so recall holds whether
-neighbours are close or far; only the cost differs.
+Rows are dealt to shards by id, so equal vectors never crowd one task, and each block of queries visits each shard.
+There a query takes in every code within its Hamming radius and ranks those rows by their exact cosine.
+
+The radius is just wide enough to hold, with the wanted confidence, any row nearer than the k-th best so far. A first,
+narrow pass over all shards sets it, and a second pass probes the rest of it. So recall holds whether neighbours are
+close or far, and a larger table, which has closer ones, is probed in a smaller part.
 """
 
 import math
@@ -12,25 +14,30 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lendrank.errors import SettingsError
 from lendrank.llm.batches import Columns, add_columns
-from lendrank.llm.binary_codes import MultiIndex, Quantizer, learn_quantizer, widest_angles
+from lendrank.llm.binary_codes import MAX_BITS, MultiIndex, Quantizer, learn_quantizer, widest_angles
 from lendrank.llm.corpus import one_row_per_id
 from lendrank.sources.scratch import materialize
 
-_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "radius": pa.int64()})
+# The numbers of bits that each pass flips in a substring.
+_NARROW_PASS, _WIDE_PASS = range(2), range(2, MAX_BITS + 1)
 
 
 @dataclass(frozen=True)
 class IndexLayout:
-    """The rotation is learned from at most `sample_rows` rows. A task holds one shard and one block of queries."""
+    """The rotation is learned from at most `sample_rows` rows.
+
+    A task holds one shard of rows and one block of queries, each of about `task_values` vector components at most.
+    """
 
     sample_rows: int = 10_000
-    shard_rows: int = 16_000
-    block_queries: int = 2_000
+    task_values: int = 4 << 20
+    min_shards: int = 8
 
 
 @dataclass(frozen=True)
@@ -46,7 +53,7 @@ class HashIndex:
         self,
         queries: DataFrame,
         k: int,
-        confidence: float = 0.97,
+        confidence: float = 0.9,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
         skip_own_id: bool = True,
@@ -58,28 +65,37 @@ class HashIndex:
         """
         if k < 1:
             raise SettingsError("Ask for at least one neighbour.")
-        quantizer = self.quantizer
-        queries = _usable(queries, id_column, vector_column).where(F.size("vector") == len(quantizer.centre))
-        shards = max(1, math.ceil(self.row_count / self.layout.shard_rows))
-        blocks = max(1, math.ceil(queries.count() / self.layout.block_queries))
+        goal = _Goal(self.quantizer, k, confidence, skip_own_id)
+        usable = _usable(queries, id_column, vector_column).where(F.size("vector") == self.quantizer.dimension)
+        queries = materialize(_with_codes(usable, self.quantizer))
+        blocks = self._parts_for(queries.count())
+
+        nearby = self._probe(queries.withColumn("radius", F.lit(MAX_BITS)), blocks, goal, _NARROW_PASS)
+        nearby = materialize(_best(nearby, k).drop("rank"))
+        radii = nearby.groupBy("query_id").agg(F.when(F.count("*") == k, F.max("radius"))).toDF("vec_id", "radius")
+        farther = self._probe(queries.join(radii, "vec_id", "left").fillna(MAX_BITS), blocks, goal, _WIDE_PASS)
+        return _best(nearby.unionByName(farther), k).select("query_id", "rank", "vec_id", "score")
+
+    def _probe(self, queries: DataFrame, blocks: int, goal: "_Goal", flips: range) -> DataFrame:
+        """The best rows that each shard has for each query, among those that one pass finds."""
+        shards = max(self.layout.min_shards, self._parts_for(self.row_count))
 
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-            if not (len(block) and len(shard)):
-                return _HITS.empty_table()
-            searcher = _ShardSearcher(shard, quantizer, k, confidence)
-            asked = zip(block["vec_id"].to_pylist(), _scaled_matrix(block["vector"].combine_chunks()), strict=True)
-            return pa.concat_tables(searcher.nearest(*query, skip_own_id) for query in asked).combine_chunks()
+            return _ShardSearch(block, shard, goal).run(flips) if len(block) and len(shard) else _HITS.empty_table()
 
-        def by_task(rows: DataFrame, shard: Column, block: Column):
+        def by_task(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
+            # The count is set by hand, since Spark would merge these tasks by bytes, which say little of their work.
+            tasks = min(2 * shards * blocks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
             placed = rows.withColumn("shard", shard).withColumn("block", block)
-            return placed.repartition(_task_count(rows, shards * blocks), "shard", "block").groupBy("shard", "block")
+            return placed.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
         asking = by_task(queries, _each_of(shards), _one_of(blocks))
         answering = by_task(self.rows, _one_of(shards), _each_of(blocks))
-        hits = asking.cogroup(answering).applyInArrow(search_shard, "query_id long, vec_id long, score double")
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = hits.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        schema = "query_id long, vec_id long, score double, radius long"
+        return asking.cogroup(answering).applyInArrow(search_shard, schema)
+
+    def _parts_for(self, vector_count: int) -> int:
+        return max(1, math.ceil(vector_count * self.quantizer.dimension / self.layout.task_values))
 
 
 def build_index(
@@ -88,7 +104,8 @@ def build_index(
     """Learn the codes and encode every row.
 
     Rows take no part if their id is null, or if their vector is null, zero, has a null or non-finite component, or
-    differs in length from most others. Rows that share an id count once. An empty table gives an empty index.
+    differs in length from most others. Rows that share an id count once, and other columns are ignored.
+    An empty table gives an empty index.
     """
     usable = _usable(vectors, id_column, vector_column)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
@@ -98,13 +115,7 @@ def build_index(
     drawn = usable.where(_one_of(max(1, row_count // layout.sample_rows)) == 0)
     sample = drawn.orderBy(F.xxhash64("vec_id")).limit(layout.sample_rows).toArrow()["vector"].combine_chunks()
     quantizer = learn_quantizer(_unit(_scaled_matrix(sample)) if len(sample) else np.zeros((0, dimension)))
-
-    def encode_partition(batches: Iterator[pa.Array]) -> Iterator[Columns]:
-        for batch in batches:
-            yield [quantizer.encode(_unit(_scaled_matrix(batch))).view(np.int64)]
-
-    rows = materialize(add_columns(usable, F.col("vector"), encode_partition, "code long"))
-    return HashIndex(rows, row_count, quantizer, layout)
+    return HashIndex(materialize(_with_codes(usable, quantizer)), row_count, quantizer, layout)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -114,37 +125,78 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits / wanted if wanted else 1.0
 
 
-class _ShardSearcher:
-    def __init__(self, shard: pa.Table, quantizer: Quantizer, k: int, confidence: float):
-        self.quantizer = quantizer
-        self.k = k
-        self.ids = shard["vec_id"].to_numpy()
-        self.vectors = _scaled_matrix(shard["vector"].combine_chunks())
+@dataclass(frozen=True)
+class _Goal:
+    quantizer: Quantizer
+    k: int
+    confidence: float
+    skip_own_id: bool
+
+
+class _Points:
+    """The ids, codes and vectors of a shard or of a block of queries."""
+
+    def __init__(self, rows: pa.Table):
+        self.ids = rows["vec_id"].to_numpy()
+        self.codes = rows["code"].to_numpy().view(np.uint64)
+        self.vectors = _scaled_matrix(rows["vector"].combine_chunks())
         self.norms = np.linalg.norm(self.vectors, axis=1)
-        self.index = MultiIndex(shard["code"].to_numpy().view(np.uint64), quantizer.bits)
-        self.reach = widest_angles(quantizer.bits, confidence) if confidence < 1 else np.full(quantizer.bits + 1, -1.0)
-
-    def nearest(self, query_id: int, query: np.ndarray, skip_own_id: bool) -> pa.Table:
-        norm = np.linalg.norm(query)
-        best, scores, widest = np.zeros(0, np.int64), np.zeros(0), np.inf
-        for radius, ring in enumerate(self.index.rings(self.quantizer.encode(query[None] / norm)[0])):
-            ring = ring[self.ids[ring] != query_id] if skip_own_id else ring
-            cosines = (self.vectors[ring] * query).sum(axis=1) / (self.norms[ring] * norm)
-            contends = cosines >= (scores[-1] if len(best) == self.k else -np.inf)
-            if contends.any():
-                best, scores = np.append(best, ring[contends]), np.append(scores, cosines[contends])
-                order = np.lexsort((self.ids[best], -scores))[: self.k]
-                best, scores = best[order], scores[order]
-                widest = self._widest_angle(best, query / norm) if len(best) == self.k else np.inf
-            if widest <= self.reach[radius]:
-                break
-        return pa.table([np.full(len(best), query_id), self.ids[best], scores], schema=_HITS)
 
-    def _widest_angle(self, rows: np.ndarray, query: np.ndarray) -> float:
-        """The largest angle between the query and one of the rows, seen from where the hyperplanes meet."""
-        ours, theirs = query - self.quantizer.centre, _unit(self.vectors[rows]) - self.quantizer.centre
-        lengths = np.linalg.norm(theirs, axis=1) * np.linalg.norm(ours)
-        return np.arccos(np.clip((theirs @ ours / lengths).min(), -1, 1)) if lengths.all() else np.pi
+
+class _ShardSearch:
+    """One block of queries in one shard. Row q of `best`, `scores` and `reaches` describes query q's best rows so far.
+
+    The reach of a row is the radius that would hold any row as near.
+    """
+
+    def __init__(self, block: pa.Table, shard: pa.Table, goal: _Goal):
+        self.goal = goal
+        self.queries, self.rows = _Points(block), _Points(shard)
+        self.radii = np.minimum(block["radius"].to_numpy(), goal.quantizer.bits)
+        self.angles_within = widest_angles(goal.quantizer.bits, goal.confidence)
+        shape = (len(block), goal.k)
+        self.best, self.scores, self.reaches = np.full(shape, -1), np.full(shape, -np.inf), np.full(shape, MAX_BITS)
+
+    def run(self, flips: range) -> pa.Table:
+        index = MultiIndex(self.rows.codes, self.goal.quantizer.bits)
+        for step in index.steps(flips):
+            if step > self.radii.max():
+                break
+            for askers, found in index.probe(self.queries.codes, self.radii, step):
+                self._rerank(askers, found)
+        is_filled = self.best >= 0
+        ids = [self.queries.ids[is_filled.nonzero()[0]], self.rows.ids[self.best[is_filled]]]
+        return pa.table([*ids, self.scores[is_filled], self.reaches[is_filled]], schema=_HITS)
+
+    def _rerank(self, askers: np.ndarray, found: np.ndarray) -> None:
+        queries, rows = self.queries, self.rows
+        products = np.einsum("ij,ij->i", queries.vectors.take(askers, axis=0), rows.vectors.take(found, axis=0))
+        scores = products / (queries.norms[askers] * rows.norms[found])
+        is_skipped = self.goal.skip_own_id & (queries.ids[askers] == rows.ids[found])
+        contends = (scores >= self.scores[askers, -1]) & ~is_skipped
+        if contends.any():
+            self._merge(askers[contends], found[contends], scores[contends])
+
+    def _merge(self, askers: np.ndarray, found: np.ndarray, scores: np.ndarray) -> None:
+        """Keep the best of each asker's old and new rows, and narrow its radius to match."""
+        touched, k = np.unique(askers), self.goal.k
+        owners = np.append(np.repeat(touched, k), askers)
+        reaches = np.append(self.reaches[touched], self._reaches(askers, found))
+        found, scores = np.append(self.best[touched], found), np.append(self.scores[touched], scores)
+        order = np.lexsort((self.rows.ids[found], -scores, owners))
+        kept = order[np.searchsorted(owners[order], touched)[:, None] + np.arange(k)]
+        self.best[touched], self.scores[touched], self.reaches[touched] = found[kept], scores[kept], reaches[kept]
+        self.radii[touched] = np.minimum(self.radii[touched], reaches[kept].max(axis=1))
+
+    def _reaches(self, askers: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """What matters for the codes is the angle between two unit vectors as seen from where the hyperplanes meet."""
+        ours, theirs = (
+            points.vectors[chosen] / points.norms[chosen, None] - self.goal.quantizer.centre
+            for points, chosen in ((self.queries, askers), (self.rows, found))
+        )
+        lengths = np.linalg.norm(ours, axis=1) * np.linalg.norm(theirs, axis=1)
+        cosines = np.divide((ours * theirs).sum(axis=1), lengths, out=np.full(len(lengths), -1.0), where=lengths > 0)
+        return np.searchsorted(self.angles_within, np.arccos(np.clip(cosines, -1, 1)))
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -154,6 +206,20 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     return one_row_per_id(rows, "vec_id", F.col("vector")).where(is_finite & has_direction)
 
 
+def _with_codes(rows: DataFrame, quantizer: Quantizer) -> DataFrame:
+    def encode_partition(batches: Iterator[pa.Array]) -> Iterator[Columns]:
+        for batch in batches:
+            yield [quantizer.encode(_unit(_scaled_matrix(batch))).view(np.int64)]
+
+    return add_columns(rows, F.col("vector"), encode_partition, "code long")
+
+
+def _best(hits: DataFrame, k: int) -> DataFrame:
+    """Each query's k best hits with their `rank`. Every task passes on only its own k best."""
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return hits.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+
+
 def _one_of(count: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
 
@@ -162,11 +228,6 @@ def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _task_count(rows: DataFrame, groups: int) -> int:
-    """Set by hand, since Spark would merge these tasks by their bytes, which say little about their work."""
-    return min(4 * groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _scaled_matrix(vectors: pa.ListArray) -> np.ndarray:
     """The vectors as rows of doubles. Scaling each by a power of two keeps cosines exact and squares in range."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

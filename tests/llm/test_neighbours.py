@@ -19,12 +19,15 @@ def nearest_pairs(similarities, query_ids, k):
     return {(query, other) for query in query_ids for other in np.argsort(-similarities[query])[:k]}
 
 
-@pytest.mark.parametrize(("count", "bits"), [(1, 64), (700, 64), (300, 23), (50, 2)])
-def test_probing_finds_exactly_the_codes_at_each_distance(count, bits):
-    query, *codes = np.random.default_rng(bits).integers(0, 2**bits, count + 1, np.uint64)
-    distances = np.bitwise_count(np.array(codes) ^ query)
-    rings = [sorted(ring) for ring in MultiIndex(np.array(codes), bits).rings(query)]
-    assert rings == [np.flatnonzero(distances == radius).tolist() for radius in range(bits + 1)]
+@pytest.mark.parametrize(("count", "bits"), [(1, 64), (700, 64), (300, 23), (50, 2), (20_000, 3)])
+def test_probing_up_to_a_radius_finds_each_code_within_it_exactly_once(count, bits):
+    draw, radii = np.random.default_rng(bits), np.arange(bits + 1).repeat(4)
+    codes, asked = (draw.integers(0, 2**bits, size, np.uint64) for size in (count, len(radii)))
+    index, times_found = MultiIndex(codes, bits), np.zeros((len(asked), count), int)
+    for step in range(bits + 1):
+        for matches in index.probe(asked, radii, step):
+            np.add.at(times_found, matches, 1)
+    assert (times_found == (np.bitwise_count(asked[:, None] ^ codes) <= radii[:, None])).all()
 
 
 def test_the_learned_rotation_puts_points_nearer_to_corners_than_any_random_one():
@@ -50,8 +53,8 @@ def test_clustered_off_centre_vectors_are_found_across_shards_and_blocks(spark):
     draw = np.random.default_rng(1)
     vectors = (2 + draw.normal(size=(30, 96)).repeat(40, axis=0) + 0.6 * draw.normal(size=(1_200, 96))).astype("f")
     rows = table(spark, enumerate(vectors.tolist()), VECTORS)
-    index = build_index(rows, layout=IndexLayout(sample_rows=400, shard_rows=500, block_queries=25))
-    found, exact = (index.search(rows.where("vec_id % 20 = 0"), 5, confidence) for confidence in (0.97, 1))
+    index = build_index(rows, layout=IndexLayout(sample_rows=400, task_values=40 * 96))
+    found, exact = (index.search(rows.where("vec_id % 20 = 0"), 5, confidence) for confidence in (0.9, 1))
     assert set(exact.select("query_id", "vec_id").collect()) == nearest_pairs(cosines(vectors), range(0, 1_200, 20), 5)
     assert recall(found, exact) >= 0.9
 
@@ -67,7 +70,7 @@ def test_ties_go_to_the_smaller_id_and_unusable_rows_take_no_part(spark):
 
 def test_many_equal_vectors_return_the_smallest_ids(spark):
     rows = table(spark, ((n, [0.1, 0.7, -0.3]) for n in range(300)), VECTORS)
-    found = build_index(rows, layout=IndexLayout(shard_rows=70)).search(rows.where("vec_id = 1"), 3)
+    found = build_index(rows).search(rows.where("vec_id = 1"), 3)
     assert [row.vec_id for row in found.orderBy("rank").collect()] == [0, 2, 3]
 
 
