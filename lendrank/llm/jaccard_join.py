@@ -23,7 +23,7 @@ from lendrank.llm.batches import Columns, add_columns, map_groups
 from lendrank.llm.components import connected_components
 from lendrank.llm.corpus import identified_texts, one_row_per_id, text_of
 from lendrank.llm.minhash import choose_banding, shingle_hashes
-from lendrank.llm.skew import with_summary
+from lendrank.llm.skew import SaltedRows, with_summary
 from lendrank.llm.words import running_total
 from lendrank.sources.scratch import materialize
 
@@ -69,15 +69,17 @@ class JaccardJoin:
     ):
         self.similarity = similarity
         self._texts = identified_texts(docs, id_column, text_column)
-        self._sketches = materialize(_sketch(self._texts, similarity))
-        same_words = self._sketches.where("n_shingles > 0").groupBy("digest", "n_shingles", "bands")
-        self._originals = materialize(same_words.agg(F.min("doc_id").alias("original_id"), F.count("*").alias("copies")))
+        self._sketches = SaltedRows(materialize(_sketch(self._texts, similarity)), spread_by=["doc_id"])
+        tallies = [F.min("doc_id").alias("original_id"), F.count("*").alias("copies")]
+        same_words = self._sketches.summarize(["digest", "n_shingles", "bands"], tallies)
+        self._originals = materialize(same_words.where("n_shingles > 0"))
 
     def membership(self) -> DataFrame:
-        """Every `doc_id` with its `original_id`, the smallest id with the same words, and the number of such `copies`."""
-        originals = self._originals.select("digest", "original_id", "copies")
-        return self._sketches.join(originals, "digest", "left").select(
-            "doc_id", F.coalesce("original_id", "doc_id").alias("original_id"), F.nvl("copies", F.lit(1)).alias("copies")
+        """Every `doc_id` with its `original_id`, the smallest id with the same words, and how many such `copies`."""
+        return self._sketches.join(self._originals, "digest", "left").select(
+            "doc_id",
+            F.coalesce("original_id", "doc_id").alias("original_id"),
+            F.coalesce("copies", F.lit(1)).alias("copies"),
         )
 
     def pairs(self) -> DataFrame:
@@ -97,14 +99,11 @@ class JaccardJoin:
             .groupBy("original_id")
             .agg(F.min("root").alias("root"), F.sum("n_links").alias("n_links"))
         )
-        return (
-            self.membership()
-            .join(linked, "original_id", "left")
-            .select(
-                "doc_id",
-                F.coalesce("root", "original_id").alias("class_id"),
-                (F.col("copies") - 1 + F.nvl("n_links", F.lit(0))).alias("n_links"),
-            )
+        described = self._originals.join(linked, "original_id", "left")
+        return self._sketches.join(described, "digest", "left").select(
+            "doc_id",
+            F.least("root", "original_id", "doc_id").alias("class_id"),
+            (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("n_links", F.lit(0))).alias("n_links"),
         )
 
     def _verify(self, report: Callable[[_TileLinks], Iterator[tuple]], schema: str) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Joining rows to a summary of their own group, when one group may hold a third of them."""
+"""Joining rows to a summary of their own group, when one group may hold a third of them.
+
+A window, or a plain join to the aggregate, would put each group in one task. Here rows are salted by a hash, and a
+group's summary notes in a bit mask which salts it has, so a small group costs no extra copies. Both sides of the join
+are freshly shuffled, which lets Spark split whatever a salt still leaves too large.
+"""
 
 from collections.abc import Sequence
 
@@ -8,16 +13,26 @@ from pyspark.sql import functions as F
 _SALTS = 64
 
 
+class SaltedRows:
+    """Rows salted by the columns `spread_by`. Group keys must not be null."""
+
+    def __init__(self, rows: DataFrame, spread_by: Sequence[str]):
+        self._rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)).cast("int"))
+
+    def summarize(self, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+        """Each group's aggregates, and a working column that has to stay with them until `join`."""
+        return self._rows.groupBy(*keys).agg(*aggregates, F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"))
+
+    def join(self, summaries: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """The rows with the columns of their group's summary."""
+        salts = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.getbit("_salts", salt) == 1)
+        copies = summaries.withColumn("_salt", F.explode(salts)).drop("_salts")
+        return self._rows.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def with_summary(
     rows: DataFrame, key: str, aggregates: Sequence[Column], spread_by: Sequence[str], where: str = "true"
 ) -> DataFrame:
-    """The rows of the groups whose aggregates meet a condition, with those aggregates added. Keys must not be null.
-
-    A window, or a plain join to the aggregate, would put each group in one task. Here rows are salted by a hash of
-    `spread_by`, and a group's summary notes in a bit mask which salts it has, so a small group costs no extra copies.
-    Both sides of the join are then freshly shuffled, which lets Spark split whatever a salt still leaves too large.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)).cast("int"))
-    summaries = salted.groupBy(key).agg(*aggregates, F.expr("bit_or(shiftleft(1L, _salt)) AS _salts")).where(where)
-    salts = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.getbit("_salts", salt) == 1)
-    return salted.join(summaries.withColumn("_salt", F.explode(salts)), [key, "_salt"]).drop("_salt", "_salts")
+    """The rows of the groups whose aggregates meet a condition, with those aggregates added."""
+    salted = SaltedRows(rows, spread_by)
+    return salted.join(salted.summarize([key], aggregates).where(where), key)
