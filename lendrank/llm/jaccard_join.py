@@ -1,22 +1,26 @@
 """The self-join of a corpus on the Jaccard similarity of word n-grams, by MinHash banding.
 
 1. Every text is reduced to its band hashes, and texts with the same words to one *original*.
-2. Originals are shuffled on their band hashes. Those that share none with another are done.
-3. The rest are packed into *cells* of bounded size, near their fellow candidates. A large group fills many cells.
-4. Two cells that share a band hash make a *tile*. A text travels once to each tile in which it has a candidate, and
-   the tile compares full n-gram sets by a matrix product.
+2. Originals are shuffled on their band hashes. Those that share one are *candidates*; the others are done.
+3. Candidates are gathered into *blocks* with their fellows, and a block is dealt into *cells* of bounded size.
+4. A text travels to the cells of every block in which it has a candidate. Each pair of cells is a *tile*, which
+   compares full n-gram sets by a matrix product.
 
 Candidate pairs never become rows, no bucket is capped, and no task holds more than two cells.
+
+Tiles would still cost the square of a very large group of near copies. Its texts are therefore first compared with its
+most typical one. Those close enough to that *centre* form a *core*, a block whose inner links follow without any tile.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendrank.llm.batches import Columns, add_columns, map_groups
@@ -24,10 +28,12 @@ from lendrank.llm.components import connected_components
 from lendrank.llm.corpus import identified_texts, one_row_per_id, text_of
 from lendrank.llm.minhash import choose_banding, shingle_hashes
 from lendrank.llm.skew import SaltedRows, with_summary
+from lendrank.llm.tiles import TileLinks, jaccard, jaccard_matrix, shingle_sets
 from lendrank.llm.words import running_total
+from lendrank.operators.joins import salted_join
 from lendrank.sources.scratch import materialize
 
-_MATRIX_COLUMNS = 4_096
+_ROOM_IN_CELL = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -35,7 +41,8 @@ class Similarity:
     """Texts are linked if their sets of `ngram_words` lower-cased words have a similarity of `threshold` or more.
 
     A pair right at the threshold is found with the probability `recall`, and a more similar one almost surely.
-    A cell holds about `cell_shingles` shingles or `cell_texts` texts, whichever is reached first.
+    A cell holds about `cell_shingles` shingles or `cell_texts` texts, whichever is reached first. Cores are looked for
+    in band buckets of more than `crowd_texts`, from where they save more than they cost.
     """
 
     ngram_words: int = 5
@@ -44,17 +51,7 @@ class Similarity:
     max_hashes: int = 192
     cell_shingles: int = 400_000
     cell_texts: int = 800
-
-
-@dataclass(frozen=True)
-class _TileLinks:
-    """The originals of a tile in the order of their ids, and its links as positions among them."""
-
-    ids: np.ndarray
-    copies: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    similarities: np.ndarray
+    crowd_texts: int = 1_000
 
 
 class JaccardJoin:
@@ -62,10 +59,15 @@ class JaccardJoin:
 
     A text of fewer words than an n-gram is one n-gram. A text that is null or has no words links to nothing.
     Rows without an id take no part, rows that share an id count once, and other columns are ignored.
+    An empty table gives empty results.
     """
 
     def __init__(
-        self, docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
+        self,
+        docs: DataFrame,
+        similarity: Similarity = Similarity(),
+        id_column: str = "doc_id",
+        text_column: str = "text",
     ):
         self.similarity = similarity
         self._texts = identified_texts(docs, id_column, text_column)
@@ -84,7 +86,7 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between two originals: `left_id` below `right_id`, and their `jaccard` similarity."""
-        return self._verify(_as_pairs, "left_id long, right_id long, jaccard double")
+        return self._verify(self._blocks(), TileLinks.as_pairs, "left_id long, right_id long, jaccard double")
 
     def classes(self) -> DataFrame:
         """Every `doc_id` with its `class_id` and `n_links`.
@@ -92,7 +94,18 @@ class JaccardJoin:
         A class is all that links connect, and goes by its smallest id. `n_links` counts the documents linked directly,
         copies included. Tiles pass on only counts and a spanning forest, so a dense group costs no row per link.
         """
-        found = materialize(self._verify(_as_forest, "original_id long, root long, n_links long"))
+        # Jaccard distance obeys the triangle inequality: within half of it from a centre, all texts are linked.
+        return self._classes(core_similarity=(1 + self.similarity.threshold) / 2)
+
+    def class_ids(self) -> DataFrame:
+        """The same without `n_links`, for which a core may hold every text that is linked to its centre."""
+        return self._classes(core_similarity=self.similarity.threshold).drop("n_links")
+
+    def _classes(self, core_similarity: float) -> DataFrame:
+        blocks = self._blocks(core_similarity)
+        by_tiles = self._verify(blocks, TileLinks.as_forest, "original_id long, root long, n_links long")
+        by_cores = blocks.dropna(subset="centre").select("doc_id", "centre", F.col("block_copies") - F.col("copies"))
+        found = materialize(by_tiles.union(by_cores))
         roots = connected_components(found.select("original_id", "root")).withColumnRenamed("node", "original_id")
         linked = (
             found.unionByName(roots, allowMissingColumns=True)
@@ -106,26 +119,76 @@ class JaccardJoin:
             (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("n_links", F.lit(0))).alias("n_links"),
         )
 
-    def _verify(self, report: Callable[[_TileLinks], Iterator[tuple]], schema: str) -> DataFrame:
-        similarity = self.similarity
+    @cached_property
+    def _candidates(self) -> DataFrame:
+        """`doc_id`, `copies`, the `room` that it takes in a cell, and its shared `bands`, for every candidate.
+
+        Its `home` is the smallest hash of an id in its buckets, which most of its candidates share. Its `popularity`,
+        the total size of its buckets, estimates how similar it is to all others.
+        """
+        originals = self._originals.withColumnRenamed("original_id", "doc_id")
+        entries = originals.select("doc_id", F.explode("bands").alias("band"))
+        bucket = [F.min(F.xxhash64("doc_id")).alias("first"), F.count("*").alias("members")]
+        shared = with_summary(entries, "band", bucket, spread_by=["doc_id"], where="members > 1")
+        candidates = shared.groupBy("doc_id").agg(
+            F.collect_list("band").alias("bands"),
+            F.min("first").alias("home"),
+            F.sum("members").alias("popularity"),
+            (F.max("members") > self.similarity.crowd_texts).alias("in_crowd"),
+        )
+        share = F.greatest(F.col("n_shingles") / self.similarity.cell_shingles, F.lit(1 / self.similarity.cell_texts))
+        sizes = originals.select("doc_id", "copies", F.ceil(share * _ROOM_IN_CELL).alias("room"))
+        return materialize(candidates.join(sizes, "doc_id"))
+
+    def _blocks(self, core_similarity: float | None = None) -> DataFrame:
+        """The candidates with their `block`, its numbers of `cells` and `block_copies`, and a core's `centre`."""
+        crowd = self._candidates.where("in_crowd")
+        if core_similarity is None or crowd.isEmpty():
+            members = self._candidates.withColumn("centre", F.lit(None).cast("long"))
+        else:
+            members = self._candidates.join(self._cores(crowd, core_similarity), "doc_id", "left")
+        block = F.when(F.col("centre").isNull(), F.col("home")).otherwise(F.xxhash64("centre", F.lit("core")))
+        sizes = [F.ceil(F.sum("room") / _ROOM_IN_CELL).alias("cells"), F.sum("copies").alias("block_copies")]
+        return materialize(with_summary(members.withColumn("block", block), "block", sizes, spread_by=["doc_id"]))
+
+    def _cores(self, crowd: DataFrame, core_similarity: float) -> DataFrame:
+        """`doc_id` and `centre`, its most popular candidate, where the two are at least this similar."""
+        width = self.similarity.ngram_words
+
+        def compare_partition(batches: Iterator[pa.Array]) -> Iterator[Columns]:
+            for batch in batches:
+                sets = shingle_sets(batch.flatten(), width)
+                yield [list(map(jaccard, sets[0::2], sets[1::2]))]
+
+        entries = crowd.select("doc_id", "popularity", F.explode("bands").alias("band"))
+        favourite = F.max(F.struct("popularity", "doc_id")).alias("favourite")
+        by_bucket = with_summary(entries, "band", [favourite], spread_by=["doc_id"])
+        centred = materialize(by_bucket.groupBy("doc_id").agg(F.max("favourite")["doc_id"].alias("centre")))
+        centre_texts = self._texts.toDF("centre", "centre_text")
+        both_texts = salted_join(centred, centre_texts, ["centre"], "doc_id").join(self._texts, "doc_id")
+        compared = add_columns(both_texts, F.array("text", "centre_text"), compare_partition, "jaccard double")
+        return materialize(compared.where(F.col("jaccard") >= core_similarity).select("doc_id", "centre"))
+
+    def _verify(self, blocks: DataFrame, report: Callable[[TileLinks], Iterator[tuple]], schema: str) -> DataFrame:
+        width, threshold = self.similarity.ngram_words, self.similarity.threshold
 
         def verify_tiles(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[tuple]:
-            shingles, offsets = shingle_hashes(batch["text"], similarity.ngram_words)
-            sets = [_distinct(shingles[start:end]) for start, end in pairwise(offsets)]
+            sets = shingle_sets(batch["text"], width)
             ids, copies, cells, lows, highs = (
                 batch[name].to_numpy() for name in ("doc_id", "copies", "cell", "low_cell", "high_cell")
             )
             for tile in tiles:
                 ours, theirs = (np.flatnonzero(cells[tile] == side[tile]) for side in (lows, highs))
-                scores = _jaccard_matrix(sets[tile], ours, theirs)
-                is_link = scores >= similarity.threshold
-                rows, columns = np.nonzero(np.triu(is_link, 1) if lows[tile.start] == highs[tile.start] else is_link)
-                yield from report(_TileLinks(ids[tile], copies[tile], ours[rows], theirs[columns], scores[rows, columns]))
-
-        visitors = _cells_to_visit(_into_cells(self._originals, similarity)).join(self._texts, "doc_id")
-        visits = visitors.withColumn("other", F.explode("others")).select(
-            F.least("cell", "other").alias("low_cell"),
-            F.greatest("cell", "other").alias("high_cell"),
+                scores = jaccard_matrix(sets[tile], ours, theirs)
+                is_one_cell = lows[tile.start] == highs[tile.start]
+                left, right = np.nonzero((np.triu(scores, 1) if is_one_cell else scores) >= threshold)
+                yield from report(TileLinks(ids[tile], copies[tile], ours[left], theirs[right], scores[left, right]))
+
+        visitors = _with_hosts(blocks).join(self._texts, "doc_id").withColumn("host", F.explode("hosts"))
+        other = _cell(F.col("host.block"), F.col("number"))
+        visits = visitors.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("host.cells") - 1))).select(
+            F.least("cell", other).alias("low_cell"),
+            F.greatest("cell", other).alias("high_cell"),
             *("cell", "doc_id", "copies", "text"),
         )
         return map_groups(visits, ["low_cell", "high_cell"], ["doc_id"], verify_tiles, schema)
@@ -135,7 +198,7 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The same columns, with one row left of each class: that of the smallest id. Rows without an id all stay."""
-    classes = JaccardJoin(docs, similarity, id_column, text_column).classes()
+    classes = JaccardJoin(docs, similarity, id_column, text_column).class_ids()
     redundant = materialize(classes.where("doc_id != class_id").select(F.col("doc_id").alias(id_column)))
     kept = one_row_per_id(docs, id_column, text_of(text_column)).join(redundant, id_column, "left_anti")
     return docs.where(F.col(id_column).isNull()).unionByName(kept)
@@ -149,7 +212,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in batches:
             shingles, offsets = shingle_hashes(batch, similarity.ngram_words)
             sizes = np.diff(offsets)
-            bands = banding.band_hashes(shingles, _distinct(offsets))
+            bands = banding.band_hashes(shingles, np.unique(offsets))
             yield [
                 sizes,
                 pa.ListArray.from_arrays(running_total(sizes > 0) * banding.bands, bands.ravel()),
@@ -160,76 +223,23 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return add_columns(texts, F.col("text"), sketch_partition, schema).drop("text")
 
 
-def _into_cells(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """`doc_id`, `copies`, `cell` and the shared `bands` of each original that has a candidate.
+def _with_hosts(blocks: DataFrame) -> DataFrame:
+    """`doc_id`, `copies`, `cell` and `hosts`: the blocks in which a text has a candidate, but for its own core.
 
-    Originals with the same smallest candidate, their *home*, go together, in as many cells as they fill.
+    A bucket spans few blocks, however large it is. A member has another home only through a candidate whose hash is
+    smaller than any in the bucket.
     """
-    entries = originals.select(F.col("original_id").alias("doc_id"), F.explode("bands").alias("band"))
-    bucket = [F.min("doc_id").alias("first"), F.count("*").alias("members")]
-    candidates = (
-        with_summary(entries, "band", bucket, spread_by=["doc_id"], where="members > 1")
-        .groupBy("doc_id")
-        .agg(F.min("first").alias("home"), F.collect_list("band").alias("bands"))
-    )
-    room = F.greatest(F.col("n_shingles") / similarity.cell_shingles, F.lit(1 / similarity.cell_texts))
-    sizes = originals.select(F.col("original_id").alias("doc_id"), "copies", F.ceil(room * 1e6).alias("millionths"))
-    candidates = materialize(candidates.join(sizes, "doc_id"))
-    housed = with_summary(candidates, "home", [F.ceil(F.sum("millionths") / 1e6).alias("cells")], spread_by=["doc_id"])
-    cell = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("cells")))
-    return housed.select("doc_id", "copies", cell.alias("cell"), "bands")
-
-
-def _cells_to_visit(placed: DataFrame) -> DataFrame:
-    """`doc_id`, `copies`, `cell` and `others`: the cells, its own included, in which a text has a candidate."""
-    entries = placed.select(F.explode("bands").alias("band"), "cell", F.struct("doc_id", "copies").alias("member"))
-    parts = materialize(entries.groupBy("band", "cell").agg(F.collect_list("member").alias("members")))
-    meetings = parts.join(parts.select("band", F.col("cell").alias("other")), "band")
+    entries = blocks.withColumn("band", F.explode("bands"))
+    in_bucket = F.collect_set(F.struct("block", "cells")).alias("hosts")
+    cell = _cell(F.col("block"), F.pmod(F.xxhash64("doc_id"), F.col("cells")))
     return (
-        meetings.where((F.col("cell") != F.col("other")) | (F.size("members") > 1))
-        .groupBy("cell", "other")
-        .agg(F.flatten(F.collect_set("members")).alias("members"))
-        .select("cell", "other", F.inline(F.array_distinct("members")))
-        .groupBy("doc_id", "copies", "cell")
-        .agg(F.collect_list("other").alias("others"))
+        with_summary(entries, "band", [in_bucket], spread_by=["doc_id"])
+        .withColumn("host", F.explode("hosts"))
+        .where("centre IS NULL OR host.block != block")
+        .groupBy("doc_id", "copies", cell.alias("cell"))
+        .agg(F.collect_set("host").alias("hosts"))
     )
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
-
-
-def _jaccard_matrix(sets: list[np.ndarray], ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """The exact similarities of two lists of the sets. Only shingles that several sets hold enter the product."""
-    sizes = np.array([len(members) for members in sets])
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    is_first = np.append(True, np.diff(shingles[order]) != 0)
-    is_shared = ~(is_first & np.append(is_first[1:], True))
-    holders, columns = np.repeat(np.arange(len(sets)), sizes)[order[is_shared]], np.cumsum(is_first[is_shared]) - 1
-
-    common = np.zeros((len(ours), len(theirs)))
-    starts = np.flatnonzero(np.diff(columns // _MATRIX_COLUMNS, prepend=-1))
-    for start, end in pairwise([*starts, len(columns)]):
-        holds = np.zeros((len(sets), columns[end - 1] - columns[start] + 1), np.float32)
-        holds[holders[start:end], columns[start:end] - columns[start]] = 1
-        common += holds[ours] @ holds[theirs].T
-    return common / (sizes[ours, None] + sizes[theirs] - common)
-
-
-def _as_pairs(links: _TileLinks) -> Iterator[tuple]:
-    lower, higher = np.sort([links.ids[links.left], links.ids[links.right]], axis=0)
-    return zip(lower.tolist(), higher.tolist(), links.similarities.tolist(), strict=True)
-
-
-def _as_forest(links: _TileLinks) -> Iterator[tuple]:
-    """Each linked original, the smallest id that the tile connects it to, and the documents linked to it here."""
-    starts, ends = np.append(links.left, links.right), np.append(links.right, links.left)
-    counts = np.zeros(len(links.ids), np.int64)
-    np.add.at(counts, starts, links.copies[ends])
-    roots = np.arange(len(links.ids))
-    while (roots[starts] != roots[ends]).any():
-        np.minimum.at(roots, starts, roots[ends])
-        roots = roots[roots]
-    return zip(*(values[counts > 0].tolist() for values in (links.ids, links.ids[roots], counts)), strict=True)
+def _cell(block: Column, number: Column) -> Column:
+    return F.xxhash64(block, number.cast("long"))

@@ -5,7 +5,8 @@ from itertools import combinations, pairwise
 import pytest
 
 from lendrank.errors import SettingsError
-from lendrank.llm import queries
+from lendrank.llm import jaccard_join, queries
+from lendrank.llm.batches import map_groups
 from lendrank.llm.components import connected_components
 from lendrank.llm.corpus import read_table
 from lendrank.llm.jaccard_join import JaccardJoin, Similarity, drop_near_duplicates
@@ -14,8 +15,8 @@ from tests.llm.samples import ODD_TEXTS, documents, edited, prose, table, with_c
 
 
 def links_by_brute_force(texts):
-    split = [re.findall(r"[^ \t-\r]+", (text or "").lower()) for text in texts]
-    sets = {n: {tuple(each[at : at + 5]) for at in range(max(1, len(each) - 4))} for n, each in enumerate(split) if each}
+    split = enumerate(re.findall(r"[^ \t-\r]+", (text or "").lower()) for text in texts)
+    sets = {n: {tuple(each[at : at + 5]) for at in range(max(1, len(each) - 4))} for n, each in split if each}
     scores = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sets, 2)}
     return {pair: score for pair, score in scores.items() if score >= 0.8}
 
@@ -51,6 +52,27 @@ def test_a_group_cut_into_many_cells_loses_and_repeats_no_link(spark, texts, tin
     assert sorted(join.pairs().collect()) == links
 
 
+def test_cores_change_no_class_and_no_count(spark, texts):
+    join = JaccardJoin(documents(spark, texts), Similarity(cell_texts=7, crowd_texts=2))
+    expected = classes_by_brute_force(texts)
+    assert sorted(join.classes().collect()) == expected
+    assert sorted(join.class_ids().collect()) == [row[:2] for row in expected]
+
+
+def test_a_large_group_of_close_copies_needs_no_tile(spark, monkeypatch):
+    visits = []
+
+    def count_visits(rows, *arguments):
+        visits.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", count_visits)
+    page = words(200, 1)
+    docs = documents(spark, [" ".join(edited(page, [n % 200], n)) for n in range(3_000)])
+    assert JaccardJoin(docs).classes().drop("doc_id").collect() == [(0, 2_999)] * 3_000
+    assert visits == [0]
+
+
 @pytest.mark.parametrize(("threshold", "recall"), [(0.8, 0.9999), (0.5, 0.95), (0.95, 0.99), (1.0, 0.99)])
 def test_the_banding_has_just_enough_bands_for_the_recall(threshold, recall):
     banding = choose_banding(threshold, recall, 192)
