@@ -30,7 +30,7 @@ from lendrank.llm.minhash import choose_banding, shingle_hashes
 from lendrank.llm.skew import SaltedRows, with_summary
 from lendrank.llm.tiles import TileLinks, jaccard, jaccard_matrix, shingle_sets
 from lendrank.llm.words import running_total
-from lendrank.operators.joins import salted_join
+from lendrank.operators.joins import lookup_join, salted_join
 from lendrank.sources.scratch import materialize
 
 _ROOM_IN_CELL = 1_000_000
@@ -140,6 +140,10 @@ class JaccardJoin:
         sizes = originals.select("doc_id", "copies", F.ceil(share * _ROOM_IN_CELL).alias("room"))
         return materialize(candidates.join(sizes, "doc_id"))
 
+    @cached_property
+    def _candidate_texts(self) -> DataFrame:
+        return materialize(lookup_join(self._texts, self._candidates.select("doc_id"), ["doc_id"], how="left_semi"))
+
     def _blocks(self, core_similarity: float | None = None) -> DataFrame:
         """The candidates with their `block`, its numbers of `cells` and `block_copies`, and a core's `centre`."""
         crowd = self._candidates.where("in_crowd")
@@ -164,8 +168,8 @@ class JaccardJoin:
         favourite = F.max(F.struct("popularity", "doc_id")).alias("favourite")
         by_bucket = with_summary(entries, "band", [favourite], spread_by=["doc_id"])
         centred = materialize(by_bucket.groupBy("doc_id").agg(F.max("favourite")["doc_id"].alias("centre")))
-        centre_texts = self._texts.toDF("centre", "centre_text")
-        both_texts = salted_join(centred, centre_texts, ["centre"], "doc_id").join(self._texts, "doc_id")
+        centre_texts = self._candidate_texts.toDF("centre", "centre_text")
+        both_texts = salted_join(centred, centre_texts, ["centre"], "doc_id").join(self._candidate_texts, "doc_id")
         compared = add_columns(both_texts, F.array("text", "centre_text"), compare_partition, "jaccard double")
         return materialize(compared.where(F.col("jaccard") >= core_similarity).select("doc_id", "centre"))
 
@@ -184,7 +188,7 @@ class JaccardJoin:
                 left, right = np.nonzero((np.triu(scores, 1) if is_one_cell else scores) >= threshold)
                 yield from report(TileLinks(ids[tile], copies[tile], ours[left], theirs[right], scores[left, right]))
 
-        visitors = _with_hosts(blocks).join(self._texts, "doc_id").withColumn("host", F.explode("hosts"))
+        visitors = _with_hosts(blocks).join(self._candidate_texts, "doc_id").withColumn("host", F.explode("hosts"))
         other = _cell(F.col("host.block"), F.col("number"))
         visits = visitors.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("host.cells") - 1))).select(
             F.least("cell", other).alias("low_cell"),
@@ -199,8 +203,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The same columns, with one row left of each class: that of the smallest id. Rows without an id all stay."""
     classes = JaccardJoin(docs, similarity, id_column, text_column).class_ids()
-    redundant = materialize(classes.where("doc_id != class_id").select(F.col("doc_id").alias(id_column)))
-    kept = one_row_per_id(docs, id_column, text_of(text_column)).join(redundant, id_column, "left_anti")
+    redundant = classes.where("doc_id != class_id").select(F.col("doc_id").alias(id_column))
+    kept = lookup_join(one_row_per_id(docs, id_column, text_of(text_column)), redundant, [id_column], how="left_anti")
     return docs.where(F.col(id_column).isNull()).unionByName(kept)
 
 
