@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lendrank.errors import SettingsError
+from lendrank.session import shuffle_partitions
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,7 +42,7 @@ def spread_by_rows(rows: DataFrame, min_rows_per_task: int) -> DataFrame:
     Spark sizes tasks by bytes, which would leave such a step on narrow rows to a few of them.
     """
     spark, stored = rows.sparkSession, materialize(rows)
-    most_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    most_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     tasks = min(stored.count() // min_rows_per_task, most_tasks)
     return stored.repartition(tasks) if tasks > stored.rdd.getNumPartitions() else stored
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from lendrank.errors import MissingDataError, SchemaError, SettingsError
 from lendrank.schemas import Table
+from lendrank.session import shuffle_partitions
 from lendrank.settings import TableSource
 from lendrank.sources import files
 from lendrank.sources.small import fetch
@@ -209,6 +210,6 @@ def _read_json(spark: SparkSession, path: str, table: Table) -> DataFrame:
 def _spread(rows: DataFrame, path: str) -> DataFrame:
     """Deal out the rows of a few large files that one task each has to read, so that all later work is shared."""
     spark = rows.sparkSession
-    most_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    most_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     tasks = min(files.size_of(spark, path) // _BYTES_PER_TASK, most_tasks)
     return rows.repartition(tasks) if tasks >= 2 * len(rows.inputFiles()) > 0 else rows
