@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from lendrank import schemas
 from lendrank.errors import LendrankError, SettingsError
 from lendrank.operators.search import filter_leads, search_leads
-from lendrank.plans import console, ingest, runs, stages, training
+from lendrank.plans import console, ingest, runs, stages, training, trials
 from lendrank.plans.workspace import Workspace
 from lendrank.queries.catalog import all_queries
 from lendrank.session import build_session
-from lendrank.settings import DEFAULTS, Settings, settings_from_json
+from lendrank.settings import DEFAULTS, Settings, TableSource, settings_from_json
 from lendrank.sources.tables import FORMATS, write_table
 from lendrank.streaming import jobs, runner
 
@@ -34,10 +34,14 @@ _JOBS = (
     console.publish_console,
     training.tune_intent_model,
     training.train_narration_classifier,
+    trials.compare_models,
+)
+_DELIVERY_JOBS = (
     ingest.load_deliveries,
     ingest.merge_ledger,
     ingest.merge_customers,
     ingest.refresh_affordability,
+    ingest.rank_after_deliveries,
 )
 _SEARCH_CRITERIA = {
     "product": str,
@@ -60,13 +64,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         settings = _settings(options)
         spark = build_session(options.master, dict(options.conf))
-        options.action(Workspace(spark, options.input, options.output, settings, options.models), options)
+        work = Workspace(spark, options.input, options.output, settings, options.models, options.store)
+        options.action(work, options)
     except LendrankError as error:
         print(f"lendrank: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _rescore(work: Workspace, options: argparse.Namespace) -> None:
+    trials.rescore(work, options.edits and _overlaid(work.settings, options.edits))
+
+
 def _stream(work: Workspace, options: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a landing folder."""
     runner.start(jobs.JOBS[options.name], work, options.landing, options.every).awaitTermination()
@@ -88,13 +97,14 @@ def _query(work: Workspace, options: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendrank", description="Retail-lending lead scoring on Apache Spark.")
+    parser.set_defaults(settings=None, observation_end=None, models=None, deliveries=None, store=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(described_by: Callable, action: Action, configurable: bool = True) -> argparse.ArgumentParser:
         summary = inspect.getdoc(described_by).splitlines()[0]
         name = described_by.__name__.strip("_").replace("_", "-")
         command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(action=action, settings=None, observation_end=None, models=None)
+        command.set_defaults(action=action)
         _add_locations(command)
         if configurable:
             _add_settings(command)
@@ -105,6 +115,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--stop-after", metavar="STAGE", help="last stage to run, such as parse_ledger")
     for job in _JOBS:
         add(job, lambda work, _, job=job: job(work))
+    for job in _DELIVERY_JOBS:
+        command = add(job, lambda work, _, job=job: job(work))
+        command.add_argument("--deliveries", metavar="PATH", help="delivered lines (default: inbound_lines)")
+        command.add_argument("--store", type=_folder, metavar="DIR", help="merged tables (default: OUTPUT/store)")
+
+    rescore = add(trials.rescore, _rescore)
+    rescore.add_argument("--edits", type=Path, metavar="FILE", help="JSON of settings to try (default: draft_rules)")
 
     stream = add(_stream, _stream)
     stream.add_argument("name", choices=jobs.JOBS)
@@ -152,11 +169,16 @@ def _key_value(text: str) -> tuple[str, str]:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    settings = DEFAULTS
-    if options.settings:
-        if not options.settings.is_file():
-            raise SettingsError(f"There is no settings file {options.settings}.")
-        settings = settings_from_json(options.settings.read_text(encoding="utf-8"))
+    settings = _overlaid(DEFAULTS, options.settings) if options.settings else DEFAULTS
     if options.observation_end:
         settings = replace(settings, observation=replace(settings.observation, end=options.observation_end))
+    if options.deliveries:
+        delivered = TableSource(schemas.INBOUND_LINES.name, options.deliveries)
+        settings = replace(settings, sources=(delivered, *settings.sources))
     return replace(settings, table_format=options.format) if options.format else settings
+
+
+def _overlaid(settings: Settings, file: Path) -> Settings:
+    if not file.is_file():
+        raise SettingsError(f"There is no settings file {file}.")
+    return settings_from_json(file.read_text(encoding="utf-8"), settings)

@@ -11,6 +11,7 @@ from lendrank.operators.ordering import with_position, with_running_total
 from lendrank.operators.ranking import best_first
 from lendrank.schemas import OCCUPATIONS
 from lendrank.sources.scratch import materialize
+from lendrank.sources.small import one_row
 
 _WHOLE_NUMBER = "decimal(19,0)"
 
@@ -55,7 +56,7 @@ def roc_auc_by_occupation(rows: DataFrame, label: str, score: str) -> DataFrame:
     own_segment = first_match([(occupation.isin(*OCCUPATIONS), occupation)], "other")
     members = rows.withColumn("segment", F.explode(F.array(F.lit("all"), own_segment)))
     measured = roc_auc(members, label, score, ["segment"])
-    segments = _one_row(rows).select(F.explode(F.lit(["all", *OCCUPATIONS, "other"])).alias("segment"))
+    segments = one_row(rows.sparkSession).select(F.explode(F.lit(["all", *OCCUPATIONS, "other"])).alias("segment"))
     return segments.join(measured, "segment", "left").fillna(0, ["n_positive", "n_negative"])
 
 
@@ -122,7 +123,7 @@ def top_slices(placed: DataFrame, percents: Sequence[int], flags: Sequence[str])
     narrowest_slice = ceil_div(100 * F.col("position"), F.col("population")).alias("narrowest_slice")
     per_percent = placed.groupBy(narrowest_slice).agg(*(total.alias(name) for name, total in sums.items()))
     totals = (
-        per_percent.unionByName(_one_row(placed), allowMissingColumns=True)
+        per_percent.unionByName(one_row(placed.sparkSession), allowMissingColumns=True)
         .withColumn("top_pct", F.explode(F.lit(list(percents))))
         .groupBy("top_pct")
         .agg(
@@ -145,8 +146,3 @@ def top_slices(placed: DataFrame, percents: Sequence[int], flags: Sequence[str])
 
 def _labelled(rows: DataFrame, label: str) -> DataFrame:
     return rows.where(F.col(label).isin(0, 1))
-
-
-def _one_row(like: DataFrame) -> DataFrame:
-    """A single row without columns, which keeps a report's fixed rows in place when there is no data."""
-    return like.sparkSession.range(1, numPartitions=1).select()

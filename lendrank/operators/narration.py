@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendrank.functions.logic import any_of, evaluated_once, first_match, is_true
+from lendrank.functions.logic import any_of, constant_array, evaluated_once, first_match, is_true
 from lendrank.functions.numeric import or_zero, ratio, sum_where
 from lendrank.functions.text import contains_before_digit, contains_term, contains_word
 from lendrank.schemas import CATEGORIES, CREDIT_CATEGORIES
 from lendrank.settings import DEFAULTS, NarrationRule, NarrationSettings
 from lendrank.sources.scratch import materialize
+from lendrank.sources.small import one_row
 
 
 def classify_narrations(ledger: DataFrame, settings: NarrationSettings = DEFAULTS.narration) -> DataFrame:
@@ -52,25 +53,28 @@ def audit_rules(ledger: DataFrame, settings: NarrationSettings = DEFAULTS.narrat
     """For each rule, and for the fallback as the last one: how often it matches, decides and is contradicted."""
     flags = {f"matches_{number}": is_true(_matches(rule)) for number, rule in enumerate(settings.rules, 1)}
     kinds_of_row = _with_upper_case(ledger).withColumns(flags).groupBy(*flags, "true_category", "direction").count()
-
-    matches = [F.col(name) for name in flags]
-    categories = [*(rule.category for rule in settings.rules), settings.fallback]
-    audits = []
-    for earlier, (category, matched) in enumerate(zip(categories, [*matches, ~any_of(matches)])):
-        won = matched & ~any_of(matches[:earlier])
-        contrary_direction = "debit" if category in CREDIT_CATEGORIES else "credit"
-        audits.append(
-            F.struct(
-                F.lit(earlier + 1).alias("rule_no"),
-                F.lit(category).alias("category"),
-                sum_where(matched, "count").alias("matched_rows"),
-                sum_where(won, "count").alias("won_rows"),
-                sum_where(matched & ~won, "count").alias("shadowed_rows"),
-                sum_where(won & (F.col("true_category") != category), "count").alias("wrong_label_rows"),
-                sum_where(won & (F.col("direction") == contrary_direction), "count").alias("wrong_direction_rows"),
-            )
-        )
-    return kinds_of_row.agg(F.array(*audits).alias("audits")).select(F.inline("audits"))
+    # A kind without any rows gives every rule its line even if the ledger is empty.
+    kinds_of_row = kinds_of_row.unionByName(one_row(ledger.sparkSession), allowMissingColumns=True)
+
+    categories = constant_array([*(rule.category for rule in settings.rules), settings.fallback])
+    matches = F.array(*flags, ~F.array_contains(F.array(F.lit(False), *flags), True))
+    verdicts = kinds_of_row.select(
+        "true_category",
+        "direction",
+        "count",
+        F.array_position(matches, True).alias("winner"),
+        F.posexplode(matches).alias("place", "matched"),
+    ).withColumns({"rule_no": F.col("place") + 1, "category": F.get(categories, "place")})
+
+    matched, won = F.col("matched"), F.col("rule_no") == F.col("winner")
+    contrary_direction = F.when(F.col("category").isin(*CREDIT_CATEGORIES), "debit").otherwise("credit")
+    return verdicts.groupBy("rule_no", "category").agg(
+        sum_where(matched, "count").alias("matched_rows"),
+        sum_where(won, "count").alias("won_rows"),
+        sum_where(matched & ~won, "count").alias("shadowed_rows"),
+        sum_where(won & (F.col("true_category") != F.col("category")), "count").alias("wrong_label_rows"),
+        sum_where(won & (F.col("direction") == contrary_direction), "count").alias("wrong_direction_rows"),
+    )
 
 
 def _with_upper_case(ledger: DataFrame) -> DataFrame:
@@ -82,9 +86,10 @@ def _matches(rule: NarrationRule) -> Column:
     """The substring test rules out most rows. The original text decides, since upper-casing can split a letter."""
     upper, text = F.col("_upper"), F.col("narration_raw")
     tests = ((rule.anywhere, contains_term), (rule.words, contains_word), (rule.before_digit, contains_before_digit))
-    return any_of(
+    has_term = any_of(
         [
             *(upper.contains(term.upper()) & confirm(text, term) for terms, confirm in tests for term in terms),
             *(text.rlike(f"(?iU){pattern}") for pattern in rule.patterns),
         ]
     )
+    return has_term if rule.direction is None else (F.col("direction") == rule.direction) & has_term

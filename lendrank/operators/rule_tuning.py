@@ -1,11 +1,15 @@
 """Tools for analysts who maintain the narration rules: find the misses, try drafts and propose keywords."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from lendrank.functions.logic import constant_array, first_match
+from lendrank.functions.logic import constant_array
 from lendrank.functions.numeric import sum_where
+from lendrank.operators.narration import classify_narrations
 from lendrank.schemas import INT, LONG, TEXT, struct
+from lendrank.settings import NarrationRule, NarrationSettings
 from lendrank.sources.scratch import materialize
 from lendrank.sources.small import fetch, local_table
 
@@ -33,21 +37,29 @@ def misread_templates(classified: DataFrame, per_label: int = 20) -> DataFrame:
     return listed.select("true_category", "list_no", "template", "predicted_category", "n_rows")
 
 
-def draft_impact(classified: DataFrame, drafts: DataFrame) -> DataFrame:
-    """What draft keyword rules would move, fix and break if they went before the rules in force."""
-    rules = fetch(drafts, MAX_DRAFT_RULES, "draft rules").sort_by("rule_id").to_pylist()
+def with_drafts(settings: NarrationSettings, drafts: DataFrame) -> NarrationSettings:
+    """The settings with a table of draft keyword rules put before their own rules, lowest `rule_id` first."""
+    rows = fetch(drafts, MAX_DRAFT_RULES, "draft rules").sort_by("rule_id").to_pylist()
+    rules = (NarrationRule(row["category"], anywhere=(row["keyword"],), direction=row["direction"]) for row in rows)
+    return replace(settings, rules=(*rules, *settings.rules))
+
+
+def category_moves(ledger: DataFrame, current: NarrationSettings, draft: NarrationSettings) -> DataFrame:
+    """`n_rows` for each customer, hand label, `current_category` and `draft_category`, in one pass."""
+    for name, settings in (("current_category", current), ("draft_category", draft)):
+        ledger = classify_narrations(ledger, settings).withColumnRenamed("predicted_category", name)
+    kinds = ledger.groupBy("current_category", "draft_category", "true_category", "customer_id")
+    return kinds.agg(F.count("*").alias("n_rows"))
+
+
+def draft_impact(moves: DataFrame) -> DataFrame:
+    """For each pair of categories in `category_moves`: its rows and customers, and the labels it fixes and breaks."""
     current, draft, label = F.col("current_category"), F.col("draft_category"), F.col("true_category")
-    drafted = first_match(((_draft_matches(rule), rule["category"]) for rule in rules), current)
-    per_customer = (
-        classified.withColumns({"_upper": F.upper("narration_raw"), "current_category": F.col("predicted_category")})
-        .groupBy(current, drafted.alias("draft_category"), label, "customer_id")
-        .count()
-    )
-    return per_customer.groupBy(current, draft).agg(
-        F.sum("count").alias("n_rows"),
+    return moves.groupBy(current, draft).agg(
+        F.sum("n_rows").alias("n_rows"),
         F.count_distinct("customer_id").alias("n_customers"),
-        sum_where((label == draft) & (label != current), "count").alias("n_fixed"),
-        sum_where((label != draft) & (label == current), "count").alias("n_broken"),
+        sum_where((label == draft) & (label != current), "n_rows").alias("n_fixed"),
+        sum_where((label != draft) & (label == current), "n_rows").alias("n_broken"),
     )
 
 
@@ -75,11 +87,6 @@ def grow_rules(classified: DataFrame, fallback: str, max_rules: int = 10) -> Dat
     return local_table(classified.sparkSession, [(no, *pick) for no, pick in enumerate(picks, 1)], _GROWN_RULES)
 
 
-def _draft_matches(rule: dict) -> Column:
-    has_keyword = F.col("_upper").contains(rule["keyword"].upper())
-    return has_keyword if rule["direction"] is None else (F.col("direction") == rule["direction"]) & has_keyword
-
-
 def _best_keyword(word_sets: DataFrame, fallback: str) -> Row | None:
     label = F.col("true_category")
     occurrences = word_sets.withColumn("token", F.explode("tokens"))

@@ -1,6 +1,7 @@
-"""Loading delivered CSV lines, and merging them into the stored ledger, customer master and feature table."""
+"""Loading delivered CSV lines, merging them into the stored tables, and refreshing what follows from those."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,24 @@ from pyspark.sql.types import StructType
 
 from lendrank import schemas
 from lendrank.operators import affordability, merge
+from lendrank.operators.behavior import with_behavior
 from lendrank.operators.joins import restrict_to
 from lendrank.operators.narration import classify_narrations
+from lendrank.plans import stages
 from lendrank.plans.workspace import Workspace
 from lendrank.schemas import BOOLEAN, INT, LONG, TEXT, TIME, Table, extended, struct
-from lendrank.sources.deliveries import ACCEPTED, CUSTOMER_FEED, FEEDS, LEDGER_FEED, Feed, check_headers, check_records
+from lendrank.session import side_by_side
+from lendrank.sources.deliveries import (
+    ACCEPTED,
+    BEHAVIOR_FEED,
+    CUSTOMER_FEED,
+    FEEDS,
+    LEDGER_FEED,
+    OUTCOME_FEED,
+    Feed,
+    check_headers,
+    check_records,
+)
 from lendrank.sources.keyed_table import KeyedTable
 from lendrank.sources.scratch import materialize
 
@@ -38,6 +52,16 @@ def stored_customers(work: Workspace) -> KeyedTable:
     return _merged(work, schemas.CUSTOMERS, "customer_id")
 
 
+def stored_events(work: Workspace) -> KeyedTable:
+    """The app log with each event once, in its newest form."""
+    return _merged(work, schemas.EVENTS, "event_id")
+
+
+def stored_outcomes(work: Workspace) -> KeyedTable:
+    """Each customer's newest loan outcome."""
+    return _merged(work, schemas.OUTCOMES, "customer_id")
+
+
 def stored_cells(work: Workspace) -> KeyedTable:
     """The stored ledger's totals per customer and month, from which the affordability features follow."""
     return _stored(work, affordability.EXACT_CELLS, *affordability.CELL_KEY)
@@ -97,6 +121,23 @@ def refresh_affordability(work: Workspace) -> None:
     update_affordability(work, customers)
 
 
+def rank_after_deliveries(work: Workspace) -> None:
+    """Merge the deliveries of all four feeds, bring both feature tables up to date, and publish a fresh ranking.
+
+    Nothing is published before every merge is complete, and a rerun after a stop doubles no row. Affordability is
+    recomputed only for the customers who were touched. Intent features take one scan of the stored log, because
+    everyone's events age as the observation end moves.
+    """
+    customers, events, outcomes = stored_customers(work), stored_events(work), stored_outcomes(work)
+    feeds = ((CUSTOMER_FEED, customers), (BEHAVIOR_FEED, events), (OUTCOME_FEED, outcomes))
+    side_by_side(work.spark, [partial(merge_ledger, work), *(partial(_merge_feed, work, *each) for each in feeds)])
+
+    update_affordability(work, customers.read())
+    work.outputs.write(schemas.AFFORDABILITY, stored_affordability(work).read())
+    work.outputs.write(schemas.INTENT, with_behavior(customers.read(), events.read(), work.settings.observation))
+    stages.publish_ranking(work, stages.predict_from_features(work, work.saved_models), outcomes.read())
+
+
 def update_affordability(work: Workspace, customers: DataFrame) -> None:
     """Bring the stored features of these customers up to the stored ledger, reading only what changed in it.
 
@@ -132,7 +173,7 @@ def _merge_feed(work: Workspace, feed: Feed, stored: KeyedTable) -> None:
 
 
 def _stored(work: Workspace, table: Table, *key: str) -> KeyedTable:
-    return KeyedTable(work.outputs.child("store"), table, key)
+    return KeyedTable(work.store, table, key)
 
 
 def _merged(work: Workspace, table: Table, key: str, remembered: Sequence[str] = ()) -> KeyedTable:

@@ -29,13 +29,18 @@ def as_scenario(source: Source) -> Scenario:
 
 @dataclass(frozen=True)
 class Workspace:
-    """The locations and settings of a job. Saved models are looked for among the inputs unless `models_dir` is set."""
+    """The locations and settings of a job.
+
+    Saved models are looked for among the inputs unless `models_dir` is set. The tables that deliveries are merged into
+    lie in `store` among the outputs unless `store_dir` is set.
+    """
 
     spark: SparkSession
     input_dir: str
     output_dir: str
     settings: Settings = DEFAULTS
     models_dir: str | None = None
+    store_dir: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, source: Source) -> "Workspace":
@@ -56,6 +61,11 @@ class Workspace:
     def outputs(self) -> Folder:
         return Folder(self.spark, self.output_dir, self.settings.table_format)
 
+    @property
+    def store(self) -> Folder:
+        """The tables that deliveries are merged into."""
+        return Folder(self.spark, self.store_dir or f"{self.output_dir}/store")
+
     @property
     def saved_models(self) -> Folder:
         """The models that scoring and explaining use."""

@@ -1,6 +1,7 @@
 """Checking inputs and deliveries, and merging deliveries into stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendrank import schemas
 from lendrank.operators.quality import quality_report
@@ -62,6 +63,15 @@ def refresh_affordability_features(spark: SparkSession, source: Source) -> DataF
     return ingest.stored_affordability(work).read()
 
 
+def rank_after_deliveries(spark: SparkSession, source: Source) -> DataFrame:
+    """The lead list published after merging the deliveries of all four feeds, marking the customers who are new."""
+    work = Workspace.scratch(spark, source)
+    ingest.rank_after_deliveries(work)
+    customers = ingest.stored_customers(work).read()
+    marks = customers.select("customer_id", (F.col("change_kind") == "inserted").alias("is_new"))
+    return work.outputs.read(schemas.RANKED_LEADS).join(marks, "customer_id")
+
+
 def _load(spark: SparkSession, source: Source, feed: deliveries.Feed) -> DataFrame:
     work = Workspace.scratch(spark, source)
     ingest.load_feed(work, feed)

@@ -6,7 +6,7 @@ from lendrank import schemas
 from lendrank.functions.dates import month_ends
 from lendrank.models.explain import obstacles
 from lendrank.operators import advice, backtest, ranking, search
-from lendrank.plans import console
+from lendrank.plans import console, trials
 from lendrank.plans.book import LeadBook
 from lendrank.plans.workspace import Source, Workspace
 
@@ -51,7 +51,7 @@ def segment_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """Who reaches the top fifth, and with what lift, by occupation, city tier and product."""
     book = LeadBook(spark, source)
     leads = book.ranked_leads.join(book.customers.select("customer_id", "city_tier"), "customer_id")
-    return backtest.segment_backtest(leads, ["occupation_type", "city_tier", "preferred_product"])
+    return backtest.segment_backtest(leads)
 
 
 def single_signal_backtest(spark: SparkSession, source: Source) -> DataFrame:
@@ -67,6 +67,13 @@ def fit_rule_what_if(spark: SparkSession, source: Source) -> DataFrame:
     return backtest.fit_scenarios(ranking.with_rank(book.leads_with_outcomes), scenarios)
 
 
+def rescore_with_edited_rules(spark: SparkSession, source: Source) -> DataFrame:
+    """Every lead's income, score and rank under the rules in force and with the analysts' draft rules added."""
+    work = Workspace.scratch(spark, source)
+    trials.rescore(work)
+    return work.outputs.read(trials.LEAD_CHANGES)
+
+
 def call_decision_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """How many leads get each call decision and next action, and how often they applied and converted."""
     return backtest.advice_backtest(LeadBook(spark, source).leads_with_outcomes)

@@ -34,7 +34,8 @@ def misread_narration_templates(spark: SparkSession, source: Source) -> DataFram
 def draft_rule_impact(spark: SparkSession, source: Source) -> DataFrame:
     """What the analysts' draft rules would move between categories, fix and break."""
     book = LeadBook(spark, source)
-    return rule_tuning.draft_impact(book.classified_ledger, book.inputs.read(schemas.DRAFT_RULES))
+    drafted = rule_tuning.with_drafts(book.settings.narration, book.inputs.read(schemas.DRAFT_RULES))
+    return rule_tuning.draft_impact(rule_tuning.category_moves(book.ledger, book.settings.narration, drafted))
 
 
 def grow_narration_rules(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,13 +1,7 @@
--- uses: classified_ledger
-SELECT current_category, draft_category, count(*) AS n_rows, count(DISTINCT customer_id) AS n_customers,
-    count(*) FILTER (true_category = draft_category AND true_category <> current_category) AS n_fixed,
-    count(*) FILTER (true_category <> draft_category AND true_category = current_category) AS n_broken
-FROM (
-    SELECT customer_id, true_category, predicted_category AS current_category,
-        coalesce((
-            SELECT arg_min(category, rule_id) FROM draft_rules d
-            WHERE contains(lower(l.narration_raw), lower(keyword))
-                AND (d.direction IS NULL OR d.direction = l.direction)
-        ), predicted_category) AS draft_category
-    FROM classified_ledger l)
+-- uses: drafted_ledger
+SELECT current_category, predicted_category AS draft_category, count(*) AS n_rows,
+    count(DISTINCT customer_id) AS n_customers,
+    count(*) FILTER (true_category = predicted_category AND true_category <> current_category) AS n_fixed,
+    count(*) FILTER (true_category <> predicted_category AND true_category = current_category) AS n_broken
+FROM drafted_ledger
 GROUP BY ALL

@@ -3,6 +3,7 @@
 import json
 from dataclasses import dataclass, field, is_dataclass, replace
 from datetime import datetime
+from types import NoneType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from lendrank.errors import SettingsError
@@ -14,6 +15,7 @@ class NarrationRule:
 
     Terms in `anywhere` also match inside words, `words` only on their own, and `before_digit` when a digit
     follows directly. `patterns` are Java regular expressions, which cost about ten times as much as a term.
+    A rule with a `direction` applies only to transactions of exactly that one.
     """
 
     category: str
@@ -21,6 +23,7 @@ class NarrationRule:
     words: tuple[str, ...] = ()
     before_digit: tuple[str, ...] = ()
     patterns: tuple[str, ...] = ()
+    direction: str | None = None
 
 
 @dataclass(frozen=True)
@@ -161,10 +164,10 @@ class Settings:
 DEFAULTS = Settings()
 
 
-def settings_from_json(text: str) -> Settings:
-    """Overlay a JSON document on the defaults. Objects merge field by field; a list replaces the whole list."""
+def settings_from_json(text: str, base: Settings = DEFAULTS) -> Settings:
+    """Overlay a JSON document on other settings. Objects merge field by field; a list replaces the whole list."""
     try:
-        return _convert(json.loads(text), Settings, DEFAULTS, "settings")
+        return _convert(json.loads(text), Settings, base, "settings")
     except (TypeError, ValueError) as error:
         raise SettingsError(f"Unusable settings: {error}") from error
 
@@ -179,6 +182,8 @@ def _convert(value: Any, kind: Any, default: Any, where: str) -> Any:
             for name, item in value.items()
         }
         return kind(**given) if default is None else replace(default, **given)
+    if NoneType in get_args(kind):
+        return None if value is None else _convert(value, get_args(kind)[0], None, where)
     if get_origin(kind) is tuple:
         return tuple(_convert(item, get_args(kind)[0], None, where) for item in _expect(value, list, where))
     if get_origin(kind) is dict:

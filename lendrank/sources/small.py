@@ -22,3 +22,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     """A few rows as a DataFrame. Going through Arrow needs no Python workers and tells Spark the exact size."""
     records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, which keeps a report's fixed rows in place when there is no data."""
+    return spark.range(1, numPartitions=1).select()

@@ -26,6 +26,12 @@ def test_lists_are_replaced_whole():
     assert settings.product_fit == (FitRule("auto", "true", 2.0),)
 
 
+def test_edits_are_laid_over_the_settings_in_force():
+    rule = '{"category": "refund", "words": ["RETURN"], "direction": "credit"}'
+    edited = settings_from_json(f'{{"narration": {{"rules": [{rule}]}}}}', settings_from_json('{"seed": 7}'))
+    assert (edited.seed, edited.narration.rules[0].direction) == (7, "credit")
+
+
 @pytest.mark.parametrize(
     ("text", "complaint"),
     [
