@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +14,16 @@ Query = Callable[[SparkSession, Source], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """Every public function of the query modules that takes just a session and a source."""
+    modules = (stages, ingest, narrations, features, training, scores, leads, requests, streams)
+    return {name: query for module in modules for name, query in queries_of(module, ["spark", "source"]).items()}
+
+
+def queries_of(module: ModuleType, parameters: list[str]) -> dict[str, Query]:
+    """A module's public functions that take exactly these parameters."""
     return {
         name: function
-        for module in (stages, ingest, narrations, features, training, scores, leads, requests, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "source"]
+        and list(inspect.signature(function).parameters) == parameters
     }

@@ -2,6 +2,7 @@
 
 import io
 import math
+import threading
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -68,6 +69,27 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, every_seconds: float, at_most: int = 20) -> Iterator[None]:
+    """Keep telling the scheduler that the only executor's shuffle files are gone, as it would learn on a cluster."""
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = threading.Event()
+
+    def lose_repeatedly():
+        for _ in range(at_most):
+            if finished.wait(every_seconds):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose_repeatedly)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
+
+
 # Makes small tables take the paths of large ones: many sort ranges, and salted shuffles in place of broadcasts.
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
