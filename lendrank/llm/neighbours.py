@@ -21,6 +21,7 @@ from lendrank.errors import SettingsError
 from lendrank.llm.batches import Columns, add_columns
 from lendrank.llm.binary_codes import MAX_BITS, MultiIndex, Quantizer, learn_quantizer, widest_angles
 from lendrank.llm.corpus import one_row_per_id
+from lendrank.session import shuffle_partitions
 from lendrank.sources.scratch import materialize
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "radius": pa.int64()})
@@ -85,7 +86,7 @@ class HashIndex:
 
         def by_task(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
             # The count is set by hand, since Spark would merge these tasks by bytes, which say little of their work.
-            tasks = min(2 * shards * blocks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+            tasks = min(2 * shards * blocks, shuffle_partitions(rows.sparkSession))
             placed = rows.withColumn("shard", shard).withColumn("block", block)
             return placed.repartition(tasks, "shard", "block").groupBy("shard", "block")
 

@@ -37,6 +37,7 @@ from lendrank.llm.warc_records import (
     payload_digest,
     read_records,
 )
+from lendrank.session import shuffle_partitions
 from lendrank.sources import files
 from lendrank.sources.scratch import materialize
 
@@ -134,7 +135,7 @@ def read_indexed(index: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
                     member = io.BytesIO(file.read_at(entry["length"], entry["offset"]))
                     yield from (_as_row(record, archive) for record in read_records(member, archive))
 
-    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(index.sparkSession)
     places = index.select("archive", "offset", "length")
     by_stretch = places.repartition(tasks, "archive", F.floor(F.col("offset") / split_bytes))
     return map_rows(by_stretch.sortWithinPartitions("archive", "offset"), read_partition, _RECORDS)
