@@ -31,9 +31,11 @@ from lendrank.llm.skew import SaltedRows, with_summary
 from lendrank.llm.tiles import TileLinks, jaccard, jaccard_matrix, shingle_sets
 from lendrank.llm.words import running_total
 from lendrank.operators.joins import lookup_join, salted_join
+from lendrank.session import shuffle_partitions
 from lendrank.sources.scratch import materialize
 
-_ROOM_IN_CELL = 1_000_000
+# Below this many texts, a tile costs less to compare than to assemble.
+_SMALL_CELL_TEXTS = 128
 
 
 @dataclass(frozen=True)
@@ -41,8 +43,9 @@ class Similarity:
     """Texts are linked if their sets of `ngram_words` lower-cased words have a similarity of `threshold` or more.
 
     A pair right at the threshold is found with the probability `recall`, and a more similar one almost surely.
-    A cell holds about `cell_shingles` shingles or `cell_texts` texts, whichever is reached first. Cores are looked for
-    in band buckets of more than `crowd_texts`, from where they save more than they cost.
+    A cell holds at most about `cell_shingles` shingles and `cell_texts` texts, and fewer where that would be more than
+    one task's share of all candidates. Cores are looked for in band buckets of more than `crowd_texts`, from where they
+    save more than they cost. These three sizes only lay out the work.
     """
 
     ngram_words: int = 5
@@ -121,7 +124,7 @@ class JaccardJoin:
 
     @cached_property
     def _candidates(self) -> DataFrame:
-        """`doc_id`, `copies`, the `room` that it takes in a cell, and its shared `bands`, for every candidate.
+        """`doc_id`, `copies`, `n_shingles` and the shared `bands` of every candidate.
 
         Its `home` is the smallest hash of an id in its buckets, which most of its candidates share. Its `popularity`,
         the total size of its buckets, estimates how similar it is to all others.
@@ -136,9 +139,7 @@ class JaccardJoin:
             F.sum("members").alias("popularity"),
             (F.max("members") > self.similarity.crowd_texts).alias("in_crowd"),
         )
-        share = F.greatest(F.col("n_shingles") / self.similarity.cell_shingles, F.lit(1 / self.similarity.cell_texts))
-        sizes = originals.select("doc_id", "copies", F.ceil(share * _ROOM_IN_CELL).alias("room"))
-        return materialize(candidates.join(sizes, "doc_id"))
+        return materialize(candidates.join(originals.select("doc_id", "copies", "n_shingles"), "doc_id"))
 
     @cached_property
     def _candidate_texts(self) -> DataFrame:
@@ -146,13 +147,18 @@ class JaccardJoin:
 
     def _blocks(self, core_similarity: float | None = None) -> DataFrame:
         """The candidates with their `block`, its numbers of `cells` and `block_copies`, and a core's `centre`."""
-        crowd = self._candidates.where("in_crowd")
-        if core_similarity is None or crowd.isEmpty():
-            members = self._candidates.withColumn("centre", F.lit(None).cast("long"))
+        candidates = self._candidates
+        count, has_crowd = candidates.agg(F.count("*"), F.bool_or("in_crowd")).first()
+        if has_crowd and core_similarity is not None:
+            members = candidates.join(self._cores(candidates.where("in_crowd"), core_similarity), "doc_id", "left")
         else:
-            members = self._candidates.join(self._cores(crowd, core_similarity), "doc_id", "left")
+            members = candidates.withColumn("centre", F.lit(None).cast("long"))
         block = F.when(F.col("centre").isNull(), F.col("home")).otherwise(F.xxhash64("centre", F.lit("core")))
-        sizes = [F.ceil(F.sum("room") / _ROOM_IN_CELL).alias("cells"), F.sum("copies").alias("block_copies")]
+
+        share_of_task = count // shuffle_partitions(candidates.sparkSession)
+        cell_texts = min(max(share_of_task, _SMALL_CELL_TEXTS), self.similarity.cell_texts)
+        cells = F.ceil(F.greatest(F.sum("n_shingles") / self.similarity.cell_shingles, F.count("*") / cell_texts))
+        sizes = [cells.alias("cells"), F.sum("copies").alias("block_copies")]
         return materialize(with_summary(members.withColumn("block", block), "block", sizes, spread_by=["doc_id"]))
 
     def _cores(self, crowd: DataFrame, core_similarity: float) -> DataFrame:
