@@ -10,9 +10,7 @@ just that phrase. Stretches in which every seed is *crowded*, with three occurre
 their full-length windows compared by hash. No exact repeat of the minimum length escapes both.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -21,39 +19,19 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendrank.errors import SettingsError
 from lendrank.llm.batches import Columns, add_columns, map_batches, map_groups, unused_name
-from lendrank.llm.chaining import align_chain, chain_anchors, winnow
+from lendrank.llm.chaining import winnow
 from lendrank.llm.corpus import identified_texts, text_of
+from lendrank.llm.excerpts import Excerpt, PassageRules, SharedSeed, compare_excerpts, plan_requests
 from lendrank.llm.skew import with_summary
-from lendrank.llm.words import ngram_hashes, ranges, running_total, split_words, text_numbers, window_hashes
+from lendrank.llm.words import ngram_hashes, ranges, running_total, split_words, text_numbers
 from lendrank.sources.scratch import materialize
 
 _WORDS_PER_FETCH = 250_000
 _WORD = regex.compile(r"[^ \t-\r]+")
-_PASSAGE = "doc_id long, start int, end int, source_doc_id long, source_start int, source_end int, n_edits int"
-# A request for the words from `start` to `end` of document `holder`, on behalf of document `doc_id`. The two sides of
-# a chain have the same `part` and its anchors; a crowded stretch has a part of its own and no anchors.
-_REQUEST = "holder long, doc_id long, part int, start int, end int, anchors array<int>"
-
-
-@dataclass(frozen=True)
-class PassageRules:
-    """A passage has at least `min_words` words, and at most `edit_rate` edits per word against its source.
-
-    A seed is `seed_words` long, and one is chosen in every `seed_window` positions. A chain skips at most `max_gap`
-    words between two seeds, and an alignment reaches at most `min_words` beyond the outermost ones.
-    """
-
-    min_words: int = 50
-    edit_rate: float = 0.2
-    seed_words: int = 8
-    seed_window: int = 16
-    max_gap: int = 100
-
-    def __post_init__(self) -> None:
-        if self.seed_words + self.seed_window - 1 > self.min_words:
-            raise SettingsError("A passage of min_words must span a whole window of seeds.")
+_REQUEST = "holder long, part int, start int, end int, anchors array<int>"
+_PASSAGE = "start int, end int, source_doc_id long, source_start int, source_end int, n_edits int"
+_WINDOW = "hash long, position int, covered boolean"
 
 
 def find_passages(
@@ -64,13 +42,13 @@ def find_passages(
     The columns are `doc_id`, `start`, `end`, `source_doc_id`, `source_start`, `source_end` and `n_edits`. Positions
     count words from 0 and ends are exclusive. Words are runs of anything but ASCII white space, compared exactly.
     Passages from different sources may overlap. Texts that are null, empty or too short have none. Rows without an id
-    take no part, rows that share an id count once, and other columns are ignored.
+    take no part, rows that share an id count once, and other columns are ignored. An empty table gives no rows.
     """
     texts = identified_texts(docs, id_column, text_column)
     requests = materialize(_chain(_anchors(_seeds(texts, rules)), rules))
     found = materialize(_align(_fetch(texts, requests), rules))
-    aligned = found.where("source_doc_id IS NOT NULL").drop("windows")
-    return aligned.unionByName(_repeated_windows(found.select("doc_id", F.inline("windows")), rules.min_words))
+    by_windows = _repeated_windows(found.select("doc_id", F.inline("windows")), rules.min_words)
+    return found.select("doc_id", F.inline("passages")).unionByName(by_windows)
 
 
 def remove_passages(
@@ -120,47 +98,13 @@ def _chain(anchors: DataFrame, rules: PassageRules) -> DataFrame:
     """Turn each document's anchors into requests for the words of its chains and of its crowded stretches."""
 
     def requests_of(batch: pa.RecordBatch, documents: list[slice]) -> Iterator[tuple]:
-        names = ("doc_id", "position", "source", "source_position", "crowded")
-        ids, positions, sources, source_positions, crowded = (batch[name].to_numpy(False).tolist() for name in names)
+        ids = batch["doc_id"].to_numpy().tolist()
+        seeds = list(map(SharedSeed, *(batch[name].to_numpy(False).tolist() for name in SharedSeed._fields)))
         for rows in documents:
-            doc_id, by_source = ids[rows.start], defaultdict(list)
-            for row in range(rows.start, rows.stop):
-                if sources[row] != doc_id:
-                    by_source[sources[row]].append((positions[row], source_positions[row]))
-            chains = [
-                (source, chain)
-                for source, found in by_source.items()
-                for chain in chain_anchors(_without_stutter(found, rules.max_gap), rules.max_gap)
-            ]
-            for part, (source, chain) in enumerate(chains):
-                for holder, side in zip((doc_id, source), zip(*chain, strict=True), strict=True):
-                    start, end = max(0, side[0] - rules.min_words), side[-1] + rules.seed_words + rules.min_words
-                    yield holder, doc_id, part, start, end, [position - start for position in side]
-            in_crowds = [positions[row] for row in range(rows.start, rows.stop) if crowded[row]]
-            for part, (start, end) in enumerate(_crowded_stretches(in_crowds, rules), len(chains)):
-                yield doc_id, doc_id, part, start, end, []
-
-    return map_groups(anchors, ["doc_id"], ["position"], requests_of, _REQUEST)
-
-
-def _without_stutter(anchors: list[tuple[int, int]], max_gap: int) -> list[tuple[int, int]]:
-    """Leave out a seed's close repeats, which no chain can hold together. They are crowded, so windows cover them."""
-    kept, last_seen = [], {}
-    for position, source_position in anchors:
-        if position - last_seen.get(source_position, -np.inf) > max_gap:
-            kept.append((position, source_position))
-        last_seen[source_position] = position
-    return kept
-
-
-def _crowded_stretches(positions: list[int], rules: PassageRules) -> Iterator[tuple[int, int]]:
-    """The spans of at least `min_words` in which every window of seeds has a crowded one."""
-    breaks = [at for at, pair in enumerate(pairwise(positions), 1) if pair[1] - pair[0] > rules.seed_window]
-    for first, after in pairwise([0, *breaks, len(positions)] if positions else []):
-        start = max(0, positions[first] - rules.seed_window + 1)
-        end = positions[after - 1] + rules.seed_window - 1 + rules.seed_words
-        if end - start >= rules.min_words:
-            yield start, end
+            doc_id = ids[rows.start]
+            yield from ((doc_id, *request) for request in plan_requests(doc_id, seeds[rows], rules))
+
+    return map_groups(anchors, ["doc_id"], ["position"], requests_of, f"doc_id long, {_REQUEST}")
 
 
 def _fetch(texts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -187,30 +131,20 @@ def _fetch(texts: DataFrame, requests: DataFrame) -> DataFrame:
     return map_batches(with_text, cut_excerpts, schema)
 
 
-@dataclass(frozen=True)
-class _Excerpt:
-    holder: int
-    start: int
-    anchors: np.ndarray
-    words: np.ndarray
-
-
 def _align(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
-    """A row for each aligned passage, and one with the `windows` of each crowded stretch that remain to be compared."""
+    """The aligned `passages` of each document, and the `windows` of it that remain to be compared."""
 
     def align_documents(batch: pa.RecordBatch, documents: list[slice]) -> Iterator[tuple]:
         ids, holders, starts = (batch[name].to_numpy().tolist() for name in ("doc_id", "holder", "start"))
-        fetched = list(map(_Excerpt, holders, starts, _as_arrays(batch["anchors"]), _as_arrays(batch["words"])))
+        fetched = list(map(Excerpt, holders, starts, _as_arrays(batch["anchors"]), _as_arrays(batch["words"])))
         for rows in documents:
-            sides = [excerpt for excerpt in fetched[rows] if len(excerpt.anchors)]
-            sources = sides[0::2]
-            passages = _outermost(list(_aligned_passages(sides[1::2], sources, rules)))
-            yield from ((ids[rows.start], *passage, None) for passage in passages)
-            for windows in _open_windows(fetched[rows][len(sides) :], sources, passages, rules.min_words):
-                yield ids[rows.start], *[None] * 6, windows
+            doc_id = ids[rows.start]
+            passages, windows = compare_excerpts(doc_id, fetched[rows], rules)
+            if passages or windows:
+                yield doc_id, passages, windows
 
-    schema = f"{_PASSAGE}, windows array<struct<hash long, position int, covered boolean>>"
-    return map_groups(excerpts, ["doc_id"], ["part", "holder"], align_documents, schema)
+    schema = f"doc_id long, passages array<struct<{_PASSAGE}>>, windows array<struct<{_WINDOW}>>"
+    return map_groups(excerpts, ["doc_id"], ["part"], align_documents, schema)
 
 
 def _as_arrays(lists: pa.ListArray) -> list[np.ndarray]:
@@ -218,40 +152,6 @@ def _as_arrays(lists: pa.ListArray) -> list[np.ndarray]:
     return [values[start:end] for start, end in pairwise(lists.offsets.to_numpy().tolist())]
 
 
-def _aligned_passages(ours: list[_Excerpt], sources: list[_Excerpt], rules: PassageRules) -> Iterator[tuple]:
-    for own, source in zip(ours, sources, strict=True):
-        chain = list(zip(own.anchors.tolist(), source.anchors.tolist(), strict=True))
-        for found in align_chain(own.words.tolist(), source.words.tolist(), chain, rules.edit_rate):
-            if found.end - found.start >= rules.min_words:
-                theirs = (source.start + found.source_start, source.start + found.source_end)
-                yield own.start + found.start, own.start + found.end, source.holder, *theirs, found.edits
-
-
-def _outermost(passages: list[tuple]) -> list[tuple]:
-    """Leave out the passages that lie within another."""
-    kept: list[tuple] = []
-    for passage in sorted(passages, key=lambda passage: (passage[0], -passage[1], *passage[2:])):
-        if not kept or passage[1] > kept[-1][1]:
-            kept.append(passage)
-    return kept
-
-
-def _open_windows(
-    stretches: list[_Excerpt], sources: list[_Excerpt], passages: list[tuple], width: int
-) -> Iterator[list[tuple]]:
-    """Each stretch's windows, but for those that a passage covers and that are known not to occur here first."""
-    if not stretches:
-        return
-    earlier = set().union(*(window_hashes(source.words, width).view(np.int64).tolist() for source in sources))
-    for stretch in stretches:
-        hashes = window_hashes(stretch.words, width).view(np.int64)
-        covered = np.zeros(len(hashes), bool)
-        for start, end, *_ in passages:
-            covered[max(0, start - stretch.start) : max(0, end - width + 1 - stretch.start)] = True
-        windows = zip(hashes.tolist(), range(stretch.start, stretch.start + len(hashes)), covered.tolist(), strict=True)
-        yield [window for window in windows if not (window[2] and window[0] in earlier)]
-
-
 def _repeated_windows(windows: DataFrame, width: int) -> DataFrame:
     """Passages made of consecutive uncovered windows that first occur in one and the same other document."""
     aggregates = [_first_occurrence(), F.max(F.when(~F.col("covered"), F.col("doc_id"))).alias("last_open_id")]

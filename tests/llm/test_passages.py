@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from lendrank.llm import queries
 from lendrank.llm.chaining import chain_anchors, edit_distance, winnow
 from lendrank.llm.corpus import read_table
-from lendrank.llm.passages import PassageRules, find_passages, remove_passages
+from lendrank.llm.excerpts import PassageRules
+from lendrank.llm.passages import find_passages, remove_passages
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, table, with_clutter, words
 
 SEQUENCES = st.lists(st.integers(0, 2), max_size=10)
