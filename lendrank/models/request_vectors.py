@@ -5,6 +5,7 @@ the caller. So it is imitated: a least-squares fit from words and word pairs to
 bring. Every term gets a vector, and those stay in a table, so the vocabulary may be of any size.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import NGram
@@ -22,9 +23,11 @@ from lendrank.operators.sampling import in_rough_holdout
 from lendrank.settings import DEFAULTS, RequestSettings
 from lendrank.sources.scratch import materialize
 
-# Each pass moves a term's vector by this multiple of its mean share of what its requests still miss. They are the
-# Chebyshev steps for curvatures from 0.06 to 1. Stopping after three keeps rare terms from learning noise.
-_STEPS = (1.07, 1.89, 8.13)
+# Each pass moves a term's vector by a multiple of its mean share of what its requests still miss. Steps taken from
+# the roots of a Chebyshev polynomial of the fourth kind leave the least error that so few passes can guarantee.
+# Many more would teach rare terms the noise of their few requests.
+_PASSES = 6
+_STEPS = [math.sin(math.pi * root / (2 * _PASSES + 1)) ** -2 for root in range(_PASSES, 0, -1)]
 # Added to the number of requests with a term, which holds back the vectors of rare ones.
 _DAMPING = 0.3
 
