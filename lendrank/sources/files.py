@@ -2,10 +2,15 @@
 
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 _PEEKED_BYTES = 4096
+_PEEKED_FOOTER_BYTES = 1 << 16
+# A Parquet file ends with its footer, the footer's length in four bytes, and this mark.
+_PARQUET_MARK = b"PAR1"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -76,6 +81,22 @@ def first_character(spark: SparkSession, uri: str) -> str:
         stream.close()
 
 
+def parquet_schema(spark: SparkSession, path: str) -> pa.Schema | None:
+    """The schema of a Parquet file, or of a folder's first part file, if a look at the file's end reveals it."""
+    file_system, location = _locate(spark, path)
+    found = file_system.globStatus(location if file_system.isFile(location) else location.suffix("/part-*.parquet"))
+    if not found:
+        return None
+    stream = file_system.open(found[0].getPath())
+    try:
+        stream.seek(max(0, found[0].getLen() - _PEEKED_FOOTER_BYTES))
+        end = bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+    holds_footer = end.endswith(_PARQUET_MARK) and int.from_bytes(end[-8:-4], "little") + 8 <= len(end)
+    return pq.read_schema(pa.BufferReader(end)) if holds_footer else None
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write a small JSON file."""
     file_system, location = _locate(spark, path)

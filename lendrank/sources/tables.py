@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lendrank.errors import MissingDataError, SchemaError, SettingsError
 from lendrank.schemas import Table
@@ -168,7 +169,11 @@ def _format_of(path: str) -> str:
 
 
 def _read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    return conform(spark.read.parquet(path), table)
+    """Asking Spark for the schema takes a job, which is spared if a file shows just the declared names and types."""
+    stored = {column.name: column.type for column in files.parquet_schema(spark, path) or ()}
+    is_as_declared = all(stored.get(column.name) == column.type for column in to_arrow_schema(table.schema))
+    reader = spark.read.schema(table.schema) if is_as_declared and not table.stored_as else spark.read
+    return conform(reader.parquet(path), table)
 
 
 def _read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:

@@ -3,6 +3,8 @@ import json
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,3 +156,13 @@ def test_a_table_may_have_a_path_and_column_names_of_its_own(spark, tmp_path, ta
     Folder(spark, str(tmp_path), table_format).write(stored, rows)
     source = TableSource("loan_outcomes", f"labels.{table_format}", {"loan_type": "Product"})
     assert Folder(spark, str(tmp_path), sources=[source]).read(schemas.OUTCOMES).first().loan_type == "b"
+
+
+@pytest.mark.parametrize("extra_columns", [0, 1_500], ids=["short footer", "long footer"])
+def test_a_parquet_file_reads_the_same_whether_or_not_its_end_shows_the_schema(spark, tmp_path, extra_columns):
+    outcomes = table_of(spark, schemas.OUTCOMES, [{"customer_id": "A", "applied_flag": 1}]).toArrow()
+    columns = {f"extra_{number}": [number] for number in range(extra_columns)}
+    path = str(tmp_path / "loan_outcomes.parquet")
+    pq.write_table(pa.table(columns | {name: outcomes[name] for name in reversed(outcomes.column_names)}), path)
+    assert (files.parquet_schema(spark, path) is None) == bool(extra_columns)
+    assert_same_rows(Folder(spark, str(tmp_path)).read(schemas.OUTCOMES), outcomes)
