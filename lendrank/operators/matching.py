@@ -108,8 +108,9 @@ def answer_requests(requests: DataFrame, leads: DataFrame, keep_unmatched: bool
     With `keep_unmatched`, a request that matches nothing gets one row with `list_no` 0 and no lead.
     """
     layout = _lay_out(requests, leads)
-    lists = _best_of_each_search(layout, last_rank=leads.agg(or_zero(F.max("rank"))).first()[0])
-    answers = salted_join(lists, leads, ["rank"], spread_by="search")
+    (last_rank,) = leads.select("rank").orderBy(F.desc("rank")).first() or (0,)
+    # Both sides are freshly shuffled, so Spark itself splits the rows of a lead who is on most lists.
+    answers = _best_of_each_search(layout, last_rank).join(leads, "rank")
     asked = layout.requests.select("request_id", "search")
     shown = salted_join(asked, answers, ["search"], spread_by="request_id", how="left" if keep_unmatched else "inner")
     return shown.select("request_id", or_zero(F.col("list_no")).alias("list_no"), *leads.columns)
@@ -142,7 +143,7 @@ def _best_of_each_search(layout: _Layout, last_rank: int) -> DataFrame:
     pages_needed = layout.search_spans.withColumn("page", F.explode(F.sequence(F.lit(1), _page_of("lead_limit"))))
     offered = salted_join(pages_needed, pages, ["span", "page"], spread_by="search")
     candidates = offered.where(F.col("place") <= F.col("lead_limit")).select(*_SEARCH, "rank")
-    return materialize(number_by_rank(candidates, _SEARCH, "list_no", "lead_limit", last_rank).drop("lead_limit"))
+    return number_by_rank(candidates, _SEARCH, "list_no", "lead_limit", last_rank).drop("lead_limit")
 
 
 def _contenders(layout: _Layout) -> DataFrame:
