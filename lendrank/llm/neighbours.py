@@ -74,7 +74,8 @@ class HashIndex:
         nearby = self._probe(queries.withColumn("radius", F.lit(MAX_BITS)), blocks, goal, _NARROW_PASS)
         nearby = materialize(_best(nearby, k).drop("rank"))
         radii = nearby.groupBy("query_id").agg(F.when(F.count("*") == k, F.max("radius"))).toDF("vec_id", "radius")
-        farther = self._probe(queries.join(radii, "vec_id", "left").fillna(MAX_BITS), blocks, goal, _WIDE_PASS)
+        narrowed = queries.join(radii, "vec_id", "left").fillna(MAX_BITS, ["radius"])
+        farther = self._probe(narrowed, blocks, goal, _WIDE_PASS)
         return _best(nearby.unionByName(farther), k).select("query_id", "rank", "vec_id", "score")
 
     def _probe(self, queries: DataFrame, blocks: int, goal: "_Goal", flips: range) -> DataFrame:
