@@ -19,35 +19,39 @@ from lendrank.llm.corpus import text_of
 from lendrank.llm.vocabulary import Vocabulary, bytes_of, split_by_pattern
 from lendrank.llm.words import running_total, text_numbers
 
-# Each step contracts the leftmost pair of lowest rank in every word, and closes the gap that this leaves among its
-# positions. A word without any pair to contract is finished. Rank and position are packed so that one `min` finds both.
+# A row is a token, its position and the token after it. Each step contracts the leftmost pair of lowest rank in every
+# word: the pair's first row goes, the second gets the merged token, and the positions close up. A word without any pair
+# to contract is finished. Rank and position are packed into one number, so that one `min` finds both.
 CONTRACT_PAIRS = """
-WITH RECURSIVE state(word, position, token, finished) AS (
-    SELECT word, position, token, false FROM word_bytes
+WITH RECURSIVE state(word, position, token, next_token, finished) AS (
+    SELECT word, position, token, if(lead(word) OVER along = word, lead(token) OVER along, NULL), false
+    FROM word_bytes
+    WINDOW along AS (ORDER BY position)
     UNION ALL (
-        WITH pairs AS (
-            SELECT word, position, token, lead(word) OVER along AS next_word, lead(token) OVER along AS next_token
-            FROM state WHERE NOT finished
-            WINDOW along AS (ORDER BY position)
-        ), lowest AS (
+        WITH lowest AS (
             SELECT word, min(rank::BIGINT << 32 | position) AS packed
-            FROM pairs JOIN merges ON left_token = token AND right_token = next_token
-            WHERE next_word = word
+            FROM state JOIN merges ON left_token = token AND right_token = next_token
+            WHERE NOT finished
             GROUP BY word
         ), chosen AS (
             SELECT word, (packed >> 32)::INTEGER AS merged, (packed & 4294967295)::INTEGER AS pair FROM lowest
         )
-        SELECT word, if(position > pair, position - 1, position), if(position = pair, merged, token), pair IS NULL
+        SELECT
+            word,
+            if(position > pair, position - 1, position),
+            if(position = pair + 1, merged, token),
+            if(position = pair - 1, merged, next_token),
+            pair IS NULL
         FROM state LEFT JOIN chosen USING (word)
-        WHERE NOT finished AND position IS DISTINCT FROM pair + 1
+        WHERE NOT finished AND position IS DISTINCT FROM pair
     )
 )
 SELECT word, token FROM state WHERE finished ORDER BY position
 """
 
 JOIN_TOKENS = """
-SELECT text_number, CASE WHEN count(hex) = count(*) THEN unhex(string_agg(hex, '' ORDER BY position)) END
-FROM text_tokens LEFT JOIN tokens USING (token)
+SELECT text_number, count(*) AS n_known, unhex(string_agg(hex, '' ORDER BY position)) AS spelling
+FROM text_tokens JOIN tokens USING (token)
 GROUP BY text_number
 """
 
@@ -194,9 +198,12 @@ def _decode_batch(database: duckdb.DuckDBPyConnection, id_lists: pa.ListArray) -
             "token": ids,
         }
     )
-    parts = [[] if is_valid else [None] for is_valid in id_lists.is_valid().to_pylist()]
+    parts: list[list[bytes]] = [[] for _ in lengths]
+    known = np.zeros_like(lengths)
     for start in range(0, len(ids), _TOKENS_PER_QUERY):
         database.register("text_tokens", text_tokens.slice(start, _TOKENS_PER_QUERY))
-        for text_number, part in database.execute(JOIN_TOKENS).fetchall():
-            parts[text_number].append(part)
-    return [None if None in text_parts else b"".join(text_parts) for text_parts in parts]
+        for text_number, n_known, spelling in database.execute(JOIN_TOKENS).fetchall():
+            parts[text_number].append(spelling)
+            known[text_number] += n_known
+    is_whole = (known == lengths) & id_lists.is_valid().to_numpy(zero_copy_only=False)
+    return [b"".join(spellings) if whole else None for spellings, whole in zip(parts, is_whole, strict=True)]
