@@ -71,7 +71,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -
     merges = _merge_table(vocabulary.ranks)
 
     def encode_partition(batches: Iterator[pa.Array]) -> Iterator[Columns]:
-        with _database("merges", merges) as database:
+        with _database(merges=merges) as database:
             encoder = _Encoder(database, vocabulary.ranks)
             for texts in batches:
                 yield [encoder.encode(texts)]
@@ -84,17 +84,29 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
 
     An empty list gives no bytes. A null list, or one with a null or unknown id, gives null.
     """
-    ranks = vocabulary.ranks
-    tokens = pa.table({"token": pa.array(ranks.values(), pa.int32()), "hex": [token.hex() for token in ranks]})
+    tokens = _token_table(vocabulary.ranks)
 
     def decode_partition(batches: Iterator[pa.Array]) -> Iterator[Columns]:
-        with _database("tokens", tokens) as database:
+        with _database(tokens=tokens) as database:
             for id_lists in batches:
                 yield [_decode_batch(database, id_lists)]
 
     return add_columns(docs, F.col(ids_column), decode_partition, "decoded binary")
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """`encode`, then `decode` the ids, to show that they lose nothing. A task does both in one Python process."""
+    merges, tokens = _merge_table(vocabulary.ranks), _token_table(vocabulary.ranks)
+
+    def convert_partition(batches: Iterator[pa.Array]) -> Iterator[Columns]:
+        with _database(merges=merges, tokens=tokens) as database:
+            encoder = _Encoder(database, vocabulary.ranks)
+            for id_lists in map(encoder.encode, batches):
+                yield [id_lists, _decode_batch(database, id_lists)]
+
+    return add_columns(docs, text_of(text_column), convert_partition, "token_ids array<int>, decoded binary")
+
+
 class _Encoder:
     """Encodes the batches of one partition."""
 
@@ -145,14 +157,20 @@ class _Encoder:
         return pa.ListArray.from_arrays(running_total(np.bincount(result["word"])), result["token"])
 
 
-def _database(name: str, table: pa.Table) -> duckdb.DuckDBPyConnection:
-    """An in-memory database with one table, which keeps to the task's one core and writes no files."""
+def _database(**tables: pa.Table) -> duckdb.DuckDBPyConnection:
+    """An in-memory database of the tables, which keeps to the task's one core and writes no files."""
     database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
     database.execute("SET enable_progress_bar = false")
-    database.from_arrow(table).create(name)
+    for name, table in tables.items():
+        database.from_arrow(table).create(name)
     return database
 
 
+def _token_table(ranks: dict[bytes, int]) -> pa.Table:
+    """Every token with its bytes in hexadecimal, since DuckDB joins up text but not bytes."""
+    return pa.table({"token": pa.array(ranks.values(), pa.int32()), "hex": [token.hex() for token in ranks]})
+
+
 def _merge_table(ranks: dict[bytes, int]) -> pa.Table:
     """Every pair of tokens that spells a third, with the rank of that one."""
     merges = [

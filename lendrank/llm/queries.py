@@ -25,9 +25,7 @@ _NEIGHBOURS = 5
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and of the decoded bytes."""
-    vocabulary = load_vocabulary()
-    encoded = bpe.encode(read_spread(spark, data_dir, "documents"), vocabulary).select("doc_id", "token_ids")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_spread(spark, data_dir, "documents"), load_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -60,6 +60,7 @@ def test_repeated_rows_clashing_columns_and_empty_tables(spark):
     docs = with_clutter(table(spark, [(None, "a")] * 2, "doc_id long, text string"), "token_ids", "decoded", "word")
     both_ways = bpe.decode(bpe.encode(docs, single_bytes), single_bytes)
     assert both_ways.collect() == [(None, "a", [97], b"a", "clutter")] * 2
+    assert bpe.round_trip(docs, single_bytes).collect() == both_ways.collect()
     assert "Exchange" not in plan_of(both_ways)
     assert bpe.decode(bpe.encode(documents(spark, []), single_bytes), single_bytes).collect() == []
 
@@ -74,14 +75,16 @@ def test_unusable_vocabularies_are_refused(monkeypatch):
         load_vocabulary()
 
 
-def test_the_query_digests_every_document(spark, tiny_dir, tokenizer):
-    rows = by_key(queries.token_round_trip(spark, tiny_dir), "doc_id")
-    for doc in pq.read_table(f"{tiny_dir}/documents.parquet").to_pylist():
-        ids = tokenizer.encode_ordinary(doc["text"])
-        assert rows.pop(doc["doc_id"]) == {
-            "doc_id": doc["doc_id"],
+def test_the_query_digests_every_document(spark, tiny_dir, tmp_path, tokenizer):
+    texts = [*ODD_TEXTS, *pq.read_table(f"{tiny_dir}/documents.parquet")["text"].to_pylist()]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_key(queries.token_round_trip(spark, str(tmp_path)), "doc_id")
+    for doc_id, text in enumerate(each or "" for each in texts):
+        ids = tokenizer.encode_ordinary(text)
+        assert rows.pop(doc_id) == {
+            "doc_id": doc_id,
             "n_tokens": len(ids),
             "ids_sha256": hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
-            "decoded_sha256": hashlib.sha256(doc["text"].encode()).hexdigest(),
+            "decoded_sha256": hashlib.sha256(text.encode()).hexdigest(),
         }
     assert not rows
