@@ -35,8 +35,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs at the same time and return their results in order.
 
-    Boosting runs thousands of short stages that leave executors idle in between, so two fits take little longer
-    than one. If a job fails, the others still finish before its error is raised.
+    Executors idle while a job is planned and while the last tasks of a stage finish, so two jobs of many short stages
+    take little longer than one. If a job fails, the others still finish before its error is raised.
     """
     with ThreadPoolExecutor(len(jobs)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
