@@ -64,9 +64,11 @@ _TOKENS_PER_QUERY = 200_000
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
     """Add `token_ids`, the ids of the whole text. No special tokens are used: their spellings are ordinary text.
 
+    Of pairs with the same rank, the leftmost is contracted first. The query's cost is quadratic in a word's length, so
+    a word of over `LONG_WORD_BYTES` is contracted by the same rule with a heap.
+
     A null or empty text gets no ids. Every row is encoded on its own, repeated or not, and other columns pass through,
-    except that an existing `token_ids` is replaced. The query's cost is quadratic in a word's length, so a word of over
-    `LONG_WORD_BYTES` is contracted by the same rule with a heap.
+    except that an existing `token_ids` is replaced. An empty table stays empty.
     """
     merges = _merge_table(vocabulary.ranks)
 

@@ -28,6 +28,7 @@ class DomainClassifier:
         Rows with the same id and text become one, and `n_rows` counts them. Tokens are the words of the whole text.
         A text that is null, empty or made of unseen words gets the priors. Words are not independent, so their summed
         evidence is divided by the root of their number; a text that straddles two domains then belongs to both.
+        Other columns are ignored, and an empty table gives no rows.
         """
         numbers = range(len(self.domains))
         words = docs.select("doc_id", text_hash().alias("text_hash"), "text").select(

@@ -67,7 +67,10 @@ class Mix:
         return self.rates.withColumn("n_copies", F.floor(F.col("rate") + luck).cast("int"))
 
     def resample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """Each row of the documents that the rates were fitted for, unchanged, as often as `draw` says."""
+        """Each row of the documents that the rates were fitted for, unchanged, as often as `draw` says.
+
+        Repeated rows share one draw. A null id or text is drawn like any other, and no column's name can clash.
+        """
         doc_id, hashed, copies, copy = (unused_name() for _ in range(4))
         drawn = self.draw(seed).where("n_copies > 0").select("doc_id", "text_hash", "n_copies")
         same_document = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (text_hash() == F.col(hashed))

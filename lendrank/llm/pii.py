@@ -201,6 +201,7 @@ def find_personal_data(
 
     Spans of different kinds may overlap. Within a kind, the recognizer listed first wins. A null or empty text has no
     spans. Every row is kept, repeated or not, with all its columns, except that an existing `pii_spans` is replaced.
+    An empty table stays empty.
     """
 
     def find_in_partition(batches: Iterator[pa.Array]) -> Iterator[Columns]:

@@ -53,8 +53,9 @@ class QualityModel:
     ) -> DataFrame:
         """Add `expected_grade`, `tail_probability` of at least `min_grade`, and `kept`, replacing any of those names.
 
-        Every row is graded on its own and on its whole text. A null text, or one without words, has no grade and is
-        not kept. A model that saw no ratings grades nothing and keeps every text that has words.
+        Every row is graded on its own, repeated or not, and on its whole text. It is kept at `min_probability` or
+        more. A null text, or one without words, has no grade and is not kept. A model that saw no ratings grades
+        nothing and keeps every text that has words. An empty table stays empty.
         """
 
         def grade_partition(batches: Iterator[pa.Array]) -> Iterator[Columns]:

@@ -51,7 +51,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_mix_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's language posteriors, and the rate and copies at which it enters a more even mix."""
+    """Every document's likeliest language (the first, in a tie), and its rate and copies in a more even mix."""
     mix = language_mix(read_spread(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     domain = F.element_at(F.lit(list(mix.targets)), likeliest).alias("domain")

@@ -51,7 +51,8 @@ def check_repetition(
     - `repeat_spans`: the union of all occurrences, as word positions from 0 with exclusive ends.
     - `passes_repetition_rules`.
 
-    A null or empty text measures 0 throughout and passes. Rows are judged on their own, repeated or not.
+    A text right at a limit passes, and so does a null or empty one, which measures 0 throughout. Rows are judged on
+    their own, repeated or not. An empty table stays empty.
     """
 
     def measure_partition(batches: Iterator[pa.Array]) -> Iterator[Columns]:

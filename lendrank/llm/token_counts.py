@@ -41,6 +41,7 @@ def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFra
     """For each row and vocabulary: `doc_id`, `source`, `lang`, `tokenizer_version`, `n_tokens` and `n_bytes`.
 
     Whole texts are counted, and a null text as an empty one. Repeated rows count each time; other columns are ignored.
+    An empty table gives no rows.
     """
 
     def count_partition(batches: Iterator[pa.Array]) -> Iterator[Columns]:
