@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate, redact, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
-last return the columns that they were given, whatever their names. An empty table passes through every stage.
+last return the columns that they were given, whatever their names. Every stage reads whole texts, however long, and
+lets an empty table through. Only the second tells repeated rows from others, and only it needs an id.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///tokens
 """
@@ -28,7 +29,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact copies, near copies or repeated rows, keep the one with the smallest id."""
+    """Of each group of exact copies, near copies or repeated rows, keep the one with the smallest id.
+
+    Rows without an id or without words are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -38,7 +42,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def even_out_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large languages. No rate exceeds 1, which would bring back the copies just removed."""
+    """Thin out the large languages. No rate exceeds 1, which would bring back the copies just removed.
+
+    Language is judged from the text, so `lang` may be null. A text without words belongs to each by its prior.
+    """
     return language_mix(docs, read_table(spark, sf_dir, "labels"), MixTarget(max_rate=1.0)).resample(docs)
 
 
