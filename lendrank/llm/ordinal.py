@@ -24,13 +24,16 @@ class SparseRows:
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product of each row with the weights."""
         filled = np.diff(self.offsets) > 0
-        products = np.zeros(len(filled))
-        products[filled] = np.add.reduceat(weights[self.columns] * self.values, self.offsets[:-1][filled])
+        products, terms = np.zeros(len(filled)), weights[self.columns]
+        terms *= self.values
+        products[filled] = np.add.reduceat(terms, self.offsets[:-1][filled])
         return products
 
     def column_sums(self, row_weights: np.ndarray, width: int) -> np.ndarray:
         """The weighted sum of the rows."""
-        return np.bincount(self.columns, np.repeat(row_weights, np.diff(self.offsets)) * self.values, width)
+        terms = np.repeat(row_weights.astype(float), np.diff(self.offsets))
+        terms *= self.values
+        return np.bincount(self.columns, terms, width)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

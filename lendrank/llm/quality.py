@@ -21,11 +21,12 @@ from lendrank.llm.words import hash_strings, scramble, split_words, text_numbers
 from lendrank.sources.scratch import materialize
 
 HASH_BITS = 20
-_STEM_LETTERS = 4
+# Beginnings of these lengths let the rare forms of a word, or its compounds, learn from one another.
+_STEM_LETTERS = (4, 6, 8)
 # What a run of each class of characters becomes in a word's shape: "Hello42!" has the shape "Aa0!".
 _SHAPE_CLASSES = {r"[\p{Ll}\p{Lo}\p{M}]+": "a", r"\p{Lu}+": "A", r"\p{N}+": "0"}
 # A text has few features of form and many of wording. This keeps the former from being outvoted.
-_FORM_WEIGHT = 4.0
+_FORM_WEIGHT = 2.0
 _SMOOTHING_DOCUMENTS = 4
 
 
@@ -36,7 +37,7 @@ class Training:
     max_rows: int = 8_000
     max_bytes: int = 32 << 20
     prior_deviation: float = 10.0
-    max_iterations: int = 60
+    max_iterations: int = 120
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,7 @@ def grades_from_flags(labels: DataFrame) -> DataFrame:
 
 
 def hashed_features(texts: pa.Array) -> SparseRows:
-    """The square roots of the frequencies of each text's words, stems, word shapes and immediately repeated words."""
+    """The square roots of the frequencies of each text's word stems, word shapes and immediately repeated words."""
     words = split_words(texts)
     plain = pc.utf8_lower(pc.utf8_trim(words.distinct, string.punctuation))
     shapes = words.distinct
@@ -110,12 +111,13 @@ def hashed_features(texts: pa.Array) -> SparseRows:
         shapes = pc.replace_substring_regex(shapes, characters, mark)
 
     owners = text_numbers(words.offsets)
-    views = (plain, pc.utf8_slice_codeunits(plain, 0, _STEM_LETTERS), shapes)
-    word, stem, shape = (
-        (scramble(hash_strings(view) + salt) >> (64 - HASH_BITS)).astype(np.int64) for salt, view in enumerate(views)
+    stems = (pc.utf8_slice_codeunits(plain, 0, letters) for letters in _STEM_LETTERS)
+    form, *wording = (
+        (scramble(hash_strings(view) + salt) >> (64 - HASH_BITS)).astype(np.int64)
+        for salt, view in enumerate((shapes, *stems))
     )
     # Wording takes the odd columns and form the even ones, of which column 0 counts the repeated words.
-    cells = [(owners << HASH_BITS) | columns[words.ids] for columns in (word | 1, stem | 1, shape & ~1)]
+    cells = [(owners << HASH_BITS) | columns[words.ids] for columns in (form & ~1, *(each | 1 for each in wording))]
     cells.append(owners[1:][(np.diff(words.ids) == 0) & (np.diff(owners) == 0)] << HASH_BITS)
     filled, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, columns = np.divmod(filled, 1 << HASH_BITS)
