@@ -5,6 +5,7 @@ An *anchor* is a pair of positions at which the two sequences share a seed.
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, groupby, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,9 @@ Anchor = tuple[int, int]
 # How many edits more than the tolerated rate end an extension, and keep two matches from being joined.
 _EXTENSION_DROP = 3
 _GAP_DROP = 16
+# The most edits per word beyond the outermost seeds. More would pad a short repeat with unrelated words.
+_END_RATE = 0.5
+ROUNDING = 1e-9
 
 
 class Alignment(NamedTuple):
@@ -98,28 +102,50 @@ def chain_anchors(anchors: Sequence[Anchor], max_gap: int) -> Iterator[list[Anch
             yield chain[::-1]
 
 
-def align_chain(words: list[int], source: list[int], chain: Sequence[Anchor], edit_rate: float) -> list[Alignment]:
-    """Align along a chain, in as few pieces as keep to `edit_rate` edits per word.
-
-    Each anchor grows into a maximal exact match. Matches are joined by aligning the words between them, and the
-    outer ends are extended for as long as that pays.
+def complete_anchors(words: list[int], source: list[int], chain: Sequence[Anchor], width: int) -> list[Anchor]:
+    """The chain and an anchor for every other shared run of `width` words, as near its diagonal as the source has it."""
+    given = dict(chain)
+    places: dict[tuple, list[int]] = {}
+    for place, run in enumerate(zip(*(source[step:] for step in range(width)))):
+        places.setdefault(run, []).append(place)
+    anchors, shift = [], chain[0][1] - chain[0][0]
+    for position, run in enumerate(zip(*(words[step:] for step in range(width)))):
+        if position in given:
+            shift = given[position] - position
+            anchors.append((position, given[position]))
+        elif found := places.get(run):
+            at = bisect_left(found, position + shift)
+            _, nearest = min((abs(place - position - shift), place) for place in found[max(at - 1, 0) : at + 1])
+            anchors.append((position, nearest))
+    return anchors
+
+
+def align_chain(
+    words: list[int], source: list[int], chain: Sequence[Anchor], edit_rate: float, min_words: int
+) -> list[Alignment]:
+    """The alignments along a chain that have `min_words` or more and keep to `edit_rate`. Some may lie in others.
+
+    Each anchor grows into a maximal exact match, and the words between matches are aligned. The rate holds for an
+    alignment as a whole, wherever its edits lie. A long run of edits is bridged only between pieces that are too short
+    alone. The outer ends are extended for as long as that pays, or as far as it takes to reach `min_words`.
     """
-    pieces: list[Alignment] = []
-    for match in _exact_matches(words, source, chain):
-        if pieces and (joined := _join(words, source, pieces[-1], match, edit_rate)):
-            pieces[-1] = joined
-        else:
-            pieces.append(match)
-
-    extended: list[Alignment] = []
-    for start, end, source_start, source_end, edits in pieces:
-        if extended and end <= extended[-1].end:
-            continue
-        back, source_back, back_edits = _extend(words[:start][::-1], source[:source_start][::-1], edit_rate)
-        on, source_on, on_edits = _extend(words[end:], source[source_end:], edit_rate)
-        edits += back_edits + on_edits
-        extended.append(Alignment(start - back, end + on, source_start - source_back, source_end + source_on, edits))
-    return extended
+    exact = _exact_matches(words, source, chain)
+    matches = _in_succession(exact)
+    gaps = [(words[a.end : b.start], source[a.source_end : b.source_start]) for a, b in pairwise(matches)]
+    costs = [edit_distance(*gap) for gap in gaps]
+    spent = [0, *accumulate(costs)]
+
+    def aligned(first: int, after: int) -> list[Alignment]:
+        cores = _longest_joins(matches[first:after], spent[first:after], edit_rate)
+        return [whole for core in cores if (whole := _with_ends(words, source, core, edit_rate, min_words))]
+
+    breaks = [at + 1 for at, cost in enumerate(costs) if cost > edit_rate * len(gaps[at][0]) + _GAP_DROP]
+    pieces = {bounds: aligned(*bounds) for bounds in pairwise([0, *breaks, len(matches)])}
+    found = [alignment for alignments in pieces.values() for alignment in alignments]
+    for is_short, neighbours in groupby(pieces, key=lambda bounds: not pieces[bounds]):
+        if is_short and len(short := list(neighbours)) > 1:
+            found += aligned(short[0][0], short[-1][1])
+    return found + [match for match in exact if match.end - match.start >= min_words]
 
 
 def edit_distance(first: list[int], second: list[int]) -> int:
@@ -146,15 +172,57 @@ def _exact_matches(words: list[int], source: list[int], chain: Sequence[Anchor])
     return sorted(matches)
 
 
-def _join(words: list[int], source: list[int], left: Alignment, right: Alignment, edit_rate: float) -> Alignment | None:
-    overlap = max(0, left.end - right.start, left.source_end - right.source_start)
-    if right.start + overlap > right.end:
-        return None
-    between = words[left.end : right.start + overlap]
-    edits = edit_distance(between, source[left.source_end : right.source_start + overlap])
-    if edits > edit_rate * len(between) + _GAP_DROP or left.edits + edits > edit_rate * (right.end - left.start):
-        return None
-    return Alignment(left.start, right.end, left.source_start, right.source_end, left.edits + edits)
+def _in_succession(matches: list[Alignment]) -> list[Alignment]:
+    """Trim each match to what follows the one before it in both sequences."""
+    kept = matches[:1]
+    for start, end, source_start, source_end, _ in matches[1:]:
+        overlap = max(0, kept[-1].end - start, kept[-1].source_end - source_start)
+        if start + overlap < end:
+            kept.append(Alignment(start + overlap, end, source_start + overlap, source_end, 0))
+    return kept
+
+
+def _longest_joins(matches: list[Alignment], spent: list[int], edit_rate: float) -> Iterator[Alignment]:
+    """The outermost runs of matches that keep to the rate, given the edits `spent` on the way to each match."""
+    credits = [edit_rate * match.end - edits for match, edits in zip(matches, spent, strict=True)]
+    best_from_end, reached = list(accumulate(reversed(credits), max)), -1
+    for first, match in enumerate(matches):
+        last = len(matches) - 1 - bisect_left(best_from_end, edit_rate * match.start - spent[first] - ROUNDING)
+        if last > reached:
+            reached, edits = last, spent[last] - spent[first]
+            yield Alignment(match.start, matches[last].end, match.source_start, matches[last].source_end, edits)
+
+
+def _with_ends(
+    words: list[int], source: list[int], core: Alignment, edit_rate: float, min_words: int
+) -> Alignment | None:
+    """The core with its ends extended, if it has or can reach `min_words`."""
+    before = words[: core.start][::-1], source[: core.source_start][::-1]
+    after = words[core.end :], source[core.source_end :]
+
+    def grown(back: tuple[int, int, int], on: tuple[int, int, int]) -> Alignment:
+        source_span = core.source_start - back[1], core.source_end + on[1]
+        return Alignment(core.start - back[0], core.end + on[0], *source_span, core.edits + back[2] + on[2])
+
+    def fits(found: Alignment) -> bool:
+        return found.end - found.start >= min_words and found.edits <= edit_rate * (found.end - found.start) + ROUNDING
+
+    if fits(paying := grown(_extend(*before, edit_rate), _extend(*after, edit_rate))):
+        return paying
+    spare = int(edit_rate * min_words + ROUNDING) + 1 - core.edits
+    options = (grown(*ends) for ends in product(_possible_ends(*before, spare), _possible_ends(*after, spare)))
+    return min(filter(fits, options), key=lambda found: (found.edits, found.start - found.end), default=None)
+
+
+def _possible_ends(first: list[int], second: list[int], most_edits: int) -> Iterator[tuple[int, int, int]]:
+    """For each number of edits, the longest prefixes that end in the same word and keep to `_END_RATE`."""
+    front = {0: _slide(first, second, 0, 0)}
+    yield front[0], front[0], 0
+    for edits in range(1, most_edits + 1):
+        front = _next_front(first, second, front)
+        ends = [(at, at + shift) for shift, at in front.items() if edits <= _END_RATE * at]
+        if ends := [(at, to) for at, to in ends if first[at - 1] == second[to - 1]]:
+            yield *max(ends), edits
 
 
 def _extend(first: list[int], second: list[int], edit_rate: float) -> tuple[int, int, int]:

@@ -3,37 +3,57 @@
 Positions count words from 0 and ends are exclusive. Words are compared by their hashes.
 """
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 
 from lendrank.errors import SettingsError
-from lendrank.llm.chaining import Anchor, align_chain, chain_anchors
+from lendrank.llm.chaining import ROUNDING, Anchor, align_chain, chain_anchors, complete_anchors
 from lendrank.llm.words import window_hashes
 
+_LONGEST_SEED = 8
+
 
 @dataclass(frozen=True)
 class PassageRules:
     """A passage has at least `min_words` words, and at most `edit_rate` edits per word against its source.
 
-    A seed is `seed_words` long, and one is chosen in every `seed_window` positions. A chain skips at most `max_gap`
+    It begins and ends with unedited words, and at most half of the words beyond its outermost seeds are edited.
+
+    A seed is `seed_words` long, and one is chosen in every `seed_window` positions. By default every position has a
+    seed, short enough that the allowed edits cannot spoil them all: 10 edits in 50 words leave 7 seeds of 4 words.
+    Longer or sparser seeds cost less, but are certain to find only exact repeats. A chain skips at most `max_gap`
     words between two seeds, and an alignment reaches at most `min_words` beyond the outermost ones.
     """
 
     min_words: int = 50
     edit_rate: float = 0.2
-    seed_words: int = 8
-    seed_window: int = 16
+    seed_words: int | None = None
+    seed_window: int = 1
     max_gap: int = 100
 
     def __post_init__(self) -> None:
+        if self.seed_words is None:
+            widths = [width for width in range(1, _LONGEST_SEED + 1) if self._intact_runs(width) > 0]
+            object.__setattr__(self, "seed_words", max(widths, default=1))
         if self.seed_words + self.seed_window - 1 > self.min_words:
             raise SettingsError("A passage of min_words must span a whole window of seeds.")
 
+    @property
+    def fewest_seeds(self) -> int:
+        """How many seeds a passage that can be found shares with its source, at least."""
+        return max(self._intact_runs(self.seed_words), 1) if self.seed_window == 1 else 1
+
+    def _intact_runs(self, width: int) -> int:
+        """An edit spoils at most `width` of a passage's runs of `width` words."""
+        return ceil(self.min_words * (1 - width * self.edit_rate) - ROUNDING) - width + 1
+
 
 class SharedSeed(NamedTuple):
     """A seed of a document, where the corpus has it first, and whether it is *crowded*: found three times or more."""
@@ -91,10 +111,22 @@ def plan_requests(doc_id: int, seeds: Sequence[SharedSeed], rules: PassageRules)
     for seed in seeds:
         if seed.source != doc_id:
             anchors_by_source[seed.source].append((seed.position, seed.source_position))
+    repeated = [seed.position for seed in seeds if seed.source != doc_id]
+    paired = {seed.position for seed in seeds if not seed.crowded}
+    fewest = rules.fewest_seeds
+
+    def is_promising(anchors: list[Anchor]) -> bool:
+        """Too few anchors still count if one has no other source, and seeds that lead elsewhere make up the number."""
+        if paired.isdisjoint(position for position, _ in anchors):
+            return len(anchors) >= fewest
+        start, end = anchors[0][0] - rules.min_words, anchors[-1][0] + rules.min_words
+        return bisect_left(repeated, end) - bisect_left(repeated, start) >= fewest
+
     chains = [
         (source, chain)
         for source, anchors in anchors_by_source.items()
-        for chain in chain_anchors(_without_stutter(anchors, rules.max_gap), rules.max_gap)
+        if is_promising(anchors)
+        for chain in filter(is_promising, chain_anchors(_without_stutter(anchors, rules.max_gap), rules.max_gap))
     ]
     for part, (source, chain) in enumerate(chains):
         own_positions, source_positions = zip(*chain, strict=True)
@@ -144,8 +176,11 @@ def _crowded_stretches(positions: list[int], rules: PassageRules) -> Iterator[tu
 
 def _align(own: Excerpt, source: Excerpt, rules: PassageRules) -> Iterator[Passage]:
     chain = list(zip(own.anchors.tolist(), source.anchors.tolist(), strict=True))
-    for found in align_chain(own.words.tolist(), source.words.tolist(), chain, rules.edit_rate):
-        if found.end - found.start >= rules.min_words:
+    words, source_words = own.words.tolist(), source.words.tolist()
+    anchors = complete_anchors(words, source_words, chain, rules.seed_words)
+    completed = chain_anchors(anchors, rules.max_gap) if anchors != chain else []
+    for each in [chain, *(other for other in completed if other != chain and len(other) >= rules.fewest_seeds)]:
+        for found in align_chain(words, source_words, each, rules.edit_rate, rules.min_words):
             yield Passage(
                 start=own.start + found.start,
                 end=own.start + found.end,

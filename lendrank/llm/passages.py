@@ -1,7 +1,7 @@
 """Finding and cutting passages that repeat across documents, word for word or with edits.
 
-1. Winnowed k-mer seeds are joined to their first occurrence in the corpus. A seed in a million documents thus makes
-   a million anchors, not their square.
+1. K-mer seeds, short enough to outlast the allowed edits, are joined to their first occurrence in the corpus. A seed
+   in a million documents thus makes a million anchors, not their square.
 2. A document's anchors to each source are chained (`chaining.chain_anchors`).
 3. Only the words around a chain are fetched from its two documents and aligned.
 

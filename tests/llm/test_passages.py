@@ -88,6 +88,38 @@ def test_exact_and_edited_passages_are_found_to_the_word(spark):
     ]
 
 
+def reworded_at_random(quote, rate, draw):
+    """A made-up source that words were replaced in, left out of or added to, all but the first and last two."""
+    source = [[word] for word in quote]
+    for place in draw.sample(range(2, len(quote) - 2), int(rate * len(quote))):
+        source[place] = draw.choice([[f"new{place}"], [], [quote[place], f"new{place}"]])
+    return sum(source, [])
+
+
+def test_passages_are_found_up_to_the_allowed_edit_rate(spark):
+    draw, pairs = random.Random(0), []
+    for length in range(50, 101):
+        for rate in (0.05, 0.1, 0.2):
+            quote = words(length, len(pairs))
+            pairs.append((reworded_at_random(quote, rate, draw), quote))
+    for length, step in [(50, 5), (100, 5), (60, 8), (400, 8), (60, 10)]:
+        quote = words(length, len(pairs))
+        pairs.append((edited(quote, range(2, length, step)), quote))
+    for length, places in [(50, range(4, 14)), (50, range(20, 30)), (120, range(48, 72))]:
+        quote = words(length, len(pairs))
+        pairs.append((edited(quote, places), quote))
+    parts = [part for pair in pairs for part in pair]
+    texts = [" ".join(words(30, 1000 + n) + part + words(30, 2000 + n)) for n, part in enumerate(parts)]
+    passages = find_passages(documents(spark, texts)).collect()
+    assert {(row.doc_id, row.source_doc_id) for row in passages} == {(n + 1, n) for n in range(0, len(parts), 2)}
+    assert_complete_and_sound(texts, passages)
+
+
+@pytest.mark.parametrize(("rate", "width"), [(0, 8), (0.1, 8), (0.2, 4), (0.3, 3)])
+def test_seeds_are_as_long_as_the_edit_rate_allows(rate, width):
+    assert PassageRules(edit_rate=rate).seed_words == width
+
+
 def test_a_passage_whose_every_seed_first_occurs_elsewhere_is_found(spark):
     quote = words(70, 1)
     parts = [*(quote[start : start + 40] for start in range(0, 31, 5)), quote, quote]
