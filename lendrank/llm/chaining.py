@@ -103,7 +103,7 @@ def chain_anchors(anchors: Sequence[Anchor], max_gap: int) -> Iterator[list[Anch
 
 
 def complete_anchors(words: list[int], source: list[int], chain: Sequence[Anchor], width: int) -> list[Anchor]:
-    """The chain and an anchor for every other shared run of `width` words, as near its diagonal as the source has it."""
+    """The chain and an anchor for every other shared run of `width` words, as near its diagonal as possible."""
     given = dict(chain)
     places: dict[tuple, list[int]] = {}
     for place, run in enumerate(zip(*(source[step:] for step in range(width)))):

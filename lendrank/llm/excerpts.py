@@ -3,8 +3,7 @@
 Positions count words from 0 and ends are exclusive. Words are compared by their hashes.
 """
 
-from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -14,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from lendrank.errors import SettingsError
-from lendrank.llm.chaining import ROUNDING, Anchor, align_chain, chain_anchors, complete_anchors
+from lendrank.llm.chaining import ROUNDING, Alignment, Anchor, align_chain, chain_anchors, complete_anchors
 from lendrank.llm.words import window_hashes
 
 _LONGEST_SEED = 8
@@ -29,7 +28,7 @@ class PassageRules:
     A seed is `seed_words` long, and one is chosen in every `seed_window` positions. By default every position has a
     seed, short enough that the allowed edits cannot spoil them all: 10 edits in 50 words leave 7 seeds of 4 words.
     Longer or sparser seeds cost less, but are certain to find only exact repeats. A chain skips at most `max_gap`
-    words between two seeds, and an alignment reaches at most `min_words` beyond the outermost ones.
+    words between two seeds, and an alignment goes at most `reach` words beyond the outermost ones.
     """
 
     min_words: int = 50
@@ -50,13 +49,18 @@ class PassageRules:
         """How many seeds a passage that can be found shares with its source, at least."""
         return max(self._intact_runs(self.seed_words), 1) if self.seed_window == 1 else 1
 
+    @property
+    def reach(self) -> int:
+        """The words to look at on either side of a seed, to see all of a passage too short to be split in two."""
+        return ceil(2 * self.min_words * (1 + self.edit_rate))
+
     def _intact_runs(self, width: int) -> int:
         """An edit spoils at most `width` of a passage's runs of `width` words."""
         return ceil(self.min_words * (1 - width * self.edit_rate) - ROUNDING) - width + 1
 
 
 class SharedSeed(NamedTuple):
-    """A seed of a document, where the corpus has it first, and whether it is *crowded*: found three times or more."""
+    """A seed of a document, the occurrence it is paired with, and whether it is *crowded*: found thrice or more."""
 
     position: int
     source: int
@@ -107,38 +111,30 @@ class WordWindow(NamedTuple):
 
 def plan_requests(doc_id: int, seeds: Sequence[SharedSeed], rules: PassageRules) -> Iterator[Request]:
     """Chain a document's seeds, given in order, and call for the words of the chains and of its crowded stretches."""
-    anchors_by_source: dict[int, list[Anchor]] = defaultdict(list)
-    for seed in seeds:
-        if seed.source != doc_id:
-            anchors_by_source[seed.source].append((seed.position, seed.source_position))
-    repeated = [seed.position for seed in seeds if seed.source != doc_id]
-    paired = {seed.position for seed in seeds if not seed.crowded}
-    fewest = rules.fewest_seeds
-
-    def is_promising(anchors: list[Anchor]) -> bool:
-        """Too few anchors still count if one has no other source, and seeds that lead elsewhere make up the number."""
-        if paired.isdisjoint(position for position, _ in anchors):
-            return len(anchors) >= fewest
-        start, end = anchors[0][0] - rules.min_words, anchors[-1][0] + rules.min_words
-        return bisect_left(repeated, end) - bisect_left(repeated, start) >= fewest
-
+    uses = Counter((seed.source, seed.source_position) for seed in seeds)
     chains = [
         (source, chain)
-        for source, anchors in anchors_by_source.items()
-        if is_promising(anchors)
-        for chain in filter(is_promising, chain_anchors(_without_stutter(anchors, rules.max_gap), rules.max_gap))
+        for source, anchors in _anchors_by_source(doc_id, seeds).items()
+        if len(anchors) >= rules.fewest_seeds
+        for chain in chain_anchors(_without_stutter(anchors, rules.max_gap), rules.max_gap)
+        if sum(uses[source, source_position] for _, source_position in chain) >= rules.fewest_seeds
     ]
-    for part, (source, chain) in enumerate(chains):
-        own_positions, source_positions = zip(*chain, strict=True)
-        for holder, positions in ((doc_id, own_positions), (source, source_positions)):
-            start, end = max(0, positions[0] - rules.min_words), positions[-1] + rules.seed_words + rules.min_words
-            yield Request(holder, part, start, end, [position - start for position in positions])
+    yield from _both_sides(doc_id, chains, rules)
 
     stretches = _crowded_stretches([seed.position for seed in seeds if seed.crowded], rules)
     for part, (start, end) in enumerate(stretches, len(chains)):
         yield Request(doc_id, part, start, end, [])
 
 
+def plan_partner_requests(doc_id: int, seeds: Sequence[SharedSeed], rules: PassageRules) -> Iterator[Request]:
+    """The same for seeds whose sources are known to give a passage, so that a single anchor is enough."""
+    # A seed can have several partners in one source. Taking the last first keeps them out of each other's chains.
+    ordered = sorted(seeds, key=lambda seed: (seed.position, -seed.source_position))
+    by_source = _anchors_by_source(doc_id, ordered).items()
+    chains = [(source, chain) for source, anchors in by_source for chain in chain_anchors(anchors, rules.max_gap)]
+    return _both_sides(doc_id, chains, rules)
+
+
 def compare_excerpts(
     doc_id: int, excerpts: Sequence[Excerpt], rules: PassageRules
 ) -> tuple[list[Passage], list[WordWindow]]:
@@ -150,10 +146,44 @@ def compare_excerpts(
     sources = [excerpt for excerpt in excerpts if excerpt.holder != doc_id]
     stretches = [excerpt for excerpt in excerpts if not len(excerpt.anchors)]
     aligned = [passage for sides in zip(own_sides, sources, strict=True) for passage in _align(*sides, rules)]
-    passages = _outermost(aligned)
+    passages = outermost(aligned)
     return passages, list(_open_windows(stretches, sources, passages, rules.min_words)) if stretches else []
 
 
+def align_words(words: list[int], source: list[int], chain: list[Anchor], rules: PassageRules) -> Iterator[Alignment]:
+    """The alignments along a chain, then along those that all the seeds shared by the two sequences make."""
+    yield from align_chain(words, source, chain, rules.edit_rate, rules.min_words)
+    if (anchors := complete_anchors(words, source, chain, rules.seed_words)) != chain:
+        for other in chain_anchors(anchors, rules.max_gap):
+            if other != chain and len(other) >= rules.fewest_seeds:
+                yield from align_chain(words, source, other, rules.edit_rate, rules.min_words)
+
+
+def outermost(passages: list[Passage]) -> list[Passage]:
+    """Leave out the passages that lie within another."""
+    kept: list[Passage] = []
+    for passage in sorted(passages, key=lambda passage: (passage.start, -passage.end, passage)):
+        if not kept or passage.end > kept[-1].end:
+            kept.append(passage)
+    return kept
+
+
+def _anchors_by_source(doc_id: int, seeds: Sequence[SharedSeed]) -> dict[int, list[Anchor]]:
+    anchors: dict[int, list[Anchor]] = defaultdict(list)
+    for seed in seeds:
+        if seed.source != doc_id:
+            anchors[seed.source].append((seed.position, seed.source_position))
+    return anchors
+
+
+def _both_sides(doc_id: int, chains: list[tuple[int, list[Anchor]]], rules: PassageRules) -> Iterator[Request]:
+    for part, (source, chain) in enumerate(chains):
+        own_positions, source_positions = zip(*chain, strict=True)
+        for holder, positions in ((doc_id, own_positions), (source, source_positions)):
+            start, end = max(0, positions[0] - rules.reach), positions[-1] + rules.seed_words + rules.reach
+            yield Request(holder, part, start, end, [position - start for position in positions])
+
+
 def _without_stutter(anchors: list[Anchor], max_gap: int) -> list[Anchor]:
     """Leave out a seed's close repeats, which no chain can hold together. They are crowded, so windows cover them."""
     kept, last_seen = [], {}
@@ -176,28 +206,15 @@ def _crowded_stretches(positions: list[int], rules: PassageRules) -> Iterator[tu
 
 def _align(own: Excerpt, source: Excerpt, rules: PassageRules) -> Iterator[Passage]:
     chain = list(zip(own.anchors.tolist(), source.anchors.tolist(), strict=True))
-    words, source_words = own.words.tolist(), source.words.tolist()
-    anchors = complete_anchors(words, source_words, chain, rules.seed_words)
-    completed = chain_anchors(anchors, rules.max_gap) if anchors != chain else []
-    for each in [chain, *(other for other in completed if other != chain and len(other) >= rules.fewest_seeds)]:
-        for found in align_chain(words, source_words, each, rules.edit_rate, rules.min_words):
-            yield Passage(
-                start=own.start + found.start,
-                end=own.start + found.end,
-                source_doc_id=source.holder,
-                source_start=source.start + found.source_start,
-                source_end=source.start + found.source_end,
-                n_edits=found.edits,
-            )
-
-
-def _outermost(passages: list[Passage]) -> list[Passage]:
-    """Leave out the passages that lie within another."""
-    kept: list[Passage] = []
-    for passage in sorted(passages, key=lambda passage: (passage.start, -passage.end, passage)):
-        if not kept or passage.end > kept[-1].end:
-            kept.append(passage)
-    return kept
+    for found in align_words(own.words.tolist(), source.words.tolist(), chain, rules):
+        yield Passage(
+            start=own.start + found.start,
+            end=own.start + found.end,
+            source_doc_id=source.holder,
+            source_start=source.start + found.source_start,
+            source_end=source.start + found.source_end,
+            n_edits=found.edits,
+        )
 
 
 def _open_windows(

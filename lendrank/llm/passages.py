@@ -8,27 +8,45 @@
 A passage made up of common phrases could be missed, since each of its seeds may lead to some other document that has
 just that phrase. Stretches in which every seed is *crowded*, with three occurrences or more, therefore also have all
 their full-length windows compared by hash. No exact repeat of the minimum length escapes both.
+
+An edited passage can escape both. So each seed that could be part of a passage but is still in none looks for a partner
+among all its earlier occurrences (`partners`), and those anchors go through steps 2 and 3 too. Copies of one text are
+covered by then. A common phrase in otherwise different texts costs the square of its count, in tiles of bounded size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendrank.llm.batches import Columns, add_columns, map_batches, map_groups, unused_name
 from lendrank.llm.chaining import winnow
 from lendrank.llm.corpus import identified_texts, text_of
-from lendrank.llm.excerpts import Excerpt, PassageRules, SharedSeed, compare_excerpts, plan_requests
+from lendrank.llm.excerpts import (
+    Excerpt,
+    Passage,
+    PassageRules,
+    Request,
+    SharedSeed,
+    compare_excerpts,
+    outermost,
+    plan_partner_requests,
+    plan_requests,
+)
+from lendrank.llm.partners import candidate_pairs, choose_partners, open_seeds
 from lendrank.llm.skew import with_summary
 from lendrank.llm.words import ngram_hashes, ranges, running_total, split_words, text_numbers
 from lendrank.sources.scratch import materialize
 
 _WORDS_PER_FETCH = 250_000
+_TILE_SIDE = 4096
 _WORD = regex.compile(r"[^ \t-\r]+")
+_ANCHOR = "doc_id long, position int, source long, source_position int, crowded boolean"
 _REQUEST = "holder long, part int, start int, end int, anchors array<int>"
 _PASSAGE = "start int, end int, source_doc_id long, source_start int, source_end int, n_edits int"
 _WINDOW = "hash long, position int, covered boolean"
@@ -45,10 +63,15 @@ def find_passages(
     take no part, rows that share an id count once, and other columns are ignored. An empty table gives no rows.
     """
     texts = identified_texts(docs, id_column, text_column)
-    requests = materialize(_chain(_anchors(_seeds(texts, rules)), rules))
-    found = materialize(_align(_fetch(texts, requests), rules))
+    shared = materialize(_by_document(_anchors(_seeds(texts, rules))))
+    found = materialize(_align(_fetch(texts, materialize(_chain(shared, plan_requests, rules))), rules))
     by_windows = _repeated_windows(found.select("doc_id", F.inline("windows")), rules.min_words)
-    return found.select("doc_id", F.inline("passages")).unionByName(by_windows)
+    passages = materialize(found.select("doc_id", F.inline("passages")).unionByName(by_windows))
+
+    partners = _partners(_with_contexts(texts, _open_occurrences(shared, passages, rules), rules), rules)
+    requests = materialize(_chain(_by_document(partners), plan_partner_requests, rules))
+    by_partners = _align(_fetch(texts, requests), rules).select("doc_id", F.inline("passages"))
+    return _outermost(passages.unionByName(by_partners))
 
 
 def remove_passages(
@@ -87,24 +110,32 @@ def _anchors(seeds: DataFrame) -> DataFrame:
     aggregates = [_first_occurrence(), F.max("doc_id").alias("last_id"), (F.count("*") > 2).alias("crowded")]
     shared = with_summary(seeds, "seed", aggregates, spread_by=["doc_id"], where="first.doc_id < last_id")
     first = (F.col("first.doc_id").alias("source"), F.col("first.position").alias("source_position"))
-    return shared.select("doc_id", "position", *first, "crowded")
+    return shared.select("doc_id", "position", *first, "crowded", "seed")
 
 
 def _first_occurrence() -> Column:
     return F.min(F.struct("doc_id", "position")).alias("first")
 
 
-def _chain(anchors: DataFrame, rules: PassageRules) -> DataFrame:
-    """Turn each document's anchors into requests for the words of its chains and of its crowded stretches."""
+def _by_document(seeds: DataFrame) -> DataFrame:
+    """The `seeds` of each document as one list, in the order of the other columns."""
+    return seeds.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct(*seeds.drop("doc_id").columns))).alias("seeds")
+    )
 
-    def requests_of(batch: pa.RecordBatch, documents: list[slice]) -> Iterator[tuple]:
-        ids = batch["doc_id"].to_numpy().tolist()
-        seeds = list(map(SharedSeed, *(batch[name].to_numpy(False).tolist() for name in SharedSeed._fields)))
-        for rows in documents:
-            doc_id = ids[rows.start]
-            yield from ((doc_id, *request) for request in plan_requests(doc_id, seeds[rows], rules))
 
-    return map_groups(anchors, ["doc_id"], ["position"], requests_of, f"doc_id long, {_REQUEST}")
+def _chain(shared: DataFrame, plan: Callable[..., Iterator[Request]], rules: PassageRules) -> DataFrame:
+    """Turn each document's anchors into the requests for words that `plan` makes of them."""
+
+    def requests_of(batch: pa.RecordBatch) -> Iterator[Columns]:
+        requests = []
+        for doc_id, seeds in zip(batch["doc_id"].to_pylist(), batch["seeds"], strict=True):
+            fields = (seeds.values.field(name).to_numpy(False).tolist() for name in SharedSeed._fields)
+            requests += [(doc_id, *request) for request in plan(doc_id, list(map(SharedSeed, *fields)), rules)]
+        if requests:
+            yield list(zip(*requests, strict=True))
+
+    return map_batches(shared, requests_of, f"doc_id long, {_REQUEST}")
 
 
 def _fetch(texts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -172,6 +203,88 @@ def _repeated_windows(windows: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _open_occurrences(shared: DataFrame, passages: DataFrame, rules: PassageRules) -> DataFrame:
+    """Every occurrence of the seeds that are open somewhere, with the number of rows and columns of their tiles."""
+
+    def mark(batch: pa.RecordBatch) -> Iterator[Columns]:
+        seeds, offsets = batch["seeds"].flatten(), running_total(batch["seeds"].value_lengths().to_numpy())
+        ids, positions = batch["doc_id"].to_numpy()[text_numbers(offsets)], seeds.field("position").to_numpy()
+        is_repeat, is_open = seeds.field("source").to_numpy() < ids, np.zeros(len(seeds), bool)
+        for rows, spans in zip(map(slice, offsets, offsets[1:]), batch["spans"].to_pylist(), strict=True):
+            if len(repeats := positions[rows][is_repeat[rows]]) >= rules.fewest_seeds:
+                is_open[rows.start + np.searchsorted(positions[rows], open_seeds(repeats, spans or [], rules))] = True
+        # A long run starts afresh every `min_words`, since a context shows only so much of it.
+        follows = is_open[:-1] & (np.diff(positions) == 1) & (np.diff(ids) == 0) & (positions[1:] % rules.min_words > 0)
+        yield [ids, positions, seeds.field("seed"), is_open, np.append(False, follows)]
+
+    spans = passages.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    schema = "doc_id long, position int, seed long, is_open boolean, continues boolean"
+    marked = map_batches(shared.join(spans, "doc_id", "left"), mark, schema)
+    counts = {"tile_rows": F.count_if("is_open"), "tile_columns": F.count("*")}
+    sides = [F.ceil(count / _TILE_SIDE).cast("int").alias(name) for name, count in counts.items()]
+    last_open = F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("last_open_id")
+    wanted = with_summary(marked, "seed", [*sides, last_open], spread_by=["doc_id"], where="tile_rows > 0")
+    return wanted.where("is_open OR doc_id < last_open_id").select(*marked.columns, *counts)
+
+
+def _with_contexts(texts: DataFrame, occurrences: DataFrame, rules: PassageRules) -> DataFrame:
+    width = 2 * rules.reach + rules.seed_words
+
+    def cut_contexts(batch: pa.RecordBatch) -> Iterator[Columns]:
+        words = split_words(batch["text"])
+        starts = words.offsets + rules.reach * np.arange(len(words.offsets))
+        padded = np.zeros(starts[-1] + rules.reach, np.uint16)
+        padded[ranges(starts[:-1] + rules.reach, words.counts)] = words.hashes() % 0xFFFF + 1
+        seeds, rows = batch["seeds"].flatten(), batch["seeds"].value_parent_indices().to_numpy()
+        for first in range(0, len(seeds), _TILE_SIDE):
+            some, holders = seeds.slice(first, _TILE_SIDE), rows[first : first + _TILE_SIDE]
+            contexts = sliding_window_view(padded, width)[starts[holders] + some.field("position").to_numpy()]
+            yield [batch["doc_id"].take(holders), *some.flatten(), [context.tobytes() for context in contexts]]
+
+    schema = "doc_id long, position int, seed long, is_open boolean, continues boolean, tile_rows int, tile_columns int"
+    return map_batches(_by_document(occurrences).join(texts, "doc_id"), cut_contexts, f"{schema}, context binary")
+
+
+def _partners(occurrences: DataFrame, rules: PassageRules) -> DataFrame:
+    """Anchors from open seeds to earlier occurrences that give a passage. Any two occurrences meet in one tile."""
+
+    def pair_up(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[tuple]:
+        names = "doc_id", "position", "seeks", "offers", "continues"
+        ids, positions, seeks, offers, continues = (batch[name].to_numpy(False) for name in names)
+        packed = batch["context"].to_numpy(False)
+        contexts = np.frombuffer(b"".join(packed), np.uint16).reshape(len(batch), -1)
+
+        def candidates() -> Iterator[np.ndarray]:
+            for tile in tiles:
+                seekers, sources = (tile.start + np.flatnonzero(role[tile]) for role in (seeks, offers))
+                first_by_context = dict(zip(packed[sources[::-1]], sources[::-1].tolist(), strict=True))
+                yield from candidate_pairs(contexts, ids, seekers, np.sort(list(first_by_context.values())), rules)
+
+        for seeker, source in choose_partners(contexts, continues, candidates(), rules).items():
+            yield ids[seeker], positions[seeker], ids[source], positions[source], True
+
+    def tile(row: Column, column: Column) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"))
+
+    row, column = (F.pmod(F.hash("doc_id", "position"), F.col(side)) for side in ("tile_rows", "tile_columns"))
+    down = F.transform(F.sequence(F.lit(0), F.col("tile_rows") - 1), lambda each: tile(each, column))
+    across = F.transform(F.sequence(F.lit(0), F.col("tile_columns") - 1), lambda each: tile(row, each))
+    tiled = occurrences.select("*", F.inline(F.when(F.col("is_open"), F.array_union(down, across)).otherwise(down)))
+    roles = {"seeks": F.col("is_open") & (F.col("row") == row), "offers": F.col("column") == column}
+    tiled = tiled.withColumns(roles).drop("is_open", "tile_rows", "tile_columns")
+    return map_groups(tiled, ["seed", "row", "column"], ["doc_id", "position"], pair_up, _ANCHOR)
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    def without_nested(batch: pa.RecordBatch, documents: list[slice]) -> Iterator[tuple]:
+        ids = batch["doc_id"].to_pylist()
+        found = list(map(Passage, *(batch[name].to_pylist() for name in Passage._fields)))
+        for rows in documents:
+            yield from ((ids[rows.start], *passage) for passage in outermost(found[rows]))
+
+    return map_groups(passages, ["doc_id"], [], without_nested, f"doc_id long, {_PASSAGE}")
+
+
 def _without_spans(text: str, spans: list[list[int]]) -> str:
     word_starts = [word.start() for word in _WORD.finditer(text)] + [len(text)]
     kept, done = [], 0

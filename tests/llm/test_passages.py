@@ -127,6 +127,32 @@ def test_a_passage_whose_every_seed_first_occurs_elsewhere_is_found(spark):
     assert find_passages(documents(spark, texts)).collect() == [(8, 30, 100, 7, 30, 100, 0)]
 
 
+def test_an_edited_passage_whose_every_seed_first_occurs_elsewhere_is_found(spark):
+    parts, expected = [], []
+    cases = [(70, [35]), (70, [60]), (70, range(4, 66, 5)), (50, range(12, 49, 4)), (600, range(9, 590, 9))]
+    for length, places in cases:
+        quote = words(length, len(parts))
+        parts += [*(quote[start : start + 40] for start in range(0, length - 39, 5)), quote, edited(quote, places)]
+        expected.append((len(parts) - 1, 30, 30 + length, len(parts) - 2, 30, 30 + length, len(places)))
+    texts = [" ".join(words(30, 1000 + n) + part + words(30, 2000 + n)) for n, part in enumerate(parts)]
+    assert sorted(find_passages(documents(spark, texts)).collect()) == expected
+
+
+def test_the_one_source_among_many_holders_of_its_pieces_is_found(spark, monkeypatch, tiny_batches):
+    monkeypatch.setattr("lendrank.llm.passages._TILE_SIDE", 16)
+    quote = words(60, 1)
+    pieces = [quote[:30], quote[30:]] * 20
+    parts = [*pieces, quote, *pieces, *(edited(quote, [30], copy) for copy in range(20))]
+    texts = [" ".join(words(30, 1000 + n) + part + words(30, 2000 + n)) for n, part in enumerate(parts)]
+    expected = [(doc_id, 30, 90, 40, 30, 90, 1) for doc_id in range(81, 101)]
+    assert sorted(find_passages(documents(spark, texts)).collect()) == expected
+
+
+def test_a_run_of_one_word_is_aligned_with_its_whole_source(spark):
+    texts = [" ".join(words(10, n) + ["la"] * 55) for n in range(2)]
+    assert find_passages(documents(spark, texts)).collect() == [(1, 10, 65, 0, 10, 65, 0)]
+
+
 def test_no_exact_repeat_escapes_in_a_corpus_of_stock_phrases(spark, tiny_batches, either_plan):
     draw = random.Random(0)
     phrases = [*(words(draw.randint(2, 14), seed) for seed in range(12)), ["la"] * 15, ["tick", "tock"] * 9]
