@@ -11,6 +11,9 @@ Both tables grow, so each kind of filter is turned into an equi-join key:
 A search therefore needs only the sizes of its spans to count its matches, and only the best leads of each span to
 find its own best. Leads are therefore cut down, in each cell of each requested segment, to the longest list that
 any search over that cell shows, and each of those is offered only to the spans that could still show it.
+
+Spark estimates an exploded table at the size it had before, and would gather it on the driver for a broadcast. The
+joins between such tables therefore ask for a shuffle.
 """
 
 from dataclasses import dataclass
@@ -110,7 +113,7 @@ def answer_requests(requests: DataFrame, leads: DataFrame, keep_unmatched: bool
     layout = _lay_out(requests, leads)
     (last_rank,) = leads.select("rank").orderBy(F.desc("rank")).first() or (0,)
     # Both sides are freshly shuffled, so Spark itself splits the rows of a lead who is on most lists.
-    answers = _best_of_each_search(layout, last_rank).join(leads, "rank")
+    answers = _best_of_each_search(layout, last_rank).join(leads.hint("merge"), "rank")
     asked = layout.requests.select("request_id", "search")
     shown = salted_join(asked, answers, ["search"], spread_by="request_id", how="left" if keep_unmatched else "inner")
     return shown.select("request_id", or_zero(F.col("list_no")).alias("list_no"), *leads.columns)
@@ -139,7 +142,7 @@ def _best_of_each_search(layout: _Layout, last_rank: int) -> DataFrame:
     best_of_span = number_by_rank(members, ["span", "longest_list"], "place", "longest_list", last_rank)
 
     # Lists are joined in pages of doubling length, so a short search never reads the long list of another.
-    pages = best_of_span.select("span", _page_of("place").alias("page"), "place", "rank")
+    pages = materialize(best_of_span.select("span", _page_of("place").alias("page"), "place", "rank"))
     pages_needed = layout.search_spans.withColumn("page", F.explode(F.sequence(F.lit(1), _page_of("lead_limit"))))
     offered = salted_join(pages_needed, pages, ["span", "page"], spread_by="search")
     candidates = offered.where(F.col("place") <= F.col("lead_limit")).select(*_SEARCH, "rank")
@@ -155,12 +158,13 @@ def _contenders(layout: _Layout) -> DataFrame:
     wanted = layout.search_spans.groupBy("span").agg(F.max("lead_limit").alias("longest_list"))
     needs = (
         layout.tree.spans_holding(leads.groupBy(*cell).agg(F.collect_set("block").alias("blocks")))
-        .join(wanted, "span")
+        .join(wanted.hint("merge"), "span")
         .select(*cell, F.explode("blocks").alias("block"), "span", "longest_list")
     )
     blocks = leads.groupBy(*cell, "block").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
     best = F.slice("ranks", 1, F.least("longest_list", F.size("ranks")))
-    return blocks.join(needs, [*cell, "block"]).select("span", "longest_list", F.explode(best).alias("rank"))
+    needed = blocks.join(needs.hint("merge"), [*cell, "block"])
+    return needed.select("span", "longest_list", F.explode(best).alias("rank"))
 
 
 def _page_of(place: str) -> Column:
@@ -186,6 +190,8 @@ def _lay_out(requests: DataFrame, leads: DataFrame) -> _Layout:
         cut_count, (ranges, lead_cells) = fetched.num_rows, _cells_by_search(searches, incomes, fetched)
     else:
         cut_count, (ranges, lead_cells) = cuts.count(), _cells_by_sorting(searches, incomes, cuts)
+    # Stored, so that the constant bounds are not repeated in every branch of every later plan.
+    ranges, lead_cells = materialize(ranges), materialize(lead_cells)
 
     tree = _Tree(depth=ceil(cut_count.bit_length() / _LEVEL_BITS))
     ranges = ranges.fillna({"end": tree.first_cell})

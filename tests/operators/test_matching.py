@@ -7,7 +7,7 @@ from lendrank import schemas
 from lendrank.operators import matching, ordering
 from lendrank.operators.matching import answer_requests, summarize_requests
 from lendrank.schemas import DOUBLE, INT, LONG, TEXT, Table, struct
-from tests.support import plan_of, table_of
+from tests.support import plan_of, stored_plans, table_of
 
 REQUESTS = Table(
     "requests",
@@ -95,7 +95,9 @@ def test_too_many_bounds_for_a_constant_give_the_same_answers(spark, monkeypatch
 def test_only_the_leads_that_a_list_can_show_reach_the_tree(spark):
     leads = table_of(spark, schemas.RANKED_LEADS, random_case(2_000, 0)[0])
     requests = table_of(spark, REQUESTS, [{"request_id": 1, "product": "home", "min_income": 50.0, "lead_limit": 3}])
-    layout = matching._lay_out(requests, leads)
+    with stored_plans(spark) as plans:
+        layout = matching._lay_out(requests, leads)
+    assert "Exchange" not in plans[-1]
     assert "Exchange" not in plan_of(layout.lead_cells)
     assert matching._contenders(layout).count() == 3
 
@@ -107,3 +109,10 @@ def test_either_table_may_be_empty(spark, lead_count, request_count):
 
 def test_requests_without_any_filter_get_the_best_leads(spark):
     assert_answered_like_brute_force(spark, random_case(20, 0)[0], [{"request_id": 1, "lead_limit": 10}])
+
+
+def test_no_table_that_grows_with_leads_or_requests_is_broadcast(spark):
+    leads, requests = random_case(50, 20)
+    with stored_plans(spark) as plans:
+        answers = answer_requests(table_of(spark, REQUESTS, requests), table_of(spark, schemas.RANKED_LEADS, leads))
+    assert not [plan for plan in (*plans, plan_of(answers)) if "Broadcast" in plan]

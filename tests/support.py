@@ -6,6 +6,7 @@ import threading
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -53,6 +54,23 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def stored_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of the rows that this thread checkpoints or writes during a block."""
+    frame, plans, thread = type(spark.range(0)), [], threading.current_thread()
+
+    def noting(action):
+        def note_and_act(rows, *arguments):
+            if threading.current_thread() is thread:
+                plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows, *arguments)
+
+        return note_and_act
+
+    with patch.multiple(frame, checkpoint=noting(frame.checkpoint), write=property(noting(frame.write.fget))):
+        yield plans
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
