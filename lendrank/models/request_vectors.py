@@ -3,25 +3,32 @@
 A new vector is only useful in the same space as the tag prototypes, and the encoder behind that space belongs to
 the caller. So it is imitated: a least-squares fit from words and word pairs to the vectors that other requests did
 bring. Every term gets a vector, and those stay in a table, so the vocabulary may be of any size.
+
+A vector is hundreds of times as large as its term. Requests are therefore dealt into *blocks* of bounded size, and a
+term's vector travels once to each block that uses it, however many of the block's requests do.
 """
 
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import NGram
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendrank.errors import SettingsError
 from lendrank.functions.logic import first_match
-from lendrank.functions.vectors import cosine, dot, is_usable
-from lendrank.operators.joins import lookup_join
+from lendrank.functions.vectors import cosine, is_usable
 from lendrank.operators.requests import with_phrase_tags, with_tags
 from lendrank.operators.sampling import in_rough_holdout
 from lendrank.settings import DEFAULTS, RequestSettings
 from lendrank.sources.scratch import materialize
+from lendrank.sources.small import local_table
 
 # Each pass moves a term's vector by a multiple of its mean share of what its requests still miss. Steps taken from
 # the roots of a Chebyshev polynomial of the fourth kind leave the least error that so few passes can guarantee.
@@ -30,6 +37,8 @@ _PASSES = 6
 _STEPS = [math.sin(math.pi * root / (2 * _PASSES + 1)) ** -2 for root in range(_PASSES, 0, -1)]
 # Added to the number of requests with a term, which holds back the vectors of rare ones.
 _DAMPING = 0.3
+_TERMS_PER_BLOCK = 150_000
+_BLOCK_TOTALS = "term string, user long, n_requests long, total array<double>"
 
 
 @dataclass(frozen=True)
@@ -41,11 +50,13 @@ class TextEncoder:
 
     def with_estimate(self, requests: DataFrame, column: str) -> DataFrame:
         """Add the vector of each `request_text`; null for a text without any known term."""
-        sums = _sum_over_terms(_with_terms(requests), self.term_vectors)
-        measured = sums.withColumn("length", F.sqrt(dot(F.col("total"), F.col("total")))).where(F.col("length") > 0)
-        unit = _scaled(F.col("total"), 1 / F.col("length")).cast("array<float>")
-        estimates = measured.select("request_id", unit.alias(column))
-        return requests.join(estimates, "request_id", "left").select(*requests.columns, column)
+        blocks = _in_blocks(_with_terms(requests).select("request_id", "terms"))
+        used = blocks.select("block", F.explode("terms").alias("term")).distinct()
+        vectors = used.join(self.term_vectors.hint("merge"), "term").withColumnRenamed("block", "user")
+        schema = f"request_id {requests.schema['request_id'].dataType.simpleString()}, vector array<float>"
+        estimates = blocks.groupBy("block").cogroup(vectors.groupBy("user")).applyInArrow(_estimate_block, schema)
+        named = estimates.toDF("request_id", column).hint("merge")
+        return requests.join(named, "request_id", "left").select(*requests.columns, column)
 
 
 def fit_encoder(requests: DataFrame, size: int = DEFAULTS.requests.vector_size) -> TextEncoder:
@@ -54,16 +65,14 @@ def fit_encoder(requests: DataFrame, size: int = DEFAULTS.requests.vector_size)
     Fails if requests do bring vectors, but none of that size.
     """
     _check_size(requests, size)
-    with_vector = _with_terms(requests.where(is_usable(F.col("embedding"), size))).where(F.size("terms") > 0)
-    examples = materialize(with_vector.select("request_id", "terms", "embedding"))
+    with_vector = _with_terms(requests.where(is_usable(F.col("embedding"), size)))
+    examples = _in_blocks(with_vector.select("request_id", "terms", "embedding"))
 
-    term_vectors = materialize(_moves(examples.withColumn("miss", F.col("embedding")), _STEPS[0]))
-    for step in _STEPS[1:]:
-        fitted = examples.join(_sum_over_terms(examples, term_vectors), "request_id")
-        missed = fitted.withColumn("miss", F.zip_with("embedding", "total", lambda wanted, got: wanted - got))
-        moved = term_vectors.unionByName(_moves(missed, step))
-        term_vectors = materialize(moved.groupBy("term").agg(_vector_sum("vector").alias("vector")))
-    return TextEncoder(term_vectors, size)
+    fitted = _by_term(local_table(requests.sparkSession, [], StructType.fromDDL(_BLOCK_TOTALS)))
+    for step in _STEPS:
+        fitted = _after_pass(examples, fitted, step)
+    vector = _scaled(F.col("total"), 1 / (F.col("n_requests") + _DAMPING))
+    return TextEncoder(materialize(fitted.select("term", vector.alias("vector"))), size)
 
 
 def fill_embeddings(requests: DataFrame, encoder: TextEncoder) -> DataFrame:
@@ -112,19 +121,79 @@ def _with_terms(requests: DataFrame) -> DataFrame:
     return paired.withColumn("terms", F.array_union("words", "pairs"))
 
 
-def _moves(missed: DataFrame, step: float) -> DataFrame:
-    """The change to each term's vector. A request shares what it misses evenly among its terms."""
-    shares = missed.select("terms", _scaled(F.col("miss"), step / F.size("terms")).alias("share"))
-    by_term = shares.select(F.explode("terms").alias("term"), "share").groupBy("term")
-    totals = by_term.agg(_vector_sum("share").alias("total"), F.count("*").alias("n_requests"))
-    return totals.select("term", _scaled(F.col("total"), 1 / (F.col("n_requests") + _DAMPING)).alias("vector"))
+def _in_blocks(requests: DataFrame) -> DataFrame:
+    """The requests that have any terms, each with the number of its `block`."""
+    stored = materialize(requests.where(F.size("terms") > 0))
+    (term_count,) = stored.agg(F.sum(F.size("terms"))).first()
+    block_count = math.ceil((term_count or 1) / _TERMS_PER_BLOCK)
+    return stored.withColumn("block", F.pmod(F.xxhash64("request_id"), F.lit(block_count)))
+
+
+def _after_pass(examples: DataFrame, fitted: DataFrame, step: float) -> DataFrame:
+    """Move each term's vector. A request shares what it misses evenly among its terms."""
+
+    def fit_block(requests: pa.Table, known: pa.Table) -> pa.Table:
+        terms = known["term"].combine_chunks() if len(known) else pc.list_flatten(requests["terms"]).unique()
+        rows, places = _occurrences(requests, terms)
+        uses, wanted = np.bincount(places), _components(requests["embedding"])
+        carried, missed = 0.0, wanted
+        if len(known):
+            totals, all_uses = _components(known["total"]), known["n_requests"].to_numpy()
+            owners = pc.index_in(requests["request_id"], requests["request_id"].unique()).to_numpy()
+            missed = wanted - _sums(totals / (all_uses + _DAMPING), places, owners[rows])[:, owners]
+            # Each block passes on its share of the old total, which spares a join with the old vectors.
+            carried = totals * (uses / all_uses)
+        moved = carried + _sums(missed * (step / np.bincount(rows)), rows, places)
+        user = pa.repeat(requests["block"][0], len(terms))
+        return pa.table({"term": terms, "user": user, "n_requests": uses, "total": _as_lists(moved)})
+
+    copies = fitted.select("term", "n_requests", "total", F.explode("users").alias("user"))
+    return _by_term(examples.groupBy("block").cogroup(copies.groupBy("user")).applyInArrow(fit_block, _BLOCK_TOTALS))
+
+
+def _by_term(block_totals: DataFrame) -> DataFrame:
+    """Each term with the blocks that are its `users`. Its vector is its `total` over its damped `n_requests`."""
+    return block_totals.groupBy("term").agg(
+        F.collect_list("user").alias("users"),
+        F.sum("n_requests").alias("n_requests"),
+        _vector_sum("total").alias("total"),
+    )
+
+
+def _estimate_block(requests: pa.Table, known: pa.Table) -> pa.Table:
+    """The sum of the vectors of each request's known terms, scaled to length 1, where it has a length."""
+    ids = requests["request_id"].unique()
+    if not len(known):
+        return pa.table({"request_id": ids[:0], "vector": pa.array([], pa.list_(pa.float32()))})
+    rows, places = _occurrences(requests, known["term"].combine_chunks())
+    totals = _sums(_components(known["vector"]), places, pc.index_in(requests["request_id"], ids).to_numpy()[rows])
+    lengths = np.linalg.norm(totals, axis=0)
+    kept = np.flatnonzero(lengths > 0)
+    units = (totals[:, kept] / lengths[kept]).astype(np.float32)
+    return pa.table({"request_id": ids.take(kept), "vector": _as_lists(units)})
+
+
+def _occurrences(requests: pa.Table, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each use of one of the terms, the row of the request and the place of the term."""
+    lists = requests["terms"].combine_chunks()
+    places = pc.index_in(lists.flatten(), terms)
+    rows = lists.value_parent_indices().filter(places.is_valid())
+    return rows.to_numpy(), places.drop_null().to_numpy()
+
+
+def _sums(components: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each target, the sum of the vectors of the sources that are paired with it."""
+    sources, targets = sources.astype(np.intp), targets.astype(np.intp)
+    return np.array([np.bincount(targets, values[sources]) for values in components])
+
+
+def _components(vectors: pa.ChunkedArray) -> np.ndarray:
+    """A matrix with one column for each vector."""
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).T.astype(np.float64, order="C")
 
 
-def _sum_over_terms(requests: DataFrame, term_vectors: DataFrame) -> DataFrame:
-    """The `total` of the vectors of each request's known terms, for the requests that have any."""
-    occurrences = requests.select("request_id", F.explode("terms").alias("term"))
-    known = lookup_join(occurrences, term_vectors, ["term"], spread_by="request_id")
-    return known.groupBy("request_id").agg(_vector_sum("vector").alias("total"))
+def _as_lists(components: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, components.size + 1, len(components)), components.T.ravel())
 
 
 def _vector_sum(column: str) -> Column:

@@ -2,14 +2,16 @@ from itertools import islice, product
 from math import nan
 from string import ascii_lowercase
 
+import numpy as np
 import pytest
 
 from lendrank import schemas
 from lendrank.errors import SettingsError
+from lendrank.models import request_vectors
 from lendrank.models.request_vectors import fill_embeddings, fit_encoder
 from lendrank.queries.requests import embed_request_texts, request_embedding_accuracy
 from lendrank.sources.tables import Folder
-from tests.support import by_key, table_of
+from tests.support import by_key, plan_of, stored_plans, table_of
 
 
 def filled(spark, requests):
@@ -60,3 +62,24 @@ def test_estimates_tag_held_out_requests_like_their_real_vectors(spark, medium_d
     report = request_embedding_accuracy(spark, medium_dir).first()
     assert report.n_requests > 200
     assert report.tag_agreement > max(0.85, report.phrase_only_agreement + 0.05)
+
+
+def test_several_blocks_give_the_fit_of_one_matrix_without_a_vector_for_each_use_of_a_term(spark):
+    # Made-up requests of twelve random letters, enough for two blocks.
+    draw = np.random.default_rng(0)
+    texts, vectors = draw.choice(list("abcdefghijkl"), (9_000, 12)).tolist(), draw.random((9_000, 2), np.float32)
+    terms = [{*words, *map(" ".join, zip(words, words[1:]))} for words in texts]
+    known = sorted(set().union(*terms))
+    uses, expected = np.array([[term in own for term in known] for own in terms], float), np.zeros((len(known), 2))
+    assert uses.sum() > request_vectors._TERMS_PER_BLOCK
+    for step in request_vectors._STEPS:
+        shares = (vectors - uses @ expected) / uses.sum(axis=1, keepdims=True)
+        expected += step * uses.T @ shares / (uses.sum(axis=0)[:, None] + request_vectors._DAMPING)
+
+    rows = zip(range(len(texts)), map(" ".join, texts), vectors.tolist())
+    table = table_of(spark, schemas.LEAD_REQUESTS, (dict(zip(schemas.LEAD_REQUESTS.columns, row)) for row in rows))
+    with stored_plans(spark) as plans:
+        encoder = fit_encoder(table, size=2)
+    assert np.array([vector for _, vector in sorted(encoder.term_vectors.collect())]) == pytest.approx(expected)
+    assert not [plan for plan in plans if "Join" in plan]
+    assert "Broadcast" not in plan_of(fill_embeddings(table, encoder))
