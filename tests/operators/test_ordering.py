@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lendrank.errors import SizeLimitError
 from lendrank.operators import ordering
 from lendrank.operators.ordering import exact_medians, number_by_rank, with_position, with_running_total
-from tests.support import AS_IF_LARGE, assert_same_rows, by_key, configured
+from tests.support import AS_IF_LARGE, assert_same_rows, by_key, configured, plan_of
 
 
 @pytest.fixture
@@ -74,3 +74,10 @@ def test_medians_are_exact_for_even_odd_and_no_values(rows):
         for name in ("value", "even", "odd")
     }
     assert exact_medians(measures, measures.columns[1:], "id") == expected | {"none": None}
+
+
+def test_the_counts_of_many_groups_stay_off_the_driver(spark):
+    rows = spark.range(1, 601).select((F.col("id") % 200).alias("list"), (F.col("id") * 1_000).alias("rank"))
+    numbered = number_by_rank(rows, ["list"], "place")
+    assert sorted(numbered.collect()) == sorted((no % 200, no * 1_000, (no + 199) // 200) for no in range(1, 601))
+    assert "Broadcast" not in plan_of(numbered)
