@@ -9,7 +9,7 @@ from lendrank.operators.affordability import with_affordability, with_affordabil
 from lendrank.operators.cash_flow import income_stability, monthly_credits
 from lendrank.operators.risk import credit_spikes, risk_flags
 from lendrank.plans.book import LeadBook
-from tests.support import by_key, table_of
+from tests.support import assert_same_rows, by_key, plan_of, table_of
 
 AS_OF = date(2025, 6, 30)
 TRANSACTIONS = [
@@ -103,3 +103,24 @@ def test_a_spike_is_at_least_one_and_a_half_usual_months_in_the_days_before_asse
         ("new", "2025-06-25", 9, None),
     ]
     assert sorted(row.txn_date.day for row in credit_spikes(parsed(spark, credits), AS_OF).collect()) == [23, 27]
+
+
+def test_snapshots_within_a_month_are_exact_without_grouping_every_month_of_each(spark):
+    records = (
+        {
+            "customer_id": customer,
+            "txn_date": day and date.fromisoformat(day),
+            "amount": Decimal(amount),
+            "direction": "credit" if amount > 0 else "debit",
+            "predicted_category": category,
+        }
+        for customer, day, amount, category in TRANSACTIONS
+    )
+    ledger, days = table_of(spark, schemas.PARSED_LEDGER, records), [AS_OF, date(2025, 1, 10), date(2025, 3, 5)]
+    people = ledger.select("customer_id").distinct()
+    history = with_affordability_history(people.withColumn("as_of_date", F.explode(F.lit(days))), ledger, days)
+    for day in days:
+        expected = with_affordability(people, ledger.where(F.col("txn_date") <= day))
+        assert_same_rows(history.where(F.col("as_of_date") == day).drop("as_of_date"), expected)
+    groupings = [line.partition("functions=")[0] for line in plan_of(history).splitlines() if "Aggregate(" in line]
+    assert not [keys for keys in groupings if "as_of_date" in keys and "credit_month" in keys]
