@@ -166,3 +166,12 @@ def test_a_parquet_file_reads_the_same_whether_or_not_its_end_shows_the_schema(s
     pq.write_table(pa.table(columns | {name: outcomes[name] for name in reversed(outcomes.column_names)}), path)
     assert (files.parquet_schema(spark, path) is None) == bool(extra_columns)
     assert_same_rows(Folder(spark, str(tmp_path)).read(schemas.OUTCOMES), outcomes)
+
+
+def test_a_large_task_writes_csv_files_that_several_tasks_can_read(spark, tmp_path):
+    table, folder = schemas.Table("numbers", schemas.struct(id=schemas.LONG)), Folder(spark, str(tmp_path), "csv")
+    folder.write(table, spark.range(600_000, numPartitions=1))
+    parts = [path.read_text().split()[1:] for path in sorted(tmp_path.glob("numbers.csv/part-*"))]
+    assert max(map(len, parts)) <= 250_000
+    assert [int(number) for part in parts for number in part] == list(range(600_000))
+    assert folder.read(table).count() == 600_000
