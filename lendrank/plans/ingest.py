@@ -167,7 +167,7 @@ def _changed_cells(ledger: KeyedTable, cells: KeyedTable) -> DataFrame:
 
 def _merge_feed(work: Workspace, feed: Feed, stored: KeyedTable) -> None:
     if not stored.exists():
-        stored.upsert(merge.as_starting_rows(work.inputs.read(feed.table).distinct()))
+        stored.fill(work.inputs.read(feed.table), merge.as_starting_rows)
     accepted = load_feed(work, feed)
     stored.upsert(merge.pending_changes(stored.read(near=accepted), accepted, *stored.key))
 
@@ -182,9 +182,12 @@ def _merged(work: Workspace, table: Table, key: str, remembered: Sequence[str] =
 
 def _started_ledger(work: Workspace) -> KeyedTable:
     """The stored ledger, first filled from the input ledger without its redelivered copies if it is new."""
+
+    def as_stored(transactions: DataFrame) -> DataFrame:
+        parsed = classify_narrations(transactions, work.settings.narration)
+        return merge.as_starting_rows(parsed, affordability.CELL_INPUTS)
+
     ledger = stored_ledger(work)
     if not ledger.exists():
-        transactions = work.inputs.read(schemas.LEDGER).drop("true_category").distinct()
-        parsed = classify_narrations(transactions, work.settings.narration)
-        ledger.upsert(merge.as_starting_rows(parsed, affordability.CELL_INPUTS))
+        ledger.fill(work.inputs.read(schemas.LEDGER).drop("true_category"), as_stored)
     return ledger

@@ -9,7 +9,8 @@ from lendrank.plans import ingest
 from lendrank.plans.workspace import Workspace
 from lendrank.sources.deliveries import LEDGER_FEED
 from lendrank.sources.keyed_table import BUCKETS_SETTING, KeyedTable
-from tests.support import AS_IF_LARGE, assert_same_rows, by_key, configured, table_of
+from lendrank.sources.scratch import ROWS_PER_TASK_SETTING
+from tests.support import AS_IF_LARGE, assert_same_rows, by_key, configured, stored_plans, table_of
 
 
 @pytest.fixture
@@ -124,3 +125,12 @@ def test_a_delivery_for_one_customer_reads_only_their_buckets(work, monkeypatch)
         assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 3
         assert len({path.split("/")[-2] for path in files_read if f"{table.root}/" in path}) == 1
     assert_equal_to_a_rebuild(work)
+
+
+def test_the_starting_ledger_loses_its_copies_and_finds_its_buckets_in_one_shuffle(work):
+    with configured(work.spark, {BUCKETS_SETTING: "3", ROWS_PER_TASK_SETTING: "1"}), stored_plans(work.spark) as plans:
+        ledger = ingest._started_ledger(work)
+    assert [plan.count("Exchange ") for plan in plans] == [1]
+    assert sorted(by_key(ledger.read(), "transaction_id")) == ["TA", "TB", "TC"]
+    wanted = table_of(work.spark, schemas.LEDGER, [{"transaction_id": "TB"}])
+    assert "TB" in by_key(ledger.read(near=wanted), "transaction_id")
