@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from lendrank.operators.joins import restrict_to
+from lendrank.operators.screening import screen
 from lendrank.schemas import LONG, TEXT, TIME
 
 # Where a stored row came from.
@@ -40,7 +40,7 @@ def pending_changes(stored: DataFrame, accepted: DataFrame, key: str, remembered
     `change_kind` is 'updated' for a key that the table started with and 'inserted' for any other. For each of the
     `remembered` columns, `previous_<column>` holds the value in the row that is replaced.
     """
-    affected = restrict_to(stored, accepted.select(key))
+    affected, _ = screen(stored, accepted.select(key))
     versions = affected.select(key, F.struct(*remembered, *PROVENANCE).alias("stored"))
     delivered = latest_records(accepted, key).withColumnRenamed("line_id", "source_line_id")
     is_newer = F.struct("received_at", "source_line_id") > F.struct("stored.received_at", "stored.source_line_id")
