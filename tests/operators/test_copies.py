@@ -1,6 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
-from lendrank.operators.copies import without_copies
+from lendrank.operators.copies import THIN_COPIES_SETTING, without_copies
+from tests.support import configured
 
 
 def test_a_row_resent_for_a_third_of_a_stream_or_table_appears_once(spark, tmp_path):
@@ -17,3 +19,16 @@ def test_a_row_resent_for_a_third_of_a_stream_or_table_appears_once(spark, tmp_p
     expected = sorted(rows.distinct().collect())
     assert sorted(spark.read.parquet(str(tmp_path / "out")).collect()) == expected
     assert sorted(without_copies(rows, "key").collect()) == expected
+
+
+@pytest.mark.parametrize(("settings", "passes"), [({}, 1), ({THIN_COPIES_SETTING: "true"}, 2)])
+def test_a_stream_stores_each_key_once_unless_thinning_is_asked_for(spark, tmp_path, settings, passes):
+    rows = spark.range(300, numPartitions=2).select((F.col("id") % 100).alias("key"))
+    landing, output, progress = (str(tmp_path / name) for name in ("in", "out", "progress"))
+    rows.write.parquet(landing)
+    with configured(spark, settings):
+        unique = without_copies(spark.readStream.schema(rows.schema).parquet(landing), "key")
+    query = unique.writeStream.trigger(availableNow=True).start(output, checkpointLocation=progress)
+    query.awaitTermination()
+    assert len(query.lastProgress.stateOperators) == passes
+    assert sorted(key for (key,) in spark.read.parquet(output).collect()) == list(range(100))
