@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from lendrank import schemas
 from lendrank.plans.workspace import Workspace
@@ -117,3 +118,19 @@ def test_the_parsed_ledger_never_passes_through_python(work, capsys):
     query.explain()
     plan = capsys.readouterr().out
     assert "StreamingDeduplicate" in plan and "Arrow" not in plan and "EvalPython" not in plan
+
+
+def test_a_replay_keeps_a_file_open_for_each_delivery_instead_of_sorting(work, monkeypatch):
+    setting, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def note_and_write(writer, path, **options):
+        if path.endswith("/waiting"):
+            assert work.spark.conf.get(setting, None) is None
+            open_files.append(int(writer._spark.conf.get(setting)))
+        write(writer, path, **options)
+
+    ids = [f"T{number:02}" for number in range(30)]
+    work.inputs.write(schemas.LEDGER, table_of(work.spark, schemas.LEDGER, ({"transaction_id": key} for key in ids)))
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    assert sorted(by_key(replay(jobs.PARSED_LEDGER, work, deliveries=2), "transaction_id")) == ids
+    assert open_files[0] > 2 and work.spark.conf.get(setting, None) is None
