@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from lendrank.operators.sampling import in_rough_holdout
 from lendrank.plans.book import LeadBook
 from lendrank.queries.narrations import train_narration_classifier
 from lendrank.settings import ModelLimits
-from tests.support import by_key, table_of
+from lendrank.sources.scratch import ROWS_PER_TASK_SETTING
+from lendrank.sources.tables import Folder
+from tests.support import by_key, configured, stored_plans, table_of
 
 
 def test_the_classifier_beats_the_rules_on_the_holdout(spark, small_dir):
@@ -47,3 +51,13 @@ def test_a_hundred_and_fifty_labels_are_learned_unless_the_settings_allow_fewer(
     assert holdout_accuracy(challenge_rules(ledger, 42)).first().learned_accuracy == 1
     with pytest.raises(SizeLimitError, match="limits.narration_labels"):
         challenge_rules(ledger, 42, ModelLimits(narration_labels=149))
+
+
+def test_copies_are_dropped_in_as_many_tasks_as_the_ledger_needs(spark, tmp_path):
+    tasks = spark.sparkContext.defaultParallelism + 3
+    records = [{"transaction_id": f"T{no}", "narration_raw": "SAL", "true_category": "salary"} for no in range(tasks)]
+    Folder(spark, str(tmp_path)).write(schemas.LEDGER, table_of(spark, schemas.LEDGER, records * 2))
+    with configured(spark, {ROWS_PER_TASK_SETTING: "2"}), stored_plans(spark) as plans:
+        assert train_narration_classifier(spark, str(tmp_path)).count() == tasks
+    assert re.findall(r"Exchange hashpartitioning\(transaction_id#\d+, (\d+)\)", plans[0]) == [str(tasks)]
+    assert "Aggregate" not in plans[0].partition("Exchange ")[2]
