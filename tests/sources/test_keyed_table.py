@@ -8,7 +8,7 @@ from lendrank.schemas import INT, TEXT, Table, struct
 from lendrank.sources.keyed_table import BUCKETS_SETTING, MANIFEST, KeyedTable
 from lendrank.sources.small import local_table
 from lendrank.sources.tables import Folder
-from tests.support import configured
+from tests.support import AS_IF_LARGE, configured, plan_of
 
 PAIRS = Table("pairs", struct(key=TEXT, value=INT))
 
@@ -71,3 +71,12 @@ def test_an_unwritten_table_says_so(table):
     assert not table.exists()
     with pytest.raises(MissingDataError):
         table.read()
+
+
+def test_a_read_after_few_changes_joins_only_the_rows_that_they_may_replace(spark, table):
+    stored, changed = {str(number): number for number in range(20_000)} | {None: 0}, {"7": None, None: 1, "new": 2}
+    table.upsert(pairs(spark, stored))
+    table.upsert(pairs(spark, changed))
+    with configured(spark, AS_IF_LARGE):
+        assert "bit_or(" in plan_of(table.read())
+        assert sorted(map(tuple, table.read().collect()), key=str) == sorted((stored | changed).items(), key=str)
