@@ -5,6 +5,7 @@ from math import inf, nan
 from statistics import median
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from lendrank import schemas
@@ -71,6 +72,24 @@ def test_the_income_model_does_not_depend_on_the_layout_of_its_rows(spark, rows_
     assert first == second
 
 
+@pytest.mark.parametrize(
+    ("customers", "limits", "tasks"), [(30, {}, 3), (100, {}, 8), (600, {}, 8), (600, {"max_rows_per_task": 100}, 12)]
+)
+def test_a_larger_fit_fills_its_tasks_before_it_takes_more(spark, monkeypatch, customers, limits, tasks):
+    fit, layouts, own_seed = GBTRegressor.fit, [], 7_001
+
+    def note_and_fit(estimator, examples):
+        if estimator.getSeed() == own_seed:
+            layouts.append((examples.count(), examples.rdd.getNumPartitions()))
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(GBTRegressor, "fit", note_and_fit)
+    records = ({"customer_id": str(no), "declared_monthly_income": float(no)} for no in range(customers))
+    settings = replace(DEFAULTS.income_model, trees=1, rows_per_task=20, **limits)
+    fit_income_model(table_of(spark, INCOME_ROWS, records), settings, own_seed)
+    assert layouts == [(2 * customers, tasks)]
+
+
 def test_a_missing_value_is_a_signal_that_the_saved_model_keeps(spark, tmp_path):
     # No finite threshold can part minus infinity from a missing value, so the three share a label.
     tenures = [None, nan, -inf, 0.0, 5.0, inf]
