@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendrank.functions.logic import constant_array
 from lendrank.functions.numeric import sum_where
-from lendrank.operators.narration import classify_narrations
+from lendrank.operators.narration import RuleMarks, classify_narrations
 from lendrank.schemas import INT, LONG, TEXT, struct
 from lendrank.settings import NarrationRule, NarrationSettings
 from lendrank.sources.scratch import materialize
@@ -44,10 +44,12 @@ def with_drafts(settings: NarrationSettings, drafts: DataFrame) -> NarrationSett
     return replace(settings, rules=(*rules, *settings.rules))
 
 
-def category_moves(ledger: DataFrame, current: NarrationSettings, draft: NarrationSettings) -> DataFrame:
+def category_moves(
+    ledger: DataFrame, current: NarrationSettings, draft: NarrationSettings, marks: RuleMarks | None = None
+) -> DataFrame:
     """`n_rows` for each customer, hand label, `current_category` and `draft_category`, in one pass."""
     for name, settings in (("current_category", current), ("draft_category", draft)):
-        ledger = classify_narrations(ledger, settings).withColumnRenamed("predicted_category", name)
+        ledger = classify_narrations(ledger, settings, marks).withColumnRenamed("predicted_category", name)
     kinds = ledger.groupBy("current_category", "draft_category", "true_category", "customer_id")
     return kinds.agg(F.count("*").alias("n_rows"))
 
