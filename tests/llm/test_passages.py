@@ -13,7 +13,9 @@ from lendrank.llm.chaining import chain_anchors, edit_distance, winnow
 from lendrank.llm.corpus import read_table
 from lendrank.llm.excerpts import PassageRules
 from lendrank.llm.passages import find_passages, remove_passages
+from lendrank.llm.seeds import shared_seeds
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, table, with_clutter, words
+from tests.support import stages_run_by
 
 SEQUENCES = st.lists(st.integers(0, 2), max_size=10)
 
@@ -61,6 +63,12 @@ def test_the_first_chain_is_the_best_and_every_anchor_is_in_one(places):
     assert sorted(anchor for chain in chains for anchor in chain) == anchors
 
 
+def test_the_anchors_of_a_plain_copy_are_chained_without_a_search(monkeypatch):
+    monkeypatch.delattr("lendrank.llm.chaining.FenwickMax")
+    anchors = [(position, position + 7 + position // 50) for position in range(500)]
+    assert list(chain_anchors(anchors, max_gap=30)) == [anchors]
+
+
 @pytest.mark.parametrize("distinct", [1, 3, 10**9])
 def test_every_window_holds_its_smallest_hash_as_a_seed(distinct):
     hashes, offsets = np.random.default_rng(0).integers(0, distinct, 500, np.uint64), np.array([0, 0, 5, 203, 500])
@@ -166,6 +174,25 @@ def test_many_copies_of_a_long_text_make_one_passage_each(spark):
     assert sorted(passages.collect()) == [(doc_id, 0, 20_000, 0, 0, 20_000, 0) for doc_id in range(1, 30)]
 
 
+def test_seeds_that_occur_once_are_never_shuffled_as_rows(spark):
+    docs = documents(spark, [prose(2_000, seed) for seed in range(20)])
+    stages = stages_run_by(spark, lambda: find_passages(docs).collect())
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 2_000
+
+
+def test_rare_and_frequent_seeds_lead_to_their_first_occurrence(spark, tiny_batches):
+    draw = random.Random(0)
+    split = [["la"] * 4, *(draw.choices("abcdef", k=draw.randint(0, 40)) for _ in range(60)), ["la"] * 90, ["om"] * 90]
+    places = {}
+    for doc_id, own in enumerate(split):
+        for position in range(len(own) - 3):
+            places.setdefault(tuple(own[position : position + 4]), []).append((doc_id, position))
+    shared = [found for found in places.values() if found[0][0] < found[-1][0]]
+    expected = [(*place, *found[0], len(found) > 2) for found in shared for place in found]
+    anchors = shared_seeds(documents(spark, map(" ".join, split)), PassageRules())
+    assert sorted(anchors.drop("seed").collect()) == sorted(expected)
+
+
 def test_removal_keeps_the_first_occurrence_and_all_rows_and_columns(spark):
     quote = prose(60, 1)
     rows = [(None, quote), (1, f"first {quote}"), *[(2, f"é\tbefore\n{quote} \nafter ")] * 2, (3, None), (4, quote)]

@@ -3,7 +3,8 @@
 import io
 import math
 import threading
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
@@ -134,3 +135,18 @@ def _close(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
     return left == right
+
+
+def stages_run_by(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's figures for the stages of an action, apart from whatever runs in the background."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    known = filter(context.statusTracker().getStageInfo, {stage for job in jobs if job for stage in job.stageIds})
+    return [core.statusStore().lastStageAttempt(stage) for stage in known]
