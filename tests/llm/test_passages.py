@@ -8,14 +8,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lendrank.llm import queries
+from lendrank.llm import partners, queries
 from lendrank.llm.chaining import chain_anchors, edit_distance, winnow
 from lendrank.llm.corpus import read_table
 from lendrank.llm.excerpts import PassageRules
 from lendrank.llm.passages import find_passages, remove_passages
 from lendrank.llm.seeds import shared_seeds
+from lendrank.sources.scratch import SHUFFLE_CLEANUP_SETTING
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, table, with_clutter, words
-from tests.support import stages_run_by
+from tests.support import shuffle_bytes_on_disk, stages_run_by
 
 SEQUENCES = st.lists(st.integers(0, 2), max_size=10)
 
@@ -180,6 +181,42 @@ def test_seeds_that_occur_once_are_never_shuffled_as_rows(spark):
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 2_000
 
 
+def test_finished_steps_leave_no_shuffles_on_disk(spark):
+    docs = documents(spark, [prose(2_000, seed % 15) for seed in range(20)])
+    stages = [stage for stage in stages_run_by(spark, lambda: find_passages(docs)) if stage.shuffleWriteBytes()]
+    assert shuffle_bytes_on_disk(spark, stages) < sum(stage.shuffleWriteBytes() for stage in stages) / 50
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+
+
+def test_smaller_waves_shuffle_less_at_once_and_find_the_same(spark, monkeypatch):
+    monkeypatch.setattr("lendrank.llm.passages._TILE_SIDE", 8)
+    quote = words(60, 1)
+    parts = [*[quote[:30], quote[30:]] * 20, quote, *(edited(quote, [30], copy) for copy in range(20))]
+    texts = [" ".join(words(30, 1000 + n) + part + words(30, 2000 + n)) for n, part in enumerate(parts)]
+
+    def largest_shuffle(wave_bytes):
+        monkeypatch.setattr("lendrank.llm.passages._LEAST_WAVE_BYTES", wave_bytes)
+        found = []
+        stages = stages_run_by(spark, lambda: found.extend(find_passages(documents(spark, texts)).collect()))
+        assert sorted(found) == [(doc_id, 30, 90, 40, 30, 90, 1) for doc_id in range(41, 61)]
+        return max(stage.shuffleWriteRecords() for stage in stages)
+
+    assert largest_shuffle(2 << 20) < largest_shuffle(1 << 30) / 2
+
+
+def test_counting_missing_words_rules_out_only_pairs_that_are_not_near():
+    draw, rules = np.random.default_rng(0), PassageRules()
+    own = draw.integers(1, 500, (2_000, 2 * rules.context_words), np.uint16)
+    rates = draw.uniform(0, 0.4, len(own))
+    replaced = np.where(draw.random(own.shape) < rates[:, None], own + 500, own)
+    shortened = [row[draw.random(len(row)) > rate / 4][: rules.reach] for row, rate in zip(replaced, rates)]
+    sides = own[:, : rules.reach], np.array(shortened)
+    seed = np.ones((len(own) // 2, rules.seed_words), np.uint16)
+    contexts = [np.hstack([side[::2, ::-1], seed, side[1::2]]) for side in sides]
+    passes, is_near = partners._has_enough_words(*contexts, rules), partners._is_near(*contexts, rules)
+    assert is_near.any() and passes[is_near].all() and not passes.all()
+
+
 def test_rare_and_frequent_seeds_lead_to_their_first_occurrence(spark, tiny_batches):
     draw = random.Random(0)
     split = [["la"] * 4, *(draw.choices("abcdef", k=draw.randint(0, 40)) for _ in range(60)), ["la"] * 90, ["om"] * 90]

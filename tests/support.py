@@ -5,7 +5,7 @@ import math
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from pathlib import Path
 from unittest.mock import patch
 
@@ -150,3 +150,16 @@ def stages_run_by(spark: SparkSession, action: Callable[[], object]) -> list:
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     known = filter(context.statusTracker().getStageInfo, {stage for job in jobs if job for stage in job.stageIds})
     return [core.statusStore().lastStageAttempt(stage) for stage in known]
+
+
+def shuffle_bytes_on_disk(spark: SparkSession, stages: list) -> int:
+    """How much of what these stages shuffled is still stored. A shuffle file is named after the task that wrote it."""
+    core, tasks, total = spark.sparkContext._jsc.sc(), set(), 0
+    for stage in stages:
+        listed = core.statusStore().taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        tasks.update(str(listed.apply(place).taskId()) for place in range(listed.size()))
+    for folder in core.env().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                total += path.stat().st_size if path.name.split("_")[2] in tasks else 0
+    return total
